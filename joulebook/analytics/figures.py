@@ -31,6 +31,12 @@ def yearly_schooling(education_feed: DataFrame) -> DataFrame:
     return rows.groupBy(*COUNTRY_YEAR).agg(F.avg("yr_sch").alias("schooling"))
 
 
+def in_education_years(energy_feed: DataFrame, education_feed: DataFrame) -> DataFrame:
+    """The energy rows of years that the education feed covers. That is one in five, and spares their shuffles."""
+    years = F.broadcast(education_feed.select("year").distinct())
+    return energy_feed.join(years, "year", "left_semi")
+
+
 def per_person(amount: str, unit: float = KWH_PER_TWH) -> str:
     """Aggregate: an amount per person, over the rows that have both the amount and a positive population."""
     people = f"sum(if(population > 0 AND {amount} IS NOT NULL, double(population), NULL))"
@@ -45,7 +51,8 @@ def use_per_person(energy_feed: DataFrame) -> DataFrame:
 
 def use_and_schooling(energy_feed: DataFrame, education_feed: DataFrame) -> DataFrame:
     """`use_per_person` and `schooling` of the country-years that both feeds cover."""
-    return use_per_person(energy_feed).join(yearly_schooling(education_feed), COUNTRY_YEAR)
+    uses = use_per_person(in_education_years(energy_feed, education_feed))
+    return uses.join(yearly_schooling(education_feed), COUNTRY_YEAR)
 
 
 def renewables_and_schooling(

@@ -6,12 +6,18 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from joulebook.analytics.figures import COUNTRY_YEAR, national_figures, use_per_person, yearly_schooling
+from joulebook.analytics.figures import (
+    COUNTRY_YEAR,
+    in_education_years,
+    national_figures,
+    use_per_person,
+    yearly_schooling,
+)
 from joulebook.functions.expressions import exprs, rounded, sum_present
 from joulebook.functions.statistics import pearson
 from joulebook.model import RENEWABLES, SOURCES, source_columns
 from joulebook.operators.joins import as_of_join
-from joulebook.operators.ranking import with_median, with_positions
+from joulebook.operators.ranking import median_of_placed, with_positions
 from joulebook.operators.reshape import unpivot_sources, with_every_label
 from joulebook.sources.scratch import saved, scratch_path
 from joulebook.sources.tables import Dataset
@@ -41,7 +47,7 @@ def renewable_growth_vs_schooling_gain(
     columns = source_columns("production", sources=RENEWABLES)
     span_later = Window.partitionBy("country").orderBy(F.col("year").cast("long")).rangeBetween(span, span)
     changes = (
-        national_figures(energy_feed, columns)
+        national_figures(in_education_years(energy_feed, education_feed), columns)
         .selectExpr(*COUNTRY_YEAR, f"{sum_present(columns)} AS renewables")
         .where(f"{rounded('renewables')} > 0")
         .join(yearly_schooling(education_feed), COUNTRY_YEAR)
@@ -65,7 +71,7 @@ def renewable_growth_vs_schooling_gain(
 
 def source_rank_correlation(energy_feed: DataFrame, education_feed: DataFrame) -> DataFrame:
     """Spearman's correlation of each source's production with schooling per year, which no giant can decide."""
-    figures = national_figures(energy_feed, source_columns("production"))
+    figures = national_figures(in_education_years(energy_feed, education_feed), source_columns("production"))
     both = figures.join(yearly_schooling(education_feed), COUNTRY_YEAR)
     ranks = unpivot_sources(both, [*COUNTRY_YEAR, "schooling"], ["production"]).where("production IS NOT NULL")
     group, columns = ["year", "source"], ranks.columns
@@ -99,18 +105,11 @@ def energy_use_by_schooling_level(energy_feed: DataFrame, education_feed: DataFr
     """The median use per person of each source in each year's fifths of countries, least schooled first."""
     placed = with_positions(yearly_schooling(education_feed), rounded("schooling"), "country", ["year"])
     fifths = placed.selectExpr(*COUNTRY_YEAR, "schooling", "int(1 + 5 * rows_below DIV group_size) AS quintile")
-    uses = unpivot_sources(fifths.join(use_per_person(energy_feed), COUNTRY_YEAR), fifths.columns, ["kwh"])
+    both = fifths.join(use_per_person(in_education_years(energy_feed, fifths)), COUNTRY_YEAR)
+    uses = unpivot_sources(both, fifths.columns, ["kwh"]).where("kwh IS NOT NULL")
     group = ["year", "quintile", "source"]
-    summary = with_median(
-        uses.where("kwh IS NOT NULL"),
-        "kwh",
-        "median_kwh",
-        "country",
-        group,
-        "count(*) AS countries",
-        "avg(schooling) AS mean_schooling",
-    )
-    return summary.select(*group, "countries", "median_kwh", "mean_schooling")
+    figures = ["count(*) AS countries", f"{median_of_placed('kwh')} AS median_kwh", "avg(schooling) AS mean_schooling"]
+    return with_positions(uses, "kwh", "country", group).groupBy(*group).agg(*exprs(*figures))
 
 
 def run_country_year_panel(spark: SparkSession, data_dir: str) -> DataFrame:

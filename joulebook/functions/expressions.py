@@ -18,6 +18,15 @@ def quoted(words: Iterable[str]) -> str:
     return ", ".join("'" + word.replace("\\", "\\\\").replace("'", "\\'") + "'" for word in words)
 
 
+def let(name: str, body: str) -> str:
+    """`body`, with the column `name` computed once.
+
+    Spark inlines a derived column that is named only once. Inside a lambda it would then be computed again for
+    every element of the array.
+    """
+    return f"transform(array({name}), {name} -> {body})[0]"
+
+
 def finite(value: str) -> str:
     """The value, or null for NaN and infinity. Spark orders NaN above infinity."""
     return f"if(abs({value}) < {INFINITY}, {value}, NULL)"

@@ -25,6 +25,8 @@ MEASURE_SUFFIXES = {
 ENERGY_MEASURES = ("production", "consumption", "production_change", "consumption_change")
 ELECTRICITY_MEASURES = ("electricity", "electricity_share")
 MEASURES = ENERGY_MEASURES + ELECTRICITY_MEASURES
+# The measures that are plain amounts in TWh.
+AMOUNTS = ("production", "consumption", "electricity")
 
 # Each stored education indicator, and the education feed's column that fills it.
 SCHOOLING_COLUMNS = {
@@ -60,12 +62,16 @@ def _doubles(names: Iterable[str]) -> dict[str, str]:
 
 @dataclass(frozen=True)
 class Feed:
-    """What the loaders take from one kind of incoming data."""
+    """What the loaders take from one kind of incoming data.
+
+    `measures` says where each stored measure comes from. Replace it to load a feed whose columns are mislabelled.
+    """
 
     name: str
     columns: Schema
     required_columns: tuple[str, ...]
     required_values: tuple[str, ...]
+    measures: Mapping[str, str]
 
     @property
     def table(self) -> str:
@@ -87,12 +93,14 @@ ENERGY = Feed(
     columns={"country": "string", "year": "int", **_doubles(source_columns(*MEASURE_SUFFIXES.values()))},
     required_columns=("country", "year"),
     required_values=("country", "year"),
+    measures=MEASURE_SUFFIXES,
 )
 EDUCATION = Feed(
     name="education",
     columns=_EDUCATION_COLUMNS,
     required_columns=tuple(_EDUCATION_COLUMNS),
     required_values=("country", "year", "agefrom", "ageto", "pop"),
+    measures=SCHOOLING_COLUMNS | ATTAINMENT_COLUMNS,
 )
 FEEDS = (ENERGY, EDUCATION)
 

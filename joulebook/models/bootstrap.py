@@ -5,7 +5,6 @@ Poisson(1) weight. Weights come from a hash of the name, so they are the same in
 Each task reduces its countries to six sums per resample, and no resample is ever written out.
 """
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +20,8 @@ from joulebook.operators.reshape import unpivot_sources, with_every_source
 from joulebook.sources.scratch import checkpointed
 from joulebook.sources.tables import Dataset
 
+_COUNTRIES_AT_ONCE = 256
+
 
 def correlation_bootstrap(
     energy_feed: DataFrame,
@@ -63,18 +64,20 @@ def _resampled_correlations(countries: DataFrame, resamples: int) -> DataFrame:
     # Sums of squares about the median keep their precision, with or without the giants in a resample.
     medians = countries.selectExpr(*(f"percentile_approx({name}, 0.5)" for name in columns)).first()
     centre = np.array(medians, dtype=float)
-    poisson_cdf = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(16)])
     sums = ["n", "x", "y", "xx", "yy", "xy"]
 
     def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals = np.zeros((resamples, len(SOURCES), len(sums)))
         for batch in batches:
-            draws = [np.random.default_rng(seed % 2**64).random(resamples) for seed in batch["seed"]]
+            seeds = batch["seed"].to_numpy().view(np.uint64)
             values = batch[columns].to_numpy(dtype=float) - centre
             counts = ~np.isnan(values[:, :-1])
             x, y = np.where(counts, values[:, :-1], 0), counts * values[:, -1:]
             terms = np.stack([counts, x, y, x * x, y * y, x * y], axis=2)
-            totals += np.tensordot(np.searchsorted(poisson_cdf, draws).astype(float), terms, axes=(0, 0))
+            for start in range(0, len(batch), _COUNTRIES_AT_ONCE):
+                chunk = slice(start, start + _COUNTRIES_AT_ONCE)
+                weights = np.array([np.random.default_rng(seed).poisson(1, resamples) for seed in seeds[chunk]], float)
+                totals += np.tensordot(weights, terms[chunk], axes=(0, 0))
         index = pd.MultiIndex.from_product([range(resamples), SOURCES], names=["resample", "source"])
         yield pd.DataFrame(totals.reshape(-1, len(sums)), index, sums).reset_index()
 

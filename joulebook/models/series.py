@@ -4,11 +4,11 @@ Consumption grows by rates, so both models work on logarithms. They take medians
 unit does not carry over into its neighbours. Each returns known values that it was not shown, as its own test.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from joulebook.analytics.figures import AREA_YEAR, COUNTRY_YEAR, area_figures, national_figures
-from joulebook.functions.expressions import exprs, finite, quoted, rounded
+from joulebook.functions.expressions import exprs, finite, rounded
 from joulebook.functions.statistics import sorted_median
 from joulebook.model import SOURCES, source_columns
 from joulebook.operators.reshape import unpivot_sources
@@ -16,6 +16,15 @@ from joulebook.sources.tables import Dataset
 
 # No trend is continued at more than this change of the logarithm per year.
 MAX_GROWTH = 0.5
+# Window functions that find the nearest known values of a series, and their years.
+_NEIGHBOURS = {
+    "second_before": "lag({}, 2)",
+    "before": "lag({})",
+    "before_year": "lag(nvl2({}, bigint(year), NULL))",
+    "after_year": "lead(nvl2({}, bigint(year), NULL))",
+    "after": "lead({})",
+    "second_after": "lead({}, 2)",
+}
 
 
 def consumption_forecast(
@@ -68,57 +77,48 @@ def impute_consumption(energy_feed: DataFrame, hide_every: int | None = 10) -> D
 
     With `hide_every`, that share of the cells is hidden and estimated too, and `actual` shows how well that
     went. An estimate lies on the growth curve between the nearest known years, or continues the nearest one.
-    An area that never reported the source gets the typical use per person of that year.
+    An area that never reported the source gets the typical use per person of that time.
     """
-    source_no = f"array_position(array({quoted(SOURCES)}), source) - 1"
-    hidden = f"pmod(year + {source_no}, {hide_every:d}) = 0" if hide_every else "false"
     figures = area_figures(energy_feed, [*source_columns("consumption"), "population"])
-
-    def cells(rows: DataFrame) -> DataFrame:
-        return unpivot_sources(rows, [*AREA_YEAR, "population"], {"actual": "consumption"}).selectExpr(
-            "*", f"actual IS NULL OR {hidden} AS is_wanted", f"if(actual < 0 OR {hidden}, NULL, actual) AS known"
-        )
-
+    cells = {}
+    for source_no, source in enumerate(SOURCES):
+        hidden = f"pmod(year + {source_no}L, {hide_every:d}) = 0" if hide_every else "false"
+        cells[f"{source}_wanted"] = f"{hidden} OR {source}_consumption IS NULL"
+        cells[f"{source}_known"] = f"if({hidden} OR {source}_consumption < 0, NULL, {source}_consumption)"
+    years = figures.selectExpr("*", "year DIV 5 AS period", *(f"{cell} AS {name}" for name, cell in cells.items()))
     typical = (
-        cells(figures)
+        unpivot_sources(years, ["period", "population"], ["known"])
         .where("known IS NOT NULL AND population > 0")
-        .groupBy("source", F.expr("year DIV 5 AS period"))
+        .groupBy("source", "period")
         .agg(F.expr("percentile_approx(known / population, 0.5, 1000) AS per_person"))
     )
-    series = Window.partitionBy("country", "area", "source")
-    with_neighbours = cells(figures.repartition("country", "area"))
-    for side, order in (("before", F.asc("year")), ("after", F.desc("year"))):
-        earlier = series.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        nearest = F.last(F.expr("if(known IS NULL, NULL, struct(year, known))"), ignorenulls=True)
-        next_nearest = F.last(F.expr(f"if(known IS NULL, NULL, {side}.known)"), ignorenulls=True)
-        with_neighbours = with_neighbours.withColumn(side, nearest.over(earlier)).withColumn(
-            f"second_{side}", next_nearest.over(earlier)
-        )
-
-    progress = "(bigint(year) - before.year) / (bigint(after.year) - before.year)"
-    curve = f"""if(
-        before.known > 0 AND after.known > 0,
-        before.known * pow(after.known / before.known, {progress}),
-        before.known + (after.known - before.known) * {progress}
-    )"""
-    # Neighbours that differ by more than any growth explains are overruled by the two beyond them.
-    leap = "abs(ln(try_divide(after.known, before.known))) / (bigint(after.year) - before.year)"
-    around = "sort_array(array_compact(array(second_before, before.known, after.known, second_after)))"
-    estimate = f"""coalesce(
-        if({leap} > {2 * MAX_GROWTH}D, {sorted_median(around)}, {curve}),
-        before.known,
-        after.known,
-        per_person * greatest(population, 0)
-    )"""
+    neighbours = (
+        f"{function.format(f'{source}_known')} IGNORE NULLS OVER (PARTITION BY country, area ORDER BY year)"
+        f" AS {source}_{name}"
+        for source in SOURCES
+        for name, function in _NEIGHBOURS.items()
+    )
+    keep = [*AREA_YEAR, "period", "population"]
     return (
-        with_neighbours.where("is_wanted")
-        .withColumn("period", F.expr("year DIV 5"))
-        .join(typical, ["source", "period"], "left")
-        .withColumn("estimate", F.expr(estimate))
-        .selectExpr(*AREA_YEAR, "source", "actual", f"coalesce({finite('estimate')}, 0) AS estimate")
+        unpivot_sources(years.selectExpr("*", *neighbours), keep, ["consumption", "wanted", *_NEIGHBOURS])
+        .where("wanted")
+        .join(F.broadcast(typical), ["source", "period"], "left")
+        .withColumn("estimate", F.expr(f"coalesce({_between_neighbours()}, before, after, per_person * population)"))
+        .selectExpr(*AREA_YEAR, "source", "consumption AS actual", f"greatest({finite('estimate')}, 0) AS estimate")
     )
 
 
+def _between_neighbours() -> str:
+    """Expression: the value between the nearest known ones on either side, or null if a side has none."""
+    progress = "(year - before_year) / (after_year - before_year)"
+    factor = "try_divide(after, before)"
+    curve = f"if({factor} > 0, before * pow({factor}, {progress}), before + (after - before) * {progress})"
+    # Neighbours that differ by more than any growth explains are overruled with the help of the two beyond them.
+    leaps = f"abs(ln({factor})) > {2 * MAX_GROWTH}D * (after_year - before_year)"
+    around = "sort_array(array_compact(array(second_before, before, after, second_after)))"
+    return f"if({leaps}, {sorted_median(around)}, {curve})"
+
+
 def run_consumption_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast 2016 to 2020 from what was known in 2015, beside what really came."""
     return consumption_forecast(Dataset(spark, data_dir)["energy_feed"])

@@ -1,13 +1,20 @@
-"""Row numbers that stay the same however often the rows are read, as a basis for surrogate ids."""
+"""Row numbers that stay the same however often the rows are read, as a basis for surrogate ids.
+
+Several tables are written from the same numbered rows. Numbers that depended on partitioning could come out
+differently in a retried task, and give a parent and its children different ids.
+"""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from joulebook.model import Schema, ddl
 from joulebook.sources.scratch import staged
+from joulebook.sources.tables import small_table
 
 # monotonically_increasing_id keeps the partition above this many bits, and the position within it below.
 _POSITION_BITS = 33
@@ -21,13 +28,29 @@ class Numbered:
     span: int
 
 
-@contextmanager
-def numbered(rows: DataFrame) -> Iterator[Numbered]:
-    """Number the rows without a shuffle, equal ones too. The result can be read until the block ends.
+def read_numbered(spark: SparkSession, path: str, schema: Schema) -> Numbered:
+    """Read Parquet files and number the rows by their place in them, without a copy or a shuffle.
 
-    The numbers are written down once. Were they computed anew for each table that refers to them, a retried
-    task could give a parent and its children different ones.
+    Only one row count per file is collected, which is less than the listing that Spark holds anyway.
     """
+    placed = (
+        spark.read.schema(ddl(schema))
+        .parquet(path)
+        .selectExpr("*", "_metadata.file_path AS _path", "_metadata.row_index AS _index")
+        .withColumn("_file", F.xxhash64("_path"))
+    )
+    files = sorted(placed.groupBy("_path", "_file").count().collect())
+    starts = list(accumulate((size for _, _, size in files), initial=0))
+    first_rows = {file: start for (_, file, _), start in zip(files, starts)}
+    if len(first_rows) < len(files):
+        raise RuntimeError(f"Two file names under {path} have the same hash. Load them separately.")
+    offsets = small_table(spark, {"_file": "bigint", "_start": "bigint"}, first_rows.items())
+    return Numbered(placed.join(offsets, "_file").selectExpr(*schema, "_start + _index AS row_no"), starts[-1])
+
+
+@contextmanager
+def numbered(rows: DataFrame) -> Iterator[Numbered]:
+    """Number computed rows by writing them down once. The result can be read until the block ends."""
     partition = f"shiftright(row_no, {_POSITION_BITS})"
     position = f"(row_no & {2**_POSITION_BITS - 1})"
     with staged(rows.withColumn("row_no", F.monotonically_increasing_id())) as table:

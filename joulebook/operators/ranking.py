@@ -29,8 +29,17 @@ def with_positions(rows: DataFrame, value: str, row_key: str, by: Sequence[str]
     `rows_below` counts the rows with a smaller value, `ties` those with the same, and `group_size` all of
     them. `row_key` is a column that tells tied rows apart, and only serves to spread them.
     """
-    ranged = _ranged(rows, value, row_key, by)
-    return ranged.drop("_range").join(_value_positions(ranged, by), [*by, "_value"]).drop("_value")
+    ranged = in_ranges(rows.withColumn("_value", F.expr(value)), [*by, "_value", row_key])
+    if ranged.where("_range > 0").isEmpty():
+        # Spark has measured the rows and found them few enough for one range, so there is nothing to add up.
+        in_order = Window.partitionBy(*by, "_range").orderBy("_value")
+        whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        below = F.rank().over(in_order).cast("long") - 1
+        positions = {"rows_below": below, "ties": F.count("*").over(in_order) - below}
+        placed = ranged.withColumns({**positions, "group_size": F.count("*").over(whole)})
+    else:
+        placed = ranged.join(_value_positions(ranged, by), [*by, "_value"])
+    return placed.select(*rows.columns, "rows_below", "ties", "group_size")
 
 
 def with_rank(rows: DataFrame, value: str, name: str, row_key: str, by: Sequence[str] = ()) -> DataFrame:
@@ -57,18 +66,10 @@ def combined_rank(scores: Mapping[str, DataFrame], row_key: str, by: Sequence[st
     )
 
 
-def with_median(
-    rows: DataFrame, value: str, name: str, row_key: str, by: Sequence[str], *aggregates: str
-) -> DataFrame:
-    """One row per group with the given `aggregates` and the exact median of a non-null expression."""
-    ranged = _ranged(rows, value, row_key, by)
-    middle = _value_positions(ranged, by).where("group_size / 2 BETWEEN rows_below AND rows_below + ties")
-    medians = middle.groupBy(*by).agg(F.avg("_value").alias(name))
-    return ranged.groupBy(*by).agg(*exprs(*aggregates)).join(medians, list(by))
-
-
-def _ranged(rows: DataFrame, value: str, row_key: str, by: Sequence[str]) -> DataFrame:
-    return in_ranges(rows.withColumn("_value", F.expr(value)), [*by, "_value", row_key])
+def median_of_placed(value: str) -> str:
+    """Aggregate: a group's exact median, over rows that `with_positions` has placed by that value."""
+    middle = f"if(group_size / 2 BETWEEN rows_below AND rows_below + ties, {value}, NULL)"
+    return f"(min({middle}) + max({middle})) / 2"
 
 
 def _value_positions(ranged: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -17,7 +17,7 @@ def named(summary: DataFrame, tables: Tables) -> DataFrame:
 
 def energy_by_country(tables: Tables, measures: Sequence[str]) -> DataFrame:
     """Each country's number of `country_years`, and `total_<measure>` over all their slots."""
-    facts = views.with_measures(views.source_slots(tables), tables, measures)
+    facts = views.source_facts(tables, measures)
     sums = (f"sum({name}) AS total_{name}" for name in measures)
     return facts.groupBy("country_id").agg(*exprs(f"count(*) DIV {len(SOURCES)} AS country_years", *sums))
 

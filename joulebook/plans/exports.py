@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from joulebook.model import AMOUNTS
 from joulebook.operators.reshape import sum_by_source
 from joulebook.sources.scratch import saved, scratch_path
 from joulebook.sources.tables import Dataset, Tables
 from joulebook.warehouse import views
 
-EXPORTED_MEASURES = ("production", "consumption", "electricity")
 # The feeds' CSV dialect: a header, doubled quotes, empty cells for null, and no trimming.
 CSV_OPTIONS = {
     "header": True,
@@ -21,9 +21,8 @@ CSV_OPTIONS = {
 
 def energy_wide(tables: Tables) -> DataFrame:
     """One row per named country and year, with the feed's `<source>_<measure>` columns summed over its rows."""
-    slots = views.source_slots(tables).where("year IS NOT NULL")
-    facts = views.with_measures(slots, tables, EXPORTED_MEASURES)
-    wide = sum_by_source(facts, ["country_id", "year"], EXPORTED_MEASURES)
+    facts = views.source_facts(tables, AMOUNTS).where("year IS NOT NULL")
+    wide = sum_by_source(facts, ["country_id", "year"], AMOUNTS)
     named = views.with_country_name(wide, tables).where("country IS NOT NULL")
     return named.selectExpr("country_id", "year", "country", *wide.columns[2:])
 

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from joulebook.functions.expressions import all_present, exprs
-from joulebook.model import EDUCATION, ENERGY, ENERGY_MEASURES, FEEDS, MEASURES, Feed
-from joulebook.operators.numbering import numbered
+from joulebook.model import EDUCATION, ENERGY, ENERGY_MEASURES, MEASURES, SCHEMAS, Feed
+from joulebook.operators.numbering import Numbered, numbered, read_numbered
 from joulebook.operators.reshape import union_all
 from joulebook.plans import audits
-from joulebook.sources.table_set import Mode, TableSet
-from joulebook.sources.tables import Dataset, conform, with_finite_numbers
+from joulebook.sources.table_set import Mode
+from joulebook.sources.tables import Dataset, with_finite_numbers
 from joulebook.warehouse import normalize, views
 from joulebook.warehouse.store import Warehouse
 
@@ -26,39 +26,54 @@ def unusable(rows: DataFrame, feed: Feed) -> DataFrame:
     return lacking.withColumn("missing_values", F.expr(f"concat_ws(',', {missing})"))
 
 
-def quarantine(tables: TableSet, rows: DataFrame, feed: Feed, mode: Mode) -> None:
-    """Keep the unusable rows in the table `<feed>_quarantine`, for someone to look into."""
-    tables.write({f"{feed.name}_quarantine": unusable(rows, feed)}, mode)
+def read_feed(spark: SparkSession, feed: Feed, path: str) -> Numbered:
+    """A feed's Parquet files as numbered rows. Columns are found by name, and absent ones read as null."""
+    delivered = read_numbered(spark, path, SCHEMAS[feed.table])
+    return Numbered(with_finite_numbers(delivered.rows, only=feed.required_values), delivered.span)
 
 
-def write_feed(warehouse: Warehouse, feed: Feed, rows: DataFrame, mode: Mode) -> None:
+def write_feed(warehouse: Warehouse, feed: Feed, path: str, mode: Mode) -> None:
     """The writes of `load_feed`, for callers that publish them together with others."""
-    quarantine(warehouse, rows, feed, mode)
-    with numbered(conform(usable(rows, feed), feed.columns)) as records:
-        normalize.write_facts(warehouse, feed, records, mode)
+    delivered = read_feed(warehouse.spark, feed, path)
+    records = usable(delivered.rows, feed)
+    first_ids = warehouse.reserve_ids(normalize.ids_needed([feed], delivered.span))
+    country = warehouse.register_countries(records, first_ids)
+    facts = normalize.fact_tables(feed, records, country, first_ids)
+    warehouse.write({**facts, f"{feed.name}_quarantine": unusable(delivered.rows, feed)}, mode)
 
 
-def load_feed(warehouse: Warehouse, feed: Feed, rows: DataFrame, mode: Mode) -> None:
-    """Add the rows to the feed's tables ("append") or put them in place of what is there ("replace").
+def load_feed(warehouse: Warehouse, feed: Feed, path: str, mode: Mode) -> None:
+    """Add a feed's Parquet files to its tables ("append") or put them in place of what is there ("replace").
 
     Stored countries keep their ids and the other feed's tables are not touched. Repeated rows and revisions
-    all load. If the load fails, the warehouse stays as it was.
+    all load, and unusable rows go to `<feed>_quarantine`. If the load fails, the warehouse stays as it was.
     """
     with warehouse.transaction():
-        write_feed(warehouse, feed, with_finite_numbers(rows), mode)
+        write_feed(warehouse, feed, path, mode)
+
+
+def rebuild_from_feeds(warehouse: Warehouse, energy_path: str, education_path: str) -> None:
+    """Empty the warehouse, then load energy and then education. The old content shows until all is done."""
+    with warehouse.transaction():
+        warehouse.clear()
+        write_feed(warehouse, ENERGY, energy_path, "replace")
+        write_feed(warehouse, EDUCATION, education_path, "replace")
+
+
+def distinct_names(*feeds: DataFrame) -> DataFrame:
+    """The different non-null values of the feeds' `country` columns."""
+    return union_all(rows.select("country") for rows in feeds).where("country IS NOT NULL").distinct()
 
 
 def upsert_countries(warehouse: Warehouse, *feeds: DataFrame) -> None:
-    """Register the names in the feeds' `country` columns that the warehouse does not know yet."""
-    names = union_all(rows.select("country") for rows in feeds).where("country IS NOT NULL").distinct()
-    with warehouse.transaction(), numbered(names) as distinct:
-        first_ids = warehouse.reserve_ids({"country": distinct.span})
-        normalize.register_countries(warehouse, distinct.rows, first_ids["country"])
+    """Register the feeds' names that the warehouse does not know yet. A second run adds nothing."""
+    with warehouse.transaction(), numbered(distinct_names(*feeds)) as names:
+        warehouse.register_countries(names.rows, warehouse.reserve_ids({"country": names.span}))
 
 
 def _loaded_copy(spark: SparkSession, data_dir: str, feed: Feed, mode: Mode) -> Warehouse:
     warehouse = Warehouse.scratch(spark, data_dir)
-    load_feed(warehouse, feed, Dataset(spark, data_dir)[feed.table], mode)
+    load_feed(warehouse, feed, Dataset(spark, data_dir).path(feed.table), mode)
     return warehouse
 
 
@@ -100,7 +115,7 @@ def run_reload_energy_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     sums = (f"sum({name}) AS {name}" for name in (*ENERGY_MEASURES, "electricity"))
     totals = (
-        views.with_measures(views.source_slots(warehouse), warehouse, MEASURES)
+        views.source_facts(warehouse, MEASURES)
         .groupBy("year", "source")
         .agg(*exprs(*sums, "avg(electricity_share) AS mean_share"))
     )
@@ -119,6 +134,6 @@ def run_country_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register both feeds' unseen names, and list the country table with each row's earlier id."""
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.scratch(spark, data_dir)
-    upsert_countries(warehouse, *(data[feed.table] for feed in FEEDS))
+    upsert_countries(warehouse, *data.feeds())
     stored = data["country"].selectExpr("country_id", "country_id AS stored_id")
     return warehouse["country"].join(stored, "country_id", "left").withColumn("is_new", F.isnull("stored_id"))

@@ -4,7 +4,7 @@ Files are parsed once into a staging table and judged from it before any fact is
 `file_log`, with each file's verdict, and `file_fault`, with each reason for which a file was held back.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -19,7 +19,7 @@ from joulebook.operators.reshape import union_all
 from joulebook.plans import audits
 from joulebook.sources import csv_files
 from joulebook.sources.csv_files import CsvLines, read_inbox
-from joulebook.sources.scratch import scratch_path, staged
+from joulebook.sources.scratch import scratch_path
 from joulebook.sources.table_set import Mode, TableSet
 from joulebook.sources.tables import Dataset
 from joulebook.warehouse import normalize, views
@@ -28,21 +28,31 @@ from joulebook.warehouse.store import Warehouse
 FAULTS = ("absent_column", "long_record", "missing_value", "bad_number")
 
 
+class FaultyFilesError(ValueError):
+    """A load that needs all of its files has met a faulty one."""
+
+
 @dataclass(frozen=True)
 class CheckedFiles:
-    """Parsed files with their verdicts."""
+    """Parsed files, and the verdicts of the faulty ones among them."""
 
     parsed: Numbered
-    verdicts: DataFrame
+    faulty: DataFrame
 
-    def sound_records(self, feed: Feed) -> Numbered:
-        """The records of the feed's files that have no fault."""
-        records = csv_files.records_of(self.parsed.rows, feed, "row_no")
-        return Numbered(records.join(self.verdicts.where("NOT sound"), "file_id", "left_anti"), self.parsed.span)
+    def sound_records(self, feed: Feed) -> DataFrame:
+        """The numbered records of the feed's files that have no fault."""
+        return csv_files.records_of(self.parsed.rows, feed, "row_no").join(self.faulty, "file_id", "left_anti")
 
-    def logs(self) -> dict[str, DataFrame]:
-        """The rows that these files add to `file_log` and `file_fault`."""
-        return {"file_log": self.verdicts, "file_fault": csv_files.list_faults(self.parsed.rows)}
+    def faults(self) -> DataFrame:
+        """Every reason for which a file is held back."""
+        return csv_files.list_faults(self.parsed.rows)
+
+    def require_sound(self) -> None:
+        """Raise if any file is faulty, naming one fault."""
+        fault = self.faults().join(self.faulty.select("file_id", "file_name"), "file_id").first()
+        if fault is not None:
+            detail = " ".join(filter(None, [fault.fault, fault.column_name, fault.cell and repr(fault.cell)]))
+            raise FaultyFilesError(f"{fault.file_name}, record {fault.record_no}: {detail}")
 
 
 def judge_files(parsed: DataFrame) -> DataFrame:
@@ -54,39 +64,49 @@ def judge_files(parsed: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def checked(files: CsvLines) -> Iterator[CheckedFiles]:
-    """Parse and judge files. The result can be read until the block ends."""
-    with numbered(csv_files.parse_records(files)) as parsed, staged(judge_files(parsed.rows)) as verdicts:
-        yield CheckedFiles(parsed, verdicts)
+def checked(tables: TableSet, files: CsvLines) -> Iterator[CheckedFiles]:
+    """Parse files and add their verdicts to `file_log`. The result can be read until the block ends."""
+    with numbered(csv_files.parse_records(files)) as parsed:
+        tables.write({"file_log": judge_files(parsed.rows)}, "append")
+        yield CheckedFiles(parsed, tables.last_written("file_log").where("NOT sound"))
 
 
-def write_files(warehouse: Warehouse, files: CsvLines, mode: Mode = "append") -> None:
+def write_files(warehouse: Warehouse, files: CsvLines, mode: Mode = "append", strict: bool = False) -> None:
     """The writes of `load_files`, for callers that publish them together with others."""
-    with checked(files) as batch:
-        origins = []
-        for feed in files.feeds:
-            records = batch.sound_records(feed)
-            first_id = normalize.write_facts(warehouse, feed, records, mode)
-            origin = (f"'{feed.name}' AS feed", f"{first_id} + row_no AS record_id", "file_id", "record_no")
-            origins.append(records.rows.selectExpr(*origin))
-        warehouse.write({**batch.logs(), "record_origin": union_all(origins)}, "append")
-
-
-def load_files(warehouse: Warehouse, files: CsvLines, mode: Mode = "append") -> None:
-    """Load the sound files into the normalized tables, feed by feed, and publish the result as one version.
-
-    `record_origin` leads from each loaded `country_year` or `cohort` row back to its file and record.
+    with checked(warehouse, files) as batch:
+        if strict or mode == "replace":
+            batch.require_sound()
+        sound = [batch.sound_records(feed) for feed in files.feeds]
+        first_ids = warehouse.reserve_ids(normalize.ids_needed(files.feeds, batch.parsed.span))
+        names = union_all(records.select("country", "row_no") for records in sound)
+        country = warehouse.register_countries(names, first_ids)
+        facts, origins = {}, []
+        for feed, records in zip(files.feeds, sound):
+            facts |= normalize.fact_tables(feed, records, country, first_ids)
+            record_id = f"{first_ids[normalize.record_table(feed)]} + row_no AS record_id"
+            origins.append(records.selectExpr(f"'{feed.name}' AS feed", record_id, "file_id", "record_no"))
+        if mode == "replace":
+            warehouse.drop(facts)
+        warehouse.write({**facts, "file_fault": batch.faults(), "record_origin": union_all(origins)}, "append")
+
+
+def load_files(warehouse: Warehouse, files: CsvLines, mode: Mode = "append", strict: bool = False) -> None:
+    """Load the sound files into the normalized tables, and publish the result as one version.
+
+    If `strict`, one faulty file fails the whole load. A load that replaces facts is always strict, or it would
+    put nothing in the place of a faulty file. `record_origin` leads from each loaded `country_year` or `cohort`
+    row back to its file and record.
     """
     with warehouse.transaction():
-        write_files(warehouse, files, mode)
+        write_files(warehouse, files, mode, strict)
 
 
-def rebuild_from_files(warehouse: Warehouse, *deliveries: CsvLines) -> None:
-    """Empty the warehouse and load the files in the order given. The old content shows until all is done."""
+def rebuild_from_files(warehouse: Warehouse, energy: CsvLines, education: CsvLines, strict: bool = False) -> None:
+    """Empty the warehouse, then load energy and then education. The old content shows until all is done."""
     with warehouse.transaction():
         warehouse.clear()
-        for files in deliveries:
-            write_files(warehouse, files)
+        write_files(warehouse, energy, strict=strict)
+        write_files(warehouse, education, strict=strict)
 
 
 def rejected_files(tables: TableSet) -> DataFrame:
@@ -96,10 +116,10 @@ def rejected_files(tables: TableSet) -> DataFrame:
 
 def write_typed_records(tables: TableSet, inbox: DataFrame) -> None:
     """Append sound files to `<feed>_record` as they are, and faulty ones with their text to `quarantined_file`."""
-    with checked(read_inbox(inbox)) as batch:
-        records = {f"{feed.name}_record": batch.sound_records(feed).rows.drop("row_no") for feed in FEEDS}
-        held_back = inbox.join(batch.verdicts.where("NOT sound"), "file_id", "left_semi")
-        tables.write({**records, **batch.logs(), "quarantined_file": held_back}, "append")
+    with checked(tables, read_inbox(inbox)) as batch:
+        records = {f"{feed.name}_record": batch.sound_records(feed).drop("row_no") for feed in FEEDS}
+        held_back = inbox.join(batch.faulty, "file_id", "left_semi")
+        tables.write({**records, "file_fault": batch.faults(), "quarantined_file": held_back}, "append")
 
 
 def publish_files(tables: TableSet, inbox: DataFrame) -> None:
@@ -146,28 +166,29 @@ def load_progress(warehouse: Warehouse) -> DataFrame:
     return seen.join(stored, key, "left").fillna(0, ["records_loaded", "countries"])
 
 
-def _loaded_beside_countries(spark: SparkSession, data_dir: str, feeds: Sequence[Feed]) -> Warehouse:
+def _loaded_beside_countries(spark: SparkSession, data_dir: str, feed: Feed) -> Warehouse:
     warehouse = Warehouse.scratch(spark, data_dir, ["country"])
-    load_files(warehouse, read_inbox(Dataset(spark, data_dir)["csv_files"], feeds))
+    load_files(warehouse, read_inbox(Dataset(spark, data_dir)["csv_files"], [feed]))
     return warehouse
 
 
 def run_load_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the energy files into a warehouse that only knows the countries, and join the tables back."""
-    warehouse = _loaded_beside_countries(spark, data_dir, [ENERGY])
+    warehouse = _loaded_beside_countries(spark, data_dir, ENERGY)
     return views.energy_facts(warehouse).select("country", "year", "source", *MEASURES)
 
 
 def run_load_education(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the education files into a warehouse that only knows the countries, and join the tables back."""
-    warehouse = _loaded_beside_countries(spark, data_dir, [EDUCATION])
+    warehouse = _loaded_beside_countries(spark, data_dir, EDUCATION)
     return views.education_facts(warehouse).drop(*ID_COLUMNS.values())
 
 
 def run_rebuild_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a warehouse from all energy and then all education files, and total it by country."""
+    inbox = Dataset(spark, data_dir)["csv_files"]
     warehouse = Warehouse.scratch(spark)
-    rebuild_from_files(warehouse, read_inbox(Dataset(spark, data_dir)["csv_files"], [ENERGY, EDUCATION]))
+    rebuild_from_files(warehouse, read_inbox(inbox, [ENERGY]), read_inbox(inbox, [EDUCATION]))
     energy = audits.energy_by_country(warehouse, ["production", "electricity"])
     both = energy.join(audits.education_by(warehouse, ["country_id"]), "country_id", "full")
     return audits.named(both.fillna(0, ["country_years", "cohorts"]), warehouse).selectExpr(

@@ -42,7 +42,7 @@ def content_digests(tables: Tables) -> DataFrame:
     measures = ", ".join(f"{name} + 0D" for name in MEASURES)
     slots = f"sort_array(collect_list(struct(source, array({measures}) AS measures)))"
     return (
-        views.with_measures(views.source_slots(tables), tables, MEASURES)
+        views.source_facts(tables, MEASURES)
         .groupBy("country_year_id", "country_id", "year")
         .agg(F.expr(f"unhex(sha2(to_json(struct(country_id, year, {slots} AS slots)), 256)) AS digest"))
     )
@@ -67,22 +67,23 @@ def remove_double_loads(warehouse: Warehouse) -> None:
 
 def _drop_rows(warehouse: Warehouse, removed: DataFrame) -> None:
     """Rewrite the four energy tables without the given `country_year` rows and what only they reach."""
-    headers, links = warehouse["country_year"], warehouse["source_link"]
-    warehouse.write({"country_year": headers.join(removed, "country_year_id", "left_anti")}, "replace")
-
-    dropped_headers = {"country_year": headers.join(removed, "country_year_id", "left_semi")}
-    orphans = views.distinct_slots(dropped_headers).join(
-        views.distinct_slots(warehouse).select("source_id").distinct(), "source_id", "left_anti"
-    )
-    with staged(links.join(orphans.select("source_id").distinct(), "source_id")) as dropped_links:
-        warehouse.write({"source_link": links.join(dropped_links, "source_id", "left_anti")}, "replace")
-        measures = {}
+    flag = "true AS is_dropped"
+    headers = warehouse["country_year"].join(removed.selectExpr("country_year_id", flag), "country_year_id", "left")
+    with staged(_orphaned(views.source_slots(headers), "source_id")) as dropped_links:
+        links = warehouse["source_link"].join(dropped_links.selectExpr("source_id", flag), "source_id", "left")
+        remaining = {
+            "country_year": headers.where("is_dropped IS NULL").drop("is_dropped"),
+            "source_link": links.where("is_dropped IS NULL").drop("is_dropped"),
+        }
         for table in ("energy", "electricity"):
-            column = f"{table}_id"
-            still_linked = warehouse["source_link"].select(column).distinct()
-            unreached = dropped_links.select(column).distinct().join(still_linked, column, "left_anti")
-            measures[table] = warehouse[table].join(unreached, column, "left_anti")
-        warehouse.write(measures, "replace")
+            remaining[table] = warehouse[table].join(_orphaned(links, f"{table}_id"), f"{table}_id", "left_anti")
+        warehouse.write(remaining, "replace")
+
+
+def _orphaned(referrers: DataFrame, column: str) -> DataFrame:
+    """The ids in `column` that only dropped rows refer to."""
+    uses = referrers.groupBy(column).agg(F.expr("every(is_dropped IS NOT NULL) AS is_orphaned"))
+    return uses.where("is_orphaned").select(column)
 
 
 def run_reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,18 +2,20 @@
 
 import logging
 from collections.abc import Callable
+from contextlib import nullcontext
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from joulebook.model import EDUCATION, ENERGY
+from joulebook.model import AMOUNTS
 from joulebook.operators.reshape import union_all
-from joulebook.plans.feed_loads import write_feed
+from joulebook.plans.feed_loads import rebuild_from_feeds
 from joulebook.reports import questions
 from joulebook.sources.scratch import saved, scratch_path
 from joulebook.sources.table_set import side_by_side
 from joulebook.sources.tables import Dataset, Tables, small_table
+from joulebook.warehouse import views
 from joulebook.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
@@ -55,11 +57,12 @@ REPORTS = {
 
 
 class ReportRun(NamedTuple):
-    """One requested name, with its saved result or None if the name is unknown."""
+    """One requested name, with where its result was saved and that result, unless the name is unknown."""
 
     run_no: int
     name: str
-    result: DataFrame | None
+    path: str | None = None
+    result: DataFrame | None = None
 
 
 def requested_names(request: str) -> list[str]:
@@ -70,24 +73,28 @@ def requested_names(request: str) -> list[str]:
 def save_reports(tables: Tables, request: str, folder: str) -> list[ReportRun]:
     """Save each requested report, sorted, to `<folder>/<run_no>-<name>`. Unknown names are logged and skipped."""
 
-    def run(numbered_name: tuple[int, str]) -> ReportRun:
+    def run(numbered_name: tuple[int, str], source: Tables) -> ReportRun:
         run_no, name = numbered_name
         if name not in REPORTS:
             log.warning("There is no report named %r. The known ones are: %s", name, ", ".join(REPORTS))
-            return ReportRun(run_no, name, None)
-        return ReportRun(run_no, name, saved(REPORTS[name].build(tables), f"{folder}/{run_no:02d}-{name}"))
+            return ReportRun(run_no, name)
+        path = f"{folder}/{run_no:02d}-{name}"
+        return ReportRun(run_no, name, path, saved(REPORTS[name].build(source), path))
 
-    return side_by_side(tables["country"].sparkSession, run, enumerate(requested_names(request), 1))
+    names = requested_names(request)
+    shares_joins = sum(name in REPORTS for name in names) > 1
+    with views.prejoined(tables, AMOUNTS) if shares_joins else nullcontext(tables) as source:
+        return side_by_side(tables["country"].sparkSession, partial(run, source=source), enumerate(names, 1))
 
 
-def rebuild_and_report(
-    warehouse: Warehouse, energy_feed: DataFrame, education_feed: DataFrame, folder: str
-) -> list[ReportRun]:
+def first_rows(result: DataFrame, count: int) -> DataFrame:
+    """The top of a saved report. Its order runs through the files by name, which is not how Spark reads them."""
+    return result.orderBy("_metadata.file_name", "_metadata.row_index").limit(count)
+
+
+def rebuild_and_report(warehouse: Warehouse, energy_path: str, education_path: str, folder: str) -> list[ReportRun]:
     """Replace the warehouse's content by the two feeds, then save all reports from the written tables."""
-    with warehouse.transaction():
-        warehouse.clear()
-        write_feed(warehouse, ENERGY, energy_feed, "replace")
-        write_feed(warehouse, EDUCATION, education_feed, "replace")
+    rebuild_from_feeds(warehouse, energy_path, education_path)
     return save_reports(warehouse, "all", folder)
 
 
@@ -95,10 +102,10 @@ def run_named_reports(spark: SparkSession, data_dir: str, request: str = "correl
     """Save the requested reports on the stored tables, and list each run with its status and size."""
     runs = save_reports(Dataset(spark, data_dir), request, scratch_path(spark, "reports"))
     schema = {"run_no": "int", "report": "string", "status": "string", "result_rows": "bigint"}
-    skipped = small_table(spark, schema, ((no, name, "skipped", None) for no, name, rows in runs if rows is None))
+    skipped = small_table(spark, schema, ((no, name, "skipped", None) for no, name, _, rows in runs if rows is None))
     done = (
         rows.selectExpr(f"{no} AS run_no", f"'{name}' AS report", "'done' AS status", "count(*) AS result_rows")
-        for no, name, rows in runs
+        for no, name, _, rows in runs
         if rows is not None
     )
     return union_all([skipped, *done]).orderBy("run_no")
@@ -108,7 +115,7 @@ def run_rebuild_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild a warehouse from both feeds, and list the headline figure of every subject of every report."""
     data = Dataset(spark, data_dir)
     runs = rebuild_and_report(
-        Warehouse.scratch(spark), data["energy_feed"], data["education_feed"], scratch_path(spark, "reports")
+        Warehouse.scratch(spark), data.path("energy_feed"), data.path("education_feed"), scratch_path(spark, "reports")
     )
     headlines = (
         run.result.selectExpr(f"'{title}' AS report", f"{subject} AS subject", f"{figure} AS figure")

@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from joulebook.functions.expressions import all_present, exprs
+from joulebook.functions.expressions import all_present, quoted
 from joulebook.functions.measures import AGE_BAND, POPULATION
-from joulebook.model import EDUCATION, ENERGY, SCHOOLING_COLUMNS, SOURCES, WAREHOUSE_SCHEMAS, source_columns
+from joulebook.model import AMOUNTS, EDUCATION, ENERGY, SCHOOLING_COLUMNS, SOURCES, WAREHOUSE_SCHEMAS
 from joulebook.operators.batches import arrival_windows
 from joulebook.operators.history import versions_over_time
-from joulebook.operators.joins import null_safe_join
+from joulebook.operators.joins import as_lookup, null_safe_join
 from joulebook.operators.latest import greatest_row
 from joulebook.operators.numbering import numbered
-from joulebook.operators.reshape import unpivot_sources
 from joulebook.plans.feed_loads import unusable, usable
 from joulebook.sources.keyed_table import KeyedTable
 from joulebook.sources.scratch import saved, scratch_path
@@ -20,10 +19,8 @@ from joulebook.sources.tables import Dataset
 from joulebook.warehouse import normalize, views
 from joulebook.warehouse.store import Warehouse
 
-# One row per area and year, with a `<source>_version` struct per source. Wide rows shuffle the key only once.
+# One row per area and year, whose `versions` array has an entry per source. So each key is shuffled only once.
 CURRENT_ENERGY = KeyedTable("current_energy", ("country", "area", "year"))
-_VERSIONS = source_columns("version")
-_VERSION_MEASURES = ("production", "consumption", "electricity")
 _COHORT_KEY = ("country_id", "year", "sex", "age_band")
 
 
@@ -33,20 +30,20 @@ def merge_energy_revisions(tables: TableSet, rows: DataFrame) -> None:
     Per key and source the latest release wins, and ties go to the greatest figures. Only keys that are new
     or really revised are written, so a late, older row or a replayed batch changes nothing.
     """
+
+    def best_offer(source: str) -> str:
+        return f"max(struct(released_at, {', '.join(f'{source}_{name} AS {name}' for name in AMOUNTS)}))"
+
     key = CURRENT_ENERGY.key
-    offers = (
-        f"max(struct(released_at, {', '.join(f'{source}_{name} AS {name}' for name in _VERSION_MEASURES)}))"
-        f" AS {source}_version"
-        for source in SOURCES
-    )
     valid = usable(rows, ENERGY)
-    changes = valid.groupBy(*key).agg(*exprs(*offers))
+    changes = valid.groupBy(*key).agg(F.expr(f"array({', '.join(map(best_offer, SOURCES))}) AS versions"))
     if CURRENT_ENERGY.name in tables:
-        stored = CURRENT_ENERGY.read(tables, matching=valid.select(*key))
+        stored = CURRENT_ENERGY.read(tables, matching=valid.select(*key)).withColumnRenamed("versions", "stored")
         changes = (
-            null_safe_join(changes, stored.select(*key, F.struct(*_VERSIONS).alias("stored")), key, "left")
-            .where(" OR ".join(["stored IS NULL", *(f"{name} > stored.{name}" for name in _VERSIONS)]))
-            .selectExpr(*key, *(f"greatest({name}, stored.{name}) AS {name}" for name in _VERSIONS))
+            null_safe_join(changes, stored, key, "left")
+            .withColumn("versions", F.expr("coalesce(zip_with(versions, stored, (a, b) -> greatest(a, b)), versions)"))
+            .where("NOT versions <=> stored")
+            .drop("stored")
         )
     with tables.transaction():
         _set_aside(tables, "energy_quarantine", unusable(rows, ENERGY))
@@ -56,8 +53,12 @@ def merge_energy_revisions(tables: TableSet, rows: DataFrame) -> None:
 def current_energy_facts(tables: TableSet) -> DataFrame:
     """The merged table with one row per country, area, year and source."""
     key = CURRENT_ENERGY.key
-    versions = unpivot_sources(CURRENT_ENERGY.read(tables), key, ["version"])
-    return versions.selectExpr(*key, "source", *(f"version.{name}" for name in (*_VERSION_MEASURES, "released_at")))
+    return (
+        CURRENT_ENERGY.read(tables)
+        .selectExpr(*key, "posexplode(versions) AS (source_no, version)")
+        .selectExpr(*key, f"array({quoted(SOURCES)})[source_no] AS source", "version.*")
+        .select(*key, "source", *AMOUNTS, "released_at")
+    )
 
 
 def merge_education_revisions(warehouse: Warehouse, rows: DataFrame) -> None:
@@ -77,7 +78,7 @@ def merge_education_revisions(warehouse: Warehouse, rows: DataFrame) -> None:
     with warehouse.transaction(), numbered(latest) as revisions:
         _set_aside(warehouse, "education_set_aside", rows.where(f"NOT ({is_national})"))
         first_ids = warehouse.reserve_ids({"country": revisions.span, "cohort": revisions.span})
-        normalize.register_countries(warehouse, revisions.rows, first_ids["country"])
+        warehouse.register_countries(revisions.rows, first_ids)
         with numbered(_revised_cohorts(warehouse, revisions.rows, first_ids["cohort"])) as revised:
             first_schooling_id = warehouse.reserve_ids({"schooling": revised.span})["schooling"]
             merged = revised.rows.withColumn("schooling_id", F.col("row_no") + first_schooling_id)
@@ -104,9 +105,10 @@ def revision_history(education_feed: DataFrame) -> DataFrame:
 
 def _set_aside(tables: TableSet, name: str, rows: DataFrame) -> None:
     """Append the rows that the table does not hold yet, so that a replay leaves it as it is."""
+    fresh = rows.selectExpr("sha2(to_json(struct(*)), 256) AS digest", "*")
     if name in tables:
-        rows = null_safe_join(rows, tables[name], rows.columns, "left_anti")
-    tables.write({name: rows}, "append")
+        fresh = fresh.join(as_lookup(tables[name].select("digest").distinct()), "digest", "left_anti")
+    tables.write({name: fresh}, "append")
 
 
 def _revised_cohorts(warehouse: Warehouse, revisions: DataFrame, first_id: int) -> DataFrame:

@@ -3,7 +3,21 @@
 The tests compare the Spark jobs, which write the tables and read them back, with them.
 """
 
-from joulebook.model import ATTAINMENT_COLUMNS, MEASURE_SUFFIXES, MEASURES, SCHOOLING_COLUMNS, SOURCES, WAREHOUSE_SCHEMAS
+from joulebook.functions.expressions import all_present, quoted
+from joulebook.model import (
+    ATTAINMENT_COLUMNS,
+    EDUCATION,
+    ENERGY,
+    FOREIGN_KEYS,
+    ID_COLUMNS,
+    MEASURE_SUFFIXES,
+    MEASURES,
+    SCHOOLING_COLUMNS,
+    SLOTS,
+    SOURCES,
+    WAREHOUSE_SCHEMAS,
+    Feed,
+)
 from joulebook.reports.sql import REPORT_TABLES, WITH_REPORTS
 from joulebook.sources.sql import CSV_TABLES
 from joulebook.warehouse.sql import FACT_TABLES
@@ -207,3 +221,69 @@ UNION SELECT 'consumption_vs_education', country, total_consumption FROM totals_
 UNION SELECT 'production_vs_education', country, total_production FROM totals_by_cohort
 UNION SELECT 'source_education_correlation', source, correlation FROM source_correlation
 UNION SELECT 'renewables_education_rank', country, combined_rank FROM combined"""
+
+
+def _new_id(table: str, number: str = "row_no") -> str:
+    """Counts on from the highest id of the table that is stored or referenced."""
+    uses = [(table, ID_COLUMNS[table]), *((key.child, key.column) for key in FOREIGN_KEYS if key.parent == table)]
+    highest = ", ".join(f"(SELECT max({column}) FROM {holder})" for holder, column in uses)
+    return f"greatest(0, {highest}) + 1 + {number}"
+
+
+def _dry_run(feed: Feed, columns: str, rows: str = "record") -> str:
+    """Selects from the feed's usable rows, which have their place in its one file as `row_no`."""
+    return f"""
+    WITH placed AS MATERIALIZED (SELECT *, row_number() OVER () - 1 AS row_no FROM {feed.table}),
+    record AS (
+        SELECT * EXCLUDE (country_id), NULL::double AS fossil_fuel_electricity, NULL::double AS fossil_fuel_share_elec,
+               coalesce(country_id, {_new_id("country", "min(row_no) OVER (PARTITION BY country)")}) AS country_id
+        FROM placed LEFT JOIN (FROM country) USING (country) WHERE {all_present(feed.required_values)}
+    )
+    SELECT {columns} FROM {rows}"""
+
+
+def _dry_run_by_source(columns: str) -> str:
+    return _dry_run(ENERGY, columns, f"({by_source('record', 'row_no')})")
+
+
+def _renamed(columns: dict[str, str]) -> str:
+    return ", ".join(f"{origin} AS {name}" for name, origin in columns.items())
+
+
+_LINK_NO = f"8 * row_no + list_position([{quoted(SOURCES)}], source) - 1"
+_COHORT_ID = f"{_new_id('cohort')} AS cohort_id"
+_COUNTRY_YEAR_ID = f"{_new_id('country_year')} AS country_year_id"
+_ENERGY_ID = f"{_new_id('energy', _LINK_NO)} AS energy_id"
+_ELECTRICITY_ID = f"{_new_id('electricity', _LINK_NO)} AS electricity_id"
+_NEW_SLOTS = ", ".join(f"{_new_id('source_link', f'8 * row_no + {i}')} AS {slot}" for i, slot in enumerate(SLOTS))
+
+FEED_COUNTRIES = """
+FROM (SELECT country FROM energy_feed UNION SELECT country FROM education_feed) WHERE country IS NOT NULL"""
+
+ALL_ENERGY_MEASURES = f"""
+SELECT {", ".join(ENERGY.columns)}
+FROM (SELECT *, NULL::double AS fossil_fuel_electricity, NULL::double AS fossil_fuel_share_elec FROM energy_feed)"""
+
+NEW_COHORT_IDS = _dry_run(EDUCATION, f"{_COHORT_ID}, country, year, sex, agefrom, ageto")
+
+LOOKED_UP_COUNTRIES = _dry_run(ENERGY, f"{_COUNTRY_YEAR_ID}, country, year, country_id")
+
+NEW_COHORTS = _dry_run(
+    EDUCATION, f"{_COHORT_ID}, year, sex, {AGE_BAND} AS age_band, {POPULATION} AS population, country_id"
+)
+
+NEW_SCHOOLING = _dry_run(
+    EDUCATION, f"{_new_id('schooling')} AS schooling_id, {_renamed(SCHOOLING_COLUMNS)}, {_COHORT_ID}"
+)
+
+NEW_ATTAINMENT = _dry_run(
+    EDUCATION, f"{_new_id('attainment')} AS attainment_id, {_renamed(ATTAINMENT_COLUMNS)}, {_COHORT_ID}"
+)
+
+NEW_ENERGY = _dry_run_by_source(f"{_ENERGY_ID}, production, consumption, consumption_change, production_change")
+
+NEW_ELECTRICITY = _dry_run_by_source(f"{_ELECTRICITY_ID}, electricity, electricity_share")
+
+NEW_LINKS = _dry_run_by_source(f"{_new_id('source_link', _LINK_NO)} AS source_id, {_ENERGY_ID}, {_ELECTRICITY_ID}")
+
+NEW_COUNTRY_YEARS = _dry_run(ENERGY, f"{_COUNTRY_YEAR_ID}, year, country_id, {_NEW_SLOTS}")

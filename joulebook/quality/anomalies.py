@@ -114,23 +114,31 @@ def education_consistency(education_feed: DataFrame) -> DataFrame:
 def consumption_outliers(energy_feed: DataFrame, reach: int = 2, factor: float = 10.0) -> DataFrame:
     """Consumption that is negative, or `factor` times off the median of the years within `reach` of it."""
     columns = source_columns("consumption")
-    around = (
-        "OVER (PARTITION BY country, area ORDER BY bigint(year) "
-        f"RANGE BETWEEN {reach:d} PRECEDING AND {reach:d} FOLLOWING)"
-    )
-    figures = area_figures(energy_feed, columns).selectExpr(
-        "*", *(f"collect_list({source}_consumption) {around} AS {source}_nearby" for source in SOURCES)
-    )
+    years = area_figures(energy_feed, columns).selectExpr(*AREA_YEAR, f"array({', '.join(columns)}) AS amounts")
+    in_area = "OVER (PARTITION BY country, area ORDER BY year)"
+    neighbours = {
+        f"near_{step + reach}": f"if(abs(lag(bigint(year), {step}) {in_area} - year) <= {reach}, "
+        f"lag(amounts, {step}) {in_area}, NULL)"
+        for step in range(-reach, reach + 1)
+        if step
+    }
+    nearby = ", ".join(["consumption", *(f"{name}[source_no]" for name in neighbours)])
     relative = F.expr("if(local_median > 0, round(consumption / local_median, 6), NULL)")
     reason = F.when(F.col("consumption") < 0, "negative").when(relative > factor, "high")
     return (
-        unpivot_sources(figures, AREA_YEAR, ["consumption", "nearby"])
-        .where("consumption IS NOT NULL")
-        .withColumn("nearby", F.sort_array("nearby"))
-        .withColumn("local_median", F.expr(f"if(size(nearby) >= 3, {sorted_median('nearby')}, NULL)"))
+        years.withColumns({name: F.expr(amounts) for name, amounts in neighbours.items()})
+        .selectExpr("*", "posexplode(amounts) AS (source_no, consumption)")
+        # Most values are close to all their neighbours, and then need no median.
+        .where(f"consumption IS NOT NULL AND greatest({nearby}) > {factor:e} * least({nearby})")
+        .withColumn("nearby", F.expr(f"sort_array(array_compact(array({nearby})))"))
+        .selectExpr(
+            *AREA_YEAR,
+            f"array({quoted(SOURCES)})[source_no] AS source",
+            "consumption",
+            f"if(size(nearby) >= 3, {sorted_median('nearby')}, NULL) AS local_median",
+        )
         .withColumn("reason", reason.when(relative < 1 / factor, "low"))
         .where("reason IS NOT NULL")
-        .drop("nearby")
     )
 
 

@@ -5,8 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from joulebook.functions.expressions import exprs
-from joulebook.model import FEEDS
-from joulebook.operators.reshape import stack, union_all, with_every_label
+from joulebook.model import FEEDS, Schema
+from joulebook.operators.reshape import union_all, with_every_label
 from joulebook.sources.tables import Dataset
 
 _NUMBER_TYPES = ("int", "bigint", "double")
@@ -20,13 +20,9 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """
     labels, cells = [], []
     for table, rows in tables.items():
-        values = []
-        for name, kind in rows.dtypes:
-            if kind in _NUMBER_TYPES:
-                # Large integers that round to the same double still differ in `exact`.
-                values.append([str(len(labels)), f"double(`{name}`)", f"`{name}`" if kind == "bigint" else "0L"])
-                labels.append((len(labels), table, name))
-        cells.append(stack(rows, [], ["column_no", "value", "exact"], values))
+        numeric = {name: kind for name, kind in rows.dtypes if kind in _NUMBER_TYPES}
+        cells.append(_cells(rows, numeric, first_no=len(labels)))
+        labels += [(column_no, table, name) for column_no, name in enumerate(numeric, len(labels))]
     counts = {
         "total_rows": "sum(count)",
         "null_rows": "sum(count) FILTER (WHERE value IS NULL)",
@@ -50,6 +46,15 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     return with_every_label(summary, schema, labels, list(counts)).drop("column_no")
 
 
+def _cells(rows: DataFrame, columns: Schema, first_no: int) -> DataFrame:
+    """One row per cell. Large integers that round to the same double `value` still differ in `exact`."""
+    values = ", ".join(f"double(`{name}`)" for name in columns)
+    exact = (f"if(place = {i}, `{name}`, NULL)" for i, (name, kind) in enumerate(columns.items()) if kind == "bigint")
+    return rows.selectExpr("*", f"posexplode(array({values})) AS (place, cell)").selectExpr(
+        f"place + {first_no} AS column_no", "cell AS value", f"coalesce({', '.join([*exact, '0L'])}) AS exact"
+    )
+
+
 def country_coverage(country: DataFrame, energy_feed: DataFrame, education_feed: DataFrame) -> DataFrame:
     """For every name that any of the three knows: whether it is stored, and its rows and years in each feed."""
     mentions = union_all(

@@ -7,20 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from joulebook.functions.expressions import all_present, exprs, quoted
 from joulebook.functions.measures import Years
 from joulebook.functions.statistics import pearson
-from joulebook.model import ATTAINMENT_COLUMNS, SOURCES
+from joulebook.model import AMOUNTS, ATTAINMENT_COLUMNS, SOURCES
 from joulebook.operators.ranking import with_rank
 from joulebook.operators.reshape import stack, with_every_label
 from joulebook.reports import metrics
-from joulebook.reports.questions import ENERGY_YEARS, SCHOOLING_CHANGES
+from joulebook.reports.questions import ENERGY_YEARS, REPORT_YEAR, SCHOOLING_CHANGES, START_YEAR
 from joulebook.sources.tables import Dataset, Tables
 from joulebook.warehouse import views
 
-MATRIX_MEASURES = ("production", "consumption", "electricity")
 MATRIX_INDICATORS = ("years_total", *ATTAINMENT_COLUMNS)
 
 
 def education_growth_percent(
-    tables: Tables, start: int = 2000, end: int = 2010, energy_years: Years = ENERGY_YEARS
+    tables: Tables, start: int = START_YEAR, end: int = REPORT_YEAR, energy_years: Years = ENERGY_YEARS
 ) -> DataFrame:
     """Countries ranked by the percentage growth of their schooling, with their energy totals if any."""
     growth = (
@@ -34,7 +33,7 @@ def education_growth_percent(
     return with_rank(growth, "growth_pct", "growth_rank", "country_id").join(totals, "country_id", "left")
 
 
-def consumption_per_school_year(tables: Tables, year: int = 2010) -> DataFrame:
+def consumption_per_school_year(tables: Tables, year: int = REPORT_YEAR) -> DataFrame:
     """Countries ranked by total consumption per year of mean schooling. Those without a ratio are unranked."""
     totals = views.with_country_name(metrics.energy_totals(tables, ["consumption"], how="left"), tables)
     ratios = totals.join(metrics.mean_schooling(tables, (year, year)), "country_id", "left").selectExpr(
@@ -49,7 +48,7 @@ def consumption_per_school_year(tables: Tables, year: int = 2010) -> DataFrame:
     return ranked.selectExpr(*ratios.columns, "if(has_ratio, place, NULL) AS ratio_rank")
 
 
-def attainment_correlation_matrix(tables: Tables, year: int = 2010) -> DataFrame:
+def attainment_correlation_matrix(tables: Tables, year: int = REPORT_YEAR) -> DataFrame:
     """The correlation across countries of every source's all-time measures with every education indicator."""
     schooling = metrics.mean_schooling(tables, (year, year)).withColumnRenamed("mean_schooling", "years_total")
     attainment = (
@@ -59,8 +58,8 @@ def attainment_correlation_matrix(tables: Tables, year: int = 2010) -> DataFrame
     )
     indicators = schooling.join(attainment, "country_id", "full")
     # The join stays wide. Cells are unfolded after it, straight into the partial aggregate.
-    countries = metrics.source_totals(tables, MATRIX_MEASURES).join(indicators, "country_id")
-    by_measure = stack(countries, ["*"], ["measure", "x"], ([quoted([name]), name] for name in MATRIX_MEASURES))
+    countries = metrics.source_totals(tables, AMOUNTS).join(indicators, "country_id")
+    by_measure = stack(countries, ["*"], ["measure", "x"], ([quoted([name]), name] for name in AMOUNTS))
     cells = stack(by_measure, ["*"], ["indicator", "y"], ([quoted([name]), name] for name in MATRIX_INDICATORS))
     labels = dict.fromkeys(["source", "measure", "indicator"], "string")
     summary = (
@@ -68,7 +67,7 @@ def attainment_correlation_matrix(tables: Tables, year: int = 2010) -> DataFrame
         .groupBy(*labels)
         .agg(*exprs("count(*) AS countries", f"{pearson('x', 'y')} AS correlation"))
     )
-    return with_every_label(summary, labels, product(SOURCES, MATRIX_MEASURES, MATRIX_INDICATORS), ["countries"])
+    return with_every_label(summary, labels, product(SOURCES, AMOUNTS, MATRIX_INDICATORS), ["countries"])
 
 
 def run_education_growth_percent(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,17 +5,21 @@ energy sum by the number of cohorts. Sums and means skip nulls, and repeated row
 """
 
 from collections.abc import Mapping, Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from joulebook.functions.expressions import all_present, exprs, quoted
+from joulebook.functions.expressions import all_present, exprs
 from joulebook.functions.measures import Years
-from joulebook.model import ENERGY_MEASURES, RENEWABLES
+from joulebook.model import RENEWABLES, SOURCES
+from joulebook.operators.joins import salted_join
 from joulebook.operators.reshape import sum_by_source, union_all
 from joulebook.sources.tables import Tables
 from joulebook.warehouse import views
 
+Grain = Literal["cohort", "country"]
+
 
 def mean_schooling(tables: Tables, years: Years) -> DataFrame:
     """`mean_schooling`: one unweighted mean over all of a country's schooling rows in the years."""
@@ -46,38 +50,43 @@ def energy_totals(
 
     With "inner" a country must reach an energy row. With "left" a `country_year` row is enough.
     """
-    facts = views.with_measures(views.distinct_slots(tables, years), tables, measures, how)
+    facts = views.source_facts(tables, measures, years, how=how).where("NOT repeats")
     return facts.groupBy("country_id").agg(*exprs(*(f"sum({name}) AS total_{name}" for name in measures)))
 
 
 def source_totals(tables: Tables, measures: Sequence[str]) -> DataFrame:
     """One row per country and source, with each measure added over all years."""
-    facts = views.with_measures(views.source_slots(tables).where("source_id IS NOT NULL"), tables, measures)
+    facts = views.source_facts(tables, measures).where("source_id IS NOT NULL")
     sums = (f"sum(double({name})) AS {name}" for name in measures)
     return facts.groupBy("country_id", "source").agg(*exprs(*sums))
 
 
 def source_totals_wide(tables: Tables, measure_of: Mapping[str, str], years: Years) -> DataFrame:
     """`total_<source>` columns, each adding the measure that `measure_of` names for that source."""
-    links = views.source_slots(tables, years).join(tables["source_link"], "source_id")
-    # Each slot needs one measure. Labelling the measures lets one join serve all, whichever table holds them.
-    wanted, amounts = [], []
+    amounts = []
     for measure in dict.fromkeys(measure_of.values()):
-        table = "energy" if measure in ENERGY_MEASURES else "electricity"
-        sources = quoted(source for source, chosen in measure_of.items() if chosen == measure)
-        label = [f"'{measure}' AS measure", f"{table}_id AS measure_id"]
-        wanted.append(f"WHEN source IN ({sources}) THEN struct({', '.join(label)})")
-        amounts.append(tables[table].selectExpr(*label, f"{measure} AS amount"))
-    facts = (
-        links.withColumn("wanted", F.expr(f"CASE {' '.join(wanted)} END"))
-        .select("country_id", "source", "wanted.*")
-        .join(union_all(amounts).where("amount IS NOT NULL"), ["measure_id", "measure"])
-    )
-    return sum_by_source(facts, ["country_id"], ["amount"], name="total_{source}")
+        sources = [source for source in SOURCES if measure_of[source] == measure]
+        facts = views.source_facts(tables, [measure], years, sources, "inner")
+        amounts.append(facts.selectExpr("country_id", "source", f"{measure} AS amount").where("amount IS NOT NULL"))
+    return sum_by_source(union_all(amounts), ["country_id"], ["amount"], name="total_{source}")
 
 
 def mean_renewables(tables: Tables, years: Years, measure: str = "production") -> DataFrame:
     """`mean_renewables`: the renewable total of a country's average `country_year` row, with gaps as 0."""
-    facts = views.with_measures(views.source_slots(tables, years, RENEWABLES), tables, [measure])
+    facts = views.source_facts(tables, [measure], years, RENEWABLES)
     per_row = f"coalesce(sum({measure}), 0) / (count(*) / {len(RENEWABLES)}) AS mean_renewables"
     return facts.groupBy("country_id").agg(*exprs(per_row))
+
+
+def beside_schooling(
+    totals: DataFrame, tables: Tables, year: int, grain: Grain = "cohort", how: views.How = "inner"
+) -> DataFrame:
+    """Add a year's `years_total` to totals by country: once per `schooling_id`, or as the country's mean."""
+    if grain == "cohort":
+        rows = views.cohort_figures(tables, years=(year, year)).select("country_id", "schooling_id", "years_total")
+        return salted_join(totals, rows, ["country_id"], ["schooling_id"], how)
+    if grain == "country":
+        means = mean_schooling(tables, (year, year))
+        rows = means.selectExpr("country_id", "bigint(NULL) AS schooling_id", "mean_schooling AS years_total")
+        return totals.join(rows, "country_id", how)
+    raise ValueError(f"grain must be 'cohort' or 'country', not {grain!r}")

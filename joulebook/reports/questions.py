@@ -10,15 +10,13 @@ from joulebook.functions.expressions import all_present, exprs, rounded
 from joulebook.functions.measures import Years
 from joulebook.functions.statistics import pearson
 from joulebook.model import SOURCES
-from joulebook.operators.joins import salted_join
 from joulebook.operators.ranking import combined_rank
 from joulebook.operators.reshape import with_every_label
 from joulebook.reports import metrics
+from joulebook.reports.metrics import Grain
 from joulebook.sources.tables import Dataset, Tables
 from joulebook.warehouse import views
 
-Grain = Literal["cohort", "country"]
-
 # The measure that stands for each source's output. Hydro and nuclear power come only as electricity.
 OUTPUT_MEASURES = dict.fromkeys(SOURCES, "production") | {"hydro": "electricity", "nuclear": "electricity"}
 # The short Portuguese labels under which readers of the correlation report know the sources.
@@ -36,14 +34,16 @@ SCHOOLING_CHANGES = {
     "absolute": rounded("end_mean - start_mean"),
     "percent": rounded("try_divide(100 * (end_mean - start_mean), start_mean)"),
 }
+START_YEAR = 2000
+REPORT_YEAR = 2010
 RANKING_YEARS = (1980, 2010)
 ENERGY_YEARS = (1970, 2010)
 
 
 def education_variation(
     tables: Tables,
-    start: int = 2000,
-    end: int = 2010,
+    start: int = START_YEAR,
+    end: int = REPORT_YEAR,
     energy_years: Years = ENERGY_YEARS,
     change: Literal["absolute", "percent"] = "absolute",
     measure_of: Mapping[str, str] | None = None,
@@ -65,7 +65,7 @@ def education_variation(
     )
 
 
-def energy_vs_education(tables: Tables, measure: str, year: int = 2010, grain: Grain = "cohort") -> DataFrame:
+def energy_vs_education(tables: Tables, measure: str, year: int = REPORT_YEAR, grain: Grain = "cohort") -> DataFrame:
     """Countries by their all-time total of "consumption" or "production", beside their schooling in a year.
 
     The total is repeated for each cohort. A country without cohorts in that year stays, with null schooling.
@@ -73,26 +73,33 @@ def energy_vs_education(tables: Tables, measure: str, year: int = 2010, grain: G
     total = f"total_{measure}"
     totals = views.with_country_name(metrics.energy_totals(tables, [measure]), tables)
     return (
-        _beside_schooling(totals, tables, year, grain, "left")
+        metrics.beside_schooling(totals, tables, year, grain, "left")
         .orderBy(
             F.desc_nulls_first(total),
             F.asc_nulls_last("country"),
             F.asc_nulls_last("years_total"),
-            "row_id",
+            "schooling_id",
         )
         .select("country_id", "country", total, "years_total")
     )
 
 
+def correlation_pairs(
+    tables: Tables, year: int = REPORT_YEAR, measure: str = "production", grain: Grain = "cohort"
+) -> DataFrame:
+    """The complete pairs of a country's all-time total of a source and its schooling in a year."""
+    pairs = metrics.beside_schooling(metrics.source_totals(tables, [measure]), tables, year, grain)
+    return pairs.where(all_present([measure, "years_total"]))
+
+
 def source_education_correlation(
-    tables: Tables, year: int = 2010, measure: str = "production", grain: Grain = "cohort"
+    tables: Tables, year: int = REPORT_YEAR, measure: str = "production", grain: Grain = "cohort"
 ) -> DataFrame:
     """All sources, by how strongly a country's all-time total correlates with its schooling in a year.
 
     At cohort grain every cohort is a pair of its own, so countries with more cohorts weigh more.
     """
-    totals = metrics.source_totals(tables, [measure])
-    pairs = _beside_schooling(totals, tables, year, grain, "inner").where(all_present([measure, "years_total"]))
+    pairs = correlation_pairs(tables, year, measure, grain)
     summary = pairs.groupBy("source").agg(
         *exprs("count(*) AS pairs", f"{pearson(measure, 'years_total')} AS correlation")
     )
@@ -101,37 +108,26 @@ def source_education_correlation(
     return complete.orderBy(F.desc_nulls_first("correlation"), "source")
 
 
-def renewables_education_rank(
-    tables: Tables, years: Years = RANKING_YEARS, measure: str = "production"
-) -> DataFrame:
-    """Named countries by the mean of their ranks in renewable energy and in schooling, best first."""
+def ranking_scores(tables: Tables, years: Years = RANKING_YEARS, measure: str = "production") -> dict[str, DataFrame]:
+    """The two means by which the registered countries are ranked, each under its column's name."""
     scores = {
         "mean_renewables": metrics.mean_renewables(tables, years, measure),
         "mean_schooling": metrics.mean_schooling(tables, years),
     }
-    country = tables["country"]
-    registered = {name: score.join(country, "country_id", "left_semi") for name, score in scores.items()}
+    return {name: score.join(tables["country"], "country_id", "left_semi") for name, score in scores.items()}
+
+
+def renewables_education_rank(tables: Tables, years: Years = RANKING_YEARS, measure: str = "production") -> DataFrame:
+    """Named countries by the mean of their ranks in renewable energy and in schooling, best first."""
+    scores = ranking_scores(tables, years, measure)
     return (
-        combined_rank(registered, "country_id")
-        .join(country.where("country IS NOT NULL"), "country_id")
+        views.with_country_name(combined_rank(scores, "country_id"), tables)
+        .where("country IS NOT NULL")
         .select("country_id", "country", *scores, "combined_rank")
         .orderBy("combined_rank", "country")
     )
 
 
-def _beside_schooling(totals: DataFrame, tables: Tables, year: int, grain: Grain, how: views.How) -> DataFrame:
-    """Add `years_total`, per schooling row or as the country's mean, and a `row_id` that tells rows apart."""
-    if grain == "cohort":
-        rows = views.cohort_figures(tables, years=(year, year))
-        cohorts = rows.selectExpr("country_id", "years_total", "schooling_id AS row_id")
-        return salted_join(totals, cohorts, ["country_id"], ["row_id"], how)
-    if grain == "country":
-        means = metrics.mean_schooling(tables, (year, year))
-        countries = means.selectExpr("country_id", "mean_schooling AS years_total", "country_id AS row_id")
-        return totals.join(countries, "country_id", how)
-    raise ValueError(f"grain must be 'cohort' or 'country', not {grain!r}")
-
-
 def run_education_variation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who gained the most schooling from 2000 to 2010, and what energy did they produce?"""
     return education_variation(Dataset(spark, data_dir))

@@ -141,3 +141,61 @@ grid AS (
 SELECT source, measure, indicator, count(x) AS countries, {correlation("x", "y")} AS correlation
 FROM grid LEFT JOIN (SELECT * FROM xs JOIN ys USING (country_id)) USING (source, measure, indicator)
 GROUP BY source, measure, indicator"""
+
+_SLOT = "country_year_id, country_id, year, source, source_id"
+_FIRST_SLOT = f"""QUALIFY row_number() OVER (
+    PARTITION BY country_year_id, source_id ORDER BY list_position([{quoted(SOURCES)}], source)) = 1"""
+
+COHORT_SCHOOLING = """
+SELECT schooling_id, cohort_id, country_id, year, years_primary, years_secondary, years_tertiary, years_total
+FROM cohort JOIN schooling USING (cohort_id)"""
+
+MEAN_SCHOOLING_IN_YEAR = f"{WITH_REPORTS} SELECT country_id, mean_schooling FROM yearly_mean WHERE year = 2010"
+
+MEAN_SCHOOLING_IN_PERIOD = f"{WITH_REPORTS} SELECT * FROM schooling_mean"
+
+SCHOOLING_IN_BOTH_YEARS = f"{WITH_REPORTS} SELECT * FROM both_years"
+
+NAMED_RECORDS = "SELECT country_year_id, country_id, year, c.country FROM country_year JOIN country c USING (country_id)"
+
+SLOT_AMOUNTS = f"{WITH_REPORTS} SELECT {_SLOT}, production, consumption, electricity FROM energy_fact"
+
+DISTINCT_LINKS = f"{WITH_REPORTS} SELECT {_SLOT} FROM slot JOIN source_link USING (source_id) {_FIRST_SLOT}"
+
+LINKED_ENERGY = f"""{WITH_REPORTS}
+SELECT {_SLOT}, production, consumption FROM energy_fact WHERE energy_id IS NOT NULL {_FIRST_SLOT}"""
+
+ENERGY_TOTALS = f"{WITH_REPORTS} SELECT * FROM totals"
+
+SOURCE_TOTALS = f"""{WITH_REPORTS}
+SELECT * FROM source_total SEMI JOIN (FROM slot WHERE source_id IS NOT NULL) USING (country_id, source)"""
+
+SOURCE_OUTPUTS = f"""{WITH_REPORTS}
+SELECT * FROM outputs WHERE coalesce({", ".join(f"total_{source}" for source in SOURCES)}) IS NOT NULL"""
+
+TOTALS_BY_COHORT = f"""{WITH_REPORTS}
+SELECT totals.*, schooling_id, years_total
+FROM totals LEFT JOIN (FROM schooling_fact WHERE year = 2010) USING (country_id)"""
+
+CORRELATION_PAIRS = f"""{WITH_REPORTS}
+SELECT country_id, source, production, schooling_id, years_total
+FROM source_total JOIN schooling_fact USING (country_id) WHERE year = 2010 AND production + years_total IS NOT NULL"""
+
+CORRELATION_BY_COUNTRY = f"""{WITH_REPORTS}
+SELECT source, count(production) AS pairs, {correlation("production", "mean_schooling")} AS correlation
+FROM {SOURCE_LIST} LEFT JOIN (
+    FROM source_total JOIN yearly_mean USING (country_id) WHERE year = 2010 AND production + mean_schooling IS NOT NULL
+) USING (source)
+GROUP BY source"""
+
+MEAN_RENEWABLES = f"{WITH_REPORTS} SELECT * FROM renewable_mean"
+
+RENEWABLES_RANKS = f"""{WITH_REPORTS}
+SELECT country_id, country, mean_renewables, place AS renewables_rank FROM renewable_rank"""
+
+SCHOOLING_RANKS = f"""{WITH_REPORTS}
+SELECT country_id, country, mean_schooling, place AS schooling_rank FROM schooling_rank"""
+
+BOTH_RANKS = f"""{WITH_REPORTS}
+SELECT country, r.place AS renewables_rank, s.place AS schooling_rank
+FROM renewable_rank r JOIN schooling_rank s USING (country)"""

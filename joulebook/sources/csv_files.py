@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from joulebook.functions import csv_cells
-from joulebook.functions.expressions import exprs, quoted
+from joulebook.functions.expressions import exprs, let, quoted
 from joulebook.model import EDUCATION, ENERGY, FEEDS, Feed
 from joulebook.operators.joins import salted_join
 from joulebook.sources.scratch import checkpointed
@@ -106,7 +106,7 @@ def parse_records(source: CsvLines) -> DataFrame:
     columns = _loaded_columns(source.feeds)
     names, kinds = f"array({quoted(columns)})", f"array({quoted(columns.values())})"
     required = quoted(dict.fromkeys(name for feed in source.feeds for name in feed.required_values))
-    wanted_cells = "transform(positions, position -> get(cells, position))"
+    wanted_cells = let("cells", "transform(positions, position -> get(cells, position))")
     numbers = f"""
         zip_with(texts, {kinds}, (cell, kind) -> CASE
             WHEN cell IS NULL THEN NULL
@@ -122,6 +122,7 @@ def parse_records(source: CsvLines) -> DataFrame:
                 THEN {_fault("bad_number", f"{names}[i]", f"{kinds}[i]", "cell")}
         END)"""
     length_fault = f"if(size(cells) > width, {_fault('long_record', cell='line')}, NULL)"
+    record_faults = f"array_compact({let('numbers', cell_faults)} || array({length_fault}))"
     file_faults = f"transform(absent, name -> {_fault('absent_column', 'name')})"
     values = (
         f"texts[{i}] AS {name}" if kind == "string" else f"CAST(numbers[{i}] AS {kind}) AS {name}"
@@ -135,7 +136,7 @@ def parse_records(source: CsvLines) -> DataFrame:
             *FILE_COLUMNS,
             "record_no",
             *values,
-            f"if(record_no = 0, {file_faults}, array_compact({cell_faults} || array({length_fault}))) AS faults",
+            f"if(record_no = 0, {file_faults}, {record_faults}) AS faults",
         )
     )
 
@@ -180,13 +181,14 @@ def _with_header(blocks: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
 
     is_loaded = f"array_contains({by_feed(lambda feed: feed.columns)}, name)"
     position = f"if({is_loaded}, int(array_position(header, name)) - 1, -1)"
+    positions = let("header", f"transform(array({quoted(_loaded_columns(feeds))}), name -> {position})")
     return (
         blocks.selectExpr("*", f"{header_names('header_line')} AS header")
         .selectExpr(
             "*",
             "size(header) AS width",
             f"array_except({by_feed(lambda feed: feed.required_columns)}, header) AS absent",
-            f"transform(array({quoted(_loaded_columns(feeds))}), name -> {position}) AS positions",
+            f"{positions} AS positions",
         )
         .drop("header_line", "header")
     )

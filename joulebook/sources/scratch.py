@@ -46,10 +46,17 @@ def saved(rows: DataFrame, path: str) -> DataFrame:
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """The rows as a Parquet table that lasts until the block ends."""
-    folder = OwnFolder(rows.sparkSession, scratch_root(rows.sparkSession), "staging")
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """An unused path on shared storage. What the block writes there is removed when it ends."""
+    folder = OwnFolder(spark, scratch_root(spark), purpose)
     try:
-        yield saved(rows, folder.uri)
+        yield folder.uri
     finally:
         folder.remove()
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """The rows as a Parquet table that lasts until the block ends."""
+    with temporary_folder(rows.sparkSession, "staging") as path:
+        yield saved(rows, path)

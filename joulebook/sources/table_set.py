@@ -69,6 +69,11 @@ class TableSet:
             kept = self._tables[name]["parts"] if mode == "append" and name in self else []
             self._tables[name] = {"schema": ddl(dict(rows.dtypes)), "parts": [*kept, parts[name]]}
 
+    def drop(self, names: Iterable[str]) -> None:
+        """Leave tables out of the next version, where they exist. Earlier versions keep their files."""
+        for name in list(names):
+            self._tables.pop(name, None)
+
     def link(self, name: str, path: str, schema: Schema) -> None:
         """Make existing Parquet files the content of a table, without copying or ever changing them."""
         self._tables[name] = {"schema": ddl(schema), "parts": [Location(self.spark, path).uri]}

@@ -1,6 +1,6 @@
 """Parquet tables read under their declared schemas."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Container, Iterable, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -29,8 +29,7 @@ class Dataset:
         return f"{self.folder}/{name}.parquet"
 
     def __getitem__(self, name: str) -> DataFrame:
-        """The table. A declared column that the files lack reads as null."""
-        return with_finite_numbers(self.spark.read.schema(ddl(SCHEMAS[name])).parquet(self.path(name)))
+        return read_table(self.spark, name, self.path(name))
 
     def feeds(self) -> tuple[DataFrame, DataFrame]:
         """The energy feed and the education feed."""
@@ -41,22 +40,18 @@ class Dataset:
         return with_finite_numbers(self.spark.read.parquet(self.path(name)))
 
 
-def with_finite_numbers(rows: DataFrame) -> DataFrame:
-    """Turn NaN and infinity into null, so that one bad cell cannot spoil every sum it enters."""
-    return rows.selectExpr(
-        *(
-            f"{finite(f'`{name}`')} AS `{name}`" if kind == "double" else f"`{name}`"
-            for name, kind in rows.dtypes
-        )
-    )
+def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """Parquet files as one of the model's tables. A declared column that the files lack reads as null."""
+    return with_finite_numbers(spark.read.schema(ddl(SCHEMAS[name])).parquet(path))
 
 
-def conform(rows: DataFrame, schema: Schema) -> DataFrame:
-    """Select and cast the schema's columns by name. Absent ones become null and others are dropped."""
-    present = set(rows.columns)
-    return rows.selectExpr(
-        *(f"CAST({name if name in present else 'NULL'} AS {kind}) AS {name}" for name, kind in schema.items())
-    )
+def with_finite_numbers(rows: DataFrame, only: Container[str] | None = None) -> DataFrame:
+    """Turn NaN and infinity into null, in all columns or `only` some, so that one cell cannot spoil a sum."""
+    columns = []
+    for name, kind in rows.dtypes:
+        checked = kind == "double" and (only is None or name in only)
+        columns.append(f"{finite(f'`{name}`')} AS `{name}`" if checked else f"`{name}`")
+    return rows.selectExpr(*columns)
 
 
 def small_table(spark: SparkSession, schema: Schema, rows: Iterable[Sequence] = ()) -> DataFrame:

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from joulebook.analytics.figures import AREA_YEAR, area_figures
 from joulebook.functions.expressions import any_present, exprs
 from joulebook.functions.measures import AGE_BAND, POPULATION
-from joulebook.model import EDUCATION, FEEDS, source_columns
+from joulebook.model import EDUCATION, FEEDS, SCHEMAS, source_columns
 from joulebook.operators.latest import greatest_row
 from joulebook.operators.reshape import union_all, unpivot_sources
-from joulebook.plans.feed_loads import quarantine, usable
+from joulebook.plans.feed_loads import unusable, usable
 from joulebook.plans.file_loads import write_typed_records
 from joulebook.sources.csv_files import files_of
 from joulebook.sources.keyed_table import KeyedTable
@@ -25,7 +25,7 @@ class CsvIngest(StreamJob):
     shuffled or parsed.
     """
 
-    inputs = ("csv_files",)
+    inputs = {"csv_files": SCHEMAS["csv_files"]}
 
     def apply(self, tables: TableSet, batch: DataFrame) -> None:
         files = files_of(batch, FEEDS)
@@ -59,8 +59,8 @@ class EnergyTotals(StreamJob):
     error builds up.
     """
 
-    inputs = ("energy_feed",)
     measures = ("production", "consumption")
+    inputs = {"energy_feed": [*AREA_YEAR, "released_at", *source_columns(*measures)]}
     figures = KeyedTable("area_figure", tuple(AREA_YEAR))
     area_totals = KeyedTable("area_total", ("country", "area", "source"))
     totals = KeyedTable("country_total", ("country", "source"))
@@ -88,12 +88,12 @@ class EnergyTotals(StreamJob):
 class EducationUpsert(StreamJob):
     """Keeps each cohort's latest released figures and how many rows it got. Unusable rows are quarantined."""
 
-    inputs = ("education_feed",)
+    inputs = {"education_feed": SCHEMAS["education_feed"]}
     cohorts = KeyedTable("latest_cohort", (*AREA_YEAR, "sex", "age_band"))
     precedence = ("released_at", "pop", "yr_sch")
 
     def apply(self, tables: TableSet, batch: DataFrame) -> None:
-        quarantine(tables, batch, EDUCATION, "append")
+        tables.write({"education_quarantine": unusable(batch, EDUCATION)}, "append")
         key = self.cohorts.key
         rows = usable(batch, EDUCATION).withColumn("age_band", F.expr(AGE_BAND))
         offers = rows.selectExpr(*key, *self.precedence, "1L AS rows_seen")

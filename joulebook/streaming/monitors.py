@@ -1,13 +1,13 @@
 """Streams that watch both feeds at once: how late they deliver, what is complete, and who leads."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from joulebook.analytics.figures import COUNTRY_YEAR
 from joulebook.functions.expressions import all_present, any_present, exprs
 from joulebook.functions.measures import HAS_COUNTRY_YEAR, RENEWABLE_PRODUCTION, Years, within
-from joulebook.model import FEEDS, source_columns
+from joulebook.model import FEEDS, RENEWABLES, source_columns
 from joulebook.operators.ranking import combined_rank
-from joulebook.operators.reshape import union_all
 from joulebook.reports.questions import RANKING_YEARS
 from joulebook.sources.keyed_table import KeyedTable
 from joulebook.sources.table_set import TableSet
@@ -17,10 +17,15 @@ from joulebook.streaming.runner import StreamJob, replay
 _MICROSECONDS_PER_HOUR = 3_600_000_000
 
 
-class _BothFeeds(StreamJob):
-    """A running aggregate over the rows of both feeds, whose changed groups are upserted into `table`."""
+def _both_feeds(streams: Tables) -> DataFrame:
+    """Both streams as one, with `feed`. A column that only one of them has is null in the other's rows."""
+    energy, education = (streams[feed.table].withColumn("feed", F.lit(feed.name)) for feed in FEEDS)
+    return energy.unionByName(education, allowMissingColumns=True)
+
+
+class _RunningAggregate(StreamJob):
+    """An aggregate in Spark's state, whose changed groups are upserted into `table`."""
 
-    inputs = tuple(feed.table for feed in FEEDS)
     table: KeyedTable
 
     def apply(self, tables: TableSet, batch: DataFrame) -> None:
@@ -29,20 +34,11 @@ class _BothFeeds(StreamJob):
     def result(self, tables: TableSet) -> DataFrame:
         return self.table.read(tables)
 
-    @staticmethod
-    def _merged(streams: Tables, energy: str = "NULL", education: str = "NULL") -> DataFrame:
-        """Both streams as one, with `feed` and a `value` that each computes by its own expression."""
-        return union_all(
-            streams[feed.table].selectExpr(
-                f"'{feed.name}' AS feed", *COUNTRY_YEAR, "released_at", "received_at", f"{value} AS value"
-            )
-            for feed, value in zip(FEEDS, (energy, education))
-        )
-
 
-class LateDeliveries(_BothFeeds):
+class LateDeliveries(_RunningAggregate):
     """Counts the rows of each day's releases and how late they came. Late rows correct their own day."""
 
+    inputs = {feed.table: [*COUNTRY_YEAR, "released_at", "received_at"] for feed in FEEDS}
     table = KeyedTable("release_day", ("feed", "release_day"))
 
     def __init__(self, late_after_hours: int = 24):
@@ -51,7 +47,7 @@ class LateDeliveries(_BothFeeds):
     def changes(self, streams: Tables) -> DataFrame:
         delay = f"timestampdiff(MICROSECOND, released_at, received_at) / {_MICROSECONDS_PER_HOUR}"
         return (
-            self._merged(streams)
+            _both_feeds(streams)
             .where("released_at IS NOT NULL")
             .selectExpr("*", "date(released_at) AS release_day", f"{delay} AS delay_hours")
             .groupBy(*self.table.key)
@@ -67,19 +63,24 @@ class LateDeliveries(_BothFeeds):
         )
 
 
-class FeedPairing(_BothFeeds):
+class FeedPairing(_RunningAggregate):
     """Lists each country-year once both its energy and its schooling figures have arrived.
 
     The state is two timestamps per country-year. A join of the streams would keep every row of both.
     """
 
+    inputs = {
+        "energy_feed": [*COUNTRY_YEAR, "received_at", *source_columns("consumption")],
+        "education_feed": [*COUNTRY_YEAR, "received_at", "yr_sch"],
+    }
     table = KeyedTable("ready_country_year", tuple(COUNTRY_YEAR))
 
     def changes(self, streams: Tables) -> DataFrame:
-        rows = self._merged(streams, any_present(source_columns("consumption")), "yr_sch IS NOT NULL")
+        has_figures = any_present([*source_columns("consumption"), "yr_sch"])
         arrivals = (f"min(if(feed = '{feed.name}', received_at, NULL)) AS {feed.name}_at" for feed in FEEDS)
         return (
-            rows.where(f"value AND {HAS_COUNTRY_YEAR}")
+            _both_feeds(streams)
+            .where(f"{HAS_COUNTRY_YEAR} AND {has_figures}")
             .groupBy(*COUNTRY_YEAR)
             .agg(*exprs(*arrivals))
             .where(all_present(["energy_at", "education_at"]))
@@ -95,9 +96,13 @@ class FeedPairing(_BothFeeds):
         )
 
 
-class RenewablesRank(_BothFeeds):
+class RenewablesRank(_RunningAggregate):
     """Keeps the combined ranking in renewables and schooling, from running means and not from earlier rows."""
 
+    inputs = {
+        "energy_feed": [*COUNTRY_YEAR, *source_columns("production", sources=RENEWABLES)],
+        "education_feed": [*COUNTRY_YEAR, "yr_sch"],
+    }
     table = KeyedTable("country_mean", ("country", "feed"))
     scores = {"mean_renewables": "energy", "mean_schooling": "education"}
 
@@ -105,9 +110,9 @@ class RenewablesRank(_BothFeeds):
         self.years = years
 
     def changes(self, streams: Tables) -> DataFrame:
-        rows = self._merged(streams, RENEWABLE_PRODUCTION, "yr_sch")
-        counted = rows.where(f"country IS NOT NULL AND {within(self.years)}")
-        return counted.groupBy(*self.table.key).agg(*exprs("avg(value) AS mean"))
+        rows = _both_feeds(streams).where(f"country IS NOT NULL AND {within(self.years)}")
+        mean = F.expr(f"avg(if(feed = 'energy', {RENEWABLE_PRODUCTION}, yr_sch)) AS mean")
+        return rows.groupBy(*self.table.key).agg(mean)
 
     def apply(self, tables: TableSet, batch: DataFrame) -> None:
         super().apply(tables, batch)

@@ -1,21 +1,22 @@
 """Running a streaming job over a landing folder, with every batch applied exactly once."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from joulebook.model import SCHEMAS, ddl
 from joulebook.operators.batches import arrival_windows
-from joulebook.sources.scratch import scratch_path
+from joulebook.sources.scratch import scratch_path, temporary_folder
 from joulebook.sources.table_set import TableSet, side_by_side
 from joulebook.sources.tables import Dataset, Tables, with_finite_numbers
 
 
 class StreamJob(ABC):
-    """Turns arriving rows of the tables named in `inputs` into changes to a `TableSet`."""
+    """Turns arriving rows into changes to a `TableSet`. `inputs` names the tables and columns that it reads."""
 
-    inputs: tuple[str, ...]
+    inputs: Mapping[str, Collection[str]]
 
     def changes(self, streams: Tables) -> DataFrame:
         """The stream that `apply` receives. From an aggregate it receives the groups that a batch changed."""
@@ -56,7 +57,8 @@ def start(
             tables.notes["batch_id"] = batch_id
 
     def arrivals(name: str) -> DataFrame:
-        reader = spark.readStream.schema(ddl(SCHEMAS[name])).option("maxFilesPerTrigger", files_per_batch)
+        schema = ddl({column: SCHEMAS[name][column] for column in job.inputs[name]})
+        reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
         return with_finite_numbers(reader.parquet(f"{landing}/{name}"))
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -70,16 +72,22 @@ def start(
     )
 
 
+def deliver(spark: SparkSession, landing: str, rows: Mapping[str, DataFrame]) -> None:
+    """Add rows to the tables of a landing folder."""
+    side_by_side(spark, lambda name: rows[name].write.parquet(f"{landing}/{name}", mode="append"), rows)
+
+
 def replay(job: StreamJob, recorded: Dataset, deliveries: int = 3) -> DataFrame:
     """Backfill a job from recorded tables, delivered in their order of arrival, and return its result.
 
     The query ends after each delivery and starts again from its saved progress, as under a scheduler.
     """
     spark = recorded.spark
-    landing, output = scratch_path(spark, "landing"), scratch_path(spark, "stream")
-    inputs = {name: recorded[name] for name in job.inputs}
-    for window in arrival_windows(inputs.values(), deliveries):
-        delivery = [(rows.where(window), f"{landing}/{name}") for name, rows in inputs.items()]
-        side_by_side(spark, lambda item: item[0].write.parquet(item[1], mode="append"), delivery)
-        start(job, spark, landing, output).awaitTermination()
+    output = scratch_path(spark, "stream")
+    tables = {name: recorded[name] for name in job.inputs}
+    with temporary_folder(spark, "landing") as landing:
+        for window in arrival_windows(tables.values(), deliveries):
+            arrived = {name: rows.where(window).select(*job.inputs[name]) for name, rows in tables.items()}
+            deliver(spark, landing, arrived)
+            start(job, spark, landing, output).awaitTermination()
     return job.result(TableSet(spark, output))

@@ -4,27 +4,15 @@ Each record carries a distinct `row_no`, and every id is that number counted fro
 Parents and children therefore agree on their ids without a join, and only the country name is looked up.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from joulebook.functions.measures import AGE_BAND, POPULATION
-from joulebook.model import (
-    ATTAINMENT_COLUMNS,
-    ENERGY,
-    ID_COLUMNS,
-    MEASURE_SUFFIXES,
-    SCHOOLING_COLUMNS,
-    SLOTS,
-    SOURCES,
-    WAREHOUSE_SCHEMAS,
-    Feed,
-)
-from joulebook.operators.numbering import Numbered
+from joulebook.model import ID_COLUMNS, SLOTS, SOURCES, WAREHOUSE_SCHEMAS, Feed
 from joulebook.operators.reshape import stack
-from joulebook.sources.table_set import Mode
-from joulebook.warehouse.store import Warehouse
+from joulebook.sources.tables import with_finite_numbers
 
 FirstIds = Mapping[str, int]
 
@@ -40,9 +28,15 @@ def record_table(feed: Feed) -> str:
     return next(iter(ROWS_PER_RECORD[feed.name]))
 
 
-def unseen_countries(records: DataFrame, country: DataFrame, first_id: int) -> DataFrame:
+def ids_needed(feeds: Iterable[Feed], span: int) -> dict[str, int]:
+    """How many ids of each table records with row numbers below `span` can take."""
+    counts = {table: rows * span for feed in feeds for table, rows in ROWS_PER_RECORD[feed.name].items()}
+    return {"country": span, **counts}
+
+
+def unseen_countries(records: DataFrame, country: DataFrame, first_ids: FirstIds) -> DataFrame:
     """New `country` rows for the records' names that the table lacks. Names compare exactly."""
-    names = records.groupBy("country").agg((F.min("row_no") + first_id).alias("country_id"))
+    names = records.groupBy("country").agg(F.expr(_new_id("country", "min(row_no)", first_ids)))
     return names.join(country, "country", "left_anti").select("country_id", "country")
 
 
@@ -51,56 +45,39 @@ def with_country_id(records: DataFrame, country: DataFrame) -> DataFrame:
     return records.join(country, "country")
 
 
-def energy_tables(records: DataFrame, country: DataFrame, first_ids: FirstIds) -> dict[str, DataFrame]:
-    """A `country_year` row per record, and a link, an energy and an electricity row for each of its sources."""
+def fact_tables(feed: Feed, records: DataFrame, country: DataFrame, first_ids: FirstIds) -> dict[str, DataFrame]:
+    """The rows that valid, numbered records add to each of their feed's tables. `country` has all their names."""
+    split = _energy_rows if feed.name == "energy" else _education_rows
+    parents, children = split(feed, records, first_ids)
+    parent_table, *child_tables = ROWS_PER_RECORD[feed.name]
+    wide = {parent_table: with_country_id(parents, country), **dict.fromkeys(child_tables, children)}
+    return {table: with_finite_numbers(rows.select(*WAREHOUSE_SCHEMAS[table])) for table, rows in wide.items()}
+
+
+def _energy_rows(feed: Feed, records: DataFrame, first_ids: FirstIds) -> tuple[DataFrame, DataFrame]:
+    """A row with eight slots per record, and a row with a link's ids and measures for each slot."""
     link_numbers = [f"row_no * {len(SOURCES)} + {position}" for position in range(len(SOURCES))]
-    headers = with_country_id(records, country).selectExpr(
+    headers = records.selectExpr(
         _new_id("country_year", "row_no", first_ids),
         "year",
-        "country_id",
+        "country",
         *(f"{first_ids['source_link']} + {number} AS {slot}" for slot, number in zip(SLOTS, link_numbers)),
     )
     by_source = (
-        [number, *(f"{source}_{suffix}" for suffix in MEASURE_SUFFIXES.values())]
+        [number, *(f"{source}_{suffix}" for suffix in feed.measures.values())]
         for source, number in zip(SOURCES, link_numbers)
     )
-    per_source = ("source_link", "energy", "electricity")
-    measures = stack(records, [], ["link_no", *MEASURE_SUFFIXES], by_source).selectExpr(
-        "*", *(_new_id(table, "link_no", first_ids) for table in per_source)
-    )
-    return {"country_year": headers} | {table: measures.select(*WAREHOUSE_SCHEMAS[table]) for table in per_source}
-
+    ids = (_new_id(table, "link_no", first_ids) for table in ("source_link", "energy", "electricity"))
+    return headers, stack(records, [], ["link_no", *feed.measures], by_source).selectExpr("*", *ids)
 
-def education_tables(records: DataFrame, country: DataFrame, first_ids: FirstIds) -> dict[str, DataFrame]:
-    """A cohort, a schooling and an attainment row per record."""
-    cohort_id = _new_id("cohort", "row_no", first_ids)
 
-    def indicators(table: str, columns: Mapping[str, str]) -> DataFrame:
-        renamed = (f"{origin} AS {name}" for name, origin in columns.items())
-        return records.selectExpr(_new_id(table, "row_no", first_ids), *renamed, cohort_id)
-
-    return {
-        "cohort": with_country_id(records, country).selectExpr(
-            cohort_id, "year", "sex", f"{AGE_BAND} AS age_band", f"{POPULATION} AS population", "country_id"
-        ),
-        "schooling": indicators("schooling", SCHOOLING_COLUMNS),
-        "attainment": indicators("attainment", ATTAINMENT_COLUMNS),
-    }
-
-
-def register_countries(warehouse: Warehouse, records: DataFrame, first_id: int) -> None:
-    """Add the numbered records' unseen names to the warehouse. Stored countries keep their ids."""
-    warehouse.write({"country": unseen_countries(records, warehouse["country"], first_id)}, "append")
-
-
-def write_facts(warehouse: Warehouse, feed: Feed, records: Numbered, mode: Mode) -> int:
-    """Write valid records to their feed's tables. A record's id is the returned number plus its `row_no`."""
-    rows_per_record = {"country": 1, **ROWS_PER_RECORD[feed.name]}
-    first_ids = warehouse.reserve_ids({table: rows * records.span for table, rows in rows_per_record.items()})
-    register_countries(warehouse, records.rows, first_ids["country"])
-    split = energy_tables if feed is ENERGY else education_tables
-    warehouse.write(split(records.rows, warehouse["country"], first_ids), mode)
-    return first_ids[record_table(feed)]
+def _education_rows(feed: Feed, records: DataFrame, first_ids: FirstIds) -> tuple[DataFrame, DataFrame]:
+    """A cohort per record, and a row with its schooling and attainment figures."""
+    ids = [_new_id(table, "row_no", first_ids) for table in ("cohort", "schooling", "attainment")]
+    cohorts = records.selectExpr(
+        *ids, "year", "sex", f"{AGE_BAND} AS age_band", f"{POPULATION} AS population", "country"
+    )
+    return cohorts, records.selectExpr(*ids, *(f"{origin} AS {name}" for name, origin in feed.measures.items()))
 
 
 def _new_id(table: str, number: str, first_ids: FirstIds) -> str:

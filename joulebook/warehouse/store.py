@@ -11,6 +11,7 @@ from joulebook.sources.files import Location
 from joulebook.sources.scratch import scratch_path
 from joulebook.sources.table_set import TableSet
 from joulebook.sources.tables import Dataset, small_table, with_finite_numbers
+from joulebook.warehouse.normalize import FirstIds, unseen_countries
 
 
 class Warehouse(TableSet):
@@ -41,11 +42,11 @@ class Warehouse(TableSet):
 
     def clear(self) -> None:
         """Drop every table, the logs of earlier loads too, and create the eight tables empty."""
-        self._tables.clear()
+        self.drop(self._tables)
         self.notes = {"next_ids": dict.fromkeys(WAREHOUSE_SCHEMAS, 1)}
         self.write({name: self[name] for name in WAREHOUSE_SCHEMAS}, "replace")
 
-    def reserve_ids(self, counts: dict[str, int]) -> dict[str, int]:
+    def reserve_ids(self, counts: dict[str, int]) -> FirstIds:
         """Set aside a run of ids in each table, above all that are stored or referenced, and give its first.
 
         The next free id is kept with the tables, so that only the first load after `adopt` has to scan them.
@@ -56,6 +57,11 @@ class Warehouse(TableSet):
         next_ids.update({table: first_ids[table] + count for table, count in counts.items()})
         return first_ids
 
+    def register_countries(self, records: DataFrame, first_ids: FirstIds) -> DataFrame:
+        """Add the numbered records' unseen names, and return the country table. Stored names keep their ids."""
+        self.write({"country": unseen_countries(records, self["country"], first_ids)}, "append")
+        return self["country"]
+
     def _scan_next_ids(self, tables: list[str]) -> dict[str, int]:
         """Dangling references count as used, or a new row would silently become their parent."""
         uses: dict[str, list[tuple[str, str]]] = {}

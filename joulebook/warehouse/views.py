@@ -1,10 +1,13 @@
 """The normalized tables joined back into facts. References may be null or dangle, so all are followed."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 from typing import Literal
 
 from pyspark.sql import DataFrame
 
+from joulebook.functions.expressions import quoted
 from joulebook.functions.measures import Years, within
 from joulebook.model import (
     ATTAINMENT_COLUMNS,
@@ -15,42 +18,67 @@ from joulebook.model import (
     SLOTS,
     SOURCES,
 )
-from joulebook.operators.reshape import unpivot_sources
+from joulebook.operators.reshape import stack
+from joulebook.sources.scratch import staged
 from joulebook.sources.tables import Tables
 
 How = Literal["inner", "left"]
-_HEADER = ("country_year_id", "country_id", "year")
+_MEASURE_TABLES = {"energy": ENERGY_MEASURES, "electricity": ELECTRICITY_MEASURES}
 
 
-def in_years(rows: DataFrame, years: Years | None) -> DataFrame:
-    """The rows of a range of years. Without a range all rows stay, those without a year too."""
-    return rows if years is None else rows.where(within(years))
+@dataclass(frozen=True)
+class Prejoined:
+    """Tables whose slots have been followed already. `source_facts` reads `facts` in place of joining."""
 
+    tables: Tables
+    facts: DataFrame
 
-def source_slots(tables: Tables, years: Years | None = None, sources: Sequence[str] = SOURCES) -> DataFrame:
-    """One row per `country_year` row and source, with the `source_id` in that source's slot."""
-    return unpivot_sources(in_years(tables["country_year"], years), _HEADER, {"source_id": "id"}, sources)
+    def __getitem__(self, name: str) -> DataFrame:
+        return self.tables[name]
 
 
-def distinct_slots(tables: Tables, years: Years | None = None) -> DataFrame:
-    """One row per `country_year` row and different `source_id` in any of its slots.
+@contextmanager
+def prejoined(tables: Tables, measures: Sequence[str]) -> Iterator[Prejoined]:
+    """Let several reports share the joins through `source_link`, which are by far their largest shuffles."""
+    with staged(source_facts(tables, measures)) as facts:
+        yield Prejoined(tables, facts)
 
-    Exploding the ids turns "is in any slot" into an equi-join, where a membership test would loop over pairs.
-    """
-    ids = f"explode(array_distinct(array({', '.join(SLOTS)}))) AS source_id"
-    return in_years(tables["country_year"], years).selectExpr(*_HEADER, ids)
+
+def in_years(rows: DataFrame, years: Years | None) -> DataFrame:
+    """The rows of a range of years. Without a range all rows stay, those without a year too."""
+    return rows if years is None else rows.where(within(years))
+
+
+def source_slots(country_year: DataFrame, sources: Sequence[str] = SOURCES) -> DataFrame:
+    """One row per source, with its slot's `source_id` and whether that `repeats` an earlier slot of the row."""
+    slots = []
+    for source in sources:
+        *earlier, slot = SLOTS[: SOURCES.index(source) + 1]
+        slots.append([quoted([source]), slot, " OR ".join(f"{slot} <=> {other}" for other in earlier) or "false"])
+    header = [name for name in country_year.columns if name not in SLOTS]
+    return stack(country_year, header, ["source", "source_id", "repeats"], slots)
 
 
-def with_measures(slots: DataFrame, tables: Tables, measures: Sequence[str], how: How = "left") -> DataFrame:
-    """Follow each `source_id` to the given measures, joining only the tables that hold them.
+def source_facts(
+    tables: Tables,
+    measures: Sequence[str],
+    years: Years | None = None,
+    sources: Sequence[str] = SOURCES,
+    how: How = "left",
+) -> DataFrame:
+    """`source_slots` with the measures that they lead to. Only the tables that hold those are joined.
 
-    "left" keeps slots that lead nowhere, with nulls. "inner" keeps those that reach all tables needed.
+    "left" keeps slots that lead nowhere, with nulls. "inner" keeps those that reach all the tables needed.
     """
+    needed = [table for table, held in _MEASURE_TABLES.items() if set(held) & set(measures)]
+    if isinstance(tables, Prejoined):
+        reached = (f"has_{table}" for table in needed if how == "inner")
+        return in_years(tables.facts, years).where(" AND ".join([f"source IN ({quoted(sources)})", *reached]))
+    slots = source_slots(in_years(tables["country_year"], years), sources)
     facts = slots.join(tables["source_link"], "source_id", how)
-    for table, held in (("energy", ENERGY_MEASURES), ("electricity", ELECTRICITY_MEASURES)):
-        if set(measures) & set(held):
-            facts = facts.join(tables[table], f"{table}_id", how)
-    return facts.selectExpr(*dict.fromkeys([*slots.columns, *measures]))
+    for table in needed:
+        facts = facts.join(tables[table].selectExpr("*", f"true AS has_{table}"), f"{table}_id", how)
+    return facts.selectExpr(*dict.fromkeys([*slots.columns, *measures]), *(f"has_{table}" for table in needed))
 
 
 def with_country_name(rows: DataFrame, tables: Tables, how: How = "inner") -> DataFrame:
@@ -65,23 +93,20 @@ def cohort_figures(tables: Tables, table: str = "schooling", years: Years | None
 
 def energy_facts(tables: Tables) -> DataFrame:
     """Eight rows per `country_year` row, one per source, with the country's name and all six measures."""
-    named = with_country_name(tables["country_year"], tables, "left")
-    slots = unpivot_sources(named, [*_HEADER, "country"], {"source_id": "id"})
-    return with_measures(slots, tables, MEASURES).selectExpr(
+    named = {name: tables[name] for name in ("source_link", *_MEASURE_TABLES)}
+    # Looking the name up before the slots are unfolded shuffles an eighth of the rows.
+    named["country_year"] = with_country_name(tables["country_year"], tables, "left")
+    return source_facts(named, MEASURES).selectExpr(
         "country_year_id", "source", "country_id", "country", "year", "source_id", *MEASURES
     )
 
 
 def education_facts(tables: Tables) -> DataFrame:
     """Each cohort with its country's name, once per combination of its schooling and attainment rows."""
+    ids = ["cohort_id", "schooling_id", "attainment_id", "country_id"]
     return (
         with_country_name(tables["cohort"], tables, "left")
         .join(tables["schooling"], "cohort_id", "left")
         .join(tables["attainment"], "cohort_id", "left")
-        .selectExpr(
-            *("cohort_id", "schooling_id", "attainment_id", "country_id"),
-            *("country", "year", "sex", "age_band", "population"),
-            *SCHOOLING_COLUMNS,
-            *ATTAINMENT_COLUMNS,
-        )
+        .selectExpr(*ids, "country", "year", "sex", "age_band", "population", *SCHOOLING_COLUMNS, *ATTAINMENT_COLUMNS)
     )
