@@ -25,7 +25,7 @@ _COHORT_KEY = ("country_id", "year", "sex", "age_band")
 
 
 def merge_energy_revisions(tables: TableSet, rows: DataFrame) -> None:
-    """Upsert a batch of energy feed rows into `CURRENT_ENERGY`.
+    """Upsert a batch of energy feed rows into `CURRENT_ENERGY`, and quarantine unusable ones in `energy_set_aside`.
 
     Per key and source the latest release wins, and ties go to the greatest figures. Only keys that are new
     or really revised are written, so a late, older row or a replayed batch changes nothing.
@@ -46,7 +46,7 @@ def merge_energy_revisions(tables: TableSet, rows: DataFrame) -> None:
             .drop("stored")
         )
     with tables.transaction():
-        _set_aside(tables, "energy_quarantine", unusable(rows, ENERGY))
+        _set_aside(tables, "energy_set_aside", unusable(rows, ENERGY))
         CURRENT_ENERGY.upsert(tables, changes)
 
 
@@ -80,8 +80,8 @@ def merge_education_revisions(warehouse: Warehouse, rows: DataFrame) -> None:
         first_ids = warehouse.reserve_ids({"country": revisions.span, "cohort": revisions.span})
         warehouse.register_countries(revisions.rows, first_ids)
         with numbered(_revised_cohorts(warehouse, revisions.rows, first_ids["cohort"])) as revised:
-            first_schooling_id = warehouse.reserve_ids({"schooling": revised.span})["schooling"]
-            merged = revised.rows.withColumn("schooling_id", F.col("row_no") + first_schooling_id)
+            first_id = warehouse.reserve_ids({"schooling": revised.span})["schooling"]
+            merged = revised.rows.withColumn("schooling_id", F.expr(f"coalesce(schooling_id, {first_id} + row_no)"))
             tables = {
                 name: warehouse[name]
                 .join(merged, "cohort_id", "left_anti")
@@ -112,11 +112,19 @@ def _set_aside(tables: TableSet, name: str, rows: DataFrame) -> None:
 
 
 def _revised_cohorts(warehouse: Warehouse, revisions: DataFrame, first_id: int) -> DataFrame:
-    """One row per stored cohort that a revision matches, and one under a fresh id per revision without any."""
+    """One row per stored cohort that a revision matches, and one under a fresh id per revision without any.
+
+    `schooling_id` is that of the cohort's first schooling row, if it has one.
+    """
     stored = warehouse["cohort"].select("cohort_id", *_COHORT_KEY)
+    first_rows = warehouse["schooling"].groupBy("cohort_id").agg(F.min("schooling_id").alias("schooling_id"))
     keyed = normalize.with_country_id(revisions, warehouse["country"])
-    return null_safe_join(keyed, stored, _COHORT_KEY, "left").selectExpr(
+    # An inner join can be split where many cohorts share a key. The outer join that covers both cases cannot.
+    updated = null_safe_join(stored, keyed, _COHORT_KEY).join(first_rows, "cohort_id", "left")
+    inserted = null_safe_join(keyed, stored.select(*_COHORT_KEY).distinct(), _COHORT_KEY, "left_anti")
+    return updated.unionByName(inserted, allowMissingColumns=True).selectExpr(
         f"coalesce(cohort_id, {first_id} + row_no) AS cohort_id",
+        "schooling_id",
         *_COHORT_KEY,
         f"{POPULATION} AS population",
         *(f"{origin} AS {name}" for name, origin in SCHOOLING_COLUMNS.items()),

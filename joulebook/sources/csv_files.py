@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from joulebook.functions import csv_cells
 from joulebook.functions.expressions import exprs, let, quoted
 from joulebook.model import EDUCATION, ENERGY, FEEDS, Feed
-from joulebook.operators.joins import salted_join
 from joulebook.sources.scratch import checkpointed
-from joulebook.sources.tables import Dataset
+from joulebook.sources.tables import Dataset, small_table
 
 FILE_COLUMNS = ("file_id", "feed", "file_name", "received_at")
 LINES_PER_BLOCK = 2000
@@ -66,33 +65,23 @@ def read_inbox(
 def read_paths(spark: SparkSession, paths: str | list[str], feed: Feed) -> CsvLines:
     """Lines of one feed's files or folders on storage. Spark splits large files among tasks.
 
-    A file's id is a hash of its path and modification time.
+    A file's id is a hash of its path and its modification time, which also stands for its time of arrival.
     """
-    text = spark.read.text(paths, lineSep="\n").selectExpr(
-        "xxhash64(_metadata.file_path, _metadata.file_modification_time) AS file_id",
-        f"{quoted([feed.name])} AS feed",
-        "_metadata.file_path AS file_name",
-        "CAST(_metadata.file_modification_time AS timestamp_ntz) AS received_at",
-        "_metadata.file_block_start AS block",
-        r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
+    lines = _stored_lines(spark, paths).selectExpr(
+        "xxhash64(file_name, received_at) AS file_id", f"{quoted([feed.name])} AS feed", "*"
     )
-    # Positions run on without gaps within a block, and the checkpoint keeps them fixed.
-    filled = text.where(f"NOT {csv_cells.is_blank('line')}")
-    lines = checkpointed(filled.withColumn("position", F.monotonically_increasing_id()))
+    key = ["file_id", "feed", "block"]
     in_file = Window.partitionBy("file_id").orderBy("block")
     blocks = (
-        lines.groupBy("file_id", "feed", "block")
+        lines.groupBy(*key)
         .agg(*exprs("count(*) AS size", "min(position) AS start", "min_by(line, position) AS first_line"))
         .select(
-            "file_id",
-            "feed",
-            "block",
+            *key,
             F.first("first_line").over(in_file).alias("header_line"),
             (F.sum("size").over(in_file) - F.col("size") - F.col("start")).alias("shift"),
         )
     )
-    placed = salted_join(_with_header(blocks, [feed]), lines, ["file_id", "feed", "block"], ["position"])
-    numbered = placed.withColumn("record_no", F.expr("position + shift"))
+    numbered = lines.join(_with_header(blocks, [feed]), key).withColumn("record_no", F.expr("position + shift"))
     return CsvLines(numbered.drop("block", "position", "shift"), [feed])
 
 
@@ -158,6 +147,24 @@ def scan_csv(inbox: DataFrame, feed: Feed) -> DataFrame:
     return records_of(parse_records(read_inbox(inbox, [feed])), feed)
 
 
+def _stored_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """The lines that are not blank, with their `block` of the file and a `position` that runs on within it.
+
+    A file without any gets one null line, so that it is judged like the others.
+    """
+    text = spark.read.text(paths, lineSep="\n")
+    filled = text.selectExpr(
+        "replace(_metadata.file_path, ':///', ':/') AS file_name",
+        "CAST(_metadata.file_modification_time AS timestamp_ntz) AS received_at",
+        "_metadata.file_block_start AS block",
+        r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
+    ).where(f"NOT {csv_cells.is_blank('line')}")
+    lines = checkpointed(filled.withColumn("position", F.monotonically_increasing_id()))
+    listed = small_table(spark, {"file_name": "string"}, ([path.replace(":///", ":/")] for path in text.inputFiles()))
+    blank = listed.join(lines.select("file_name").distinct(), "file_name", "left_anti")
+    return lines.unionByName(blank.selectExpr("*", "0L AS block", "0L AS position"), allowMissingColumns=True)
+
+
 def _loaded_columns(feeds: Sequence[Feed]) -> dict[str, str]:
     return {name: kind for feed in feeds for name, kind in feed.columns.items()}
 

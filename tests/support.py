@@ -1,18 +1,27 @@
 """Helpers for building small inputs and for comparing results."""
 
+import io
 import math
 import os
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from datetime import datetime
+from contextlib import contextmanager, redirect_stdout
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from joulebook.model import SCHEMAS
-from joulebook.sources.tables import small_table
+from joulebook.model import SCHEMAS, ddl
 
+ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "int": pa.int32(),
+    "double": pa.float64(),
+    "string": pa.string(),
+    "timestamp_ntz": pa.timestamp("us"),
+}
 DUCKDB_TYPES = {
     "bigint": "BIGINT",
     "int": "INTEGER",
@@ -29,14 +38,46 @@ def data_dir(scale: str) -> str:
 
 
 def day(number: int, hour: int = 0) -> datetime:
-    return datetime(2023, 1, number, hour)
+    return datetime(2023, 1, 1) + timedelta(days=number - 1, hours=hour)
 
 
-def table(spark: SparkSession, name: str, rows: Iterable[Mapping] = ()) -> DataFrame:
+def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     """Rows of one of the model's tables. Columns that a row leaves out are null."""
-    schema = SCHEMAS[name]
-    complete = [{"received_at": day(1), **row} for row in rows]
-    return small_table(spark, schema, ([row.get(column) for column in schema] for row in complete))
+    schema = pa.schema({column: ARROW_TYPES[kind] for column, kind in SCHEMAS[name].items()})
+    return pa.Table.from_pylist([{"received_at": day(1), **row} for row in rows], schema)
+
+
+def table(spark: SparkSession, name: str, rows: Iterable[Mapping] = ()) -> DataFrame:
+    return spark.createDataFrame(arrow_table(name, rows), ddl(SCHEMAS[name]))
+
+
+def write_table(path: Path, name: str, rows: Iterable[Mapping]) -> str:
+    """A Parquet file. Like the real energy feed, it has no columns for electricity from fossil fuel."""
+    rows = arrow_table(name, rows)
+    absent = {"fossil_fuel_electricity", "fossil_fuel_share_elec"}.intersection(rows.column_names)
+    pq.write_table(rows.drop_columns(list(absent)), path)
+    return str(path)
+
+
+def write_dataset(folder: Path, tables: Mapping[str, Iterable[Mapping]]) -> str:
+    for name in SCHEMAS:
+        write_table(folder / f"{name}.parquet", name, tables.get(name, ()))
+    return str(folder)
+
+
+def inbox_rows(feed: str, *texts: str | None, first_id: int = 1) -> list[dict]:
+    """Rows of `csv_files`. Each file arrives on the day of its id."""
+    return [
+        {"file_id": number, "feed": feed, "file_name": f"{number}.csv", "received_at": day(number), "csv_text": text}
+        for number, text in enumerate(texts, first_id)
+    ]
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as text. After a `collect` it is the plan that adaptive execution really ran."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
 
 
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
@@ -79,12 +120,14 @@ def assert_rows(actual: DataFrame | list[tuple], expected: Iterable[Sequence], o
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(actual: DataFrame, folder: str, sql: str) -> None:
-    """The same columns, types and rows as DuckDB gives for the statement."""
+def assert_matches_sql(actual: DataFrame, folder: str, sql: str) -> int:
+    """The same columns, types and rows as DuckDB gives for the statement. Returns the number of rows."""
     expected = database(folder).sql(sql)
     assert actual.columns == expected.columns
     assert [DUCKDB_TYPES[kind] for _, kind in actual.dtypes] == [str(kind) for kind in expected.types]
-    assert_rows(actual, expected.fetchall())
+    rows = expected.fetchall()
+    assert_rows(actual, rows)
+    return len(rows)
 
 
 @contextmanager
