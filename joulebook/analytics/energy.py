@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from joulebook.analytics.figures import COUNTRY_YEAR, area_figures, national_figures
-from joulebook.functions.expressions import all_present, exprs, ratio, rounded, sum_or_zero, sum_present
+from joulebook.functions.expressions import all_present, comparable, exprs, is_positive, ratio, sum_or_zero, sum_present
 from joulebook.functions.measures import DECADE
 from joulebook.model import FOSSILS, FUELS, RENEWABLES, source_columns
 from joulebook.operators.reshape import unpivot_sources
@@ -15,7 +15,7 @@ def energy_mix(energy_feed: DataFrame) -> DataFrame:
     """Each fuel's share of a country's yearly consumption, with oil included and no fuel counted twice."""
     columns = source_columns("consumption", sources=FUELS)
     contenders = (
-        f"if({column} IS NULL, NULL, struct(-{rounded(column)} AS shortfall, '{fuel}' AS fuel))"
+        f"if({column} IS NULL, NULL, struct(-{comparable(column)} AS shortfall, '{fuel}' AS fuel))"
         for fuel, column in zip(FUELS, columns)
     )
     years = national_figures(energy_feed, columns).selectExpr(
@@ -61,15 +61,11 @@ def energy_balance_rollup(energy_feed: DataFrame) -> DataFrame:
 def top_producers(energy_feed: DataFrame, places: int = 10) -> DataFrame:
     """The largest producers of each source in each year, ties included, with their share of all production."""
     figures = national_figures(energy_feed, source_columns("production"))
-    producers = (
-        unpivot_sources(figures, COUNTRY_YEAR, ["production"])
-        .withColumn("compared", F.expr(rounded("production")))
-        .where("compared > 0")
-    )
+    producers = unpivot_sources(figures, COUNTRY_YEAR, ["production"]).where(is_positive("production"))
     market = ["year", "source"]
     totals = producers.groupBy(*market).agg(F.sum("production").alias("total"))
     # Spark applies a limit on a rank in every task before the shuffle, so only contenders are moved.
-    rank = F.rank().over(Window.partitionBy(*market).orderBy(F.desc("compared")))
+    rank = F.rank().over(Window.partitionBy(*market).orderBy(F.expr(comparable("production")).desc()))
     leaders = producers.withColumn("place", rank).where(F.col("place") <= places)
     return leaders.join(totals, market).selectExpr(
         *market, "country", "bigint(place) AS producer_rank", "production", "100 * production / total AS share_pct"
@@ -81,7 +77,7 @@ def consumption_trends(energy_feed: DataFrame) -> DataFrame:
     figures = national_figures(energy_feed, source_columns("consumption")).repartition("country")
     series = Window.partitionBy("country", "source").orderBy(F.col("year").cast("long"))
     so_far = series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    peak = F.min(F.expr(f"struct(-{rounded('consumption')} AS shortfall, year)")).over(so_far)
+    peak = F.min(F.expr(f"struct(-{comparable('consumption')} AS shortfall, year)")).over(so_far)
     return (
         unpivot_sources(figures, COUNTRY_YEAR, ["consumption"])
         .where("consumption IS NOT NULL")
@@ -110,7 +106,7 @@ def renewable_crossover(energy_feed: DataFrame) -> DataFrame:
     continues_run = F.lag("ahead").over(in_order) & (F.lag("year").over(in_order) + 1 == F.col("year"))
     years = (
         national_figures(energy_feed, renewable + fossil)
-        .selectExpr(*COUNTRY_YEAR, f"{rounded(sum_present(renewable))} > {rounded(sum_present(fossil))} AS ahead")
+        .selectExpr(*COUNTRY_YEAR, f"{comparable(sum_present(renewable))} > {comparable(sum_present(fossil))} AS ahead")
         .where("ahead IS NOT NULL")
         .withColumn("continues_run", continues_run)
         .withColumn("run_start", F.max(F.expr("if(continues_run, NULL, year)")).over(in_order))

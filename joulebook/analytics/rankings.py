@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from joulebook.analytics.figures import renewables_and_schooling
-from joulebook.functions.expressions import rounded
+from joulebook.functions.expressions import comparable
 from joulebook.functions.measures import DECADE, HAS_COUNTRY_YEAR, Years, within
 from joulebook.operators.fronts import leading_fronts
 from joulebook.operators.ranking import combined_rank
@@ -32,7 +32,7 @@ def renewables_education_fronts(
     countries = checkpointed(
         scores["mean_renewables"]
         .join(scores["mean_schooling"].where("mean_schooling IS NOT NULL"), "country")
-        .selectExpr("*", f"-{rounded('mean_renewables')} AS x", f"-{rounded('mean_schooling')} AS y")
+        .selectExpr("*", f"-{comparable('mean_renewables')} AS x", f"-{comparable('mean_schooling')} AS y")
     )
     leaders = countries.join(leading_fronts(countries, "x", "y", fronts), ["x", "y"])
     return leaders.select("country", "front_no", *scores)

@@ -13,7 +13,7 @@ from joulebook.analytics.figures import (
     use_per_person,
     yearly_schooling,
 )
-from joulebook.functions.expressions import exprs, rounded, sum_present
+from joulebook.functions.expressions import comparable, exprs, is_positive, rounded, sum_present
 from joulebook.functions.statistics import pearson
 from joulebook.model import RENEWABLES, SOURCES, source_columns
 from joulebook.operators.joins import as_of_join
@@ -49,7 +49,7 @@ def renewable_growth_vs_schooling_gain(
     changes = (
         national_figures(in_education_years(energy_feed, education_feed), columns)
         .selectExpr(*COUNTRY_YEAR, f"{sum_present(columns)} AS renewables")
-        .where(f"{rounded('renewables')} > 0")
+        .where("renewables > 0")
         .join(yearly_schooling(education_feed), COUNTRY_YEAR)
         .withColumn("later", F.first(F.struct("renewables", "schooling")).over(span_later))
         .where("later IS NOT NULL")
@@ -76,7 +76,7 @@ def source_rank_correlation(energy_feed: DataFrame, education_feed: DataFrame) -
     ranks = unpivot_sources(both, [*COUNTRY_YEAR, "schooling"], ["production"]).where("production IS NOT NULL")
     group, columns = ["year", "source"], ranks.columns
     for name in ("production", "schooling"):
-        placed = with_positions(ranks, rounded(name), "country", group)
+        placed = with_positions(ranks, comparable(name), "country", group)
         ranks = placed.withColumn(name, F.expr("rows_below + (ties + 1) / 2")).select(*columns)
     return ranks.groupBy(*group).agg(
         *exprs("count(*) AS countries", f"{pearson('production', 'schooling')} AS rank_correlation")
@@ -93,7 +93,7 @@ def lagged_correlation(energy_feed: DataFrame, education_feed: DataFrame, lags:
     both = shifted.join(use_per_person(energy_feed), COUNTRY_YEAR)
     summary = (
         unpivot_sources(both, ["lag_years", "schooling"], ["kwh"])
-        .where(f"{rounded('kwh')} > 0")
+        .where(is_positive("kwh"))
         .withColumn("log_kwh", F.ln("kwh"))
         .groupBy("source", "lag_years")
         .agg(*exprs("count(*) AS pairs", f"{pearson('log_kwh', 'schooling')} AS correlation"))
@@ -103,7 +103,7 @@ def lagged_correlation(energy_feed: DataFrame, education_feed: DataFrame, lags:
 
 def energy_use_by_schooling_level(energy_feed: DataFrame, education_feed: DataFrame) -> DataFrame:
     """The median use per person of each source in each year's fifths of countries, least schooled first."""
-    placed = with_positions(yearly_schooling(education_feed), rounded("schooling"), "country", ["year"])
+    placed = with_positions(yearly_schooling(education_feed), comparable("schooling"), "country", ["year"])
     fifths = placed.selectExpr(*COUNTRY_YEAR, "schooling", "int(1 + 5 * rows_below DIV group_size) AS quintile")
     both = fifths.join(use_per_person(in_education_years(energy_feed, fifths)), COUNTRY_YEAR)
     uses = unpivot_sources(both, fifths.columns, ["kwh"]).where("kwh IS NOT NULL")

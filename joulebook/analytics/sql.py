@@ -49,7 +49,7 @@ RENEWABLE_GROWTH_VS_SCHOOLING_GAIN = f"""
 WITH {FEED_TABLES},
 point AS (
     SELECT country, year, schooling, sum(amount) AS renewables FROM national JOIN schooled USING (country, year)
-    WHERE measure = 'production' AND {_IS_RENEWABLE} GROUP BY ALL HAVING round(sum(amount), 9) > 0
+    WHERE measure = 'production' AND {_IS_RENEWABLE} GROUP BY ALL HAVING sum(amount) > 0
 ),
 change AS (
     SELECT a.year AS start_year, round(ln(b.renewables / a.renewables), 9) AS growth,

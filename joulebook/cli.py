@@ -119,7 +119,8 @@ def export(spark: SparkSession, args: Namespace) -> None:
 
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job over a landing folder: until it has caught up, or on and on with --interval."""
-    runner.start(STREAMS[args.job](), spark, args.landing, args.output, args.interval).awaitTermination()
+    options = {"interval": args.interval, "state_partitions": args.state_partitions}
+    runner.start(STREAMS[args.job](), spark, args.landing, args.output, **options).awaitTermination()
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -157,6 +158,7 @@ _ARGUMENTS = {
     "--batches": {"type": int, "default": 3, "help": "number of batches, each published by itself"},
     "--rows": {"type": int, "default": 10, "help": "number of rows to show of each report"},
     "--interval": {"help": "time between batches, such as '1 minute'"},
+    "--state-partitions": {"type": int, "help": "partitions of the stream's state, fixed by its first start"},
 }
 _COMMANDS = {
     reset: ["warehouse"],
@@ -169,7 +171,7 @@ _COMMANDS = {
     check: ["warehouse"],
     repair: ["warehouse"],
     export: ["warehouse", "output"],
-    stream: ["landing", "output", "--interval"],
+    stream: ["landing", "output", "--interval", "--state-partitions"],
     query: ["data_dir", "output"],
 }
 

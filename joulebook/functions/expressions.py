@@ -33,13 +33,23 @@ def finite(value: str) -> str:
 
 
 def rounded(value: str) -> str:
-    """The value at nine decimals, where the order in which it was added up can no longer split a tie."""
+    """The value at nine decimals, which hides the order in which it was added up."""
     return f"round({value}, 9)"
 
 
+def comparable(value: str) -> str:
+    """A key that sorts and ties like `rounded`. It is far cheaper, since Spark rounds by way of text."""
+    return f"rint(({value}) * 1e9)"
+
+
+def is_positive(value: str) -> str:
+    """Whether the value is positive at nine decimals."""
+    return f"({value} >= 5e-10)"
+
+
 def ratio(numerator: str, denominator: str) -> str:
     """The quotient, or null unless the denominator is positive at nine decimals."""
-    return f"if({rounded(denominator)} > 0, try_divide({numerator}, {denominator}), NULL)"
+    return f"if({is_positive(denominator)}, try_divide({numerator}, {denominator}), NULL)"
 
 
 def sum_or_zero(values: Iterable[str]) -> str:

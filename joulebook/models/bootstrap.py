@@ -46,14 +46,15 @@ def correlation_bootstrap(
         .agg(*exprs("count(*) AS countries", f"{pearson('production', 'schooling')} AS correlation"))
     )
     tails = [(1 - confidence) / 2, (1 + confidence) / 2]
-    intervals = _resampled_correlations(countries, resamples).groupBy("source").agg(F.percentile("r", tails).alias("ci"))
+    resampled = _resampled_correlations(countries, resamples)
+    intervals = resampled.groupBy("source").agg(F.percentile("r", tails).alias("ci"))
     # Sums differ in their last bits with the order of adding, which rounding keeps out of the result.
     summary = observed.join(intervals, "source", "left").selectExpr(
         "source",
         "countries",
-        "round(correlation, 10) AS correlation",
-        "round(nvl2(correlation, coalesce(ci[0], correlation), NULL), 6) AS ci_low",
-        "round(nvl2(correlation, coalesce(ci[1], correlation), NULL), 6) AS ci_high",
+        "round(correlation, 12) AS correlation",
+        "round(nvl2(correlation, coalesce(ci[0], correlation), NULL), 9) AS ci_low",
+        "round(nvl2(correlation, coalesce(ci[1], correlation), NULL), 9) AS ci_high",
     )
     return with_every_source(summary, ["countries"])
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from joulebook.analytics.figures import AREA_YEAR, COUNTRY_YEAR, area_figures, national_figures
-from joulebook.functions.expressions import exprs, finite, rounded
+from joulebook.functions.expressions import exprs, finite
 from joulebook.functions.statistics import sorted_median
 from joulebook.model import SOURCES, source_columns
 from joulebook.operators.reshape import unpivot_sources
@@ -41,13 +41,13 @@ def consumption_forecast(
     point = f"struct({origin:d}L - year AS age, ln(consumption) AS level)"
     series = (
         unpivot_sources(figures, COUNTRY_YEAR, ["consumption"])
-        .where(f"{rounded('consumption')} > 0")
+        .where("consumption > 0")
         .groupBy("country", "source")
         .agg(
             *exprs(
                 f"max(consumption) FILTER (WHERE year = {origin:d}) AS last_known",
                 f"sort_array(collect_list({point}) FILTER (WHERE year <= {origin:d})) AS history",
-                f"map_from_entries(collect_list(struct(year, consumption)) FILTER (WHERE year > {origin:d})) AS held_back",
+                f"collect_list(struct(year, consumption)) FILTER (WHERE year > {origin:d}) AS held_back",
             )
         )
         .where(f"last_known IS NOT NULL AND size(history) >= {max(min_history, 2):d}")
@@ -66,7 +66,7 @@ def consumption_forecast(
         .selectExpr("*", f"explode(sequence({origin + 1:d}, {origin + horizon:d})) AS year")
         .selectExpr(
             *("country", "source", "year", "last_known"),
-            "try_element_at(held_back, year) AS actual",
+            "try_element_at(map_from_entries(held_back), year) AS actual",
             f"coalesce({forecast}, last_known) AS forecast",
         )
     )

@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from joulebook.functions.expressions import INFINITY, exprs, rounded
+from joulebook.functions.expressions import INFINITY, comparable, exprs
 from joulebook.operators.reshape import union_all
 from joulebook.sources.scratch import checkpointed
 
@@ -44,7 +44,7 @@ def with_positions(rows: DataFrame, value: str, row_key: str, by: Sequence[str]
 
 def with_rank(rows: DataFrame, value: str, name: str, row_key: str, by: Sequence[str] = ()) -> DataFrame:
     """Add the rank by descending value, null first. Values equal at nine decimals tie and leave a gap."""
-    placed = with_positions(rows, f"coalesce(-{rounded(value)}, -{INFINITY})", row_key, by)
+    placed = with_positions(rows, f"coalesce(-{comparable(value)}, -{INFINITY})", row_key, by)
     return placed.selectExpr(*rows.columns, f"rows_below + 1 AS {name}")
 
 

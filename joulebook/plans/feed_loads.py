@@ -88,7 +88,7 @@ def _with_growth(summary: DataFrame, stored: DataFrame, count: str, label: str)
 def run_append_energy_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the energy feed to the stored tables, and show each country's old and new rows and totals."""
     warehouse = _loaded_copy(spark, data_dir, ENERGY, "append")
-    summary = audits.energy_by_country(warehouse, ["consumption", "electricity"])
+    summary = audits.energy_by_country(warehouse, "consumption")
     grown = _with_growth(summary, Dataset(spark, data_dir)["country_year"], "country_years", "rows")
     return audits.named(grown, warehouse).select(
         "country", "rows_before", "rows_added", "total_consumption", "total_electricity"

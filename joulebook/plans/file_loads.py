@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from joulebook.functions.expressions import exprs
-from joulebook.model import EDUCATION, ENERGY, FEEDS, ID_COLUMNS, MEASURES, SOURCES, Feed
+from joulebook.model import EDUCATION, ENERGY, FEEDS, ID_COLUMNS, MEASURES, Feed
 from joulebook.operators.batches import arrival_windows
 from joulebook.operators.numbering import Numbered, numbered
 from joulebook.operators.reshape import union_all
@@ -189,11 +189,11 @@ def run_rebuild_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     inbox = Dataset(spark, data_dir)["csv_files"]
     warehouse = Warehouse.scratch(spark)
     rebuild_from_files(warehouse, read_inbox(inbox, [ENERGY]), read_inbox(inbox, [EDUCATION]))
-    energy = audits.energy_by_country(warehouse, ["production", "electricity"])
+    energy = audits.energy_by_country(warehouse, "production")
     both = energy.join(audits.education_by(warehouse, ["country_id"]), "country_id", "full")
-    return audits.named(both.fillna(0, ["country_years", "cohorts"]), warehouse).selectExpr(
-        *("country", "country_id", "country_years", f"country_years * {len(SOURCES)} AS source_links"),
-        *("cohorts", "total_production", "total_electricity", "mean_schooling", "mean_pct_none"),
+    counts = ["country_years", "source_links", "cohorts"]
+    return audits.named(both.fillna(0, counts), warehouse).select(
+        "country", "country_id", *counts, "total_production", "total_electricity", "mean_schooling", "mean_pct_none"
     )
 
 

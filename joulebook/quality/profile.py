@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from joulebook.functions.expressions import exprs
+from joulebook.functions.expressions import exprs, finite
 from joulebook.model import FEEDS, Schema
 from joulebook.operators.reshape import union_all, with_every_label
 from joulebook.sources.tables import Dataset
@@ -51,7 +51,9 @@ def _cells(rows: DataFrame, columns: Schema, first_no: int) -> DataFrame:
     values = ", ".join(f"double(`{name}`)" for name in columns)
     exact = (f"if(place = {i}, `{name}`, NULL)" for i, (name, kind) in enumerate(columns.items()) if kind == "bigint")
     return rows.selectExpr("*", f"posexplode(array({values})) AS (place, cell)").selectExpr(
-        f"place + {first_no} AS column_no", "cell AS value", f"coalesce({', '.join([*exact, '0L'])}) AS exact"
+        f"place + {first_no} AS column_no",
+        f"{finite('cell')} AS value",
+        f"coalesce({', '.join([*exact, '0L'])}) AS exact",
     )
 
 

@@ -44,7 +44,9 @@ SELECT feed, column_name,
 FROM candidate LEFT JOIN loaded_column USING (feed, column_name) LEFT JOIN header USING (feed)
 GROUP BY ALL"""
 
-UNREADABLE_CELLS = f"WITH {CSV_TABLES} SELECT file_id, record_no, column_name, kind AS expected_type, cell FROM bad_cell"
+UNREADABLE_CELLS = f"""
+WITH {CSV_TABLES}
+SELECT file_id, record_no, column_name, kind AS expected_type, cell FROM bad_cell"""
 
 _OTHER_COLUMNS = {"energy_feed": "footnote", "education_feed": "sex, world_region"}
 

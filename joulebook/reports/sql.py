@@ -156,7 +156,8 @@ MEAN_SCHOOLING_IN_PERIOD = f"{WITH_REPORTS} SELECT * FROM schooling_mean"
 
 SCHOOLING_IN_BOTH_YEARS = f"{WITH_REPORTS} SELECT * FROM both_years"
 
-NAMED_RECORDS = "SELECT country_year_id, country_id, year, c.country FROM country_year JOIN country c USING (country_id)"
+NAMED_RECORDS = """
+SELECT country_year_id, country_id, year, c.country FROM country_year JOIN country c USING (country_id)"""
 
 SLOT_AMOUNTS = f"{WITH_REPORTS} SELECT {_SLOT}, production, consumption, electricity FROM energy_fact"
 

@@ -22,6 +22,10 @@ class Location:
         """Whether anything lies here."""
         return self._fs.exists(self._path)
 
+    def size(self) -> int:
+        """The number of bytes in the file, or in all files under the folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def read_text(self) -> str:
         """The content of a small file."""
         stream = self._fs.open(self._path)

@@ -36,8 +36,8 @@ class Dataset:
         return self["energy_feed"], self["education_feed"]
 
     def as_stored(self, name: str) -> DataFrame:
-        """The table with the columns that its files really have."""
-        return with_finite_numbers(self.spark.read.parquet(self.path(name)))
+        """The table with the columns and values that its files really have."""
+        return self.spark.read.parquet(self.path(name))
 
 
 def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:

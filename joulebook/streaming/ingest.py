@@ -13,6 +13,7 @@ from joulebook.plans.feed_loads import unusable, usable
 from joulebook.plans.file_loads import write_typed_records
 from joulebook.sources.csv_files import files_of
 from joulebook.sources.keyed_table import KeyedTable
+from joulebook.sources.scratch import staged
 from joulebook.sources.table_set import TableSet
 from joulebook.sources.tables import Dataset, Tables
 from joulebook.streaming.runner import StreamJob, replay
@@ -86,25 +87,31 @@ class EnergyTotals(StreamJob):
 
 
 class EducationUpsert(StreamJob):
-    """Keeps each cohort's latest released figures and how many rows it got. Unusable rows are quarantined."""
+    """Keeps each cohort's latest released figures and how many rows it got. Unusable rows are quarantined.
+
+    Spark's state holds each cohort's winner, so a batch never reads the table. Unusable rows pass by the
+    aggregate in the same stream, so that both tables are published together.
+    """
 
     inputs = {"education_feed": SCHEMAS["education_feed"]}
     cohorts = KeyedTable("latest_cohort", (*AREA_YEAR, "sex", "age_band"))
-    precedence = ("released_at", "pop", "yr_sch")
+
+    def changes(self, streams: Tables) -> DataFrame:
+        feed, key = streams["education_feed"], self.cohorts.key
+        rows = usable(feed, EDUCATION).withColumn("age_band", F.expr(AGE_BAND))
+        winners = greatest_row(rows, key, ["released_at", "pop", "yr_sch"], "count(*) AS rows_seen").selectExpr(
+            *key, f"{POPULATION} AS population", "yr_sch AS years_total", "released_at", "rows_seen"
+        )
+        set_aside = unusable(feed, EDUCATION).selectExpr("struct(*) AS set_aside")
+        return winners.unionByName(set_aside, allowMissingColumns=True)
 
     def apply(self, tables: TableSet, batch: DataFrame) -> None:
-        tables.write({"education_quarantine": unusable(batch, EDUCATION)}, "append")
-        key = self.cohorts.key
-        rows = usable(batch, EDUCATION).withColumn("age_band", F.expr(AGE_BAND))
-        offers = rows.selectExpr(*key, *self.precedence, "1L AS rows_seen")
-        if self.cohorts.name in tables:
-            offers = self.cohorts.read(tables, matching=rows.select(*key)).unionByName(offers)
-        self.cohorts.upsert(tables, greatest_row(offers, key, self.precedence, "sum(rows_seen) AS rows_seen"))
+        with staged(batch) as rows:
+            tables.write({"education_quarantine": rows.where("set_aside IS NOT NULL").select("set_aside.*")}, "append")
+            self.cohorts.upsert(tables, rows.where("set_aside IS NULL").drop("set_aside"))
 
     def result(self, tables: TableSet) -> DataFrame:
-        return self.cohorts.read(tables).selectExpr(
-            *self.cohorts.key, f"{POPULATION} AS population", "yr_sch AS years_total", "released_at", "rows_seen"
-        )
+        return self.cohorts.read(tables)
 
 
 def run_stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

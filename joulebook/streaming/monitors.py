@@ -14,8 +14,6 @@ from joulebook.sources.table_set import TableSet
 from joulebook.sources.tables import Dataset, Tables
 from joulebook.streaming.runner import StreamJob, replay
 
-_MICROSECONDS_PER_HOUR = 3_600_000_000
-
 
 def _both_feeds(streams: Tables) -> DataFrame:
     """Both streams as one, with `feed`. A column that only one of them has is null in the other's rows."""
@@ -45,7 +43,7 @@ class LateDeliveries(_RunningAggregate):
         self.late_after_hours = late_after_hours
 
     def changes(self, streams: Tables) -> DataFrame:
-        delay = f"timestampdiff(MICROSECOND, released_at, received_at) / {_MICROSECONDS_PER_HOUR}"
+        delay = "double(CAST(received_at - released_at AS decimal(19, 6))) / 3600"
         return (
             _both_feeds(streams)
             .where("released_at IS NOT NULL")

@@ -8,10 +8,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from joulebook.model import SCHEMAS, ddl
 from joulebook.operators.batches import arrival_windows
+from joulebook.session import settings
+from joulebook.sources.files import Location
 from joulebook.sources.scratch import scratch_path, temporary_folder
 from joulebook.sources.table_set import TableSet, side_by_side
 from joulebook.sources.tables import Dataset, Tables, with_finite_numbers
 
+INPUT_BYTES_PER_STATE_PARTITION = 2**30
+# State never expires here, so it is kept on disk and not in the executors' heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """Turns arriving rows into changes to a `TableSet`. `inputs` names the tables and columns that it reads."""
@@ -39,11 +50,15 @@ def start(
     output: str,
     interval: str | None = None,
     files_per_batch: int = 1000,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Read the Parquet files that appear in `<landing>/<table>`, and keep the job's tables under `output`.
 
     With an `interval` such as "1 minute" the query runs until it is stopped. Without one it works off what
     has arrived and ends. Either way it goes on from the progress saved under `output`.
+
+    The first start fixes into how many partitions the state is split, by default the session's number of shuffle
+    partitions. Spark never merges them, and each one writes its own files in every batch.
     """
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
@@ -62,14 +77,16 @@ def start(
         return with_finite_numbers(reader.parquet(f"{landing}/{name}"))
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
+    writer = (
         job.changes({name: arrivals(name) for name in job.inputs})
         .writeStream.outputMode("update")
         .option("checkpointLocation", f"{output}/_progress")
         .foreachBatch(apply_once)
         .trigger(**trigger)
-        .start()
     )
+    partitioning = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
+    with settings(spark, STATE_SETTINGS | partitioning):
+        return writer.start()
 
 
 def deliver(spark: SparkSession, landing: str, rows: Mapping[str, DataFrame]) -> None:
@@ -85,9 +102,11 @@ def replay(job: StreamJob, recorded: Dataset, deliveries: int = 3) -> DataFrame:
     spark = recorded.spark
     output = scratch_path(spark, "stream")
     tables = {name: recorded[name] for name in job.inputs}
+    size = sum(Location(spark, recorded.path(name)).size() for name in tables)
+    partitions = max(spark.sparkContext.defaultParallelism, size // INPUT_BYTES_PER_STATE_PARTITION)
     with temporary_folder(spark, "landing") as landing:
         for window in arrival_windows(tables.values(), deliveries):
             arrived = {name: rows.where(window).select(*job.inputs[name]) for name, rows in tables.items()}
             deliver(spark, landing, arrived)
-            start(job, spark, landing, output).awaitTermination()
+            start(job, spark, landing, output, state_partitions=partitions).awaitTermination()
     return job.result(TableSet(spark, output))

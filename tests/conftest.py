@@ -2,10 +2,10 @@
 
 import pytest
 
-from joulebook.session import build_session
+from joulebook.session import build_session, settings
 from joulebook.warehouse.store import Warehouse
 from tests.awkward_data import awkward_tables
-from tests.support import data_dir, settings, write_dataset
+from tests.support import data_dir, write_dataset
 
 
 @pytest.fixture(scope="session")

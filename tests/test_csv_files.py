@@ -9,10 +9,11 @@ import pytest
 from joulebook.functions import csv_cells
 from joulebook.model import EDUCATION, ENERGY
 from joulebook.plans.file_loads import judge_files
+from joulebook.session import settings
 from joulebook.sources.csv_files import list_faults, parse_records, read_inbox, read_paths, records_of, scan_csv
 from joulebook.sources.tables import small_table
 from tests.awkward_data import csv_text
-from tests.support import assert_rows, inbox_rows, settings, table, tuples
+from tests.support import assert_rows, inbox_rows, table, tuples
 
 
 def cells_one_character_at_a_time(line: str) -> list[str]:

@@ -157,7 +157,8 @@ def test_a_second_education_merge_changes_nothing(spark, awkward_dir):
     once = contents(warehouse)
     revisions.merge_education_revisions(warehouse, feed)
     assert contents(warehouse) == once
-    assert warehouse["schooling"].join(warehouse["merged_cohort"], "cohort_id").count() == warehouse["merged_cohort"].count()
+    merged = warehouse["merged_cohort"]
+    assert_rows(tuples(warehouse["schooling"].join(merged, "cohort_id"), "cohort_id"), tuples(merged, "cohort_id"))
     assert check_unique(warehouse, {}).isEmpty()
     assert_rows(check_foreign_keys(warehouse), dangling)
 

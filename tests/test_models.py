@@ -118,7 +118,8 @@ def test_peers_are_the_truly_nearest(spark, folder):
     for country, found in peers.sort_values("peer_no").groupby("country"):
         distances = ((shares.drop(country) - shares.loc[country]) ** 2).sum(axis=1) ** 0.5
         assert list(found.peer_no) == [1, 2, 3, 4, 5] and found.peer.is_unique
-        assert np.allclose(found.distance, distances[found.peer]) and np.allclose(found.distance, distances.nsmallest(5))
+        assert np.allclose(found.distance, distances[found.peer])
+        assert np.allclose(found.distance, distances.nsmallest(5))
 
 
 def test_clusters_halve_the_spread_and_measure_from_their_means(spark, folder):
@@ -176,7 +177,7 @@ def test_classifier_with_one_class_or_none_to_learn_from(spark):
 def test_forecast_covers_the_series_that_are_long_and_current_enough(spark, folder):
     expected = feed_figures(
         folder,
-        """, series AS (FROM national WHERE measure = 'consumption' AND source != 'oil' AND round(amount, 9) > 0),
+        """, series AS (FROM national WHERE measure = 'consumption' AND source != 'oil' AND amount > 0),
            wanted AS (
                SELECT country, source, unnest(range(2016, 2021)) AS year, max(amount) FILTER (year = 2015) AS last_known
                FROM series WHERE series.year <= 2015 GROUP BY country, source HAVING count(*) >= 5 AND last_known > 0)

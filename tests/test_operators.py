@@ -20,9 +20,10 @@ from joulebook.operators.latest import latest_values
 from joulebook.operators.neighbours import nearest_neighbours
 from joulebook.operators.numbering import numbered, read_numbered
 from joulebook.operators.ranking import median_of_placed, with_positions, with_rank
+from joulebook.session import settings
 from joulebook.sources.tables import small_table
 from tests.brute_force import edit_distance
-from tests.support import assert_rows, day, settings, tuples
+from tests.support import assert_rows, day, tuples
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 

@@ -8,8 +8,9 @@ from joulebook.analytics import energy
 from joulebook.operators.joins import as_lookup
 from joulebook.quality import files
 from joulebook.reports import questions
+from joulebook.session import settings
 from joulebook.sources import csv_files
-from tests.support import physical_plan, settings
+from tests.support import physical_plan
 from tests.test_sql_agreement import ANALYSES
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -39,7 +40,8 @@ def test_a_csv_line_is_split_once_and_not_once_per_column(spark, awkward_dir, jo
 
 
 def test_a_hot_key_is_split_when_rows_meet_their_own_aggregate(spark):
-    rows = spark.range(0, 300_000, numPartitions=8).selectExpr("if(id % 3 < 2, 0, id) AS key", "md5(string(id)) AS text")
+    ids = spark.range(0, 300_000, numPartitions=8)
+    rows = ids.selectExpr("if(id % 3 < 2, 0, id) AS key", "md5(string(id)) AS text")
     scaled_down = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1m",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m",
