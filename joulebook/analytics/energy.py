@@ -90,9 +90,14 @@ def consumption_trends(energy_feed: DataFrame) -> DataFrame:
             }
         )
         .selectExpr(
-            *("country", "source", "year", "consumption"),
+            "country",
+            "source",
+            "year",
+            "consumption",
             f"{ratio('consumption', 'year_before')} AS growth_factor",
-            *("mean_5y", "running_total", "peak_year"),
+            "mean_5y",
+            "running_total",
+            "peak_year",
         )
     )
 

@@ -112,6 +112,11 @@ def repair(spark: SparkSession, args: Namespace) -> None:
     print(f"Removed {warehouse['removed_copy'].count()} copies.")
 
 
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the files that many small loads have left."""
+    maintenance.compact_warehouse(_existing(spark, args.warehouse))
+
+
 def export(spark: SparkSession, args: Namespace) -> None:
     """Write the stored energy facts as CSV in the layout of the feed."""
     exports.export_csv(exports.energy_wide(_existing(spark, args.warehouse)), args.output)
@@ -170,6 +175,7 @@ _COMMANDS = {
     report: ["warehouse", "request", "output", "--rows"],
     check: ["warehouse"],
     repair: ["warehouse"],
+    compact: ["warehouse"],
     export: ["warehouse", "output"],
     stream: ["landing", "output", "--interval", "--state-partitions"],
     query: ["data_dir", "output"],

@@ -18,6 +18,11 @@ def quoted(words: Iterable[str]) -> str:
     return ", ".join("'" + word.replace("\\", "\\\\").replace("'", "\\'") + "'" for word in words)
 
 
+def text_array(words: Iterable[str]) -> str:
+    """An array of string literals."""
+    return f"array({quoted(words)})"
+
+
 def let(name: str, body: str) -> str:
     """`body`, with the column `name` computed once.
 

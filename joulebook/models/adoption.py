@@ -22,7 +22,8 @@ from joulebook.sources.tables import Dataset
 
 # More mean years of schooling than this is a misplaced decimal point.
 MAX_PLAUSIBLE_YEARS = 20
-_CELL = ["year", "band"]
+# The intervals between education figures that are studied. The turn falls into number 0.
+STEPS = range(-3, 4)
 
 
 def adoption_years(energy_feed: DataFrame, share: float = 0.2, sustained: int = 3) -> DataFrame:
@@ -77,8 +78,7 @@ def renewable_adoption_effect(
     education_feed: DataFrame,
     share: float = 0.2,
     interval: int = 5,
-    steps_before: int = 3,
-    steps_after: int = 4,
+    steps: range = STEPS,
     band_years: float = 3.0,
     confidence: float = 0.95,
 ) -> DataFrame:
@@ -88,70 +88,83 @@ def renewable_adoption_effect(
     countries behind the last step to each row. Standard errors treat each country as one independent unit.
     """
     gains = checkpointed(schooling_gains(adoption_years(energy_feed, share), education_feed, interval, band_years))
-    # A country is a comparison for a step if it has not turned, and turns later than that step's adopters.
+    margin = f"{NormalDist().inv_cdf((1 + confidence) / 2):e} * std_error"
+    return (
+        _chained(_contributions(gains, steps), steps)
+        .selectExpr(
+            f"steps * {interval:d} AS years_from_baseline",
+            "if(steps < 0, 'before', 'after') AS phase",
+            "adopters",
+            "comparisons",
+            "effect",
+            "std_error",
+            f"effect - {margin} AS ci_low",
+            f"effect + {margin} AS ci_high",
+        )
+        .orderBy("years_from_baseline")
+    )
+
+
+def _contributions(gains: DataFrame, steps: range) -> DataFrame:
+    """Each gain's part in the `effect` of a `studied` step, and in that effect's `error`.
+
+    A step's adopters are compared with the countries of the same year and band that have not turned, and that
+    turn later than they do.
+    """
     roles = (
-        gains.withColumn("studied", F.explode(F.lit(list(range(-steps_before, steps_after)))))
+        gains.withColumn("studied", F.explode(F.lit(list(steps))))
         .where("step IS NULL OR step = studied OR step < least(studied, 0)")
         .withColumn("adopts", F.expr("step <=> studied"))
     )
+    cell = ["studied", "year", "band"]
     cells = (
-        roles.groupBy("studied", *_CELL)
+        roles.groupBy(*cell)
         .agg(
             *exprs(
                 "count_if(adopts) AS adopters",
                 "count_if(NOT adopts) AS comparisons",
+                "avg(gain) FILTER (WHERE adopts) AS adopter_gain",
                 "avg(gain) FILTER (WHERE NOT adopts) AS usual_gain",
-                "avg(gain) FILTER (WHERE adopts) - avg(gain) FILTER (WHERE NOT adopts) AS excess",
             )
         )
-        .where("excess IS NOT NULL")
+        .where("adopters > 0 AND comparisons > 0")
         .selectExpr(
             "*",
             "sum(adopters) OVER (PARTITION BY studied) AS all_adopters",
-            "sum(adopters * excess) OVER (PARTITION BY studied) AS all_excess",
+            "sum(adopters * (adopter_gain - usual_gain)) OVER (PARTITION BY studied) AS all_excess",
         )
     )
-
-    # Each gain's part in its step's effect, and in that effect's error. A step counts towards every row beyond it.
-    parts = roles.join(F.broadcast(cells), ["studied", *_CELL]).selectExpr(
-        *("country", "adopts", "studied"),
-        "if(adopts, gain - usual_gain, 0) / all_adopters AS effect",
-        """if(adopts, gain - usual_gain - all_excess / all_adopters, (usual_gain - gain) * adopters / comparisons)
-            / all_adopters AS error""",
-        f"explode(sequence(studied, if(studied < 0, {-steps_before:d}, {steps_after - 1:d}))) AS reach",
-    )
-    countries = parts.groupBy("reach", "country").agg(
-        *exprs(
-            "sum(effect) AS effect",
-            "sum(error) AS error",
-            "any(adopts AND studied = reach) AS adopts",
-            "any(NOT adopts AND studied = reach) AS compares",
-            "bit_or(shiftleft(1L, abs(reach - studied))) AS steps_seen",
-        )
+    surprise = "if(adopts, gain - usual_gain - all_excess / all_adopters, (usual_gain - gain) * adopters / comparisons)"
+    return roles.join(F.broadcast(cells), cell).selectExpr(
+        "*", "if(adopts, gain - usual_gain, 0) / all_adopters AS effect", f"{surprise} / all_adopters AS error"
     )
-    margin = f"{NormalDist().inv_cdf((1 + confidence) / 2):e} * std_error"
-    return (
-        countries.groupBy("reach")
+
+
+def _chained(contributions: DataFrame, steps: range) -> DataFrame:
+    """Add the steps up from the baseline outwards, as far as none is missing on the way."""
+    onwards = f"explode(sequence(studied, if(studied < 0, {steps[0]}, {steps[-1]})))"
+    countries = (
+        contributions.withColumn("reach", F.expr(onwards))
+        .groupBy("reach", "country")
         .agg(
             *exprs(
-                "if(reach < 0, reach, reach + 1) AS steps",
-                "bit_count(bit_or(steps_seen)) AS steps_seen",
-                "count_if(adopts) AS adopters",
-                "count_if(compares) AS comparisons",
-                "if(reach < 0, -1, 1) * sum(effect) AS effect",
-                "if(count_if(adopts) > 1, sqrt(sum(error * error)), NULL) AS std_error",
+                "sum(effect) AS effect",
+                "sum(error) AS error",
+                "any(adopts AND studied = reach) AS adopts",
+                "any(NOT adopts AND studied = reach) AS compares",
+                "bit_or(shiftleft(1L, abs(reach - studied))) AS steps_seen",
             )
         )
-        .where("steps_seen = abs(steps)")
-        .selectExpr(
-            f"steps * {interval:d} AS years_from_baseline",
-            "if(steps < 0, 'before', 'after') AS phase",
-            *("adopters", "comparisons", "effect", "std_error"),
-            f"effect - {margin} AS ci_low",
-            f"effect + {margin} AS ci_high",
-        )
-        .orderBy("years_from_baseline")
     )
+    totals = exprs(
+        "if(reach < 0, reach, reach + 1) AS steps",
+        "bit_count(bit_or(steps_seen)) AS steps_seen",
+        "count_if(adopts) AS adopters",
+        "count_if(compares) AS comparisons",
+        "if(reach < 0, -1, 1) * sum(effect) AS effect",
+        "if(count_if(adopts) > 1, sqrt(sum(error * error)), NULL) AS std_error",
+    )
+    return countries.groupBy("reach").agg(*totals).where("steps_seen = abs(steps)")
 
 
 def run_renewable_adoption_effect(spark: SparkSession, data_dir: str) -> DataFrame:

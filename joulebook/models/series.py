@@ -65,7 +65,10 @@ def consumption_forecast(
         .selectExpr("*", f"sort_array({levels}) AS levels")
         .selectExpr("*", f"explode(sequence({origin + 1:d}, {origin + horizon:d})) AS year")
         .selectExpr(
-            *("country", "source", "year", "last_known"),
+            "country",
+            "source",
+            "year",
+            "last_known",
             "try_element_at(map_from_entries(held_back), year) AS actual",
             f"coalesce({forecast}, last_known) AS forecast",
         )

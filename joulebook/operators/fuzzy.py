@@ -10,36 +10,35 @@ Two filters find the candidates, and each is complete by itself:
 Long strings therefore go by segments. Short ones, and long ones whose segments are crowded, go by deletions.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from joulebook.functions.expressions import exprs
 from joulebook.operators.joins import as_lookup
+from joulebook.operators.reshape import spread
 from joulebook.sources.scratch import checkpointed
 
 
 def edit_distance_join(
-    left: DataFrame, right: DataFrame, max_edits: int = 2, short_length: int = 32, crowd: int = 64
+    left: DataFrame, right: DataFrame, max_edits: int = 2, short_length: int = 32, candidate_cost: float = 16
 ) -> DataFrame:
     """All `(left_text, right_text, distance)` within `max_edits`, for the distinct strings in two `text` columns.
 
-    `short_length` and `crowd`, the most strings that the smaller side of a segment may have, only choose
-    between the two filters. They do not change the result.
+    A segment is crowded if checking its candidates, at `candidate_cost` variants each, would cost a string more
+    than its variants. That and `short_length` only choose between the two filters, and never change the result.
     """
     sides = left.selectExpr("text", "true AS is_left").unionByName(right.selectExpr("text", "false AS is_left"))
     strings = checkpointed(
         sides.distinct().selectExpr("*", "length(text) AS size", "monotonically_increasing_id() AS id")
     )
-    segments = _segment_keys(strings, max_edits, short_length)
-    crowding = segments.groupBy("key").agg(*exprs("least(count_if(is_left), count_if(NOT is_left)) AS crowding"))
-    shared = checkpointed(segments.join(as_lookup(crowding.where("crowding > 0")), "key"))
-
-    crowded = shared.where(f"crowding > {crowd:d}").selectExpr("id", "true AS is_crowded").distinct()
+    segments = _shared_segments(_segment_keys(strings, max_edits, short_length), max_edits, candidate_cost)
+    crowded = segments.where("is_crowded").select("id", "is_crowded").distinct()
     is_short = f"size <= {short_length:d} + if(is_left, 0, {max_edits:d})"
-    by_deletion = strings.join(crowded, "id", "left").where(f"{is_short} OR is_crowded")
-    candidates = _pairs(shared.where(f"crowding <= {crowd:d}")).union(_pairs(_deletion_keys(by_deletion, max_edits)))
+    variants = _deletion_keys(strings.join(crowded, "id", "left").where(f"{is_short} OR is_crowded"), max_edits)
     return (
-        candidates.distinct()
+        _pairs(segments.where("NOT is_crowded").drop("is_crowded").unionByName(variants))
         .join(strings.where("is_left").selectExpr("id AS left_id", "text AS left_text"), "left_id")
         .join(strings.where("NOT is_left").selectExpr("id AS right_id", "text AS right_text"), "right_id")
         .select("left_text", "right_text", F.levenshtein("left_text", "right_text", max_edits).alias("distance"))
@@ -47,16 +46,32 @@ def edit_distance_join(
     )
 
 
+def _shared_segments(keys: DataFrame, edits: int, candidate_cost: float) -> DataFrame:
+    """The segment keys that occur on both sides, and whether each `is_crowded`."""
+    variants = f"pow(whole, {edits}) / {math.factorial(edits)}"
+    shared = (
+        keys.groupBy("key")
+        .agg(*exprs("least(count_if(is_left), count_if(NOT is_left)) AS candidates", "max(whole) AS whole"))
+        .where("candidates > 0")
+        .selectExpr("key", f"candidates * {candidate_cost:e} > {variants} AS is_crowded")
+    )
+    return checkpointed(keys.drop("whole").join(as_lookup(shared), "key"))
+
+
 def _pairs(keys: DataFrame) -> DataFrame:
     """The left and right strings that share a key."""
     left = keys.where("is_left").selectExpr("key", "id AS left_id")
     right = keys.where("NOT is_left").selectExpr("key", "id AS right_id")
     # Spark's size estimate ignores how many keys a string explodes into, and must not lead to a broadcast.
-    return left.hint("merge").join(right, "key").drop("key")
+    return left.hint("merge").join(right, "key").drop("key").distinct()
 
 
 def _segment_keys(strings: DataFrame, edits: int, short_length: int) -> DataFrame:
-    """A long left string's segments, and a right string's substrings wherever such a segment could have moved."""
+    """A long left string's segments, and a right string's substrings wherever such a segment could have moved.
+
+    `whole` is the length of the left string that is cut. The edits before a segment `shift` it, and those after it
+    must make up for the rest of the difference in length.
+    """
     slack = f"if(is_left, array(0), sequence(-{edits}, {edits}))"
     return (
         strings.selectExpr("*", f"explode({slack}) AS stretch")
@@ -65,7 +80,8 @@ def _segment_keys(strings: DataFrame, edits: int, short_length: int) -> DataFram
         .selectExpr("*", f"explode(sequence(0, {edits})) AS part")
         .selectExpr("*", f"whole * part DIV {edits + 1} AS start", f"whole * (part + 1) DIV {edits + 1} AS stop")
         .where("start + shift >= 0 AND stop + shift <= size")
-        .selectExpr("id", "is_left", "xxhash64(whole, part, substr(text, start + shift + 1, stop - start)) AS key")
+        .withColumn("segment", F.expr("substr(text, start + shift + 1, stop - start)"))
+        .selectExpr("id", "is_left", "whole", "xxhash64(whole, part, segment) AS key")
     )
 
 
@@ -75,7 +91,7 @@ def _deletion_keys(strings: DataFrame, edits: int) -> DataFrame:
     Each step deletes at or after the position of the last, where one past the end deletes nothing. Within a
     run of equal characters only the first is tried, since the others give the same variant.
     """
-    variants = strings.selectExpr("id", "is_left", "text", "1 AS start")
+    variants = spread(strings, "id").selectExpr("id", "is_left", "text", "1 AS start")
     for _ in range(edits):
         variants = (
             variants.selectExpr("*", "explode(sequence(start, length(text) + 1)) AS place")

@@ -44,6 +44,11 @@ def sum_by_source(
     return facts.groupBy(*key).agg(*exprs(*sums))
 
 
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Give every core a share of rows that are small but costly. Spark sizes partitions by bytes alone."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of tables that have the same columns."""
     return reduce(DataFrame.unionByName, parts)

@@ -20,7 +20,7 @@ from joulebook.plans import audits
 from joulebook.sources import csv_files
 from joulebook.sources.csv_files import CsvLines, read_inbox
 from joulebook.sources.scratch import scratch_path
-from joulebook.sources.table_set import Mode, TableSet
+from joulebook.sources.table_set import Mode, TableSet, is_replacing
 from joulebook.sources.tables import Dataset
 from joulebook.warehouse import normalize, views
 from joulebook.warehouse.store import Warehouse
@@ -73,8 +73,9 @@ def checked(tables: TableSet, files: CsvLines) -> Iterator[CheckedFiles]:
 
 def write_files(warehouse: Warehouse, files: CsvLines, mode: Mode = "append", strict: bool = False) -> None:
     """The writes of `load_files`, for callers that publish them together with others."""
+    replaces = is_replacing(mode)
     with checked(warehouse, files) as batch:
-        if strict or mode == "replace":
+        if strict or replaces:
             batch.require_sound()
         sound = [batch.sound_records(feed) for feed in files.feeds]
         first_ids = warehouse.reserve_ids(normalize.ids_needed(files.feeds, batch.parsed.span))
@@ -85,7 +86,7 @@ def write_files(warehouse: Warehouse, files: CsvLines, mode: Mode = "append", st
             facts |= normalize.fact_tables(feed, records, country, first_ids)
             record_id = f"{first_ids[normalize.record_table(feed)]} + row_no AS record_id"
             origins.append(records.selectExpr(f"'{feed.name}' AS feed", record_id, "file_id", "record_no"))
-        if mode == "replace":
+        if replaces:
             warehouse.drop(facts)
         warehouse.write({**facts, "file_fault": batch.faults(), "record_origin": union_all(origins)}, "append")
 
@@ -150,9 +151,10 @@ def load_pending(warehouse: Warehouse, inbox: DataFrame, batches: int = 3) -> No
 
 def load_progress(warehouse: Warehouse) -> DataFrame:
     """Per feed and month of arrival: the files seen and loaded, and the records and countries now stored."""
+    record_tables = {feed.name: normalize.record_table(feed) for feed in FEEDS}
     facts = union_all(
-        warehouse[table].selectExpr(f"'{feed.name}' AS feed", f"{ID_COLUMNS[table]} AS record_id", "country_id")
-        for feed, table in ((feed, normalize.record_table(feed)) for feed in FEEDS)
+        warehouse[table].selectExpr(f"'{feed}' AS feed", f"{ID_COLUMNS[table]} AS record_id", "country_id")
+        for feed, table in record_tables.items()
     )
     files = warehouse["file_log"].withColumn("received_month", F.expr("trunc(date(received_at), 'month')"))
     key = ["feed", "received_month"]
@@ -206,7 +208,10 @@ def run_validated_publish(spark: SparkSession, data_dir: str) -> DataFrame:
         tables["file_log"]
         .join(found, "file_id", "left")
         .selectExpr(
-            *("file_id", "feed", "records", *(f"{fault}s" for fault in FAULTS)),
+            "file_id",
+            "feed",
+            "records",
+            *(f"{fault}s" for fault in FAULTS),
             "sound AS published",
             "coalesce(count, 0) AS published_records",
         )

@@ -1,9 +1,9 @@
-"""Resetting the warehouse, and repairing it after energy facts were loaded more than once."""
+"""Resetting and compacting the warehouse, and repairing it after energy facts were loaded more than once."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from joulebook.model import MEASURES, WAREHOUSE_SCHEMAS
+from joulebook.model import ID_COLUMNS, MEASURES, WAREHOUSE_SCHEMAS
 from joulebook.operators.joins import salted_join
 from joulebook.operators.reshape import union_all
 from joulebook.sources.scratch import staged
@@ -18,6 +18,19 @@ def reset_warehouse(warehouse: Warehouse) -> None:
         warehouse.clear()
 
 
+def compact_warehouse(warehouse: Warehouse) -> None:
+    """Rewrite the tables that several loads have added to, as few files of even size.
+
+    Rows are sorted by year where they have one, so that a report on some years skips the files of the others.
+    """
+    sorted_tables = {}
+    for table, schema in WAREHOUSE_SCHEMAS.items():
+        if len(warehouse.folders(table)) > 1:
+            sorted_tables[table] = warehouse[table].orderBy(*(["year"] if "year" in schema else []), ID_COLUMNS[table])
+    with warehouse.transaction():
+        warehouse.write(sorted_tables, "replace")
+
+
 def row_counts(tables: Tables, name: str = "rows") -> DataFrame:
     """The number of rows of each warehouse table."""
     return union_all(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from joulebook.functions.expressions import all_present, quoted
+from joulebook.functions.expressions import all_present, text_array
 from joulebook.functions.measures import AGE_BAND, POPULATION
 from joulebook.model import AMOUNTS, EDUCATION, ENERGY, SCHOOLING_COLUMNS, SOURCES, WAREHOUSE_SCHEMAS
 from joulebook.operators.batches import arrival_windows
@@ -56,7 +56,7 @@ def current_energy_facts(tables: TableSet) -> DataFrame:
     return (
         CURRENT_ENERGY.read(tables)
         .selectExpr(*key, "posexplode(versions) AS (source_no, version)")
-        .selectExpr(*key, f"array({quoted(SOURCES)})[source_no] AS source", "version.*")
+        .selectExpr(*key, f"{text_array(SOURCES)}[source_no] AS source", "version.*")
         .select(*key, "source", *AMOUNTS, "released_at")
     )
 
@@ -152,7 +152,12 @@ def run_merge_education_revisions(spark: SparkSession, data_dir: str) -> DataFra
         .join(warehouse["merged_cohort"], "cohort_id", "left")
         .selectExpr(
             "if(outcome = 'inserted', NULL, cohort_id) AS stored_id",
-            *("country", "year", "sex", "age_band", "population", "years_total"),
+            "country",
+            "year",
+            "sex",
+            "age_band",
+            "population",
+            "years_total",
             "coalesce(outcome, 'kept') AS outcome",
         )
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from joulebook.analytics.figures import AREA_YEAR, area_figures
-from joulebook.functions.expressions import all_present, exprs, quoted
+from joulebook.functions.expressions import all_present, exprs, quoted, text_array
 from joulebook.functions.measures import HAS_COUNTRY_YEAR
 from joulebook.functions.statistics import sorted_median
 from joulebook.model import ATTAINMENT_COLUMNS, SCHOOLING_COLUMNS, SOURCES, source_columns
@@ -133,7 +133,7 @@ def consumption_outliers(energy_feed: DataFrame, reach: int = 2, factor: float =
         .withColumn("nearby", F.expr(f"sort_array(array_compact(array({nearby})))"))
         .selectExpr(
             *AREA_YEAR,
-            f"array({quoted(SOURCES)})[source_no] AS source",
+            f"{text_array(SOURCES)}[source_no] AS source",
             "consumption",
             f"if(size(nearby) >= 3, {sorted_median('nearby')}, NULL) AS local_median",
         )

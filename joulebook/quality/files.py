@@ -34,8 +34,13 @@ def check_csv_headers(inbox: DataFrame) -> DataFrame:
         .join(files_per_feed, "feed", "left")
         .fillna({"column_role": "ignored", "files_with": 0, "count": 0})
         .selectExpr(
-            *("feed", "column_name", "column_role", "files_with"),
-            *("count - files_with AS files_without", "first_seen", "last_seen"),
+            "feed",
+            "column_name",
+            "column_role",
+            "files_with",
+            "count - files_with AS files_without",
+            "first_seen",
+            "last_seen",
         )
     )
 

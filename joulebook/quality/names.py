@@ -1,6 +1,7 @@
 """Country names that differ as text but mean the same country, which exact joins would keep apart."""
 
 import unicodedata
+from collections.abc import Iterable
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -49,23 +50,56 @@ def country_name_matches(energy_feed: DataFrame, education_feed: DataFrame, max_
 
 def country_identity_groups(*feeds: DataFrame) -> DataFrame:
     """Each name with the group of names that shared country codes connect it to, through chains of any length."""
-    mentions = union_all(feed.selectExpr("country", "nullif(country_code, '') AS code") for feed in feeds)
-    uses = checkpointed(mentions.where("country IS NOT NULL").distinct())
-    # Linking each name to its code's first name connects them as well as all pairs would.
-    codes = uses.where("code IS NOT NULL").groupBy("code").agg(F.min("country").alias("first_name"))
-    roots = connected_components(uses.join(as_lookup(codes), "code").selectExpr("country AS a", "first_name AS b"))
-
+    uses = checkpointed(_mentions(feeds).distinct())
     # Every code is counted once, with its first name.
     names = (
         uses.selectExpr("country", "0 AS codes")
-        .unionByName(codes.selectExpr("first_name AS country", "1 AS codes"))
+        .unionByName(_first_names(uses, "code").selectExpr("first_name AS country", "1 AS codes"))
         .groupBy("country")
         .agg(F.sum("codes").alias("codes"))
-        .join(roots.withColumnRenamed("node", "country"), "country", "left")
-        .withColumn("group_name", F.coalesce("root", "country"))
     )
-    groups = names.groupBy("group_name").agg(*exprs("count(*) AS group_names", "sum(codes) AS group_codes"))
-    return names.join(as_lookup(groups), "group_name").select("country", *groups.columns)
+    members = _with_group_name(names, _links(uses, "code"))
+    groups = members.groupBy("group_name").agg(*exprs("count(*) AS group_names", "sum(codes) AS group_codes"))
+    return members.join(as_lookup(groups), "group_name").select("country", *groups.columns)
+
+
+def canonical_country_names(*feeds: DataFrame) -> DataFrame:
+    """For each name, the `canonical_name` under which its rows should be joined: the most used of its group.
+
+    Names belong together if they share a code, or differ only in case, accents, punctuation and white space.
+    Names that are merely similar stay apart, since different countries can be one letter from each other.
+    """
+    uses = checkpointed(_mentions(feeds).groupBy("country", "code").count().withColumn("text", folded("country")))
+    names = uses.groupBy("country").agg(F.sum("count").alias("feed_rows"))
+    members = _with_group_name(names, _links(uses, "code").union(_links(uses, "text")))
+    groups = members.groupBy("group_name").agg(F.expr("min(struct(-feed_rows, country)).country AS canonical_name"))
+    return members.join(as_lookup(groups), "group_name").select("country", "canonical_name", "feed_rows")
+
+
+def with_canonical_names(feed: DataFrame, canonical: DataFrame) -> DataFrame:
+    """The feed with its names replaced by those of `canonical_country_names`, ready for any analysis."""
+    renamed = feed.join(canonical.select("country", "canonical_name"), "country", "left")
+    return renamed.withColumn("country", F.coalesce("canonical_name", "country")).select(*feed.columns)
+
+
+def _mentions(feeds: Iterable[DataFrame]) -> DataFrame:
+    rows = union_all(feed.selectExpr("country", "country_code AS code") for feed in feeds)
+    return rows.where("country IS NOT NULL")
+
+
+def _first_names(uses: DataFrame, mark: str) -> DataFrame:
+    """The smallest name that goes with each value of a column. Null and empty values are left out."""
+    return uses.where(f"{mark} != ''").groupBy(mark).agg(F.min("country").alias("first_name"))
+
+
+def _links(uses: DataFrame, mark: str) -> DataFrame:
+    """Edges from each name to the first that shares a value with it. They connect as much as all pairs would."""
+    return uses.join(as_lookup(_first_names(uses, mark)), mark).selectExpr("country AS a", "first_name AS b")
+
+
+def _with_group_name(names: DataFrame, links: DataFrame) -> DataFrame:
+    roots = connected_components(links).withColumnRenamed("node", "country")
+    return names.join(roots, "country", "left").withColumn("group_name", F.coalesce("root", "country"))
 
 
 def run_country_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,3 +110,8 @@ def run_country_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_country_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the names under which one country appears in the feeds, so that its history can be joined."""
     return country_identity_groups(*Dataset(spark, data_dir).feeds())
+
+
+def run_canonical_country_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Choose one name for each country, so that renamings and spellings stop dropping out of joins."""
+    return canonical_country_names(*Dataset(spark, data_dir).feeds())

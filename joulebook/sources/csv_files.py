@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from joulebook.functions import csv_cells
-from joulebook.functions.expressions import exprs, let, quoted
+from joulebook.functions.expressions import exprs, let, quoted, text_array
 from joulebook.model import EDUCATION, ENERGY, FEEDS, Feed
 from joulebook.sources.scratch import checkpointed
 from joulebook.sources.tables import Dataset, small_table
@@ -39,9 +39,7 @@ def header_names(header_line: str) -> str:
     return f"coalesce({csv_cells.split_cells(header_line)}, array())"
 
 
-def read_inbox(
-    inbox: DataFrame, feeds: Sequence[Feed] = FEEDS, lines_per_block: int = LINES_PER_BLOCK
-) -> CsvLines:
+def read_inbox(inbox: DataFrame, feeds: Sequence[Feed] = FEEDS, lines_per_block: int = LINES_PER_BLOCK) -> CsvLines:
     """Lines of the files in an inbox table. Long files are cut into blocks that many tasks share."""
     texts = files_of(inbox, feeds).selectExpr(*FILE_COLUMNS, f"{csv_cells.split_lines('csv_text')} AS lines")
     blocks = (
@@ -93,26 +91,13 @@ def parse_records(source: CsvLines) -> DataFrame:
     others list `long_record`, `missing_value` and `bad_number`.
     """
     columns = _loaded_columns(source.feeds)
-    names, kinds = f"array({quoted(columns)})", f"array({quoted(columns.values())})"
-    required = quoted(dict.fromkeys(name for feed in source.feeds for name in feed.required_values))
     wanted_cells = let("cells", "transform(positions, position -> get(cells, position))")
     numbers = f"""
-        zip_with(texts, {kinds}, (cell, kind) -> CASE
+        zip_with(texts, {text_array(columns.values())}, (cell, kind) -> CASE
             WHEN cell IS NULL THEN NULL
             WHEN kind = 'double' THEN {csv_cells.read_decimal("cell")}
             WHEN kind = 'int' THEN {csv_cells.read_integer("cell")}
         END)"""
-    cell_faults = f"""
-        transform(texts, (cell, i) -> CASE
-            WHEN numbers[i] IS NOT NULL OR positions[i] < 0 THEN NULL
-            WHEN cell IS NULL AND {names}[i] IN ({required})
-                THEN {_fault("missing_value", f"{names}[i]", f"{kinds}[i]")}
-            WHEN cell IS NOT NULL AND {kinds}[i] != 'string'
-                THEN {_fault("bad_number", f"{names}[i]", f"{kinds}[i]", "cell")}
-        END)"""
-    length_fault = f"if(size(cells) > width, {_fault('long_record', cell='line')}, NULL)"
-    record_faults = f"array_compact({let('numbers', cell_faults)} || array({length_fault}))"
-    file_faults = f"transform(absent, name -> {_fault('absent_column', 'name')})"
     values = (
         f"texts[{i}] AS {name}" if kind == "string" else f"CAST(numbers[{i}] AS {kind}) AS {name}"
         for i, (name, kind) in enumerate(columns.items())
@@ -121,12 +106,7 @@ def parse_records(source: CsvLines) -> DataFrame:
         source.lines.selectExpr("*", f"if(record_no > 0, {csv_cells.split_cells('line')}, NULL) AS cells")
         .selectExpr("*", f"transform({wanted_cells}, cell -> {csv_cells.unless_missing('cell')}) AS texts")
         .selectExpr("*", f"{numbers} AS numbers")
-        .selectExpr(
-            *FILE_COLUMNS,
-            "record_no",
-            *values,
-            f"if(record_no = 0, {file_faults}, {record_faults}) AS faults",
-        )
+        .selectExpr(*FILE_COLUMNS, "record_no", *values, f"{_faults(source.feeds)} AS faults")
     )
 
 
@@ -169,6 +149,22 @@ def _loaded_columns(feeds: Sequence[Feed]) -> dict[str, str]:
     return {name: kind for feed in feeds for name, kind in feed.columns.items()}
 
 
+def _faults(feeds: Sequence[Feed]) -> str:
+    """Expression: a line's faults, from its `cells` and the `texts` and `numbers` of its loaded columns."""
+    columns = _loaded_columns(feeds)
+    name, kind = f"{text_array(columns)}[i]", f"{text_array(columns.values())}[i]"
+    required = quoted(column for feed in feeds for column in feed.required_values)
+    in_cells = f"""
+        transform(texts, (cell, i) -> CASE
+            WHEN numbers[i] IS NOT NULL OR positions[i] < 0 THEN NULL
+            WHEN cell IS NULL AND {name} IN ({required}) THEN {_fault("missing_value", name, kind)}
+            WHEN cell IS NOT NULL AND {kind} != 'string' THEN {_fault("bad_number", name, kind, "cell")}
+        END)"""
+    in_length = f"if(size(cells) > width, {_fault('long_record', cell='line')}, NULL)"
+    in_header = f"transform(absent, name -> {_fault('absent_column', 'name')})"
+    return f"if(record_no = 0, {in_header}, array_compact({let('numbers', in_cells)} || array({in_length})))"
+
+
 def _fault(fault: str, name: str = "NULL", kind: str = "NULL", cell: str = "NULL") -> str:
     return (
         f"named_struct('fault', '{fault}', 'column_name', string({name}), "
@@ -183,12 +179,12 @@ def _with_header(blocks: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """
 
     def by_feed(names_of: Callable[[Feed], Iterable[str]]) -> str:
-        cases = (f"WHEN {quoted([feed.name])} THEN array({quoted(names_of(feed))})" for feed in feeds)
+        cases = (f"WHEN {quoted([feed.name])} THEN {text_array(names_of(feed))}" for feed in feeds)
         return f"CASE feed {' '.join(cases)} END"
 
     is_loaded = f"array_contains({by_feed(lambda feed: feed.columns)}, name)"
     position = f"if({is_loaded}, int(array_position(header, name)) - 1, -1)"
-    positions = let("header", f"transform(array({quoted(_loaded_columns(feeds))}), name -> {position})")
+    positions = let("header", f"transform({text_array(_loaded_columns(feeds))}, name -> {position})")
     return (
         blocks.selectExpr("*", f"{header_names('header_line')} AS header")
         .selectExpr(

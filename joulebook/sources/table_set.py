@@ -9,7 +9,7 @@ import json
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import Literal, Self, TypeVar
+from typing import Literal, Self, TypeVar, get_args
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
@@ -23,6 +23,13 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
+def is_replacing(mode: Mode) -> bool:
+    """Whether a write takes the place of a table's rows, as opposed to adding to them."""
+    if mode not in get_args(Mode):
+        raise ValueError(f"mode must be 'append' or 'replace', not {mode!r}")
+    return mode == "replace"
+
+
 def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit independent Spark actions at once, so that one's last tasks do not leave the cluster idle."""
     with ThreadPoolExecutor() as pool:
@@ -61,12 +68,11 @@ class TableSet:
 
     def write(self, tables: Mapping[str, DataFrame], mode: Mode) -> None:
         """Write rows to several tables. Others see them once the surrounding transaction ends."""
-        if mode not in ("append", "replace"):
-            raise ValueError(f"mode must be 'append' or 'replace', not {mode!r}")
+        replaces = is_replacing(mode)
         parts = {name: f"{name}/v{self.version + 1}-{uuid4().hex}" for name in tables}
         side_by_side(self.spark, lambda name: tables[name].write.parquet(f"{self.root}/{parts[name]}"), tables)
         for name, rows in tables.items():
-            kept = self._tables[name]["parts"] if mode == "append" and name in self else []
+            kept = self._tables[name]["parts"] if name in self and not replaces else []
             self._tables[name] = {"schema": ddl(dict(rows.dtypes)), "parts": [*kept, parts[name]]}
 
     def drop(self, names: Iterable[str]) -> None:

@@ -63,7 +63,10 @@ def start(
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         tables = TableSet(spark, output)
-        if batch_id <= tables.notes.get("batch_id", -1):
+        published = tables.notes.get("batch_id", -1)
+        if batch_id < published:
+            raise RuntimeError(f"The saved progress under {output} is older than its tables.")
+        if batch_id == published:
             # A stop came after publishing. The batch must still run through, to restore Spark's own state.
             batch.write.format("noop").mode("append").save()
             return

@@ -50,13 +50,15 @@ def in_years(rows: DataFrame, years: Years | None) -> DataFrame:
 
 
 def source_slots(country_year: DataFrame, sources: Sequence[str] = SOURCES) -> DataFrame:
-    """One row per source, with its slot's `source_id` and whether that `repeats` an earlier slot of the row."""
-    slots = []
-    for source in sources:
-        *earlier, slot = SLOTS[: SOURCES.index(source) + 1]
-        slots.append([quoted([source]), slot, " OR ".join(f"{slot} <=> {other}" for other in earlier) or "false"])
+    """One row per source, with its slot's `source_id` and whether that `repeats` an earlier slot of the row.
+
+    Unfolding the slots makes "is in any slot" an equi-join, where a membership test would loop over all pairs.
+    """
     header = [name for name in country_year.columns if name not in SLOTS]
-    return stack(country_year, header, ["source", "source_id", "repeats"], slots)
+    slots = ([quoted([source]), f"{source}_id", str(SOURCES.index(source) + 1)] for source in sources)
+    rows = stack(country_year, [*header, f"array({', '.join(SLOTS)}) AS ids"], ["source", "source_id", "place"], slots)
+    repeats = "(array_position(ids, source_id) < place) IS TRUE AS repeats"
+    return rows.selectExpr(*header, "source", "source_id", repeats)
 
 
 def source_facts(

@@ -73,6 +73,14 @@ def test_a_reload_neither_doubles_facts_nor_touches_the_other_feed(spark, awkwar
     assert warehouse.folders("energy") == energy_folders
 
 
+def test_compaction_merges_the_folders_and_keeps_every_row(spark, awkward_dir):
+    warehouse = Warehouse.scratch(spark, awkward_dir)
+    feed_loads.load_feed(warehouse, EDUCATION, f"{awkward_dir}/education_feed.parquet", "append")
+    before = contents(warehouse)
+    maintenance.compact_warehouse(warehouse)
+    assert contents(warehouse) == before and {len(warehouse.folders(name)) for name in WAREHOUSE_SCHEMAS} == {1}
+
+
 def test_a_failed_rebuild_leaves_the_old_tables(spark, awkward_dir, tmp_path):
     warehouse = Warehouse.scratch(spark, awkward_dir)
     before = contents(warehouse)

@@ -2,9 +2,14 @@
 
 import unicodedata
 
-from joulebook.quality.names import country_identity_groups, run_country_name_matches
+from joulebook.quality.names import (
+    canonical_country_names,
+    country_identity_groups,
+    run_country_name_matches,
+    with_canonical_names,
+)
 from tests.brute_force import edit_distance
-from tests.support import assert_rows, database, table, write_dataset
+from tests.support import assert_rows, database, table, tuples, write_dataset
 
 
 def fold(name: str) -> str:
@@ -49,3 +54,14 @@ def test_groups_follow_chains_of_codes_through_both_feeds(spark):
     )
     expected = [(f"{letter}land", "Aland", 4, 3) for letter in "ABCD"]
     assert_rows(country_identity_groups(*feeds), expected + [(name, name, 1, 0) for name in ("Eland", "Fland", "X")])
+
+
+def test_canonical_names_join_codes_and_spellings_but_not_lookalikes(spark):
+    mentions = [("Zaland", "Z"), ("Zaland", None), ("Old Zaland", "Z"), ("OLD-ZALAND", None), ("Zeland", None)]
+    mentions += [("...", None), ("---", ""), (None, "Z")]
+    feed = table(spark, "energy_feed", [{"country": name, "country_code": code} for name, code in mentions])
+    canonical = canonical_country_names(feed)
+    renamed = [("Zaland", "Zaland", 2), ("Old Zaland", "Zaland", 1), ("OLD-ZALAND", "Zaland", 1)]
+    assert_rows(canonical, renamed + [(name, name, 1) for name in ("Zeland", "...", "---")])
+    names = tuples(with_canonical_names(feed, canonical), "country")
+    assert_rows(names, zip(["Zaland"] * 4 + ["Zeland", "...", "---", None]))

@@ -131,8 +131,8 @@ def test_components_of_chains_a_hub_and_a_random_graph(spark):
     assert_rows(connected_components(small_table(spark, {"a": "int", "b": "int"}, edges)), expected)
 
 
-@pytest.mark.parametrize("short_length, crowd", [(32, 64), (3, 1000), (3, 2)])
-def test_edit_distance_join_misses_no_pair_by_either_filter(spark, short_length, crowd):
+@pytest.mark.parametrize("short_length, candidate_cost", [(32, 16), (3, 0), (3, 8), (3, 1e9)])
+def test_edit_distance_join_misses_no_pair_by_either_filter(spark, short_length, candidate_cost):
     random = Random(5)
     letters = "aab\N{GOTHIC LETTER AHSA}"
 
@@ -146,7 +146,7 @@ def test_edit_distance_join_misses_no_pair_by_either_filter(spark, short_length,
     left, right = ({edited(stem) for stem in stems * 3} for _ in range(2))
     expected = [(a, b, distance) for a in left for b in right if (distance := edit_distance(a, b, 2)) is not None]
     frames = (small_table(spark, {"text": "string"}, zip(side)) for side in (left, right))
-    assert_rows(edit_distance_join(*frames, 2, short_length, crowd), expected)
+    assert_rows(edit_distance_join(*frames, 2, short_length, candidate_cost), expected)
 
 
 def test_nearest_neighbours_across_many_cells_and_with_many_copies(spark):

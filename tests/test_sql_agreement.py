@@ -122,8 +122,9 @@ def test_on_awkward_data(spark, awkward_dir, job):
     assert assert_matches_sql(result, awkward_dir, STATEMENTS[job]) > 0
 
 
+@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("job", ANALYSES)
-def test_on_sample_data(spark, sample_dir, job):
+def test_on_sample_data_with_the_plans_of_large_data(spark, sample_dir, job):
     assert_matches_sql(job(spark, sample_dir), sample_dir, ANALYSES[job])
 
 
