@@ -6,8 +6,11 @@ from typing import Literal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_TASK = 500_000
+from joulebook.sources.tables import small_table
+
+ROWS_PER_TASK = 200_000
 MAX_HOT_KEYS = 10_000
+_COUNTED_PER_TASK = 200
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
@@ -36,19 +39,14 @@ def salted_join(
 ) -> DataFrame:
     """Join `few` to `many`, spreading the rows of each hot key of `many` over tasks by `spread_by`.
 
-    Adaptive execution splits the hot keys of a plain lookup by itself. It cannot when `few` comes straight
-    from an aggregate, or when `many` is the optional side of an outer join, and this join is for those cases.
-    The `MAX_HOT_KEYS` largest keys are broadcast, so any key left unsalted holds a negligible share of rows.
+    Adaptive execution splits the hot keys of a plain lookup by itself. It cannot when `many` is the optional side
+    of an outer join, or when `few` comes straight from an aggregate, and this join is for those cases. It looks
+    for hot keys first, and is a plain join if there are none.
     """
     key = list(key)
-    hot = F.broadcast(
-        many.groupBy(*key)
-        .count()
-        .where(f"count > {rows_per_task}")
-        .orderBy(F.desc("count"), *key)
-        .limit(MAX_HOT_KEYS)
-        .selectExpr(*key, f"ceil(count / {rows_per_task}) AS _splits")
-    )
+    hot = _hot_keys(many.select(*key), rows_per_task)
+    if hot is None:
+        return few.join(many, key, how)
     salt = f"pmod(xxhash64({', '.join(spread_by)}), coalesce(_splits, 1)) AS _salt"
     salted = many.join(hot, key, "left").selectExpr(*many.columns, salt, "true AS _matched")
     copies = few.join(hot, key, "left").selectExpr("*", "explode(sequence(0, coalesce(_splits, 1) - 1)) AS _salt")
@@ -57,6 +55,19 @@ def salted_join(
     return joined.where("_matched OR _splits IS NULL").drop("_salt", "_splits", "_matched")
 
 
+def _hot_keys(keys: DataFrame, rows_per_task: int) -> DataFrame | None:
+    """A broadcast of the keys that are too frequent for one task, with the number of `_splits` that each needs.
+
+    Frequencies are estimated, since they decide only how the work is shared. Beyond the `MAX_HOT_KEYS` largest,
+    a key holds too small a share of the rows to matter.
+    """
+    fraction = min(1.0, _COUNTED_PER_TASK / rows_per_task)
+    splits = F.ceil(F.count("*") / (fraction * rows_per_task)).alias("_splits")
+    estimates = keys.sample(fraction, seed=0).groupBy(*keys.columns).agg(splits)
+    hot = estimates.where("_splits > 1").orderBy(F.desc("_splits")).take(MAX_HOT_KEYS)
+    return F.broadcast(small_table(keys.sparkSession, dict(estimates.dtypes), hot)) if hot else None
+
+
 def as_of_join(rows: DataFrame, history: DataFrame, key: Sequence[str], time: str, found_at: str) -> DataFrame:
     """Give each row the values of its key's latest `history` row that is not after it, or nulls.
 

@@ -21,7 +21,7 @@ from joulebook.sources.scratch import checkpointed
 # The sample, and the tree that goes to every task, stay bounded. Beyond this depth the cells grow instead.
 MAX_DEPTH = 16
 SAMPLES_PER_CELL = 32
-_DISTANCES_AT_ONCE = 4_000_000
+_DISTANCES_AT_ONCE = 100_000
 
 # Tasks get this module's code with the job, so executors need no copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -75,13 +75,11 @@ def _search_cell(visitors: pd.DataFrame, residents: pd.DataFrame, count: int) ->
     """Each visitor's `count` nearest residents, as far as they lie within its `radius`."""
     if visitors.empty or residents.empty:
         return pd.DataFrame(columns=["point", "other", "distance"])
-    asking, living = np.stack(visitors["vector"]), np.stack(residents["vector"])
+    asking, living, radius = np.stack(visitors["vector"]), np.stack(residents["vector"]), visitors["radius"].to_numpy()
     asking, living = asking - living.mean(axis=0), living - living.mean(axis=0)
-    count, norms = min(count, len(living)), (living**2).sum(axis=1)
-    chunks = np.array_split(asking, math.ceil(len(asking) * len(living) / _DISTANCES_AT_ONCE))
-    nearest = np.concatenate([np.argpartition(norms - 2 * part @ living.T, count - 1)[:, :count] for part in chunks])
+    nearest = _nearest_rows(asking, living, radius, min(count, len(living)))
     distance = np.linalg.norm(living[nearest] - asking[:, None], axis=2)
-    row, place = np.nonzero(distance <= visitors["radius"].to_numpy()[:, None])
+    row, place = np.nonzero(distance <= radius[:, None])
     return pd.DataFrame(
         {
             "point": visitors["point"].to_numpy()[row],
@@ -91,6 +89,19 @@ def _search_cell(visitors: pd.DataFrame, residents: pd.DataFrame, count: int) ->
     )
 
 
+def _nearest_rows(asking: np.ndarray, living: np.ndarray, radius: np.ndarray, count: int) -> np.ndarray:
+    """Positions of the nearest rows of `living`. Most visitors have none within reach, and just get the first."""
+    nearest = np.tile(np.arange(count), (len(asking), 1))
+    norms, reach = (living**2).sum(axis=1), radius**2 - (asking**2).sum(axis=1)
+    step, slack = math.ceil(_DISTANCES_AT_ONCE / len(living)), 1e-9 * norms.max()
+    for start in range(0, len(asking), step):
+        # Squared distances, less each visitor's own squared length.
+        scores = norms - 2 * asking[start : start + step] @ living.T
+        (hopeful,) = np.nonzero(scores.min(axis=1) <= reach[start : start + step] + slack)
+        nearest[start + hopeful] = np.argpartition(scores[hopeful], count - 1)[:, :count]
+    return nearest
+
+
 def _fit_cells(points: DataFrame, cell_size: int) -> Cells:
     total, width = points.selectExpr("count(*)", "coalesce(max(size(vector)), 1)").first()
     depth = min(math.ceil(math.log2(max(total / cell_size, 1))), MAX_DEPTH)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from joulebook.functions.expressions import all_present, text_array
+from joulebook.functions.expressions import all_present, exprs, text_array
 from joulebook.functions.measures import AGE_BAND, POPULATION
 from joulebook.model import AMOUNTS, EDUCATION, ENERGY, SCHOOLING_COLUMNS, SOURCES, WAREHOUSE_SCHEMAS
 from joulebook.operators.batches import arrival_windows
@@ -30,24 +30,18 @@ def merge_energy_revisions(tables: TableSet, rows: DataFrame) -> None:
     Per key and source the latest release wins, and ties go to the greatest figures. Only keys that are new
     or really revised are written, so a late, older row or a replayed batch changes nothing.
     """
-
-    def best_offer(source: str) -> str:
-        return f"max(struct(released_at, {', '.join(f'{source}_{name} AS {name}' for name in AMOUNTS)}))"
-
-    key = CURRENT_ENERGY.key
-    valid = usable(rows, ENERGY)
-    changes = valid.groupBy(*key).agg(F.expr(f"array({', '.join(map(best_offer, SOURCES))}) AS versions"))
+    key, valid = CURRENT_ENERGY.key, usable(rows, ENERGY)
+    offers = valid.selectExpr(*key, f"array({', '.join(map(_version_of, SOURCES))}) AS versions", "false AS is_stored")
     if CURRENT_ENERGY.name in tables:
-        stored = CURRENT_ENERGY.read(tables, matching=valid.select(*key)).withColumnRenamed("versions", "stored")
-        changes = (
-            null_safe_join(changes, stored, key, "left")
-            .withColumn("versions", F.expr("coalesce(zip_with(versions, stored, (a, b) -> greatest(a, b)), versions)"))
-            .where("NOT versions <=> stored")
-            .drop("stored")
-        )
+        stored = CURRENT_ENERGY.read(tables, covering=valid.select(*key))
+        offers = offers.unionByName(stored.withColumn("is_stored", F.lit(True)))
+    winners = ", ".join(f"max(versions[{source_no}])" for source_no in range(len(SOURCES)))
+    merged = offers.groupBy(*key).agg(
+        *exprs(f"array({winners}) AS versions", "max(versions) FILTER (WHERE is_stored) AS stored")
+    )
     with tables.transaction():
         _set_aside(tables, "energy_set_aside", unusable(rows, ENERGY))
-        CURRENT_ENERGY.upsert(tables, changes)
+        CURRENT_ENERGY.upsert(tables, merged.where("NOT versions <=> stored").drop("stored"))
 
 
 def current_energy_facts(tables: TableSet) -> DataFrame:
@@ -103,6 +97,11 @@ def revision_history(education_feed: DataFrame) -> DataFrame:
     return versions_over_time(releases, cohort, "released_at", "yr_sch")
 
 
+def _version_of(source: str) -> str:
+    """Expression: what a feed row says about a source, with the fields in their order of precedence."""
+    return f"struct(released_at, {', '.join(f'{source}_{name} AS {name}' for name in AMOUNTS)})"
+
+
 def _set_aside(tables: TableSet, name: str, rows: DataFrame) -> None:
     """Append the rows that the table does not hold yet, so that a replay leaves it as it is."""
     fresh = rows.selectExpr("sha2(to_json(struct(*)), 256) AS digest", "*")

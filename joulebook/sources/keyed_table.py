@@ -1,4 +1,4 @@
-"""Upserts into Parquet, at a cost that follows the size of the change and not that of the table."""
+"""Upserts into Parquet that write only the changed rows."""
 
 from dataclasses import dataclass
 
@@ -6,37 +6,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from joulebook.functions.expressions import exprs
-from joulebook.operators.joins import as_lookup, null_safe_join
 from joulebook.sources.table_set import TableSet
 
+# Bounds what `KeyedTable.read` broadcasts: at most this many integers, however many keys are asked for.
+KEY_BUCKETS = 2**22
+
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table of a `TableSet` with one row per key. Null is a key value like any other.
-
-    An upsert writes only the changed rows, and reading takes each key's newest row. Once there are
-    `max_parts` such writes they are folded into one, which bounds the work of a read.
-    """
+    """A table of a `TableSet` with one row per key, the one written last. Null is a key value like any other."""
 
     name: str
     key: tuple[str, ...]
-    max_parts: int = 16
 
-    def read(self, tables: TableSet, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that agree with a row of `matching`, which holds key columns."""
+    def read(self, tables: TableSet, covering: DataFrame | None = None) -> DataFrame:
+        """The current rows, or just enough of them to include all that agree with a row of `covering`.
+
+        `covering` holds some of the key columns. Rows are picked by a hash of those while the table is scanned,
+        so the rest of the table is never shuffled. A few other keys come along, each with all its rows.
+        """
         rows = tables[self.name]
-        if matching is not None:
-            wanted = as_lookup(matching.distinct(), *matching.columns)
-            rows = null_safe_join(rows, wanted, matching.columns, "left_semi")
-        columns = [name for name in rows.columns if name != "_version"]
-        if len(tables.folders(self.name)) > 1:
-            newest = (f"max_by({name}, _version) AS {name}" for name in columns if name not in self.key)
-            rows = rows.groupBy(*self.key).agg(*exprs(*newest))
-        return rows.select(*columns)
+        if covering is not None:
+            bucket = F.pmod(F.xxhash64(*covering.columns), F.lit(KEY_BUCKETS))
+            wanted = F.broadcast(covering.select(bucket.alias("_bucket")).distinct())
+            rows = rows.join(wanted, bucket == F.col("_bucket"), "left_semi")
+        return (self._newest(rows) if len(tables.folders(self.name)) > 1 else rows).drop("_version")
 
     def upsert(self, tables: TableSet, changes: DataFrame) -> None:
         """Insert or replace rows, at most once in a transaction. `changes` has one row per key."""
-        if len(tables.folders(self.name)) >= self.max_parts:
-            folded = self.read(tables).withColumn("_version", F.lit(tables.version))
-            tables.write({self.name: folded}, "replace")
+        tables.fold(self.name, self._newest)
         tables.write({self.name: changes.withColumn("_version", F.lit(tables.version + 1))}, "append")
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        newest = (f"max_by({name}, _version) AS {name}" for name in rows.columns if name not in self.key)
+        return rows.groupBy(*self.key).agg(*exprs(*newest)).select(*rows.columns)

@@ -43,6 +43,8 @@ class TableSet:
     `notes` holds a job's own bookkeeping, such as the last batch applied. It is published with the tables.
     """
 
+    max_parts = 16
+
     def __init__(self, spark: SparkSession, root: str, version: int | None = None):
         self.spark = spark
         self.root = root
@@ -55,11 +57,11 @@ class TableSet:
         """The table, including what this handle has written and not yet published."""
         if name not in self:
             raise KeyError(f"{self.root} has no table {name!r}")
-        return self.spark.read.schema(self._tables[name]["schema"]).parquet(*self.folders(name))
+        return self._read(name, self.folders(name))
 
     def last_written(self, name: str) -> DataFrame:
         """Only the rows of the latest write to the table."""
-        return self.spark.read.schema(self._tables[name]["schema"]).parquet(self.folders(name)[-1])
+        return self._read(name, self.folders(name)[-1:])
 
     def folders(self, name: str) -> list[str]:
         """The Parquet folders that make up the table, oldest first."""
@@ -68,12 +70,23 @@ class TableSet:
 
     def write(self, tables: Mapping[str, DataFrame], mode: Mode) -> None:
         """Write rows to several tables. Others see them once the surrounding transaction ends."""
-        replaces = is_replacing(mode)
-        parts = {name: f"{name}/v{self.version + 1}-{uuid4().hex}" for name in tables}
-        side_by_side(self.spark, lambda name: tables[name].write.parquet(f"{self.root}/{parts[name]}"), tables)
-        for name, rows in tables.items():
-            kept = self._tables[name]["parts"] if name in self and not replaces else []
-            self._tables[name] = {"schema": ddl(dict(rows.dtypes)), "parts": [*kept, parts[name]]}
+        if is_replacing(mode):
+            self.drop(tables)
+        for name in tables:
+            self.fold(name)
+        self._append(tables)
+
+    def fold(self, name: str, reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Once a table has `max_parts` folders, rewrite the newest as one, so that small writes do not pile up.
+
+        An older folder is left alone while it is larger than all newer ones, so each row is rewritten only rarely.
+        """
+        folders = self.folders(name)
+        if len(folders) >= self.max_parts:
+            sizes = [Location(self.spark, folder).size() for folder in folders]
+            first = next((i for i, size in enumerate(sizes[:-1]) if size <= sum(sizes[i + 1 :])), len(sizes) - 2)
+            self._append({name: reduce(self._read(name, folders[first:]))})
+            del self._tables[name]["parts"][first:-1]
 
     def drop(self, names: Iterable[str]) -> None:
         """Leave tables out of the next version, where they exist. Earlier versions keep their files."""
@@ -96,6 +109,16 @@ class TableSet:
             raise
         self.version += 1
 
+    def _read(self, name: str, folders: list[str]) -> DataFrame:
+        return self.spark.read.schema(self._tables[name]["schema"]).parquet(*folders)
+
+    def _append(self, tables: Mapping[str, DataFrame]) -> None:
+        parts = {name: f"{name}/v{self.version + 1}-{uuid4().hex}" for name in tables}
+        side_by_side(self.spark, lambda name: tables[name].write.parquet(f"{self.root}/{parts[name]}"), tables)
+        for name, rows in tables.items():
+            earlier = self._tables[name]["parts"] if name in self else []
+            self._tables[name] = {"schema": ddl(dict(rows.dtypes)), "parts": [*earlier, parts[name]]}
+
     def _manifest(self, version: int) -> Location:
         return Location(self.spark, f"{self.root}/_versions/{version:010d}.json")
 

@@ -72,11 +72,11 @@ class EnergyTotals(StreamJob):
     def apply(self, tables: TableSet, batch: DataFrame) -> None:
         self.figures.upsert(tables, batch)
         touched = tables.last_written(self.figures.name)
-        years = self.figures.read(tables, matching=touched.select("country", "area"))
+        years = self.figures.read(tables, covering=touched.select("country", "area"))
         amounts = unpivot_sources(years, AREA_YEAR, self.measures).where(any_present(self.measures))
         renamed = {"year": "last_year", **{name: f"total_{name}" for name in self.measures}}
         self._add_up(tables, self.area_totals, amounts.withColumnsRenamed(renamed))
-        self._add_up(tables, self.totals, self.area_totals.read(tables, matching=touched.select("country")))
+        self._add_up(tables, self.totals, self.area_totals.read(tables, covering=touched.select("country")))
 
     def result(self, tables: TableSet) -> DataFrame:
         return self.totals.read(tables)

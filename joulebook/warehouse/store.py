@@ -55,6 +55,8 @@ class Warehouse(TableSet):
         next_ids.update(self._scan_next_ids([table for table in counts if table not in next_ids]))
         first_ids = {table: next_ids[table] for table in counts}
         next_ids.update({table: first_ids[table] + count for table, count in counts.items()})
+        if max(next_ids.values()) >= 2**63:
+            raise OverflowError(f"The ids of {max(next_ids, key=next_ids.get)} are used up.")
         return first_ids
 
     def register_countries(self, records: DataFrame, first_ids: FirstIds) -> DataFrame:

@@ -18,6 +18,7 @@ from joulebook.model import (
     SLOTS,
     SOURCES,
 )
+from joulebook.operators.joins import salted_join
 from joulebook.operators.reshape import stack
 from joulebook.sources.scratch import staged
 from joulebook.sources.tables import Tables
@@ -105,10 +106,9 @@ def energy_facts(tables: Tables) -> DataFrame:
 
 def education_facts(tables: Tables) -> DataFrame:
     """Each cohort with its country's name, once per combination of its schooling and attainment rows."""
+    facts = with_country_name(tables["cohort"], tables, "left")
+    for table in ("schooling", "attainment"):
+        facts = salted_join(facts, tables[table], ["cohort_id"], [f"{table}_id"], "left")
     ids = ["cohort_id", "schooling_id", "attainment_id", "country_id"]
-    return (
-        with_country_name(tables["cohort"], tables, "left")
-        .join(tables["schooling"], "cohort_id", "left")
-        .join(tables["attainment"], "cohort_id", "left")
-        .selectExpr(*ids, "country", "year", "sex", "age_band", "population", *SCHOOLING_COLUMNS, *ATTAINMENT_COLUMNS)
-    )
+    cohort = ["country", "year", "sex", "age_band", "population"]
+    return facts.selectExpr(*ids, *cohort, *SCHOOLING_COLUMNS, *ATTAINMENT_COLUMNS)

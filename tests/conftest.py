@@ -7,19 +7,22 @@ from joulebook.warehouse.store import Warehouse
 from tests.awkward_data import awkward_tables
 from tests.support import data_dir, write_dataset
 
+# Thousands of tiny jobs: keep the memory that they touch small, and their generated code cached.
+SMALL_DATA = {
+    "spark.master": "local[*]",
+    "spark.driver.memory": "3g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn400m -XX:+UseTransparentHugePages",
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(
-        "joulebook tests",
-        {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "3g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.codegen.cache.maxEntries": "2000",
-            "spark.ui.showConsoleProgress": "false",
-        },
-    )
+    session = build_session("joulebook tests", SMALL_DATA)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -60,8 +60,19 @@ def test_the_latest_version_is_found_among_many(spark, tables):
         assert TableSet(spark, tables.root).notes == {"progress": version}
 
 
+def test_small_appends_are_folded_without_rewriting_the_bulk_of_a_table(spark, tables):
+    tables.max_parts = 4
+    tables.write({"a": spark.range(100_000)}, "replace")
+    (bulk,) = tables.folders("a")
+    for number in range(1, 8):
+        tables.write({"a": spark.range(number, numPartitions=1)}, "append")
+        assert tables.last_written("a").count() == number
+    assert tables["a"].count() == 100_028 and tables.folders("a")[0] == bulk and len(tables.folders("a")) <= 4
+
+
 def test_upserts_replace_whole_rows_and_are_folded_from_time_to_time(spark, tables):
-    keyed, expected = KeyedTable("keyed", ("key",), max_parts=3), {}
+    tables.max_parts = 3
+    keyed, expected = KeyedTable("keyed", ("key",)), {}
     for changes in [{"a": 1, None: 1}, {"a": None}, {"b": 3, None: 3}, {"b": 4}, {}, {"c": 6}]:
         with tables.transaction():
             keyed.upsert(tables, small_table(spark, {"key": "string", "value": "int"}, changes.items()))
@@ -69,7 +80,7 @@ def test_upserts_replace_whole_rows_and_are_folded_from_time_to_time(spark, tabl
         assert_rows(keyed.read(tables), expected.items())
         assert len(tables.folders("keyed")) <= 3
     wanted = small_table(spark, {"key": "string"}, zip([None, None, "b", "unknown"]))
-    assert_rows(keyed.read(tables, matching=wanted), [(None, 3), ("b", 4)])
+    assert_rows(keyed.read(tables, covering=wanted), [(None, 3), ("b", 4)])
 
 
 def test_saving_never_overwrites(spark, tmp_path):
