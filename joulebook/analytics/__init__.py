@@ -1,4 +1,4 @@
 """Analyses of the two feeds, which know areas, revisions, population and oil where the warehouse does not.
 
-Windows here run only after the rows are reduced to one per year, so the calendar bounds their partitions.
+Windows here run only after the rows are reduced to one per year or per cohort, which bounds their partitions.
 """

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from joulebook.functions.expressions import exprs
+from joulebook.functions.expressions import exprs, number
 from joulebook.functions.measures import HAS_COUNTRY_YEAR, KWH_PER_TWH, RENEWABLE_PRODUCTION
 from joulebook.model import SOURCES
 from joulebook.operators.latest import latest_values
@@ -40,7 +40,7 @@ def in_education_years(energy_feed: DataFrame, education_feed: DataFrame) -> Dat
 def per_person(amount: str, unit: float = KWH_PER_TWH) -> str:
     """Aggregate: an amount per person, over the rows that have both the amount and a positive population."""
     people = f"sum(if(population > 0 AND {amount} IS NOT NULL, double(population), NULL))"
-    return f"{unit:e} * sum(if(population > 0, {amount}, NULL)) / {people}"
+    return f"{number(unit)} * sum(if(population > 0, {amount}, NULL)) / {people}"
 
 
 def use_per_person(energy_feed: DataFrame) -> DataFrame:

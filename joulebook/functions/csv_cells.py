@@ -4,7 +4,7 @@ Spark's CSV reader gives all files one column order and hides surplus or unreada
 each file's own header and every fault, so they cut the lines with these expressions instead.
 """
 
-from joulebook.functions.expressions import quoted
+from joulebook.functions.expressions import number, quoted
 
 # Cell texts that stand for a missing value.
 MISSING_TOKENS = (
@@ -49,5 +49,5 @@ def read_integer(cell: str) -> str:
 
 def read_decimal(cell: str) -> str:
     """The cell as a double, or null if it is not a plain decimal. A bare cast also takes '1d' and 'inf'."""
-    number = f"try_cast({cell} AS double)"
-    return f"if({cell} RLIKE r'{_DECIMAL}' AND abs({number}) < {DECIMAL_LIMIT:e}, {number}, NULL)"
+    value = f"try_cast({cell} AS double)"
+    return f"if({cell} RLIKE r'{_DECIMAL}' AND abs({value}) < {number(DECIMAL_LIMIT)}, {value}, NULL)"

@@ -18,6 +18,11 @@ def quoted(words: Iterable[str]) -> str:
     return ", ".join("'" + word.replace("\\", "\\\\").replace("'", "\\'") + "'" for word in words)
 
 
+def number(value: float) -> str:
+    """A double literal. A bare one would be read as a decimal."""
+    return f"{float(value)!r}D"
+
+
 def text_array(words: Iterable[str]) -> str:
     """An array of string literals."""
     return f"array({quoted(words)})"
@@ -52,6 +57,11 @@ def is_positive(value: str) -> str:
     return f"({value} >= 5e-10)"
 
 
+def clamped(value: str, limit: float) -> str:
+    """The value held within plus and minus the limit. Unlike with `least` and `greatest`, null stays null."""
+    return f"if(abs({value}) > {number(limit)}, signum({value}) * {number(limit)}, {value})"
+
+
 def ratio(numerator: str, denominator: str) -> str:
     """The quotient, or null unless the denominator is positive at nine decimals."""
     return f"if({is_positive(denominator)}, try_divide({numerator}, {denominator}), NULL)"

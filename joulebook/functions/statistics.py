@@ -1,5 +1,7 @@
 """Statistics that stay defined on degenerate data."""
 
+from joulebook.functions.expressions import clamped
+
 
 def pearson(x: str, y: str) -> str:
     """Aggregate: the correlation of two non-null values, or null if either is constant.
@@ -7,12 +9,7 @@ def pearson(x: str, y: str) -> str:
     The built-in `corr` raises on a constant column in ANSI mode, or returns rounding noise.
     """
     coefficient = f"try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y}))"
-    return f"if(min({x}) < max({x}) AND min({y}) < max({y}), {unit_range(coefficient)}, NULL)"
-
-
-def unit_range(coefficient: str) -> str:
-    """A correlation held within -1 and 1, which rounding can make it overstep. Null stays null."""
-    return f"if(abs({coefficient}) > 1, signum({coefficient}), {coefficient})"
+    return f"if(min({x}) < max({x}) AND min({y}) < max({y}), {clamped(coefficient, 1)}, NULL)"
 
 
 def sorted_median(values: str) -> str:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from joulebook.analytics.figures import COUNTRY_YEAR, national_figures, yearly_schooling
-from joulebook.functions.expressions import exprs, ratio, sum_present
+from joulebook.functions.expressions import exprs, number, ratio, sum_present
 from joulebook.model import FOSSILS, FUELS, RENEWABLES, source_columns
 from joulebook.sources.scratch import checkpointed
 from joulebook.sources.tables import Dataset
@@ -88,7 +88,7 @@ def renewable_adoption_effect(
     countries behind the last step to each row. Standard errors treat each country as one independent unit.
     """
     gains = checkpointed(schooling_gains(adoption_years(energy_feed, share), education_feed, interval, band_years))
-    margin = f"{NormalDist().inv_cdf((1 + confidence) / 2):e} * std_error"
+    margin = f"{number(NormalDist().inv_cdf((1 + confidence) / 2))} * std_error"
     return (
         _chained(_contributions(gains, steps), steps)
         .selectExpr(

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from joulebook.analytics.figures import yearly_schooling
-from joulebook.functions.expressions import exprs
-from joulebook.functions.statistics import pearson, unit_range
+from joulebook.functions.expressions import clamped, exprs
+from joulebook.functions.statistics import pearson
 from joulebook.model import SOURCES, source_columns
 from joulebook.operators.reshape import unpivot_sources, with_every_source
 from joulebook.sources.scratch import checkpointed
@@ -90,7 +90,7 @@ def _resampled_correlations(countries: DataFrame, resamples: int) -> DataFrame:
         .agg(*exprs(*(f"try_divide(sum({name}), sum(n)) AS {name}" for name in sums[1:])))
         .selectExpr("source", "xx", "yy", "xx - x * x AS var_x", "yy - y * y AS var_y", "xy - x * y AS cov")
         .where("var_x > 1e-12 * xx AND var_y > 1e-12 * yy")
-        .selectExpr("source", f"{unit_range('cov / (sqrt(var_x) * sqrt(var_y))')} AS r")
+        .selectExpr("source", f"{clamped('cov / (sqrt(var_x) * sqrt(var_y))', 1)} AS r")
     )
 
 

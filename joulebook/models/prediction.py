@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from joulebook.analytics.figures import COUNTRY_YEAR, per_person, yearly_schooling
-from joulebook.functions.expressions import exprs, finite, rounded, sum_present
+from joulebook.functions.expressions import exprs, finite, number, rounded, sum_present
 from joulebook.functions.measures import HAS_COUNTRY_YEAR, log_scale
 from joulebook.model import FUELS, source_columns
 from joulebook.sources.scratch import checkpointed
@@ -52,7 +52,7 @@ def high_education_classifier(
     last_training_year: int = LAST_TRAINING_YEAR,
 ) -> DataFrame:
     """A logistic regression's `probability` that a country-year has at least `high_years` of mean schooling."""
-    label = f"double({rounded('schooling')} >= {high_years:e})"
+    label = f"double({rounded('schooling')} >= {number(high_years)})"
     examples, constant = _examples(energy_feed, education_feed, ENERGY_FEATURES, label, last_training_year)
     if constant is None:
         model = LogisticRegression(regParam=PENALTY, tol=1e-4).fit(examples.where("data_split = 'train'"))
@@ -88,7 +88,7 @@ def _examples(
         .selectExpr("min(label)", "max(label)", *(f"coalesce(avg({name}), 0)" for name in names))
         .first()
     )
-    filled = (f"coalesce({name}, {mean:.9e}), double({name} IS NULL)" for name, mean in zip(names, means))
+    filled = (f"coalesce({name}, {number(mean)}), double({name} IS NULL)" for name, mean in zip(names, means))
     examples = rows.withColumn("features", array_to_vector(F.expr(f"array({', '.join(filled)})")))
     return examples, (lowest or 0.0) if lowest == highest else None
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from joulebook.analytics.figures import AREA_YEAR, COUNTRY_YEAR, area_figures, national_figures
-from joulebook.functions.expressions import exprs, finite
+from joulebook.functions.expressions import clamped, exprs, finite, number
 from joulebook.functions.statistics import sorted_median
 from joulebook.model import SOURCES, source_columns
 from joulebook.operators.reshape import unpivot_sources
@@ -61,7 +61,7 @@ def consumption_forecast(
         series.selectExpr("*", f"slice(history, 1, {trend_points:d}) AS recent")
         .selectExpr("*", "int(size(recent) / 2) AS half")
         .selectExpr("*", f"sort_array({slopes}) AS slopes")
-        .selectExpr("*", f"greatest(-{MAX_GROWTH}D, least({MAX_GROWTH}D, {sorted_median('slopes')})) AS growth")
+        .selectExpr("*", f"{clamped(sorted_median('slopes'), MAX_GROWTH)} AS growth")
         .selectExpr("*", f"sort_array({levels}) AS levels")
         .selectExpr("*", f"explode(sequence({origin + 1:d}, {origin + horizon:d})) AS year")
         .selectExpr(
@@ -117,7 +117,7 @@ def _between_neighbours() -> str:
     factor = "try_divide(after, before)"
     curve = f"if({factor} > 0, before * pow({factor}, {progress}), before + (after - before) * {progress})"
     # Neighbours that differ by more than any growth explains are overruled with the help of the two beyond them.
-    leaps = f"abs(ln({factor})) > {2 * MAX_GROWTH}D * (after_year - before_year)"
+    leaps = f"abs(ln({factor})) > {number(2 * MAX_GROWTH)} * (after_year - before_year)"
     around = "sort_array(array_compact(array(second_before, before, after, second_after)))"
     return f"if({leaps}, {sorted_median(around)}, {curve})"
 

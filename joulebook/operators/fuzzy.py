@@ -15,7 +15,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from joulebook.functions.expressions import exprs
+from joulebook.functions.expressions import exprs, number
 from joulebook.operators.joins import as_lookup
 from joulebook.operators.reshape import spread
 from joulebook.sources.scratch import checkpointed
@@ -53,7 +53,7 @@ def _shared_segments(keys: DataFrame, edits: int, candidate_cost: float) -> Data
         keys.groupBy("key")
         .agg(*exprs("least(count_if(is_left), count_if(NOT is_left)) AS candidates", "max(whole) AS whole"))
         .where("candidates > 0")
-        .selectExpr("key", f"candidates * {candidate_cost:e} > {variants} AS is_crowded")
+        .selectExpr("key", f"candidates * {number(candidate_cost)} > {variants} AS is_crowded")
     )
     return checkpointed(keys.drop("whole").join(as_lookup(shared), "key"))
 

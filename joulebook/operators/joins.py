@@ -10,7 +10,6 @@ from joulebook.sources.tables import small_table
 
 ROWS_PER_TASK = 200_000
 MAX_HOT_KEYS = 10_000
-_COUNTED_PER_TASK = 200
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
@@ -44,7 +43,7 @@ def salted_join(
     for hot keys first, and is a plain join if there are none.
     """
     key = list(key)
-    hot = _hot_keys(many.select(*key), rows_per_task)
+    hot = _hot_keys(many, key, rows_per_task)
     if hot is None:
         return few.join(many, key, how)
     salt = f"pmod(xxhash64({', '.join(spread_by)}), coalesce(_splits, 1)) AS _salt"
@@ -55,17 +54,14 @@ def salted_join(
     return joined.where("_matched OR _splits IS NULL").drop("_salt", "_splits", "_matched")
 
 
-def _hot_keys(keys: DataFrame, rows_per_task: int) -> DataFrame | None:
+def _hot_keys(rows: DataFrame, key: list[str], rows_per_task: int) -> DataFrame | None:
     """A broadcast of the keys that are too frequent for one task, with the number of `_splits` that each needs.
 
-    Frequencies are estimated, since they decide only how the work is shared. Beyond the `MAX_HOT_KEYS` largest,
-    a key holds too small a share of the rows to matter.
+    A key beyond the `MAX_HOT_KEYS` largest holds a negligible share of the rows, and is joined without salt.
     """
-    fraction = min(1.0, _COUNTED_PER_TASK / rows_per_task)
-    splits = F.ceil(F.count("*") / (fraction * rows_per_task)).alias("_splits")
-    estimates = keys.sample(fraction, seed=0).groupBy(*keys.columns).agg(splits)
-    hot = estimates.where("_splits > 1").orderBy(F.desc("_splits")).take(MAX_HOT_KEYS)
-    return F.broadcast(small_table(keys.sparkSession, dict(estimates.dtypes), hot)) if hot else None
+    splits = rows.groupBy(*key).agg(F.ceil(F.count("*") / rows_per_task).alias("_splits"))
+    hot = splits.where("_splits > 1").orderBy(F.desc("_splits")).take(MAX_HOT_KEYS)
+    return F.broadcast(small_table(rows.sparkSession, dict(splits.dtypes), hot)) if hot else None
 
 
 def as_of_join(rows: DataFrame, history: DataFrame, key: Sequence[str], time: str, found_at: str) -> DataFrame:

@@ -75,7 +75,8 @@ def remove_double_loads(warehouse: Warehouse) -> None:
         )
         copies = salted_join(originals, digests, ["digest"], ["country_year_id"]).where("country_year_id > kept_id")
         warehouse.write({"removed_copy": copies.select("country_year_id", "country_id", "year", "kept_id")}, "replace")
-        _drop_rows(warehouse, warehouse["removed_copy"])
+        if not warehouse["removed_copy"].isEmpty():
+            _drop_rows(warehouse, warehouse["removed_copy"])
 
 
 def _drop_rows(warehouse: Warehouse, removed: DataFrame) -> None:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from joulebook.functions.expressions import all_present, exprs, text_array
 from joulebook.functions.measures import AGE_BAND, POPULATION
-from joulebook.model import AMOUNTS, EDUCATION, ENERGY, SCHOOLING_COLUMNS, SOURCES, WAREHOUSE_SCHEMAS
+from joulebook.model import AMOUNTS, EDUCATION, ENERGY, SCHOOLING_COLUMNS, SOURCES
 from joulebook.operators.batches import arrival_windows
 from joulebook.operators.history import versions_over_time
 from joulebook.operators.joins import as_lookup, null_safe_join
@@ -61,6 +61,8 @@ def merge_education_revisions(warehouse: Warehouse, rows: DataFrame) -> None:
     Every cohort with a revised key keeps its id, and gets the new population and exactly one schooling row.
     Other keys become new cohorts. The warehouse knows no areas, so area rows are set aside like unusable
     ones. The table `merged_cohort` lists the cohorts that the last merge updated or inserted.
+
+    Stored cohorts have no release time, so `rows` always win over them. Merge deliveries in their order.
     """
     is_national = f"area IS NULL AND {all_present(EDUCATION.required_values)}"
     precedence = dict.fromkeys(["released_at", "pop", "yr_sch", *SCHOOLING_COLUMNS.values()])
@@ -76,13 +78,7 @@ def merge_education_revisions(warehouse: Warehouse, rows: DataFrame) -> None:
         with numbered(_revised_cohorts(warehouse, revisions.rows, first_ids["cohort"])) as revised:
             first_id = warehouse.reserve_ids({"schooling": revised.span})["schooling"]
             merged = revised.rows.withColumn("schooling_id", F.expr(f"coalesce(schooling_id, {first_id} + row_no)"))
-            tables = {
-                name: warehouse[name]
-                .join(merged, "cohort_id", "left_anti")
-                .unionByName(merged.select(*WAREHOUSE_SCHEMAS[name]))
-                .select(*WAREHOUSE_SCHEMAS[name])
-                for name in ("cohort", "schooling")
-            }
+            tables = {name: _with_cohorts_replaced(warehouse[name], merged) for name in ("cohort", "schooling")}
             warehouse.write({**tables, "merged_cohort": merged.select("cohort_id", "outcome")}, "replace")
 
 
@@ -110,6 +106,10 @@ def _set_aside(tables: TableSet, name: str, rows: DataFrame) -> None:
     tables.write({name: fresh}, "append")
 
 
+def _with_cohorts_replaced(stored: DataFrame, merged: DataFrame) -> DataFrame:
+    return merged.select(*stored.columns).unionByName(stored.join(merged, "cohort_id", "left_anti"))
+
+
 def _revised_cohorts(warehouse: Warehouse, revisions: DataFrame, first_id: int) -> DataFrame:
     """One row per stored cohort that a revision matches, and one under a fresh id per revision without any.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from joulebook.analytics.figures import AREA_YEAR, area_figures
-from joulebook.functions.expressions import all_present, exprs, quoted, text_array
+from joulebook.functions.expressions import all_present, exprs, number, quoted, text_array
 from joulebook.functions.measures import HAS_COUNTRY_YEAR
 from joulebook.functions.statistics import sorted_median
 from joulebook.model import ATTAINMENT_COLUMNS, SCHOOLING_COLUMNS, SOURCES, source_columns
@@ -86,7 +86,7 @@ def annual_change_mismatches(energy_feed: DataFrame, tolerance: float = 0.0015)
     return (
         stack(steps.where("years_on = 1"), AREA_YEAR, ["source", "measure", "reported", "computed"], changes)
         # Rounding is slow, and cannot turn a pair that is this close into a mismatch.
-        .where(f"abs(reported - computed) > {tolerance - 2e-6:e}")
+        .where(f"abs(reported - computed) > {number(tolerance - 2e-6)}")
         .selectExpr(
             *AREA_YEAR,
             "source",
@@ -129,7 +129,7 @@ def consumption_outliers(energy_feed: DataFrame, reach: int = 2, factor: float =
         years.withColumns({name: F.expr(amounts) for name, amounts in neighbours.items()})
         .selectExpr("*", "posexplode(amounts) AS (source_no, consumption)")
         # Most values are close to all their neighbours, and then need no median.
-        .where(f"consumption IS NOT NULL AND greatest({nearby}) > {factor:e} * least({nearby})")
+        .where(f"consumption IS NOT NULL AND greatest({nearby}) > {number(factor)} * least({nearby})")
         .withColumn("nearby", F.expr(f"sort_array(array_compact(array({nearby})))"))
         .selectExpr(
             *AREA_YEAR,

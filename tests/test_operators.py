@@ -68,7 +68,7 @@ def test_salted_join_equals_a_plain_one(spark, how):
 
 
 def test_salted_join_spreads_a_hot_key_over_tasks(spark):
-    many = spark.range(3000).selectExpr("id", "if(id < 2000, 0, id) AS key")
+    many = spark.range(3000).selectExpr("id", "unhex(md5(string(if(id < 2000, 0, id)))) AS key")
     joined = salted_join(many.groupBy("key").count(), many, ["key"], ["id"], "left", rows_per_task=50)
     per_task = joined.selectExpr("spark_partition_id() AS task", "count AS size").where("size > 1").groupBy("task")
     assert max(rows for _, rows in per_task.count().collect()) < 700
