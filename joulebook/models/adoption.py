@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from joulebook.analytics.figures import COUNTRY_YEAR, national_figures, yearly_schooling
-from joulebook.functions.expressions import exprs, number, ratio, sum_present
+from joulebook.functions.expressions import any_present, exprs, number
 from joulebook.model import FOSSILS, FUELS, RENEWABLES, source_columns
 from joulebook.sources.scratch import checkpointed
 from joulebook.sources.tables import Dataset
@@ -32,15 +32,12 @@ def adoption_years(energy_feed: DataFrame, share: float = 0.2, sustained: int =
     That is the first of `sustained` reports in a row in which renewables make up `share` of consumption.
     Countries that begin that way have no time before the turn, and are left out.
     """
-
-    def total(sources: tuple[str, ...]) -> str:
-        return sum_present([f"if({name} < 0, NULL, {name})" for name in source_columns("consumption", sources=sources)])
-
+    renewable, fossil, everything = (source_columns("consumption", sources=s) for s in (RENEWABLES, FOSSILS, FUELS))
     next_reports = Window.partitionBy("country").orderBy("year").rowsBetween(0, sustained - 1)
     return (
-        national_figures(energy_feed, source_columns("consumption", sources=FUELS))
-        .where(f"{total(FOSSILS)} IS NOT NULL")
-        .selectExpr(*COUNTRY_YEAR, f"{ratio(total(RENEWABLES), total(FUELS))} AS share")
+        national_figures(energy_feed, everything)
+        .where(f"{any_present(renewable)} AND {any_present(fossil)}")
+        .selectExpr(*COUNTRY_YEAR, f"try_divide({_positive_sum(renewable)}, {_positive_sum(everything)}) AS share")
         .where("share IS NOT NULL")
         .withColumn("turns", F.count_if(F.col("share") >= share).over(next_reports) == sustained)
         .groupBy("country")
@@ -105,6 +102,10 @@ def renewable_adoption_effect(
     )
 
 
+def _positive_sum(columns: list[str]) -> str:
+    return " + ".join(f"greatest({name}, 0)" for name in columns)
+
+
 def _contributions(gains: DataFrame, steps: range) -> DataFrame:
     """Each gain's part in the `effect` of a `studied` step, and in that effect's `error`.
 

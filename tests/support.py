@@ -51,6 +51,12 @@ def table(spark: SparkSession, name: str, rows: Iterable[Mapping] = ()) -> DataF
     return spark.createDataFrame(arrow_table(name, rows), ddl(SCHEMAS[name]))
 
 
+def series(spark: SparkSession, column: str, values: dict[str, dict[int, float]], **fixed) -> DataFrame:
+    """A feed in which each country has the given values of one column by year."""
+    rows = [{"country": name, "year": y, column: x, **fixed} for name in values for y, x in values[name].items()]
+    return table(spark, "education_feed" if column == "yr_sch" else "energy_feed", rows)
+
+
 def write_table(path: Path, name: str, rows: Iterable[Mapping]) -> str:
     """A Parquet file. Like the real energy feed, it has no columns for electricity from fossil fuel."""
     rows = arrow_table(name, rows)
