@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from joulebook.analytics.figures import renewables_and_schooling
 from joulebook.functions.expressions import comparable
 from joulebook.functions.measures import DECADE, HAS_COUNTRY_YEAR, Years, within
+from joulebook.model import RANKING_YEARS
 from joulebook.operators.fronts import leading_fronts
 from joulebook.operators.ranking import combined_rank
-from joulebook.reports.questions import RANKING_YEARS
 from joulebook.sources.scratch import checkpointed
 from joulebook.sources.tables import Dataset
 

@@ -13,6 +13,12 @@ FOSSILS = ("coal", "gas", "oil")
 # Sources that do not overlap, so that their amounts add up to a whole.
 FUELS = ("biofuel", "coal", "solar", "wind", "gas", "oil", "hydro", "nuclear")
 
+# The years and periods that the reports look at unless told otherwise.
+START_YEAR = 2000
+REPORT_YEAR = 2010
+ENERGY_YEARS = (1970, 2010)
+RANKING_YEARS = (1980, 2010)
+
 # Each stored measure, and the suffix of the energy feed's `<source>_<suffix>` column that fills it.
 MEASURE_SUFFIXES = {
     "consumption": "consumption",

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from joulebook.analytics.figures import yearly_schooling
 from joulebook.functions.expressions import clamped, exprs
 from joulebook.functions.statistics import pearson
-from joulebook.model import SOURCES, source_columns
+from joulebook.model import REPORT_YEAR, SOURCES, source_columns
 from joulebook.operators.reshape import unpivot_sources, with_every_source
 from joulebook.sources.scratch import checkpointed
 from joulebook.sources.tables import Dataset
@@ -26,7 +26,7 @@ _COUNTRIES_AT_ONCE = 256
 def correlation_bootstrap(
     energy_feed: DataFrame,
     education_feed: DataFrame,
-    year: int = 2010,
+    year: int = REPORT_YEAR,
     resamples: int = 1000,
     confidence: float = 0.95,
     seed: int = 0,

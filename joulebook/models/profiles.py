@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from joulebook.analytics.figures import yearly_schooling
 from joulebook.functions.expressions import exprs
-from joulebook.model import FUELS
+from joulebook.model import FUELS, REPORT_YEAR
 from joulebook.operators.neighbours import nearest_neighbours
+from joulebook.session import side_by_side
 from joulebook.sources.scratch import checkpointed
 from joulebook.sources.tables import Dataset
 
@@ -33,14 +34,11 @@ def similar_energy_profiles(energy_feed: DataFrame, peers: int = 5) -> DataFrame
 
 
 def energy_profile_clusters(
-    energy_feed: DataFrame, education_feed: DataFrame, clusters: int = 6, year: int = 2010, seed: int = 0
+    energy_feed: DataFrame, education_feed: DataFrame, clusters: int = 6, year: int = REPORT_YEAR, starts: int = 3
 ) -> DataFrame:
     """Each country's k-means cluster and distance from that cluster's mean, beside its schooling in a year."""
     profiles = checkpointed(energy_profiles(energy_feed)).withColumn("features", array_to_vector(F.col("profile")))
-    if profiles.isEmpty():
-        assigned = profiles.withColumn("cluster_no", F.lit(0))
-    else:
-        assigned = KMeans(k=clusters, seed=seed, tol=1e-3, predictionCol="cluster_no").fit(profiles).transform(profiles)
+    assigned = _with_cluster_no(profiles, clusters, starts)
     # The model's own centres are those from before its last assignment.
     axes = range(len(FUELS))
     centres = assigned.groupBy("cluster_no").agg(
@@ -54,6 +52,15 @@ def energy_profile_clusters(
     )
 
 
+def _with_cluster_no(profiles: DataFrame, clusters: int, starts: int) -> DataFrame:
+    """K-means can settle in a poor optimum, so the best of several seeded starts is used."""
+    if profiles.isEmpty():
+        return profiles.withColumn("cluster_no", F.lit(0))
+    attempts = [KMeans(k=clusters, seed=seed, tol=1e-3, predictionCol="cluster_no") for seed in range(starts)]
+    models = side_by_side(profiles.sparkSession, lambda attempt: attempt.fit(profiles), attempts)
+    return min(models, key=lambda model: round(model.summary.trainingCost, 9)).transform(profiles)
+
+
 def run_similar_energy_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which five countries make a fair comparison for each country's schooling?"""
     return similar_energy_profiles(Dataset(spark, data_dir)["energy_feed"])

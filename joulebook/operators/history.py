@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from joulebook.operators.joins import null_safe_join
@@ -54,5 +54,5 @@ def versions_over_time(rows: DataFrame, key: Sequence[str], time: str, value: st
     )
 
 
-def _whole(window: Window) -> Window:
+def _whole(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -12,8 +12,8 @@ from joulebook.model import AMOUNTS
 from joulebook.operators.reshape import union_all
 from joulebook.plans.feed_loads import rebuild_from_feeds
 from joulebook.reports import questions
+from joulebook.session import side_by_side
 from joulebook.sources.scratch import saved, scratch_path
-from joulebook.sources.table_set import side_by_side
 from joulebook.sources.tables import Dataset, Tables, small_table
 from joulebook.warehouse import views
 from joulebook.warehouse.store import Warehouse

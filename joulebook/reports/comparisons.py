@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from joulebook.functions.expressions import all_present, exprs, quoted
 from joulebook.functions.measures import Years
 from joulebook.functions.statistics import pearson
-from joulebook.model import AMOUNTS, ATTAINMENT_COLUMNS, SOURCES
+from joulebook.model import AMOUNTS, ATTAINMENT_COLUMNS, ENERGY_YEARS, REPORT_YEAR, SOURCES, START_YEAR
 from joulebook.operators.ranking import with_rank
 from joulebook.operators.reshape import stack, with_every_label
 from joulebook.reports import metrics
-from joulebook.reports.questions import ENERGY_YEARS, REPORT_YEAR, SCHOOLING_CHANGES, START_YEAR
+from joulebook.reports.questions import SCHOOLING_CHANGES
 from joulebook.sources.tables import Dataset, Tables
 from joulebook.warehouse import views
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from joulebook.functions.expressions import all_present, exprs, rounded
 from joulebook.functions.measures import Years
 from joulebook.functions.statistics import pearson
-from joulebook.model import SOURCES
+from joulebook.model import ENERGY_YEARS, RANKING_YEARS, REPORT_YEAR, SOURCES, START_YEAR
 from joulebook.operators.ranking import combined_rank
 from joulebook.operators.reshape import with_every_label
 from joulebook.reports import metrics
@@ -34,10 +34,6 @@ SCHOOLING_CHANGES = {
     "absolute": rounded("end_mean - start_mean"),
     "percent": rounded("try_divide(100 * (end_mean - start_mean), start_mean)"),
 }
-START_YEAR = 2000
-REPORT_YEAR = 2010
-RANKING_YEARS = (1980, 2010)
-ENERGY_YEARS = (1970, 2010)
 
 
 def education_variation(

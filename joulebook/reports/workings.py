@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from joulebook.model import AMOUNTS, SCHOOLING_COLUMNS
+from joulebook.model import AMOUNTS, ENERGY_YEARS, RANKING_YEARS, REPORT_YEAR, SCHOOLING_COLUMNS, START_YEAR
 from joulebook.operators.ranking import with_rank
 from joulebook.reports import metrics, questions
-from joulebook.reports.questions import ENERGY_YEARS, OUTPUT_MEASURES, RANKING_YEARS, REPORT_YEAR, START_YEAR
 from joulebook.sources.tables import Dataset, Tables
 from joulebook.warehouse import views
 
@@ -74,7 +73,7 @@ def run_source_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_source_totals_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's output by source from 1970 to 2010. A null shows why the variation report lacks it."""
-    return metrics.source_totals_wide(Dataset(spark, data_dir), OUTPUT_MEASURES, ENERGY_YEARS)
+    return metrics.source_totals_wide(Dataset(spark, data_dir), questions.OUTPUT_MEASURES, ENERGY_YEARS)
 
 
 def run_left_join_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:

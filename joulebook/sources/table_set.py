@@ -7,20 +7,17 @@ and no data is deleted or rewritten in place. One writer at a time is assumed.
 
 import json
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import Literal, Self, TypeVar, get_args
+from typing import Literal, Self, get_args
 from uuid import uuid4
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from joulebook.model import Schema, ddl
+from joulebook.session import side_by_side
 from joulebook.sources.files import Location
 
 Mode = Literal["append", "replace"]
-Item = TypeVar("Item")
-Result = TypeVar("Result")
 
 
 def is_replacing(mode: Mode) -> bool:
@@ -30,13 +27,6 @@ def is_replacing(mode: Mode) -> bool:
     return mode == "replace"
 
 
-def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Submit independent Spark actions at once, so that one's last tasks do not leave the cluster idle."""
-    with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        return [job.result() for job in running]
-
-
 class TableSet:
     """The tables under one root, as of the latest version or a given one.
 

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from joulebook.analytics.figures import COUNTRY_YEAR
 from joulebook.functions.expressions import all_present, any_present, exprs
 from joulebook.functions.measures import HAS_COUNTRY_YEAR, RENEWABLE_PRODUCTION, Years, within
-from joulebook.model import FEEDS, RENEWABLES, source_columns
+from joulebook.model import FEEDS, RANKING_YEARS, RENEWABLES, source_columns
 from joulebook.operators.ranking import combined_rank
-from joulebook.reports.questions import RANKING_YEARS
 from joulebook.sources.keyed_table import KeyedTable
 from joulebook.sources.table_set import TableSet
 from joulebook.sources.tables import Dataset, Tables

@@ -8,10 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from joulebook.model import SCHEMAS, ddl
 from joulebook.operators.batches import arrival_windows
-from joulebook.session import settings
+from joulebook.session import settings, side_by_side
 from joulebook.sources.files import Location
 from joulebook.sources.scratch import scratch_path, temporary_folder
-from joulebook.sources.table_set import TableSet, side_by_side
+from joulebook.sources.table_set import TableSet
 from joulebook.sources.tables import Dataset, Tables, with_finite_numbers
 
 INPUT_BYTES_PER_STATE_PARTITION = 2**30
