@@ -16,9 +16,12 @@ def greatest_row(rows: DataFrame, key: Sequence[str], order: Sequence[str], *agg
     return best.selectExpr(*key, "_best.*", *best.columns[len(key) + 1 :])
 
 
-def latest_values(rows: DataFrame, key: Sequence[str], columns: Sequence[str], time: str) -> DataFrame:
-    """Per key, each column's non-null value with the latest `time`. Null is oldest; ties go to the greatest."""
-    latest = (
-        f"max(if({name} IS NULL, NULL, struct({time}, {name} AS value))).value AS {name}" for name in columns
-    )
-    return rows.groupBy(*key).agg(*exprs(*latest))
+def latest_values(
+    rows: DataFrame, key: Sequence[str], columns: Sequence[str], time: str, *aggregates: str
+) -> DataFrame:
+    """Per key, each column's non-null value with the latest `time`. Null is oldest; ties go to the greatest.
+
+    Further `aggregates` are taken over all rows of the key. Works on streams too.
+    """
+    latest = (f"max(if({name} IS NULL, NULL, struct({time}, {name} AS value))).value AS {name}" for name in columns)
+    return rows.groupBy(*key).agg(*exprs(*latest, *aggregates))

@@ -1,5 +1,7 @@
 """Revised figures: merging them so that the latest release wins, and keeping the history of all releases."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,6 +95,16 @@ def revision_history(education_feed: DataFrame) -> DataFrame:
     return versions_over_time(releases, cohort, "released_at", "yr_sch")
 
 
+def schooling_as_of(history: DataFrame, moment: datetime) -> DataFrame:
+    """From `revision_history`, each country-year's mean schooling as published at a moment, and as it stands now."""
+    then = f"timestamp_ntz'{moment}'"
+    means = exprs(
+        f"avg(yr_sch) FILTER (WHERE valid_from <= {then} AND coalesce(valid_to > {then}, true)) AS schooling_then",
+        "avg(yr_sch) FILTER (WHERE valid_to IS NULL) AS schooling_now",
+    )
+    return history.groupBy("country", "year").agg(*means).where("schooling_then IS NOT NULL")
+
+
 def _version_of(source: str) -> str:
     """Expression: what a feed row says about a source, with the fields in their order of precedence."""
     return f"struct(released_at, {', '.join(f'{source}_{name} AS {name}' for name in AMOUNTS)})"
@@ -166,3 +178,8 @@ def run_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the history of the education feed, from which earlier reports can be reproduced."""
     history = revision_history(Dataset(spark, data_dir)["education_feed"])
     return saved(history, scratch_path(spark, "revision-history"))
+
+
+def run_schooling_as_of(spark: SparkSession, data_dir: str, moment: datetime = datetime(2024, 1, 1)) -> DataFrame:
+    """Reproduce the schooling figures as they stood at the start of 2024, beside what they were revised to."""
+    return schooling_as_of(revision_history(Dataset(spark, data_dir)["education_feed"]), moment)

@@ -174,6 +174,21 @@ SELECT * EXCLUDE (figure, released_at), (row_number() OVER releases)::int AS ver
        released_at AS valid_from, lead(released_at) OVER releases AS valid_to
 FROM starts WINDOW releases AS (PARTITION BY country, area, year, sex, agefrom, ageto ORDER BY released_at)"""
 
+
+def _latest_schooling(name: str, released: str) -> str:
+    return f"""(
+    SELECT country, year, avg(yr_sch) AS {name} FROM (
+        FROM education_feed WHERE released_at {released}
+        QUALIFY row_number() OVER (PARTITION BY country, area, year, sex, agefrom, ageto
+                                   ORDER BY released_at DESC, yr_sch DESC NULLS LAST) = 1
+    ) GROUP BY ALL)"""
+
+
+SCHOOLING_THEN_AND_NOW = f"""
+FROM {_latest_schooling("schooling_then", "<= '2024-01-01'")}
+JOIN {_latest_schooling("schooling_now", "IS NOT NULL")} USING (country, year)
+WHERE schooling_then IS NOT NULL"""
+
 DOUBLE_LOADS = f"""
 WITH {FACT_TABLES}
 SELECT country_year_id, country_id, year, min(country_year_id) OVER (PARTITION BY country_id, year, held) AS kept_id

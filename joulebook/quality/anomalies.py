@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from joulebook.analytics.figures import AREA_YEAR, area_figures
-from joulebook.functions.expressions import all_present, exprs, number, quoted, text_array
+from joulebook.functions.expressions import all_present, exprs, number, quoted, ratio, sum_or_zero, text_array
 from joulebook.functions.measures import HAS_COUNTRY_YEAR
 from joulebook.functions.statistics import sorted_median
 from joulebook.model import ATTAINMENT_COLUMNS, SCHOOLING_COLUMNS, SOURCES, source_columns
+from joulebook.operators.latest import latest_values
 from joulebook.operators.reshape import stack, unpivot_sources
 from joulebook.sources.tables import Dataset
 
@@ -142,6 +143,23 @@ def consumption_outliers(energy_feed: DataFrame, reach: int = 2, factor: float =
     )
 
 
+def revision_inflation(energy_feed: DataFrame, measure: str = "consumption") -> DataFrame:
+    """By how much the standard reports would overstate the total of each country with repeated or revised rows.
+
+    A load keeps every row, so `loaded_total` adds them all. `current_total` has only each value's latest release.
+    """
+    columns = source_columns(measure)
+    all_rows = ["count(*) AS versions", f"sum({sum_or_zero(columns)}) AS loaded"]
+    years = latest_values(energy_feed.where(HAS_COUNTRY_YEAR), AREA_YEAR, columns, "released_at", *all_rows)
+    totals = exprs(
+        "sum(versions - 1) AS surplus_rows",
+        "sum(loaded) AS loaded_total",
+        f"sum({sum_or_zero(columns)}) AS current_total",
+    )
+    excess = F.expr(ratio("100 * (loaded_total - current_total)", "current_total"))
+    return years.groupBy("country").agg(*totals).where("surplus_rows > 0").withColumn("overstated_pct", excess)
+
+
 def run_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the holes in the energy feed's consumption series."""
     return reporting_gaps(Dataset(spark, data_dir)["energy_feed"])
@@ -160,3 +178,8 @@ def run_education_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_consumption_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the energy feed's consumption values that seem to have a wrong sign or unit."""
     return consumption_outliers(Dataset(spark, data_dir)["energy_feed"])
+
+
+def run_revision_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show whose total consumption would be inflated if the energy feed were loaded with all its revisions."""
+    return revision_inflation(Dataset(spark, data_dir)["energy_feed"])

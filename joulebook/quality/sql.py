@@ -130,6 +130,17 @@ SELECT *, CASE
 END AS reason
 FROM tested WHERE reason IS NOT NULL"""
 
+REVISION_INFLATION = f"""
+WITH {FEED_TABLES},
+surplus AS (SELECT country, count(*) - count(DISTINCT (area, year)) AS surplus_rows FROM energy_row GROUP BY ALL),
+amounts AS (
+    FROM (SELECT *, amount AS loaded FROM reported UNION ALL BY NAME SELECT *, amount AS latest FROM area_value)
+    WHERE measure = 'consumption' AND source != 'oil'
+)
+SELECT country, surplus_rows, coalesce(sum(loaded), 0) AS loaded_total, coalesce(sum(latest), 0) AS current_total,
+       CASE WHEN round(current_total, 9) > 0 THEN 100 * loaded_total / current_total - 100 END AS overstated_pct
+FROM surplus LEFT JOIN amounts USING (country) WHERE surplus_rows > 0 GROUP BY country, surplus_rows"""
+
 COUNTRY_IDENTITY_GROUPS = """
 WITH RECURSIVE mention AS (
     SELECT country, nullif(country_code, '') AS code FROM energy_feed WHERE country IS NOT NULL

@@ -106,6 +106,12 @@ def test_a_dry_run_shows_exactly_what_the_load_then_writes(spark, awkward_dir):
         assert_rows(warehouse.last_written(name), rows)
 
 
+def test_a_load_fails_rather_than_run_out_of_ids(spark, tmp_path):
+    warehouse = Warehouse.scratch(spark, write_dataset(tmp_path, {"source_link": [{"energy_id": 2**63 - 5}]}))
+    with pytest.raises(OverflowError, match="energy"):
+        file_loads.load_files(warehouse, energy_files(spark, SOUND))
+
+
 def test_a_second_country_upsert_changes_nothing(spark, awkward_dir):
     warehouse, feeds = Warehouse.scratch(spark, awkward_dir), Dataset(spark, awkward_dir).feeds()
     feed_loads.upsert_countries(warehouse, *feeds)

@@ -42,6 +42,7 @@ ANALYSES = {
     anomalies.run_annual_change_mismatches: quality_sql.ANNUAL_CHANGE_MISMATCHES,
     anomalies.run_education_consistency: quality_sql.EDUCATION_CONSISTENCY,
     anomalies.run_consumption_outliers: quality_sql.CONSUMPTION_OUTLIERS,
+    anomalies.run_revision_inflation: quality_sql.REVISION_INFLATION,
     names.run_country_identity_groups: quality_sql.COUNTRY_IDENTITY_GROUPS,
     energy.run_energy_mix_with_oil: analytics_sql.ENERGY_MIX_WITH_OIL,
     energy.run_energy_balance_rollup: analytics_sql.ENERGY_BALANCE_ROLLUP,
@@ -73,6 +74,7 @@ JOBS_AND_THEIR_STEPS = {
     revisions.run_merge_energy_revisions: plan_sql.MERGED_ENERGY,
     revisions.run_merge_education_revisions: plan_sql.MERGED_COHORTS,
     revisions.run_revision_history: plan_sql.REVISION_HISTORY,
+    revisions.run_schooling_as_of: plan_sql.SCHOOLING_THEN_AND_NOW,
     maintenance.run_reset_warehouse: plan_sql.RESET_COLUMNS,
     maintenance.run_remove_double_loads: plan_sql.DOUBLE_LOADS,
     reporting.run_named_reports: plan_sql.REPORT_RUNS,

@@ -62,6 +62,28 @@ def test_a_batch_that_failed_after_writing_is_applied_once_on_restart(spark, cat
     assert TableSet(spark, str(output))["education_quarantine"].count() == 1
 
 
+def test_progress_that_is_older_than_the_tables_is_refused(spark, catch_up, output):
+    with TableSet(spark, str(output)).transaction() as tables:
+        tables.notes["batch_id"] = 5
+    with pytest.raises(StreamingQueryException, match="older than its tables"):
+        catch_up(LateDeliveries(), education_feed=[COHORT])
+
+
+def test_a_running_stream_picks_up_deliveries_and_leaves_the_session_as_it_was(spark, tmp_path, output):
+    landing, job, before = str(tmp_path / "landing"), EducationUpsert(), spark.conf.getAll
+    delivery = {"education_feed": table(spark, "education_feed", [COHORT])}
+    runner.deliver(spark, landing, delivery)
+    query = runner.start(job, spark, landing, str(output), interval="100 milliseconds", state_partitions=2)
+    try:
+        query.processAllAvailable()
+        runner.deliver(spark, landing, delivery)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert tuples(job.result(TableSet(spark, str(output))), "rows_seen") == [(2,)]
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 2 and spark.conf.getAll == before
+
+
 def test_a_text_loads_once_however_often_it_is_sent(spark, catch_up, output):
     # Made-up files. The second is broken on purpose.
     sound, faulty = "country,year\nA,2000\nA,2000", "country,year\nA,soon"
