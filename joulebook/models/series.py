@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from joulebook.analytics.figures import AREA_YEAR, COUNTRY_YEAR, area_figures, national_figures
 from joulebook.functions.expressions import clamped, exprs, finite, number
+from joulebook.functions.measures import KWH_PER_TWH, log_scale
 from joulebook.functions.statistics import sorted_median
 from joulebook.model import SOURCES, source_columns
 from joulebook.operators.reshape import unpivot_sources
@@ -89,11 +90,13 @@ def impute_consumption(energy_feed: DataFrame, hide_every: int | None = 10) -> D
         cells[f"{source}_wanted"] = f"{hidden} OR {source}_consumption IS NULL"
         cells[f"{source}_known"] = f"if({hidden} OR {source}_consumption < 0, NULL, {source}_consumption)"
     years = figures.selectExpr("*", "year DIV 5 AS period", *(f"{cell} AS {name}" for name, cell in cells.items()))
+    # A mean of logarithms damps outliers and, unlike an approximate median, is the same in every run.
+    log_use = log_scale(f"{number(KWH_PER_TWH)} * known / population")
     typical = (
         unpivot_sources(years, ["period", "population"], ["known"])
         .where("known IS NOT NULL AND population > 0")
         .groupBy("source", "period")
-        .agg(F.expr("percentile_approx(known / population, 0.5, 1000) AS per_person"))
+        .agg(F.expr(f"expm1(avg({log_use})) / {number(KWH_PER_TWH)} AS per_person"))
     )
     neighbours = (
         f"{function.format(f'{source}_known')} IGNORE NULLS OVER (PARTITION BY country, area ORDER BY year)"

@@ -234,7 +234,9 @@ def test_imputation_follows_growth_overrules_an_outlier_and_falls_back_on_popula
         for year in (*amounts, 2002)
     ]
     result = series.impute_consumption(table(spark, "energy_feed", rows), hide_every=None).where("source = 'gas'")
-    assert_rows(tuples(result, "country", "year", "estimate"), [("A", 2002, 2.0), ("B", 2002, 2.0), ("C", 2002, 10.0)])
+    kwh = np.array([amount * 1e9 / 10 for amounts in known.values() for amount in amounts.values()])
+    expected = [("A", 2002, 2.0), ("B", 2002, 2.0), ("C", 2002, 50 * np.expm1(np.log1p(kwh).mean()) / 1e9)]
+    assert_rows(tuples(result, "country", "year", "estimate"), expected)
 
 
 def adoption_feeds(spark, effect_per_step: float, noise: float):
