@@ -34,6 +34,7 @@ class TableSet:
     """
 
     max_parts = 16
+    large_bytes = 2**30
 
     def __init__(self, spark: SparkSession, root: str, version: int | None = None):
         self.spark = spark
@@ -66,17 +67,24 @@ class TableSet:
             self.fold(name)
         self._append(tables)
 
-    def fold(self, name: str, reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+    def fold(self, name: str, reduce: Callable[[DataFrame], DataFrame] | None = None) -> None:
         """Once a table has `max_parts` folders, rewrite the newest as one, so that small writes do not pile up.
 
         An older folder is left alone while it is larger than all newer ones, so each row is rewritten only rarely.
+        One of `large_bytes` is rewritten only if `reduce` can drop rows from it.
         """
-        folders = self.folders(name)
-        if len(folders) >= self.max_parts:
-            sizes = [Location(self.spark, folder).size() for folder in folders]
-            first = next((i for i, size in enumerate(sizes[:-1]) if size <= sum(sizes[i + 1 :])), len(sizes) - 2)
-            self._append({name: reduce(self._read(name, folders[first:]))})
-            del self._tables[name]["parts"][first:-1]
+        folders = self.folders(name)[-self.max_parts :]
+        if len(folders) < self.max_parts:
+            return
+        sizes = [Location(self.spark, folder).size() for folder in folders]
+        while len(sizes) > 2 and sizes[0] > sum(sizes[1:]):
+            del sizes[0]
+        while reduce is None and sizes and max(sizes) >= self.large_bytes:
+            del sizes[0]
+        if len(sizes) > 1:
+            rows = self._read(name, folders[-len(sizes) :])
+            self._append({name: reduce(rows) if reduce else rows})
+            del self._tables[name]["parts"][-len(sizes) - 1 : -1]
 
     def drop(self, names: Iterable[str]) -> None:
         """Leave tables out of the next version, where they exist. Earlier versions keep their files."""

@@ -70,6 +70,13 @@ def test_small_appends_are_folded_without_rewriting_the_bulk_of_a_table(spark, t
     assert tables["a"].count() == 100_028 and tables.folders("a")[0] == bulk and len(tables.folders("a")) <= 4
 
 
+def test_large_appends_are_never_rewritten(spark, tables):
+    tables.max_parts, tables.large_bytes = 2, 10_000
+    for _ in range(3):
+        tables.write({"large": spark.range(10_000)}, "append")
+    assert len(tables.folders("large")) == 3
+
+
 def test_upserts_replace_whole_rows_and_are_folded_from_time_to_time(spark, tables):
     tables.max_parts = 3
     keyed, expected = KeyedTable("keyed", ("key",)), {}
