@@ -6,10 +6,10 @@ from typing import Literal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from joulebook.sources.tables import small_table
+from joulebook.session import shuffle_partitions
+from joulebook.sources.scratch import checkpointed
 
-ROWS_PER_TASK = 200_000
-MAX_HOT_KEYS = 10_000
+MIN_ROWS_PER_SPLIT = 100
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
@@ -28,24 +28,34 @@ def as_lookup(summary: DataFrame, *key: str) -> DataFrame:
     return summary.repartition(F.xxhash64(*(key or summary.columns[:1])))
 
 
+def hot_keys(sizes: DataFrame, key: Sequence[str], size: str = "count") -> DataFrame:
+    """The keys that would overfill a task, with the number of `_splits` that each needs, from their row counts.
+
+    A key is hot if it has more rows than an average shuffle partition. So there are fewer hot keys than
+    partitions, however large the table, and they can be broadcast.
+    """
+    total = sizes.agg(F.sum(size)).first()[0] or 0
+    share = max(MIN_ROWS_PER_SPLIT, total / shuffle_partitions(sizes.sparkSession))
+    hot = sizes.where(F.col(size) > share).select(*key, F.ceil(F.col(size) / share).alias("_splits"))
+    return F.broadcast(checkpointed(hot))
+
+
 def salted_join(
     few: DataFrame,
     many: DataFrame,
     key: Sequence[str],
     spread_by: Sequence[str],
     how: Literal["inner", "left"] = "inner",
-    rows_per_task: int = ROWS_PER_TASK,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Join `few` to `many`, spreading the rows of each hot key of `many` over tasks by `spread_by`.
 
     Adaptive execution splits the hot keys of a plain lookup by itself. It cannot when `many` is the optional side
-    of an outer join, or when `few` comes straight from an aggregate, and this join is for those cases. It looks
-    for hot keys first, and is a plain join if there are none.
+    of an outer join, or when an aggregate shares the join's partitions. The keys of `many` are counted first,
+    unless the caller already has their `hot_keys`.
     """
     key = list(key)
-    hot = _hot_keys(many, key, rows_per_task)
-    if hot is None:
-        return few.join(many, key, how)
+    hot = hot_keys(many.groupBy(*key).count(), key) if hot is None else hot
     salt = f"pmod(xxhash64({', '.join(spread_by)}), coalesce(_splits, 1)) AS _salt"
     salted = many.join(hot, key, "left").selectExpr(*many.columns, salt, "true AS _matched")
     copies = few.join(hot, key, "left").selectExpr("*", "explode(sequence(0, coalesce(_splits, 1) - 1)) AS _salt")
@@ -54,16 +64,6 @@ def salted_join(
     return joined.where("_matched OR _splits IS NULL").drop("_salt", "_splits", "_matched")
 
 
-def _hot_keys(rows: DataFrame, key: list[str], rows_per_task: int) -> DataFrame | None:
-    """A broadcast of the keys that are too frequent for one task, with the number of `_splits` that each needs.
-
-    A key beyond the `MAX_HOT_KEYS` largest holds a negligible share of the rows, and is joined without salt.
-    """
-    splits = rows.groupBy(*key).agg(F.ceil(F.count("*") / rows_per_task).alias("_splits"))
-    hot = splits.where("_splits > 1").orderBy(F.desc("_splits")).take(MAX_HOT_KEYS)
-    return F.broadcast(small_table(rows.sparkSession, dict(splits.dtypes), hot)) if hot else None
-
-
 def as_of_join(rows: DataFrame, history: DataFrame, key: Sequence[str], time: str, found_at: str) -> DataFrame:
     """Give each row the values of its key's latest `history` row that is not after it, or nulls.
 

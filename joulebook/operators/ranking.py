@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from joulebook.functions.expressions import INFINITY, comparable, exprs
+from joulebook.operators.joins import null_safe_join
 from joulebook.operators.reshape import union_all
 from joulebook.sources.scratch import checkpointed
 
@@ -27,18 +28,11 @@ def with_positions(rows: DataFrame, value: str, row_key: str, by: Sequence[str]
     """Add where each row stands in its `by` group, in ascending order of a non-null expression.
 
     `rows_below` counts the rows with a smaller value, `ties` those with the same, and `group_size` all of
-    them. `row_key` is a column that tells tied rows apart, and only serves to spread them.
+    them. Null is a group like any other. `row_key` is a column that tells tied rows apart, and only serves to
+    spread them.
     """
     ranged = in_ranges(rows.withColumn("_value", F.expr(value)), [*by, "_value", row_key])
-    if ranged.where("_range > 0").isEmpty():
-        # Spark has measured the rows and found them few enough for one range, so there is nothing to add up.
-        in_order = Window.partitionBy(*by, "_range").orderBy("_value")
-        whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        below = F.rank().over(in_order).cast("long") - 1
-        positions = {"rows_below": below, "ties": F.count("*").over(in_order) - below}
-        placed = ranged.withColumns({**positions, "group_size": F.count("*").over(whole)})
-    else:
-        placed = ranged.join(_value_positions(ranged, by), [*by, "_value"])
+    placed = null_safe_join(ranged, _value_positions(ranged, by), [*by, "_value"])
     return placed.select(*rows.columns, "rows_below", "ties", "group_size")
 
 
@@ -87,8 +81,5 @@ def _value_positions(ranged: DataFrame, by: Sequence[str]) -> DataFrame:
         )
     )
     through = F.sum("ties").over(Window.partitionBy(*by, "_range").orderBy("_value"))
-    return (
-        values.withColumn("through", through)
-        .join(ranges, [*by, "_range"])
-        .selectExpr(*by, "_value", "offset + through - ties AS rows_below", "ties", "group_size")
-    )
+    placed = null_safe_join(values.withColumn("through", through), ranges, [*by, "_range"])
+    return placed.selectExpr(*by, "_value", "offset + through - ties AS rows_below", "ties", "group_size")

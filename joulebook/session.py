@@ -27,6 +27,11 @@ def build_session(app_name: str = "joulebook", overrides: Mapping[str, str] | No
     return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(overrides or {})}).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions of a shuffle, before adaptive execution merges small ones."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of the block."""

@@ -44,6 +44,14 @@ def test_positions_with_ties_that_span_ranges(tied_values):
     assert_rows(with_positions(frame, "value", "key", ["part"]), expected)
 
 
+@pytest.mark.parametrize("ranges", ["1", "8"])
+def test_null_is_a_group_like_any_other_in_one_range_and_in_many(spark, ranges):
+    rows = [(key, None if key % 2 else "a", float(key // 10)) for key in range(100)]
+    frame = small_table(spark, {"key": "int", "part": "string", "value": "double"}, rows)
+    with settings(spark, {"spark.sql.shuffle.partitions": ranges}):
+        assert_rows(with_positions(frame, "value", "key", ["part"]), [(*row, row[0] // 10 * 5, 5, 50) for row in rows])
+
+
 def test_medians_of_odd_and_even_groups(spark):
     random = Random(2)
     groups = {size: [float(random.randrange(size + 2)) for _ in range(size)] for size in range(1, 30)}
@@ -62,14 +70,15 @@ def test_rank_puts_null_first_and_ignores_rounding_noise(spark):
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salted_join_equals_a_plain_one(spark, how):
     few = small_table(spark, {"key": "int", "label": "string"}, [(1, "a"), (1, "b"), (2, "c"), (3, "d"), (None, "e")])
-    keys = [1] * 40 + [2] + [4] * 9 + [None] * 9
+    keys = [1] * 400 + [2] + [4] * 150 + [None] * 150
     many = small_table(spark, {"id": "int", "key": "int"}, enumerate(keys))
-    assert_rows(salted_join(few, many, ["key"], ["id"], how, rows_per_task=2), tuples(few.join(many, "key", how)))
+    assert_rows(salted_join(few, many, ["key"], ["id"], how), tuples(few.join(many, "key", how)))
 
 
 def test_salted_join_spreads_a_hot_key_over_tasks(spark):
     many = spark.range(3000).selectExpr("id", "unhex(md5(string(if(id < 2000, 0, id)))) AS key")
-    joined = salted_join(many.groupBy("key").count(), many, ["key"], ["id"], "left", rows_per_task=50)
+    with settings(spark, {"spark.sql.shuffle.partitions": "30"}):
+        joined = salted_join(many.groupBy("key").count(), many, ["key"], ["id"], "left")
     per_task = joined.selectExpr("spark_partition_id() AS task", "count AS size").where("size > 1").groupBy("task")
     assert max(rows for _, rows in per_task.count().collect()) < 700
 
