@@ -20,6 +20,7 @@ from joulebook.streaming import ingest, monitors, runner
 from joulebook.warehouse.store import Warehouse
 
 FEEDS_BY_NAME = {feed.name: feed for feed in FEEDS}
+JOB_PACKAGES = ("analytics", "models", "plans", "quality", "reports", "sources", "streaming")
 STREAMS = {
     "csv-ingest": ingest.CsvIngest,
     "energy-totals": ingest.EnergyTotals,
@@ -31,8 +32,10 @@ STREAMS = {
 
 
 def folder_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every `run_*` function of the library, by the rest of its name."""
-    modules = (importlib.import_module(found.name) for found in pkgutil.walk_packages(joulebook.__path__, "joulebook."))
+    """Every `run_*` function of the `JOB_PACKAGES`, by the rest of its name."""
+    packages = (importlib.import_module(f"joulebook.{name}") for name in JOB_PACKAGES)
+    found = (item for package in packages for item in pkgutil.iter_modules(package.__path__, f"{package.__name__}."))
+    modules = (importlib.import_module(item.name) for item in found)
     functions = (item for module in modules for item in vars(module).items() if item[0].startswith("run_"))
     return {name.removeprefix("run_"): function for name, function in functions}
 
