@@ -15,6 +15,7 @@ DECIMAL_LIMIT = 1e15
 
 # A comma, then an optional quoted part (group 1), then the text up to the next comma (group 2).
 _CELL = r',(?:"([^"]*+(?:""[^"]*+)*+)"?)?([^,]*+)'
+_FIRST_LINE = r"\A\x{FEFF}?+(?: *+\r?\n)*+(?! *+\z)([^\n]*?)(?:\r?\n|\z)"
 _INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
 _DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 
@@ -30,6 +31,11 @@ def split_lines(text: str) -> str:
     return rf"filter(split(replace({body}, '\r\n', '\n'), '\n'), line -> NOT {is_blank('line')})"
 
 
+def first_line(text: str) -> str:
+    """The first of `split_lines`, or null, found without cutting up the rest of the text."""
+    return f"nullif(regexp_extract({text}, r'{_FIRST_LINE}'), '')"
+
+
 def split_cells(line: str) -> str:
     """The unquoted cells of a line. Lines without quotes skip the pattern."""
     inside, after = (f"regexp_extract_all(',' || {line}, r'{_CELL}', {group})" for group in (1, 2))

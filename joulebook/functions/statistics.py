@@ -1,15 +1,24 @@
 """Statistics that stay defined on degenerate data."""
 
-from joulebook.functions.expressions import clamped
+from joulebook.functions.expressions import clamped, number
+
+# Sums and means of the same values differ by up to this share of their size, with the order of adding.
+ROUNDING_NOISE = 1e-12
+
+
+def varies(lowest: str, highest: str) -> str:
+    """Whether values with these extremes differ by more than rounding can explain."""
+    return f"({highest} - {lowest} > {number(ROUNDING_NOISE)} * least(abs({lowest}), abs({highest})))"
 
 
 def pearson(x: str, y: str) -> str:
-    """Aggregate: the correlation of two non-null values, or null if either is constant.
+    """Aggregate: the correlation of two non-null values, or null if either is constant but for rounding.
 
     The built-in `corr` raises on a constant column in ANSI mode, or returns rounding noise.
     """
     coefficient = f"try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y}))"
-    return f"if(min({x}) < max({x}) AND min({y}) < max({y}), {clamped(coefficient, 1)}, NULL)"
+    both_vary = " AND ".join(varies(f"min({side})", f"max({side})") for side in (x, y))
+    return f"if({both_vary}, {clamped(coefficient, 1)}, NULL)"
 
 
 def sorted_median(values: str) -> str:

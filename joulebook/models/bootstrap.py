@@ -5,10 +5,13 @@ Poisson(1) weight. Weights come from a hash of the name, so they are the same in
 Each task reduces its countries to six sums per resample, and no resample is ever written out.
 """
 
+import math
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +24,11 @@ from joulebook.sources.scratch import checkpointed
 from joulebook.sources.tables import Dataset
 
 _COUNTRIES_AT_ONCE = 256
+# The chance that a Poisson(1) weight is at most 0, 1, 2, ...
+_POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(weight) for weight in range(18)])
+
+# Tasks get this module's code with the job, so executors need no copy of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def correlation_bootstrap(
@@ -59,6 +67,13 @@ def correlation_bootstrap(
     return with_every_source(summary, ["countries"])
 
 
+def poisson_weights(seeds: np.ndarray, resamples: int) -> np.ndarray:
+    """A Poisson(1) weight for each 64-bit seed and resample, from a hash of the two."""
+    keys = seeds[:, None] ^ pd.util.hash_array(np.arange(1, resamples + 1))
+    uniform = pd.util.hash_array(keys.ravel()) / 2.0**64
+    return np.searchsorted(_POISSON_CDF, uniform).reshape(keys.shape).astype(float)
+
+
 def _resampled_correlations(countries: DataFrame, resamples: int) -> DataFrame:
     """The correlation `r` per source and resample, where it is defined."""
     columns = [*source_columns("production"), "schooling"]
@@ -77,8 +92,7 @@ def _resampled_correlations(countries: DataFrame, resamples: int) -> DataFrame:
             terms = np.stack([counts, x, y, x * x, y * y, x * y], axis=2)
             for start in range(0, len(batch), _COUNTRIES_AT_ONCE):
                 chunk = slice(start, start + _COUNTRIES_AT_ONCE)
-                weights = np.array([np.random.default_rng(seed).poisson(1, resamples) for seed in seeds[chunk]], float)
-                totals += np.tensordot(weights, terms[chunk], axes=(0, 0))
+                totals += np.tensordot(poisson_weights(seeds[chunk], resamples), terms[chunk], axes=(0, 0))
         index = pd.MultiIndex.from_product([range(resamples), SOURCES], names=["resample", "source"])
         yield pd.DataFrame(totals.reshape(-1, len(sums)), index, sums).reset_index()
 

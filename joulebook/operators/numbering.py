@@ -7,14 +7,15 @@ differently in a retried task, and give a parent and its children different ids.
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from joulebook.model import Schema, ddl
+from joulebook.operators.joins import broadcast_if_few
 from joulebook.sources.scratch import staged
-from joulebook.sources.tables import small_table
 
 # monotonically_increasing_id keeps the partition above this many bits, and the position within it below.
 _POSITION_BITS = 33
@@ -29,9 +30,10 @@ class Numbered:
 
 
 def read_numbered(spark: SparkSession, path: str, schema: Schema) -> Numbered:
-    """Read Parquet files and number the rows by their place in them, without a copy or a shuffle.
+    """Read Parquet files and number the rows by their place in them, without a copy or a shuffle of the rows.
 
-    Only one row count per file is collected, which is less than the listing that Spark holds anyway.
+    A hash and a row count per file are collected, which is less than the listing that Spark holds anyway. The
+    files' first numbers are broadcast, up to `MAX_BROADCAST_ROWS` files.
     """
     placed = (
         spark.read.schema(ddl(schema))
@@ -39,13 +41,13 @@ def read_numbered(spark: SparkSession, path: str, schema: Schema) -> Numbered:
         .selectExpr("*", "_metadata.file_path AS _path", "_metadata.row_index AS _index")
         .withColumn("_file", F.xxhash64("_path"))
     )
-    files = sorted(placed.groupBy("_path", "_file").count().collect())
-    starts = list(accumulate((size for _, _, size in files), initial=0))
-    first_rows = {file: start for (_, file, _), start in zip(files, starts)}
-    if len(first_rows) < len(files):
+    by_name = placed.groupBy("_path", "_file").count().coalesce(1).sortWithinPartitions("_path")
+    files, sizes = (column.to_numpy() for column in by_name.drop("_path").toArrow().columns)
+    if len(np.unique(files)) < len(files):
         raise RuntimeError(f"Two file names under {path} have the same hash. Load them separately.")
-    offsets = small_table(spark, {"_file": "bigint", "_start": "bigint"}, first_rows.items())
-    return Numbered(placed.join(offsets, "_file").selectExpr(*schema, "_start + _index AS row_no"), starts[-1])
+    starts = spark.createDataFrame(pa.table({"_file": files, "_start": sizes.cumsum() - sizes}))
+    rows = placed.join(broadcast_if_few(starts, len(files)), "_file").selectExpr(*schema, "_start + _index AS row_no")
+    return Numbered(rows, int(sizes.sum()))
 
 
 @contextmanager

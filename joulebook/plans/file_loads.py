@@ -183,7 +183,7 @@ def run_load_energy(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_load_education(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the education files into a warehouse that only knows the countries, and join the tables back."""
     warehouse = _loaded_beside_countries(spark, data_dir, EDUCATION)
-    return views.education_facts(warehouse).drop(*ID_COLUMNS.values())
+    return views.education_facts(warehouse, one_to_one=True).drop(*ID_COLUMNS.values())
 
 
 def run_rebuild_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from joulebook.functions.csv_cells import split_lines
+from joulebook.functions.csv_cells import first_line
 from joulebook.functions.expressions import exprs
 from joulebook.model import FEEDS
 from joulebook.sources import csv_files
@@ -14,7 +14,7 @@ def check_csv_headers(inbox: DataFrame) -> DataFrame:
     """Per feed and column, expected or merely seen: its role, how many files bring it, and since when."""
     files = csv_files.files_of(inbox, FEEDS)
     seen = (
-        files.selectExpr("feed", "received_at", f"get({split_lines('csv_text')}, 0) AS header_line")
+        files.selectExpr("feed", "received_at", f"{first_line('csv_text')} AS header_line")
         .withColumn("column_name", F.expr(f"explode(array_distinct({csv_files.header_names('header_line')}))"))
         .groupBy("feed", "column_name")
         .agg(*exprs("count(*) AS files_with", "min(received_at) AS first_seen", "max(received_at) AS last_seen"))

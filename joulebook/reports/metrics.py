@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from joulebook.functions.expressions import all_present, exprs
 from joulebook.functions.measures import Years
-from joulebook.model import RENEWABLES, SOURCES
+from joulebook.model import RENEWABLES
 from joulebook.operators.joins import salted_join
-from joulebook.operators.reshape import sum_by_source, union_all
+from joulebook.operators.reshape import sum_by_source
 from joulebook.sources.tables import Tables
 from joulebook.warehouse import views
 
@@ -63,12 +63,8 @@ def source_totals(tables: Tables, measures: Sequence[str]) -> DataFrame:
 
 def source_totals_wide(tables: Tables, measure_of: Mapping[str, str], years: Years) -> DataFrame:
     """`total_<source>` columns, each adding the measure that `measure_of` names for that source."""
-    amounts = []
-    for measure in dict.fromkeys(measure_of.values()):
-        sources = [source for source in SOURCES if measure_of[source] == measure]
-        facts = views.source_facts(tables, [measure], years, sources, "inner")
-        amounts.append(facts.selectExpr("country_id", "source", f"{measure} AS amount").where("amount IS NOT NULL"))
-    return sum_by_source(union_all(amounts), ["country_id"], ["amount"], name="total_{source}")
+    amounts = views.source_amounts(tables, measure_of, years)
+    return sum_by_source(amounts, ["country_id"], ["amount"], name="total_{source}")
 
 
 def mean_renewables(tables: Tables, years: Years, measure: str = "production") -> DataFrame:
@@ -78,15 +74,21 @@ def mean_renewables(tables: Tables, years: Years, measure: str = "production") -
     return facts.groupBy("country_id").agg(*exprs(per_row))
 
 
+def schooling_rows(tables: Tables, year: int, grain: Grain) -> DataFrame:
+    """A year's `years_total` by `country_id`: once per `schooling_id`, or as the country's mean."""
+    if grain == "cohort":
+        return views.cohort_figures(tables, years=(year, year)).select("country_id", "schooling_id", "years_total")
+    if grain == "country":
+        means = mean_schooling(tables, (year, year))
+        return means.selectExpr("country_id", "bigint(NULL) AS schooling_id", "mean_schooling AS years_total")
+    raise ValueError(f"grain must be 'cohort' or 'country', not {grain!r}")
+
+
 def beside_schooling(
     totals: DataFrame, tables: Tables, year: int, grain: Grain = "cohort", how: views.How = "inner"
 ) -> DataFrame:
-    """Add a year's `years_total` to totals by country: once per `schooling_id`, or as the country's mean."""
-    if grain == "cohort":
-        rows = views.cohort_figures(tables, years=(year, year)).select("country_id", "schooling_id", "years_total")
-        return salted_join(totals, rows, ["country_id"], ["schooling_id"], how)
+    """Join totals by country to their `schooling_rows`."""
+    rows = schooling_rows(tables, year, grain)
     if grain == "country":
-        means = mean_schooling(tables, (year, year))
-        rows = means.selectExpr("country_id", "bigint(NULL) AS schooling_id", "mean_schooling AS years_total")
         return totals.join(rows, "country_id", how)
-    raise ValueError(f"grain must be 'cohort' or 'country', not {grain!r}")
+    return salted_join(totals, rows, ["country_id"], ["schooling_id"], how)

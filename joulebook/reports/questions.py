@@ -6,10 +6,10 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from joulebook.functions.expressions import all_present, exprs, rounded
+from joulebook.functions.expressions import all_present, rounded
 from joulebook.functions.measures import Years
-from joulebook.functions.statistics import pearson
 from joulebook.model import ENERGY_YEARS, RANKING_YEARS, REPORT_YEAR, SOURCES, START_YEAR
+from joulebook.operators.correlation import pooled_correlation, summarised
 from joulebook.operators.ranking import combined_rank
 from joulebook.operators.reshape import with_every_label
 from joulebook.reports import metrics
@@ -95,10 +95,9 @@ def source_education_correlation(
 
     At cohort grain every cohort is a pair of its own, so countries with more cohorts weigh more.
     """
-    pairs = correlation_pairs(tables, year, measure, grain)
-    summary = pairs.groupBy("source").agg(
-        *exprs("count(*) AS pairs", f"{pearson(measure, 'years_total')} AS correlation")
-    )
+    schooling = summarised(metrics.schooling_rows(tables, year, grain), "country_id", "years_total")
+    totals = metrics.source_totals(tables, [measure])
+    summary = pooled_correlation(totals.join(schooling, "country_id"), "source", measure)
     labels = {"source": "string", "source_label": "string"}
     complete = with_every_label(summary, labels, SOURCE_LABELS.items(), counts=["pairs"])
     return complete.orderBy(F.desc_nulls_first("correlation"), "source")

@@ -6,8 +6,9 @@ from joulebook.warehouse.sql import FACT_TABLES, SOURCE_LIST
 
 
 def correlation(x: str, y: str) -> str:
-    """Pearson's correlation of complete pairs, null if a side is constant."""
-    return f"CASE WHEN count(DISTINCT {x}) > 1 AND count(DISTINCT {y}) > 1 THEN corr({x}, {y}) END"
+    """Pearson's correlation of complete pairs, null if a side is constant but for rounding."""
+    both_vary = " AND ".join(f"max({side}) - min({side}) > 1e-12 * max(abs({side}))" for side in (x, y))
+    return f"CASE WHEN {both_vary} THEN corr({x}, {y}) END"
 
 
 def descending_rank(value: str, partition: str = "") -> str:

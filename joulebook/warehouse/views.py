@@ -1,6 +1,6 @@
 """The normalized tables joined back into facts. References may be null or dangle, so all are followed."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Literal
@@ -13,13 +13,14 @@ from joulebook.model import (
     ATTAINMENT_COLUMNS,
     ELECTRICITY_MEASURES,
     ENERGY_MEASURES,
+    ID_COLUMNS,
     MEASURES,
     SCHOOLING_COLUMNS,
     SLOTS,
     SOURCES,
 )
 from joulebook.operators.joins import salted_join
-from joulebook.operators.reshape import stack
+from joulebook.operators.reshape import stack, union_all
 from joulebook.sources.scratch import staged
 from joulebook.sources.tables import Tables
 
@@ -84,6 +85,38 @@ def source_facts(
     return facts.selectExpr(*dict.fromkeys([*slots.columns, *measures]), *(f"has_{table}" for table in needed))
 
 
+def source_amounts(tables: Tables, measure_of: Mapping[str, str], years: Years | None = None) -> DataFrame:
+    """Each slot's `country_id`, `source` and non-null `amount`: the measure that `measure_of` names for its source.
+
+    The measures are stacked, so that each slot follows its link once and looks up only the one that it needs.
+    """
+    measures = dict.fromkeys(measure_of.values())
+    holder = {name: table for table, held in _MEASURE_TABLES.items() for name in held}
+
+    def by_source(expression_of: Callable[[str], str]) -> str:
+        cases = (f"WHEN {quoted([source])} THEN {expression_of(name)}" for source, name in measure_of.items())
+        return f"CASE source {' '.join(cases)} END"
+
+    if isinstance(tables, Prejoined):
+        facts = in_years(tables.facts, years).selectExpr("country_id", "source", f"{by_source(str)} AS amount")
+        return facts.where("amount IS NOT NULL")
+    slots = source_slots(in_years(tables["country_year"], years))
+    wanted = slots.join(tables["source_link"], "source_id").selectExpr(
+        "country_id",
+        "source",
+        f"{by_source(lambda name: str(MEASURES.index(name)))} AS measure_no",
+        f"{by_source(lambda name: ID_COLUMNS[holder[name]])} AS row_id",
+    )
+    stored = union_all(
+        tables[holder[name]].selectExpr(
+            f"{MEASURES.index(name)} AS measure_no", f"{ID_COLUMNS[holder[name]]} AS row_id", f"{name} AS amount"
+        )
+        for name in measures
+    )
+    amounts = wanted.join(stored, ["measure_no", "row_id"]).where("amount IS NOT NULL")
+    return amounts.select("country_id", "source", "amount")
+
+
 def with_country_name(rows: DataFrame, tables: Tables, how: How = "inner") -> DataFrame:
     """Add `country`, the stored name of each row's `country_id`."""
     return rows.join(tables["country"], "country_id", how)
@@ -104,11 +137,17 @@ def energy_facts(tables: Tables) -> DataFrame:
     )
 
 
-def education_facts(tables: Tables) -> DataFrame:
-    """Each cohort with its country's name, once per combination of its schooling and attainment rows."""
+def education_facts(tables: Tables, one_to_one: bool = False) -> DataFrame:
+    """Each cohort with its country's name, once per combination of its schooling and attainment rows.
+
+    Tables that only loads have written are `one_to_one`, which spares the search for cohorts with very many rows.
+    """
     facts = with_country_name(tables["cohort"], tables, "left")
     for table in ("schooling", "attainment"):
-        facts = salted_join(facts, tables[table], ["cohort_id"], [f"{table}_id"], "left")
+        if one_to_one:
+            facts = facts.join(tables[table], "cohort_id", "left")
+        else:
+            facts = salted_join(facts, tables[table], ["cohort_id"], [f"{table}_id"], "left")
     ids = ["cohort_id", "schooling_id", "attainment_id", "country_id"]
     cohort = ["country", "year", "sex", "age_band", "population"]
     return facts.selectExpr(*ids, *cohort, *SCHOOLING_COLUMNS, *ATTAINMENT_COLUMNS)
