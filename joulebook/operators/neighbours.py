@@ -1,59 +1,62 @@
 """Exact nearest neighbours in a few dimensions, without comparing all pairs.
 
-Space is cut into cells of about equal population by a k-d tree that is fitted to a sample. Each point first
-searches its own cell, which bounds how far its neighbours can be. It then visits only those other cells that
-come within that bound. Spark shuffles points and visitors by cell, and a task searches one cell at a time.
+Space is cut into cells by k-d trees. Every cell that is still too full gets a tree of its own, which an executor
+fits to a bounded sample, until none is. Each point first searches its own cell, which bounds how far its
+neighbours can be. It then visits only those other cells that come within that bound. A task holds one cell or
+tree and one portion of the points that come to it, so its memory does not depend on the number of points.
 """
 
 import math
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable
+from typing import NamedTuple, Self
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from joulebook.operators.joins import as_lookup
+from joulebook.operators.joins import as_lookup, broadcast_if_few
+from joulebook.operators.reshape import union_all
 from joulebook.sources.scratch import checkpointed
 
-# The sample, and the tree that goes to every task, stay bounded. Beyond this depth the cells grow instead.
-MAX_DEPTH = 16
 SAMPLES_PER_CELL = 32
+# The points that a task takes to a cell or tree at once, as a multiple of the cell size.
+CELLS_PER_PORTION = 16
 _DISTANCES_AT_ONCE = 100_000
+_FOUND = "point long, other long, distance double"
 
 # Tasks get this module's code with the job, so executors need no copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-class Cells:
-    """A complete k-d tree. Node n has the children 2n and 2n + 1, and the leaves are the cells."""
+class Tree(NamedTuple):
+    """A complete k-d tree. Node n cuts along `axis[n]` at `cut[n]`, and has the children 2n and 2n + 1."""
 
-    def __init__(self, sample: np.ndarray, depth: int):
-        self.depth = depth
-        self.axis = np.zeros(2**depth, dtype=np.int16)
-        self.cut = np.full(2**depth, np.inf)
-        members = {1: sample}
+    axis: np.ndarray
+    cut: np.ndarray
+
+    @classmethod
+    def fit(cls, sample: np.ndarray, depth: int) -> Self:
+        """A tree whose leaves hold about equal shares of the sample."""
+        axis, cut, members = np.zeros(2**depth, np.int64), np.full(2**depth, np.inf), {1: sample}
         for node in range(1, 2**depth):
             points = members.pop(node)
             if len(points):
-                self.axis[node] = points.var(axis=0).argmax()
-                self.cut[node] = _even_cut(points[:, self.axis[node]])
-            above = points[:, self.axis[node]] > self.cut[node]
+                axis[node] = (points - points[0]).var(axis=0).argmax()
+                cut[node] = _even_cut(points[:, axis[node]])
+            above = points[:, axis[node]] > cut[node]
             members[2 * node], members[2 * node + 1] = points[~above], points[above]
+        return cls(axis, cut)
+
+    def within(self, points: np.ndarray, radius: np.ndarray, gaps: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Each point's own leaf and all that come within its radius, as its index, the leaf and the `gaps` to it.
 
-    def home(self, points: np.ndarray) -> np.ndarray:
-        """The cell of each point."""
-        node = np.ones(len(points), dtype=np.int64)
-        for _ in range(self.depth):
-            node = 2 * node + (points[np.arange(len(points)), self.axis[node]] > self.cut[node])
-        return node
-
-    def within(self, points: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a point's index and a cell that comes within that point's radius."""
-        index, node, gaps = np.arange(len(points)), np.ones(len(points), dtype=np.int64), np.zeros_like(points)
-        for _ in range(self.depth):
+        Gaps are distances along each axis. Those given are to the tree as a whole.
+        """
+        index, node = np.arange(len(points)), np.ones(len(points), np.int64)
+        for _ in range(len(self.axis).bit_length() - 1):
             offset = points[index, self.axis[node]] - self.cut[node]
             far_gaps = gaps.copy()
             far_gaps[np.arange(len(index)), self.axis[node]] = offset
@@ -62,7 +65,11 @@ class Cells:
             index = np.concatenate([index, index[crosses]])
             node = np.concatenate([near, near[crosses] ^ 1])
             gaps = np.concatenate([gaps, far_gaps[crosses]])
-        return index, node
+        return index, node, gaps
+
+
+def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
+    return lists.combine_chunks().flatten().to_numpy().reshape(len(lists), -1)
 
 
 def _even_cut(values: np.ndarray) -> float:
@@ -71,19 +78,30 @@ def _even_cut(values: np.ndarray) -> float:
     return distinct[np.abs(counts.cumsum() - len(values) / 2).argmin()]
 
 
-def _search_cell(visitors: pd.DataFrame, residents: pd.DataFrame, count: int) -> pd.DataFrame:
+def _fit_tree(sample: pa.Table) -> pa.Table:
+    tree = Tree.fit(_matrix(sample["vector"]), sample["depth"][0].as_py())
+    return pa.table({"cell": sample["cell"][:1], "axis": [tree.axis], "cut": [tree.cut]})
+
+
+def _to_leaves(points: pa.Table, tree: pa.Table) -> pa.Table:
+    reach = _matrix(points["vector"]), points["radius"].to_numpy(), _matrix(points["gaps"])
+    index, leaf, gaps = Tree(_matrix(tree["axis"])[0], _matrix(tree["cut"])[0]).within(*reach)
+    gaps = pa.FixedSizeListArray.from_arrays(gaps.ravel(), gaps.shape[1]).cast(pa.list_(pa.float64()))
+    moved = points.drop_columns(["gaps", "portion"]).take(index)
+    return moved.append_column("gaps", gaps).append_column("leaf", [leaf])
+
+
+def _search_cell(visitors: pa.Table, residents: pa.Table, count: int) -> pa.Table:
     """Each visitor's `count` nearest residents, as far as they lie within its `radius`."""
-    if visitors.empty or residents.empty:
-        return pd.DataFrame(columns=["point", "other", "distance"])
-    asking, living, radius = np.stack(visitors["vector"]), np.stack(residents["vector"]), visitors["radius"].to_numpy()
+    asking, living, radius = _matrix(visitors["vector"]), _matrix(residents["vector"]), visitors["radius"].to_numpy()
     asking, living = asking - living.mean(axis=0), living - living.mean(axis=0)
     nearest = _nearest_rows(asking, living, radius, min(count, len(living)))
     distance = np.linalg.norm(living[nearest] - asking[:, None], axis=2)
     row, place = np.nonzero(distance <= radius[:, None])
-    return pd.DataFrame(
+    return pa.table(
         {
-            "point": visitors["point"].to_numpy()[row],
-            "other": residents["point"].to_numpy()[nearest[row, place]],
+            "point": visitors["point"].take(row),
+            "other": residents["point"].take(nearest[row, place]),
             "distance": distance[row, place],
         }
     )
@@ -102,50 +120,72 @@ def _nearest_rows(asking: np.ndarray, living: np.ndarray, radius: np.ndarray, co
     return nearest
 
 
-def _fit_cells(points: DataFrame, cell_size: int) -> Cells:
-    total, width = points.selectExpr("count(*)", "coalesce(max(size(vector)), 1)").first()
-    depth = min(math.ceil(math.log2(max(total / cell_size, 1))), MAX_DEPTH)
-    sample = points.sample(min(1.0, SAMPLES_PER_CELL * 2**depth / max(total, 1)), seed=0).select("vector")
-    coordinates = sample.toArrow()["vector"].combine_chunks().flatten().to_numpy()
-    return Cells(coordinates.reshape(-1, width), depth)
-
-
-def _nearest_points(points: DataFrame, count: int, cell_size: int) -> DataFrame:
+def _in_portions(
+    points: DataFrame, hosts: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str, cell_size: int
+) -> DataFrame:
+    """Apply `work` to the rows that `hosts` has for a cell, and to each bounded portion of the points in that cell."""
+    sizes = points.groupBy("cell").agg(F.ceil(F.count("*") / (CELLS_PER_PORTION * cell_size)).alias("portions"))
+    sizes = checkpointed(sizes.join(hosts, "cell", "left_semi"))
+    sizes = broadcast_if_few(sizes, sizes.count())
+    dealt = points.join(sizes, "cell").selectExpr(*points.columns, "pmod(xxhash64(point), portions) AS portion")
+    # Both sides may stem from one table. Fresh aliases let Spark tell their columns apart.
+    own = (f"{name} AS {name}" for name in hosts.columns)
+    copied = hosts.join(sizes, "cell").selectExpr(*own, "explode(sequence(0L, portions - 1)) AS portion")
+    return dealt.groupBy("cell", "portion").cogroup(copied.groupBy("cell", "portion")).applyInArrow(work, schema)
+
+
+def _descend(points: DataFrame, trees: DataFrame, cell_size: int) -> DataFrame:
+    """Move the points of the cells that have a tree on to the smaller cells within their `radius`."""
+    schema = ", ".join(f"{name} {kind}" for name, kind in [*points.dtypes, ("leaf", "long")])
+    moved = _in_portions(points, trees, _to_leaves, schema, cell_size)
+    return checkpointed(moved.withColumn("cell", F.xxhash64("cell", "leaf")).drop("leaf"))
+
+
+def _at_root(points: DataFrame) -> DataFrame:
+    return points.withColumns({"cell": F.lit(0).cast("long"), "gaps": F.array_repeat(F.lit(0.0), F.size("vector"))})
+
+
+def _settle(points: DataFrame, cell_size: int, tree_depth: int) -> tuple[DataFrame, list[DataFrame]]:
+    """Each point in a `cell` of at most twice the size, and level by level the trees that lead there."""
+    placed, settled, levels = _at_root(points.selectExpr("point", "vector", "-1D AS radius")), [], []
+    while n_full := (full := checkpointed(placed.groupBy("cell").count().where(f"count > {2 * cell_size}"))).count():
+        sample = (
+            placed.join(broadcast_if_few(full, n_full), "cell")
+            .withColumn("depth", F.expr(f"least(int(ceil(log2(count / {cell_size}))), {tree_depth})"))
+            .where(f"pmod(xxhash64(point, cell), count) < shiftleft({SAMPLES_PER_CELL}, depth)")
+        )
+        fitted = sample.groupBy("cell").applyInArrow(_fit_tree, "cell long, axis array<long>, cut array<double>")
+        levels.append(checkpointed(fitted))
+        settled.append(placed.join(broadcast_if_few(levels[-1].select("cell"), n_full), "cell", "left_anti"))
+        placed = _descend(placed, levels[-1], cell_size)
+    return union_all([*settled, placed]).select("cell", "point", "vector"), levels
+
+
+def _nearest_points(points: DataFrame, count: int, cell_size: int, tree_depth: int) -> DataFrame:
     """For distinct vectors, `(point, other, distance)` rows that include each one's `count` nearest, itself too."""
-    cells = _fit_cells(points, cell_size)
-
-    def settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield batch.assign(cell=cells.home(np.stack(batch["vector"])), radius=np.inf)
-
-    def travel(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            index, cell = cells.within(np.stack(batch["vector"]), batch["radius"].to_numpy())
-            abroad = cell != batch["cell"].to_numpy()[index]
-            yield batch.iloc[index[abroad]].assign(cell=cell[abroad])
-
-    def search_own(cell: pd.DataFrame) -> pd.DataFrame:
-        return _search_cell(cell, cell, count)
+    residents, levels = _settle(points, cell_size, tree_depth)
 
-    def search_for_visitors(cell: pd.DataFrame) -> pd.DataFrame:
-        return _search_cell(cell[cell["visits"]], cell[~cell["visits"]], count)
+    def search(visitors: pa.Table, living: pa.Table) -> pa.Table:
+        return _search_cell(visitors, living, count)
 
-    placed = "point long, vector array<double>, cell long, radius double"
-    found = "point long, other long, distance double"
-    residents = points.select("point", "vector").mapInPandas(settle, placed)
-    at_home = checkpointed(residents.groupBy("cell").applyInPandas(search_own, found))
+    cells = residents.withColumn("radius", F.lit(math.inf)).groupBy("cell")
+    at_home = checkpointed(cells.applyInArrow(lambda cell: search(cell, cell), _FOUND))
     bounds = at_home.groupBy("point").agg(
         F.when(F.count("*") == count, F.max("distance")).otherwise(math.inf).alias("radius")
     )
-    visitors = residents.drop("radius").join(bounds, "point").mapInPandas(travel, placed)
-    gathered = visitors.withColumn("visits", F.lit(True)).unionByName(residents.withColumn("visits", F.lit(False)))
-    return at_home.unionByName(gathered.groupBy("cell").applyInPandas(search_for_visitors, found))
+    travelling, arrived = _at_root(residents.withColumnRenamed("cell", "home").join(bounds, "point")), []
+    for trees in levels:
+        arrived.append(travelling.join(broadcast_if_few(trees.select("cell"), trees.count()), "cell", "left_anti"))
+        travelling = _descend(travelling, trees, cell_size)
+    visitors = union_all([*arrived, travelling]).where("cell != home").select("cell", "point", "vector", "radius")
+    return at_home.unionByName(_in_portions(visitors, residents, search, _FOUND, cell_size))
 
 
-def nearest_neighbours(items: DataFrame, count: int, cell_size: int = 1024) -> DataFrame:
+def nearest_neighbours(items: DataFrame, count: int, cell_size: int = 1024, tree_depth: int = 12) -> DataFrame:
     """From `(item, vector)`, each item's `count` nearest others as `(item, neighbour_no, neighbour, distance)`.
 
     Items with equal vectors are searched as one point, so that any number of copies costs no more than one.
+    `tree_depth` bounds a single tree and its sample. More points only take more levels of trees.
     """
     wanted = count + 1
     among_copies = Window.partitionBy("vector").orderBy("item")
@@ -158,7 +198,7 @@ def nearest_neighbours(items: DataFrame, count: int, cell_size: int = 1024) -> D
     )
     by_distance = Window.partitionBy("point").orderBy("distance", "other")
     closest = (
-        _nearest_points(points, wanted, cell_size)
+        _nearest_points(points, wanted, cell_size, tree_depth)
         .withColumn("place", F.row_number().over(by_distance))
         .where(F.col("place") <= wanted)
         .join(points.selectExpr("point AS other", "explode(items) AS neighbour"), "other")

@@ -10,6 +10,7 @@ import pytest
 
 from joulebook.functions.expressions import exprs
 from joulebook.functions.statistics import pearson
+from joulebook.operators import neighbours
 from joulebook.operators.batches import arrival_windows
 from joulebook.operators.components import connected_components
 from joulebook.operators.fronts import leading_fronts
@@ -171,6 +172,21 @@ def test_nearest_neighbours_across_many_cells_and_with_many_copies(spark):
     assert [sorted(found[item].values()) for item in range(len(vectors))] == [[1, 2, 3, 4]] * len(vectors)
 
 
+def test_full_cells_are_split_again_so_that_no_task_holds_a_large_group(spark, monkeypatch):
+    search_cell = neighbours._search_cell
+
+    def bounded_search(visitors, residents, count):
+        assert len(residents) <= 2 * 8 and len(visitors) <= 2 * 8 * 16
+        return search_cell(visitors, residents, count)
+
+    monkeypatch.setattr(neighbours, "_search_cell", bounded_search)
+    vectors = np.random.default_rng(8).dirichlet([1] * 8, 900)
+    items = small_table(spark, {"item": "int", "vector": "array<double>"}, enumerate(vectors.tolist()))
+    nearest = np.sort(np.linalg.norm(vectors[:, None] - vectors, axis=2))[:, 1:4]
+    found = tuples(nearest_neighbours(items, 3, cell_size=8, tree_depth=3), "item", "neighbour_no", "distance")
+    assert_rows(found, [(item, place + 1, distance) for (item, place), distance in np.ndenumerate(nearest)])
+
+
 def test_nearest_neighbours_of_too_few_items(spark):
     items = small_table(spark, {"item": "string", "vector": "array<double>"}, [("a", [0.0, 0.0]), ("b", [3.0, 4.0])])
     assert_rows(nearest_neighbours(items, 5), [("a", 1, "b", 5.0), ("b", 1, "a", 5.0)])
