@@ -10,11 +10,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 import joulebook
-from joulebook.model import EDUCATION, ENERGY, FEEDS
-from joulebook.plans import exports, feed_loads, file_loads, maintenance, reporting, revisions
+from joulebook.model import EDUCATION, ENERGY, FEEDS, Feed
+from joulebook.plans import exports, feed_loads, file_loads, integrity, maintenance, migrations, reporting, revisions
 from joulebook.quality import constraints
 from joulebook.session import build_session
-from joulebook.sources.csv_files import read_paths
+from joulebook.sources.table_set import TableSet
 from joulebook.sources.tables import Dataset, read_table
 from joulebook.streaming import ingest, monitors, runner
 from joulebook.warehouse.store import Warehouse
@@ -53,23 +53,25 @@ def adopt(spark: SparkSession, args: Namespace) -> None:
 
 def load(spark: SparkSession, args: Namespace) -> None:
     """Load one feed, adding to its stored facts or replacing them."""
-    warehouse, feed = Warehouse(spark, args.warehouse), FEEDS_BY_NAME[args.feed]
+    warehouse = Warehouse(spark, args.warehouse)
     if args.format == "parquet":
-        feed_loads.load_feed(warehouse, feed, args.path, args.mode)
+        feed_loads.load_feed(warehouse, FEEDS_BY_NAME[args.feed], args.path, args.mode)
     else:
-        file_loads.load_files(warehouse, read_paths(spark, args.path, feed), args.mode, not args.skip_faulty)
+        file_loads.load_paths(warehouse, {args.feed: args.path}, args.mode, not args.skip_faulty)
         _show_rejected(warehouse)
 
 
 def rebuild(spark: SparkSession, args: Namespace) -> None:
-    """Empty the warehouse and load both feeds."""
+    """Empty the warehouse and load both feeds. With --reports, go on to save those."""
     warehouse = Warehouse(spark, args.warehouse)
     if args.format == "parquet":
         feed_loads.rebuild_from_feeds(warehouse, args.energy_path, args.education_path)
     else:
-        files = read_paths(spark, args.energy_path, ENERGY), read_paths(spark, args.education_path, EDUCATION)
+        files = file_loads.read_feed_paths(spark, {"energy": args.energy_path, "education": args.education_path})
         file_loads.rebuild_from_files(warehouse, *files, strict=not args.skip_faulty)
         _show_rejected(warehouse)
+    if args.reports:
+        _show_reports(reporting.save_reports(warehouse, *args.reports), args.rows)
 
 
 def inbox(spark: SparkSession, args: Namespace) -> None:
@@ -79,19 +81,24 @@ def inbox(spark: SparkSession, args: Namespace) -> None:
     _show_rejected(warehouse)
 
 
-def merge(spark: SparkSession, args: Namespace) -> None:
-    """Upsert the revised figures in a feed's Parquet files, so that the latest release wins."""
-    feed = FEEDS_BY_NAME[args.feed]
-    job = revisions.merge_energy_revisions if feed is ENERGY else revisions.merge_education_revisions
-    job(Warehouse(spark, args.warehouse), read_table(spark, feed.table, args.path))
+def merge_education(spark: SparkSession, args: Namespace) -> None:
+    """Upsert revised national education figures from Parquet files into the cohorts. The latest release wins."""
+    revisions.merge_education_revisions(Warehouse(spark, args.warehouse), _feed(spark, EDUCATION, args.path))
+
+
+def merge_energy(spark: SparkSession, args: Namespace) -> None:
+    """Keep each area's latest released energy figures in a folder of their own. No warehouse or report changes."""
+    revisions.merge_energy_revisions(TableSet(spark, args.output), _feed(spark, ENERGY, args.path))
+
+
+def add_oil(spark: SparkSession, args: Namespace) -> None:
+    """Give the stored energy records a ninth source, oil, from the energy feed's Parquet files."""
+    migrations.add_oil_source(_existing(spark, args.warehouse), _feed(spark, ENERGY, args.path))
 
 
 def report(spark: SparkSession, args: Namespace) -> None:
-    """Save the reports in a comma-separated request, or "all", and show their first rows."""
-    for run in reporting.save_reports(_existing(spark, args.warehouse), args.request, args.output):
-        if run.result is not None:
-            print(f"{run.name}: saved to {run.path}")
-            reporting.first_rows(run.result, args.rows).show(args.rows)
+    """Save the reports in a comma-separated request, and show their first rows."""
+    _show_reports(reporting.save_reports(_existing(spark, args.warehouse), args.request, args.output), args.rows)
 
 
 def check(spark: SparkSession, args: Namespace) -> int:
@@ -115,6 +122,12 @@ def repair(spark: SparkSession, args: Namespace) -> None:
     print(f"Removed {warehouse['removed_copy'].count()} copies.")
 
 
+def repair_references(spark: SparkSession, args: Namespace) -> None:
+    """Quarantine the rows whose parent is missing, with what depends on them, and clear broken optional references."""
+    actions = integrity.repair_references(_existing(spark, args.warehouse))
+    actions.groupBy("table_name", "action").count().orderBy("table_name", "action").show()
+
+
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Merge the files that many small loads have left."""
     maintenance.compact_warehouse(_existing(spark, args.warehouse))
@@ -144,6 +157,18 @@ def _existing(spark: SparkSession, root: str) -> Warehouse:
     return warehouse
 
 
+def _feed(spark: SparkSession, feed: Feed, path: str) -> DataFrame:
+    feed_loads.require_feed(spark, feed, path)
+    return read_table(spark, feed.table, path)
+
+
+def _show_reports(runs: Sequence[reporting.ReportRun], rows: int) -> None:
+    for run in runs:
+        if run.result is not None:
+            print(f"{run.name}: saved to {run.path}")
+            reporting.first_rows(run.result, rows).show(rows)
+
+
 def _show_rejected(warehouse: Warehouse) -> None:
     if "file_log" in warehouse and not (rejected := file_loads.rejected_files(warehouse)).isEmpty():
         print("Files held back so far, latest first:")
@@ -157,12 +182,13 @@ _ARGUMENTS = {
     "path": {"help": "file or folder to read"},
     "energy_path": {"help": "file or folder with the energy feed"},
     "education_path": {"help": "file or folder with the education feed"},
-    "request": {"help": f"all, or any of: {', '.join(reporting.REPORTS)}"},
+    "request": {"help": f"'all' for the five standard reports, or any of: {', '.join(reporting.CATALOGUE)}"},
     "landing": {"help": "folder in which Parquet files arrive, in a subfolder for each table"},
     "output": {"help": "folder to write to"},
     "--format": {"choices": ["csv", "parquet"], "default": "csv"},
     "--mode": {"choices": ["append", "replace"], "required": True},
     "--skip-faulty": {"action": "store_true", "help": "hold back faulty CSV files, instead of failing the load"},
+    "--reports": {"nargs": 2, "metavar": ("REQUEST", "OUTPUT"), "help": "as the arguments of the command `report`"},
     "--batches": {"type": int, "default": 3, "help": "number of batches, each published by itself"},
     "--rows": {"type": int, "default": 10, "help": "number of rows to show of each report"},
     "--interval": {"help": "time between batches, such as '1 minute'"},
@@ -172,12 +198,15 @@ _COMMANDS = {
     reset: ["warehouse"],
     adopt: ["warehouse", "data_dir"],
     load: ["warehouse", "feed", "path", "--mode", "--format", "--skip-faulty"],
-    rebuild: ["warehouse", "energy_path", "education_path", "--format", "--skip-faulty"],
+    rebuild: ["warehouse", "energy_path", "education_path", "--format", "--skip-faulty", "--reports", "--rows"],
     inbox: ["warehouse", "path", "--batches"],
-    merge: ["warehouse", "feed", "path"],
+    merge_education: ["warehouse", "path"],
+    merge_energy: ["path", "output"],
+    add_oil: ["warehouse", "path"],
     report: ["warehouse", "request", "output", "--rows"],
     check: ["warehouse"],
     repair: ["warehouse"],
+    repair_references: ["warehouse"],
     compact: ["warehouse"],
     export: ["warehouse", "output"],
     stream: ["landing", "output", "--interval", "--state-partitions"],
@@ -191,7 +220,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
     jobs = {stream: list(STREAMS), query: sorted(folder_jobs())}
     for command, arguments in _COMMANDS.items():
-        subparser = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
+        title = command.__name__.replace("_", "-")
+        subparser = commands.add_parser(title, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
         if command in jobs:
             subparser.add_argument("job", choices=jobs[command], metavar="job", help=", ".join(jobs[command]))

@@ -133,6 +133,7 @@ INCOMING_SCHEMAS: dict[str, Schema] = {
         "received_at": "timestamp_ntz",
         "csv_text": "string",
     },
+    "bulk_csv": {"piece_id": "bigint", "bulk_id": "bigint", "feed": "string", "piece": "string"},
 }
 
 SLOTS = tuple(source_columns("id"))
@@ -184,3 +185,5 @@ FOREIGN_KEYS = (
     ForeignKey("source_link", "energy_id", "energy"),
     ForeignKey("source_link", "electricity_id", "electricity"),
 )
+# The ninth slot, which a warehouse has only once oil has been added to it.
+OIL_SLOT = ForeignKey("country_year", "oil_id", "source_link")

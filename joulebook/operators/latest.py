@@ -16,6 +16,11 @@ def greatest_row(rows: DataFrame, key: Sequence[str], order: Sequence[str], *agg
     return best.selectExpr(*key, "_best.*", *best.columns[len(key) + 1 :])
 
 
+def dated(column: str, time: str) -> str:
+    """Expression: the column's `value` behind its time, so that the greatest is the latest. Null stays null."""
+    return f"if({column} IS NULL, NULL, struct({time}, {column} AS value))"
+
+
 def latest_values(
     rows: DataFrame, key: Sequence[str], columns: Sequence[str], time: str, *aggregates: str
 ) -> DataFrame:
@@ -23,5 +28,5 @@ def latest_values(
 
     Further `aggregates` are taken over all rows of the key. Works on streams too.
     """
-    latest = (f"max(if({name} IS NULL, NULL, struct({time}, {name} AS value))).value AS {name}" for name in columns)
+    latest = (f"max({dated(name, time)}).value AS {name}" for name in columns)
     return rows.groupBy(*key).agg(*exprs(*latest, *aggregates))

@@ -15,15 +15,14 @@ def named(summary: DataFrame, tables: Tables) -> DataFrame:
     return views.with_country_name(summary, tables).where("country IS NOT NULL")
 
 
-def energy_by_country(tables: Tables, measure: str) -> DataFrame:
-    """Each country's `country_years`, working `source_links`, and totals of an energy measure and of electricity."""
+def energy_by(tables: Tables, key: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """`country_years`, working `source_links`, and totals of energy and electricity measures by header columns."""
     figures = exprs(
         f"count(*) DIV {len(SOURCES)} AS country_years",
         "count_if(has_energy AND has_electricity) AS source_links",
-        f"sum({measure}) AS total_{measure}",
-        "sum(electricity) AS total_electricity",
+        *(f"sum({name}) AS total_{name}" for name in measures),
     )
-    return views.source_facts(tables, [measure, "electricity"]).groupBy("country_id").agg(*figures)
+    return views.source_facts(tables, measures).groupBy(*key).agg(*figures)
 
 
 def education_by(tables: Tables, key: Sequence[str], *aggregates: str) -> DataFrame:

@@ -8,7 +8,9 @@ from joulebook.model import EDUCATION, ENERGY, ENERGY_MEASURES, MEASURES, SCHEMA
 from joulebook.operators.numbering import Numbered, numbered, read_numbered
 from joulebook.operators.reshape import union_all
 from joulebook.plans import audits
-from joulebook.sources.table_set import Mode
+from joulebook.plans.file_loads import FaultyFilesError
+from joulebook.sources.files import files_under
+from joulebook.sources.table_set import Mode, is_replacing
 from joulebook.sources.tables import Dataset, with_finite_numbers
 from joulebook.warehouse import normalize, views
 from joulebook.warehouse.store import Warehouse
@@ -26,8 +28,16 @@ def unusable(rows: DataFrame, feed: Feed) -> DataFrame:
     return lacking.withColumn("missing_values", F.expr(f"concat_ws(',', {missing})"))
 
 
+def require_feed(spark: SparkSession, feed: Feed, path: str) -> None:
+    """Raise unless the path holds Parquet files with the feed's required columns. They may be without rows."""
+    files_under(spark, path)
+    if absent := set(feed.required_columns) - set(spark.read.parquet(path).columns):
+        raise FaultyFilesError(f"{path} is no {feed.name} feed: absent_column {min(absent)}")
+
+
 def read_feed(spark: SparkSession, feed: Feed, path: str) -> Numbered:
-    """A feed's Parquet files as numbered rows. Columns are found by name, and absent ones read as null."""
+    """A feed's Parquet files as numbered rows. Columns are found by name, and absent optional ones read as null."""
+    require_feed(spark, feed, path)
     delivered = read_numbered(spark, path, SCHEMAS[feed.table])
     return Numbered(with_finite_numbers(delivered.rows, only=feed.required_values), delivered.span)
 
@@ -39,6 +49,8 @@ def write_feed(warehouse: Warehouse, feed: Feed, path: str, mode: Mode) -> None:
     first_ids = warehouse.reserve_ids(normalize.ids_needed([feed], delivered.span))
     country = warehouse.register_countries(records, first_ids)
     facts = normalize.fact_tables(feed, records, country, first_ids)
+    if is_replacing(mode):
+        warehouse.forget(feed)
     warehouse.write({**facts, f"{feed.name}_quarantine": unusable(delivered.rows, feed)}, mode)
 
 
@@ -88,7 +100,7 @@ def _with_growth(summary: DataFrame, stored: DataFrame, count: str, label: str)
 def run_append_energy_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the energy feed to the stored tables, and show each country's old and new rows and totals."""
     warehouse = _loaded_copy(spark, data_dir, ENERGY, "append")
-    summary = audits.energy_by_country(warehouse, "consumption")
+    summary = audits.energy_by(warehouse, ["country_id"], ["consumption", "electricity"])
     grown = _with_growth(summary, Dataset(spark, data_dir)["country_year"], "country_years", "rows")
     return audits.named(grown, warehouse).select(
         "country", "rows_before", "rows_added", "total_consumption", "total_electricity"

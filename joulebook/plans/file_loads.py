@@ -4,7 +4,7 @@ Files are parsed once into a staging table and judged from it before any fact is
 `file_log`, with each file's verdict, and `file_fault`, with each reason for which a file was held back.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -12,21 +12,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from joulebook.functions.expressions import exprs
-from joulebook.model import EDUCATION, ENERGY, FEEDS, ID_COLUMNS, MEASURES, Feed
+from joulebook.model import AMOUNTS, EDUCATION, ENERGY, FEEDS, ID_COLUMNS, MEASURES, Feed
 from joulebook.operators.batches import arrival_windows
+from joulebook.operators.joins import as_lookup
 from joulebook.operators.numbering import Numbered, numbered
 from joulebook.operators.reshape import union_all
 from joulebook.plans import audits
 from joulebook.sources import csv_files
 from joulebook.sources.csv_files import CsvLines, read_inbox
-from joulebook.sources.scratch import scratch_path
+from joulebook.sources.scratch import checkpointed, scratch_path, temporary_folder
 from joulebook.sources.table_set import Mode, TableSet, is_replacing
-from joulebook.sources.tables import Dataset
+from joulebook.sources.tables import Dataset, small_table
+from joulebook.sources.unpacking import unpack_files
 from joulebook.warehouse import normalize, views
 from joulebook.warehouse.store import Warehouse
 
 FAULTS = ("absent_column", "long_record", "missing_value", "bad_number")
 
+FeedPaths = Mapping[str, str | list[str]]
+
 
 class FaultyFilesError(ValueError):
     """A load that needs all of its files has met a faulty one."""
@@ -34,10 +38,15 @@ class FaultyFilesError(ValueError):
 
 @dataclass(frozen=True)
 class CheckedFiles:
-    """Parsed files, and the verdicts of the faulty ones among them."""
+    """Parsed files and their verdicts."""
 
     parsed: Numbered
-    faulty: DataFrame
+    verdicts: DataFrame
+
+    @property
+    def faulty(self) -> DataFrame:
+        """The verdicts of the files that are held back."""
+        return self.verdicts.where("NOT sound")
 
     def sound_records(self, feed: Feed) -> DataFrame:
         """The numbered records of the feed's files that have no fault."""
@@ -47,6 +56,12 @@ class CheckedFiles:
         """Every reason for which a file is held back."""
         return csv_files.list_faults(self.parsed.rows)
 
+    def require_files_of(self, feeds: Sequence[Feed]) -> None:
+        """Raise if any of the feeds has no file."""
+        present = {name for (name,) in self.verdicts.select("feed").distinct().collect()}
+        if lacking := [feed.name for feed in feeds if feed.name not in present]:
+            raise FileNotFoundError(f"There is no {lacking[0]} file to replace the stored facts with")
+
     def require_sound(self) -> None:
         """Raise if any file is faulty, naming one fault."""
         fault = self.faults().join(self.faulty.select("file_id", "file_name"), "file_id").first()
@@ -68,46 +83,64 @@ def checked(tables: TableSet, files: CsvLines) -> Iterator[CheckedFiles]:
     """Parse files and add their verdicts to `file_log`. The result can be read until the block ends."""
     with numbered(csv_files.parse_records(files)) as parsed:
         tables.write({"file_log": judge_files(parsed.rows)}, "append")
-        yield CheckedFiles(parsed, tables.last_written("file_log").where("NOT sound"))
+        yield CheckedFiles(parsed, tables.last_written("file_log"))
 
 
 def write_files(warehouse: Warehouse, files: CsvLines, mode: Mode = "append", strict: bool = False) -> None:
     """The writes of `load_files`, for callers that publish them together with others."""
     replaces = is_replacing(mode)
     with checked(warehouse, files) as batch:
+        if replaces:
+            batch.require_files_of(files.feeds)
         if strict or replaces:
             batch.require_sound()
         sound = [batch.sound_records(feed) for feed in files.feeds]
         first_ids = warehouse.reserve_ids(normalize.ids_needed(files.feeds, batch.parsed.span))
         names = union_all(records.select("country", "row_no") for records in sound)
         country = warehouse.register_countries(names, first_ids)
-        facts, origins = {}, []
+        facts = {}
         for feed, records in zip(files.feeds, sound):
+            if replaces:
+                warehouse.forget(feed)
             facts |= normalize.fact_tables(feed, records, country, first_ids)
-            record_id = f"{first_ids[normalize.record_table(feed)]} + row_no AS record_id"
-            origins.append(records.selectExpr(f"'{feed.name}' AS feed", record_id, "file_id", "record_no"))
-        if replaces:
-            warehouse.drop(facts)
-        warehouse.write({**facts, "file_fault": batch.faults(), "record_origin": union_all(origins)}, "append")
+            table = normalize.record_table(feed)
+            record_id = f"{first_ids[table]} + row_no AS {ID_COLUMNS[table]}"
+            facts[f"{feed.name}_origin"] = records.selectExpr(record_id, "file_id", "record_no")
+        warehouse.write({**facts, "file_fault": batch.faults()}, "append")
 
 
 def load_files(warehouse: Warehouse, files: CsvLines, mode: Mode = "append", strict: bool = False) -> None:
     """Load the sound files into the normalized tables, and publish the result as one version.
 
-    If `strict`, one faulty file fails the whole load. A load that replaces facts is always strict, or it would
-    put nothing in the place of a faulty file. `record_origin` leads from each loaded `country_year` or `cohort`
-    row back to its file and record.
+    If `strict`, one faulty file fails the whole load. A load that replaces facts is always strict and needs
+    a file of each of its feeds, or it would put nothing in their place. `<feed>_origin` leads from each loaded
+    `country_year` or `cohort` row back to its file and record.
     """
     with warehouse.transaction():
         write_files(warehouse, files, mode, strict)
 
 
-def rebuild_from_files(warehouse: Warehouse, energy: CsvLines, education: CsvLines, strict: bool = False) -> None:
-    """Empty the warehouse, then load energy and then education. The old content shows until all is done."""
+def load_paths(warehouse: Warehouse, paths: FeedPaths, mode: Mode = "append", strict: bool = False) -> None:
+    """As `load_files`, for the CSV files or folders on storage that are listed under their feed's name."""
+    deliveries = read_feed_paths(warehouse.spark, paths)
+    with warehouse.transaction():
+        for files in deliveries:
+            write_files(warehouse, files, mode, strict)
+
+
+def read_feed_paths(spark: SparkSession, paths: FeedPaths) -> list[CsvLines]:
+    """The files of each named feed, energy first."""
+    if unknown := set(paths) - {feed.name for feed in FEEDS}:
+        raise ValueError(f"There is no feed named {min(unknown)!r}")
+    return [csv_files.read_paths(spark, paths[feed.name], feed) for feed in FEEDS if feed.name in paths]
+
+
+def rebuild_from_files(warehouse: Warehouse, *deliveries: CsvLines, strict: bool = False) -> None:
+    """Empty the warehouse, then load the deliveries in order. The old content shows until all is done."""
     with warehouse.transaction():
         warehouse.clear()
-        write_files(warehouse, energy, strict=strict)
-        write_files(warehouse, education, strict=strict)
+        for files in deliveries:
+            write_files(warehouse, files, strict=strict)
 
 
 def rejected_files(tables: TableSet) -> DataFrame:
@@ -119,7 +152,7 @@ def write_typed_records(tables: TableSet, inbox: DataFrame) -> None:
     """Append sound files to `<feed>_record` as they are, and faulty ones with their text to `quarantined_file`."""
     with checked(tables, read_inbox(inbox)) as batch:
         records = {f"{feed.name}_record": batch.sound_records(feed).drop("row_no") for feed in FEEDS}
-        held_back = inbox.join(batch.faulty, "file_id", "left_semi")
+        held_back = csv_files.files_with_ids(inbox, batch.faulty)
         tables.write({**records, "file_fault": batch.faults(), "quarantined_file": held_back}, "append")
 
 
@@ -132,11 +165,12 @@ def publish_files(tables: TableSet, inbox: DataFrame) -> None:
 def pending_batches(warehouse: Warehouse, inbox: DataFrame, batches: int) -> Iterator[DataFrame]:
     """The files that `file_log` does not list yet, in up to `batches` groups by time of arrival."""
     files = csv_files.files_of(inbox, FEEDS)
+    pending = files.select("file_id", "received_at")
     if "file_log" in warehouse:
-        files = files.join(warehouse["file_log"], "file_id", "left_anti")
-    for window in arrival_windows([inbox], batches):
-        if not files.where(window).isEmpty():
-            yield files.where(window)
+        pending = checkpointed(pending.join(warehouse["file_log"], "file_id", "left_anti"))
+    for window in arrival_windows([pending], batches):
+        if not pending.where(window).isEmpty():
+            yield csv_files.files_with_ids(files.where(window), pending.where(window))
 
 
 def load_pending(warehouse: Warehouse, inbox: DataFrame, batches: int = 3) -> None:
@@ -151,19 +185,24 @@ def load_pending(warehouse: Warehouse, inbox: DataFrame, batches: int = 3) -> No
 
 def load_progress(warehouse: Warehouse) -> DataFrame:
     """Per feed and month of arrival: the files seen and loaded, and the records and countries now stored."""
-    record_tables = {feed.name: normalize.record_table(feed) for feed in FEEDS}
-    facts = union_all(
-        warehouse[table].selectExpr(f"'{feed}' AS feed", f"{ID_COLUMNS[table]} AS record_id", "country_id")
-        for feed, table in record_tables.items()
+    key, loaded = ["feed", "received_month"], [feed for feed in FEEDS if f"{feed.name}_origin" in warehouse]
+    files = (
+        warehouse["file_log"]
+        .groupBy("feed", "file_id", F.expr("trunc(date(received_at), 'month') AS received_month"))
+        .agg(F.expr("any(sound) AS sound"))
     )
-    files = warehouse["file_log"].withColumn("received_month", F.expr("trunc(date(received_at), 'month')"))
-    key = ["feed", "received_month"]
     seen = files.groupBy(*key).agg(*exprs("count(*) AS files", "count_if(sound) AS files_loaded"))
+    records = [small_table(warehouse.spark, {"feed": "string", "file_id": "bigint", "country_id": "bigint"})]
+    for feed, table in zip(loaded, map(normalize.record_table, loaded)):
+        traced = warehouse[table].join(warehouse[f"{feed.name}_origin"], ID_COLUMNS[table])
+        records.append(traced.selectExpr(f"'{feed.name}' AS feed", "file_id", "country_id"))
     stored = (
-        facts.join(warehouse["record_origin"], ["feed", "record_id"])
-        .join(files, ["feed", "file_id"])
+        union_all(records)
+        .groupBy("feed", "file_id", "country_id")
+        .count()
+        .join(as_lookup(files, "file_id"), ["feed", "file_id"])
         .groupBy(*key)
-        .agg(*exprs("count(*) AS records_loaded", "count(DISTINCT country_id) AS countries"))
+        .agg(*exprs("sum(count) AS records_loaded", "count(DISTINCT country_id) AS countries"))
     )
     return seen.join(stored, key, "left").fillna(0, ["records_loaded", "countries"])
 
@@ -191,7 +230,7 @@ def run_rebuild_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     inbox = Dataset(spark, data_dir)["csv_files"]
     warehouse = Warehouse.scratch(spark)
     rebuild_from_files(warehouse, read_inbox(inbox, [ENERGY]), read_inbox(inbox, [EDUCATION]))
-    energy = audits.energy_by_country(warehouse, "production")
+    energy = audits.energy_by(warehouse, ["country_id"], ["production", "electricity"])
     both = energy.join(audits.education_by(warehouse, ["country_id"]), "country_id", "full")
     counts = ["country_years", "source_links", "cohorts"]
     return audits.named(both.fillna(0, counts), warehouse).select(
@@ -199,6 +238,25 @@ def run_rebuild_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@contextmanager
+def unpacked_files(data: Dataset) -> Iterator[FeedPaths]:
+    """The files of a folder's `csv_files` and `bulk_csv` tables on shared storage, until the block ends."""
+    with temporary_folder(data.spark, "csv") as folder:
+        yield unpack_files(data["csv_files"], data["bulk_csv"], folder)
+
+
+def run_load_csv_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put all CSV files on storage, load them from their paths, and total the result by country and year."""
+    warehouse = Warehouse.scratch(spark, data_dir, ["country"])
+    with unpacked_files(Dataset(spark, data_dir)) as paths:
+        load_paths(warehouse, paths)
+    key, counts, totals = ["country_id", "year"], ["country_years", "cohorts"], [f"total_{name}" for name in AMOUNTS]
+    both = audits.energy_by(warehouse, key, AMOUNTS).join(audits.education_by(warehouse, key), key, "full")
+    return audits.named(both.fillna(0, counts), warehouse).select(
+        "country", "year", *counts, *totals, "population", "mean_schooling", "mean_pct_none"
+    )
+
+
 def run_validated_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the inbox, and list each file's faults and how many of its records were published."""
     tables = TableSet(spark, scratch_path(spark, "published"))
@@ -229,5 +287,5 @@ def run_resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame
         write_files(stopped, read_inbox(unfinished))
 
     restarted = Warehouse(spark, stopped.root)
-    load_pending(restarted, inbox, batches=3)
+    load_pending(restarted, inbox, batches=2)
     return load_progress(restarted)

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from joulebook.model import ID_COLUMNS, MEASURES, WAREHOUSE_SCHEMAS
 from joulebook.operators.joins import salted_join
 from joulebook.operators.reshape import union_all
-from joulebook.sources.scratch import staged
+from joulebook.quality.constraints import foreign_keys_of
+from joulebook.sources.scratch import checkpointed, staged
 from joulebook.sources.tables import Dataset, Tables, small_table
 from joulebook.warehouse import views
 from joulebook.warehouse.store import Warehouse
@@ -19,16 +20,19 @@ def reset_warehouse(warehouse: Warehouse) -> None:
 
 
 def compact_warehouse(warehouse: Warehouse) -> None:
-    """Rewrite the tables that several loads have added to, as few files of even size.
+    """Rewrite the tables that several loads have added to, the logs too, as few files of even size.
 
-    Rows are sorted by year where they have one, so that a report on some years skips the files of the others.
+    Facts are sorted by year where they have one, so that a report on some years skips the files of the others.
     """
-    sorted_tables = {}
-    for table, schema in WAREHOUSE_SCHEMAS.items():
-        if len(warehouse.folders(table)) > 1:
-            sorted_tables[table] = warehouse[table].orderBy(*(["year"] if "year" in schema else []), ID_COLUMNS[table])
+    merged = {}
+    for table in warehouse.appended_to():
+        rows = warehouse[table]
+        if table in WAREHOUSE_SCHEMAS:
+            merged[table] = rows.orderBy(*(["year"] if "year" in rows.columns else []), ID_COLUMNS[table])
+        else:
+            merged[table] = rows.hint("rebalance")
     with warehouse.transaction():
-        warehouse.write(sorted_tables, "replace")
+        warehouse.write(merged, "replace")
 
 
 def row_counts(tables: Tables, name: str = "rows") -> DataFrame:
@@ -79,25 +83,32 @@ def remove_double_loads(warehouse: Warehouse) -> None:
             _drop_rows(warehouse, warehouse["removed_copy"])
 
 
+def reached_only_from(tables: Tables, headers: DataFrame) -> dict[str, DataFrame]:
+    """The ids of the links, energy rows and electricity rows that only the given `country_year_id`s lead to."""
+    slots = [key.column for key in foreign_keys_of(tables) if key.parent == "source_link"]
+    holders = _flagged(tables["country_year"], headers, "country_year_id")
+    holders = holders.withColumn("source_id", F.explode(F.array(*slots)))
+    links = checkpointed(_only_flagged(holders, tables, "source_link"))
+    holders = _flagged(tables["source_link"], links, "source_id")
+    return {"source_link": links} | {name: _only_flagged(holders, tables, name) for name in ("energy", "electricity")}
+
+
 def _drop_rows(warehouse: Warehouse, removed: DataFrame) -> None:
     """Rewrite the four energy tables without the given `country_year` rows and what only they reach."""
-    flag = "true AS is_dropped"
-    headers = warehouse["country_year"].join(removed.selectExpr("country_year_id", flag), "country_year_id", "left")
-    with staged(_orphaned(views.source_slots(headers), "source_id")) as dropped_links:
-        links = warehouse["source_link"].join(dropped_links.selectExpr("source_id", flag), "source_id", "left")
-        remaining = {
-            "country_year": headers.where("is_dropped IS NULL").drop("is_dropped"),
-            "source_link": links.where("is_dropped IS NULL").drop("is_dropped"),
-        }
-        for table in ("energy", "electricity"):
-            remaining[table] = warehouse[table].join(_orphaned(links, f"{table}_id"), f"{table}_id", "left_anti")
-        warehouse.write(remaining, "replace")
-
-
-def _orphaned(referrers: DataFrame, column: str) -> DataFrame:
-    """The ids in `column` that only dropped rows refer to."""
-    uses = referrers.groupBy(column).agg(F.expr("every(is_dropped IS NOT NULL) AS is_orphaned"))
-    return uses.where("is_orphaned").select(column)
+    dropped = {"country_year": removed, **reached_only_from(warehouse, removed)}
+    remaining = {name: warehouse[name].join(ids, ID_COLUMNS[name], "left_anti") for name, ids in dropped.items()}
+    warehouse.write(remaining, "replace")
+
+
+def _flagged(rows: DataFrame, chosen: DataFrame, key: str) -> DataFrame:
+    return rows.join(chosen.selectExpr(key, "true AS is_flagged"), key, "left")
+
+
+def _only_flagged(referrers: DataFrame, tables: Tables, table: str) -> DataFrame:
+    """The ids of the table's rows that some flagged rows refer to, and no others."""
+    key = ID_COLUMNS[table]
+    uses = referrers.groupBy(key).agg(F.expr("every(is_flagged IS NOT NULL) AS is_lost"))
+    return tables[table].select(key).join(uses.where("is_lost"), key, "left_semi")
 
 
 def run_reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:

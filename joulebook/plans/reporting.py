@@ -1,17 +1,19 @@
 """Running the standard reports by name and saving their results, alone or after a full rebuild."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import nullcontext
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from joulebook.functions.expressions import exprs
 from joulebook.model import AMOUNTS
 from joulebook.operators.reshape import union_all
 from joulebook.plans.feed_loads import rebuild_from_feeds
-from joulebook.reports import questions
+from joulebook.plans.file_loads import FeedPaths, read_feed_paths, rebuild_from_files, unpacked_files
+from joulebook.reports import comparisons, questions
 from joulebook.session import side_by_side
 from joulebook.sources.scratch import saved, scratch_path
 from joulebook.sources.tables import Dataset, Tables, small_table
@@ -54,6 +56,13 @@ REPORTS = {
         "renewables_education_rank", questions.renewables_education_rank, "country", "combined_rank"
     ),
 }
+COMPARISONS = (
+    Report("education_growth_percent", comparisons.education_growth_percent, "country", "growth_pct"),
+    Report("consumption_per_school_year", comparisons.consumption_per_school_year, "country", "per_school_year"),
+)
+# Every report can also be requested by its title. The comparisons have no other name, and are not part of "all".
+BY_TITLE = {report.title: report for report in (*REPORTS.values(), *COMPARISONS)}
+CATALOGUE = REPORTS | BY_TITLE
 
 
 class ReportRun(NamedTuple):
@@ -70,19 +79,21 @@ def requested_names(request: str) -> list[str]:
     return [name for asked in request.split(",") for name in (REPORTS if asked == "all" else [asked])]
 
 
-def save_reports(tables: Tables, request: str, folder: str) -> list[ReportRun]:
+def save_reports(
+    tables: Tables, request: str, folder: str, known: Mapping[str, Report] = CATALOGUE
+) -> list[ReportRun]:
     """Save each requested report, sorted, to `<folder>/<run_no>-<name>`. Unknown names are logged and skipped."""
 
     def run(numbered_name: tuple[int, str], source: Tables) -> ReportRun:
         run_no, name = numbered_name
-        if name not in REPORTS:
-            log.warning("There is no report named %r. The known ones are: %s", name, ", ".join(REPORTS))
+        if name not in known:
+            log.warning("There is no report named %r. The known ones are: %s", name, ", ".join(known))
             return ReportRun(run_no, name)
         path = f"{folder}/{run_no:02d}-{name}"
-        return ReportRun(run_no, name, path, saved(REPORTS[name].build(source), path))
+        return ReportRun(run_no, name, path, saved(known[name].build(source), path))
 
     names = requested_names(request)
-    shares_joins = sum(name in REPORTS for name in names) > 1
+    shares_joins = sum(name in known for name in names) > 1
     with views.prejoined(tables, AMOUNTS) if shares_joins else nullcontext(tables) as source:
         return side_by_side(tables["country"].sparkSession, partial(run, source=source), enumerate(names, 1))
 
@@ -98,9 +109,30 @@ def rebuild_and_report(warehouse: Warehouse, energy_path: str, education_path: s
     return save_reports(warehouse, "all", folder)
 
 
+def csv_to_reports(
+    warehouse: Warehouse, paths: FeedPaths, reports: Sequence[str], folder: str, strict: bool = False
+) -> list[ReportRun]:
+    """Replace the warehouse's content by each feed's CSV files, then save the named reports from the written tables.
+
+    Unless `strict`, faulty files are held back, and `rejected_files` lists them.
+    """
+    rebuild_from_files(warehouse, *read_feed_paths(warehouse.spark, paths), strict=strict)
+    return save_reports(warehouse, ",".join(reports), folder)
+
+
+def headlines(runs: Sequence[ReportRun]) -> DataFrame:
+    """The headline `figure` of every `subject` of the saved reports, and the `result_rows` that it has there."""
+    reports = (CATALOGUE[run.name] for run in runs)
+    rows = union_all(
+        run.result.selectExpr(f"'{title}' AS report", f"{subject} AS subject", f"{figure} AS figure")
+        for run, (title, _, subject, figure) in zip(runs, reports)
+    )
+    return rows.groupBy("report", "subject").agg(*exprs("max(figure) AS figure", "count(*) AS result_rows"))
+
+
 def run_named_reports(spark: SparkSession, data_dir: str, request: str = "correlacao,Correlacao,all") -> DataFrame:
     """Save the requested reports on the stored tables, and list each run with its status and size."""
-    runs = save_reports(Dataset(spark, data_dir), request, scratch_path(spark, "reports"))
+    runs = save_reports(Dataset(spark, data_dir), request, scratch_path(spark, "reports"), REPORTS)
     schema = {"run_no": "int", "report": "string", "status": "string", "result_rows": "bigint"}
     skipped = small_table(spark, schema, ((no, name, "skipped", None) for no, name, _, rows in runs if rows is None))
     done = (
@@ -117,8 +149,11 @@ def run_rebuild_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = rebuild_and_report(
         Warehouse.scratch(spark), data.path("energy_feed"), data.path("education_feed"), scratch_path(spark, "reports")
     )
-    headlines = (
-        run.result.selectExpr(f"'{title}' AS report", f"{subject} AS subject", f"{figure} AS figure")
-        for run, (title, _, subject, figure) in zip(runs, REPORTS.values())
-    )
-    return union_all(headlines).distinct()
+    return headlines(runs).drop("result_rows")
+
+
+def run_csv_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put all CSV files on storage, rebuild a warehouse from them, and list the headlines of all seven reports."""
+    with unpacked_files(Dataset(spark, data_dir)) as paths:
+        runs = csv_to_reports(Warehouse.scratch(spark), paths, list(BY_TITLE), scratch_path(spark, "reports"))
+    return headlines(runs)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from joulebook.functions.expressions import all_present, exprs, text_array
 from joulebook.functions.measures import AGE_BAND, POPULATION
-from joulebook.model import AMOUNTS, EDUCATION, ENERGY, SCHOOLING_COLUMNS, SOURCES
+from joulebook.model import AMOUNTS, ATTAINMENT_COLUMNS, EDUCATION, ENERGY, SCHOOLING_COLUMNS, SOURCES
 from joulebook.operators.batches import arrival_windows
 from joulebook.operators.history import versions_over_time
 from joulebook.operators.joins import as_lookup, null_safe_join
@@ -23,34 +23,36 @@ from joulebook.warehouse.store import Warehouse
 
 # One row per area and year, whose `versions` array has an entry per source. So each key is shuffled only once.
 CURRENT_ENERGY = KeyedTable("current_energy", ("country", "area", "year"))
+
 _COHORT_KEY = ("country_id", "year", "sex", "age_band")
+_RELEASE_KEY = ("country", "year", "sex", "age_band")
+# Of two releases of a cohort, that which is greater in the first of these columns that differs wins.
+_PRECEDENCE = tuple(
+    dict.fromkeys(["released_at", "pop", "yr_sch", *ATTAINMENT_COLUMNS.values(), *SCHOOLING_COLUMNS.values()])
+)
+_FIGURE_TABLES = ("schooling", "attainment")
 
 
 def merge_energy_revisions(tables: TableSet, rows: DataFrame) -> None:
     """Upsert a batch of energy feed rows into `CURRENT_ENERGY`, and quarantine unusable ones in `energy_set_aside`.
 
-    Per key and source the latest release wins, and ties go to the greatest figures. Only keys that are new
-    or really revised are written, so a late, older row or a replayed batch changes nothing.
+    Per key and source the latest release wins, and ties go to the greatest figures. So a late, older row or a
+    replayed batch changes nothing. The table keeps areas apart, which the warehouse does not, and is not part of it.
     """
-    key, valid = CURRENT_ENERGY.key, usable(rows, ENERGY)
-    offers = valid.selectExpr(*key, f"array({', '.join(map(_version_of, SOURCES))}) AS versions", "false AS is_stored")
-    if CURRENT_ENERGY.name in tables:
-        stored = CURRENT_ENERGY.read(tables, covering=valid.select(*key))
-        offers = offers.unionByName(stored.withColumn("is_stored", F.lit(True)))
-    winners = ", ".join(f"max(versions[{source_no}])" for source_no in range(len(SOURCES)))
-    merged = offers.groupBy(*key).agg(
-        *exprs(f"array({winners}) AS versions", "max(versions) FILTER (WHERE is_stored) AS stored")
+    offers = usable(rows, ENERGY).selectExpr(
+        *CURRENT_ENERGY.key, f"array({', '.join(map(_version_of, SOURCES))}) AS versions"
     )
+    winners = ", ".join(f"max(versions[{source_no}])" for source_no in range(len(SOURCES)))
     with tables.transaction():
         _set_aside(tables, "energy_set_aside", unusable(rows, ENERGY))
-        CURRENT_ENERGY.upsert(tables, merged.where("NOT versions <=> stored").drop("stored"))
+        CURRENT_ENERGY.merge(tables, offers, [f"array({winners}) AS versions"])
 
 
 def current_energy_facts(tables: TableSet) -> DataFrame:
     """The merged table with one row per country, area, year and source."""
     key = CURRENT_ENERGY.key
     return (
-        CURRENT_ENERGY.read(tables)
+        tables[CURRENT_ENERGY.name]
         .selectExpr(*key, "posexplode(versions) AS (source_no, version)")
         .selectExpr(*key, f"{text_array(SOURCES)}[source_no] AS source", "version.*")
         .select(*key, "source", *AMOUNTS, "released_at")
@@ -60,28 +62,33 @@ def current_energy_facts(tables: TableSet) -> DataFrame:
 def merge_education_revisions(warehouse: Warehouse, rows: DataFrame) -> None:
     """Upsert the latest national figures of the education feed into the stored cohorts.
 
-    Every cohort with a revised key keeps its id, and gets the new population and exactly one schooling row.
-    Other keys become new cohorts. The warehouse knows no areas, so area rows are set aside like unusable
-    ones. The table `merged_cohort` lists the cohorts that the last merge updated or inserted.
+    Every cohort with a revised key keeps its id, and gets the new population and exactly one schooling and one
+    attainment row. Other keys become new cohorts. The warehouse knows no areas, so area rows are set aside like
+    unusable ones. The table `merged_cohort` lists the cohorts that the last merge updated or inserted.
 
-    Stored cohorts have no release time, so `rows` always win over them. Merge deliveries in their order.
+    `education_release` keeps each merged key's winner, so an older release never wins in a later call. Loaded
+    cohorts have no release time, and any revision wins over them.
     """
     is_national = f"area IS NULL AND {all_present(EDUCATION.required_values)}"
-    precedence = dict.fromkeys(["released_at", "pop", "yr_sch", *SCHOOLING_COLUMNS.values()])
-    latest = greatest_row(
-        rows.where(is_national).withColumn("age_band", F.expr(AGE_BAND)),
-        ["country", "year", "sex", "age_band"],
-        list(precedence),
-    )
-    with warehouse.transaction(), numbered(latest) as revisions:
+    offers = rows.where(is_national).withColumn("age_band", F.expr(AGE_BAND)).select(*_RELEASE_KEY, *_PRECEDENCE)
+    offers = offers.withColumn("is_offered", F.lit(True))
+    if "education_release" in warehouse:
+        offers = offers.unionByName(warehouse["education_release"].withColumn("is_offered", F.lit(False)))
+    latest = greatest_row(offers, _RELEASE_KEY, _PRECEDENCE, "any(is_offered) AS is_offered")
+    with warehouse.transaction(), numbered(latest) as releases:
         _set_aside(warehouse, "education_set_aside", rows.where(f"NOT ({is_national})"))
-        first_ids = warehouse.reserve_ids({"country": revisions.span, "cohort": revisions.span})
-        warehouse.register_countries(revisions.rows, first_ids)
-        with numbered(_revised_cohorts(warehouse, revisions.rows, first_ids["cohort"])) as revised:
-            first_id = warehouse.reserve_ids({"schooling": revised.span})["schooling"]
-            merged = revised.rows.withColumn("schooling_id", F.expr(f"coalesce(schooling_id, {first_id} + row_no)"))
-            tables = {name: _with_cohorts_replaced(warehouse[name], merged) for name in ("cohort", "schooling")}
-            warehouse.write({**tables, "merged_cohort": merged.select("cohort_id", "outcome")}, "replace")
+        revisions = releases.rows.where("is_offered")
+        first_ids = warehouse.reserve_ids({"country": releases.span, "cohort": releases.span})
+        warehouse.register_countries(revisions, first_ids)
+        with numbered(_revised_cohorts(warehouse, revisions, first_ids["cohort"])) as revised:
+            first_ids = warehouse.reserve_ids(dict.fromkeys(_FIGURE_TABLES, revised.span))
+            merged = revised.rows.withColumns(
+                {f"{name}_id": F.expr(f"coalesce({name}_id, {first} + row_no)") for name, first in first_ids.items()}
+            )
+            tables = {name: _with_cohorts_replaced(warehouse[name], merged) for name in ("cohort", *_FIGURE_TABLES)}
+            tables["merged_cohort"] = merged.select("cohort_id", "outcome")
+            tables["education_release"] = releases.rows.select(*_RELEASE_KEY, *_PRECEDENCE)
+            warehouse.write(tables, "replace")
 
 
 def revision_history(education_feed: DataFrame) -> DataFrame:
@@ -125,24 +132,31 @@ def _with_cohorts_replaced(stored: DataFrame, merged: DataFrame) -> DataFrame:
 def _revised_cohorts(warehouse: Warehouse, revisions: DataFrame, first_id: int) -> DataFrame:
     """One row per stored cohort that a revision matches, and one under a fresh id per revision without any.
 
-    `schooling_id` is that of the cohort's first schooling row, if it has one.
+    `schooling_id` and `attainment_id` are those of the cohort's first such rows, if it has any.
     """
     stored = warehouse["cohort"].select("cohort_id", *_COHORT_KEY)
-    first_rows = warehouse["schooling"].groupBy("cohort_id").agg(F.min("schooling_id").alias("schooling_id"))
+    ids = [f"{name}_id" for name in _FIGURE_TABLES]
+    first_rows = _by_cohort(warehouse, *(f"min({name}) AS {name}" for name in ids))
     keyed = normalize.with_country_id(revisions, warehouse["country"])
     # An inner join can be split where many cohorts share a key. The outer join that covers both cases cannot.
     updated = null_safe_join(stored, keyed, _COHORT_KEY).join(first_rows, "cohort_id", "left")
     inserted = null_safe_join(keyed, stored.select(*_COHORT_KEY).distinct(), _COHORT_KEY, "left_anti")
     return updated.unionByName(inserted, allowMissingColumns=True).selectExpr(
         f"coalesce(cohort_id, {first_id} + row_no) AS cohort_id",
-        "schooling_id",
+        *ids,
         *_COHORT_KEY,
         f"{POPULATION} AS population",
-        *(f"{origin} AS {name}" for name, origin in SCHOOLING_COLUMNS.items()),
+        *(f"{origin} AS {name}" for name, origin in EDUCATION.measures.items()),
         "if(cohort_id IS NULL, 'inserted', 'updated') AS outcome",
     )
 
 
+def _by_cohort(warehouse: Warehouse, *aggregates: str) -> DataFrame:
+    """Aggregates over the columns of each cohort's schooling and attainment rows, in one shuffle."""
+    figures = warehouse["schooling"].unionByName(warehouse["attainment"], allowMissingColumns=True)
+    return figures.groupBy("cohort_id").agg(*exprs(*aggregates))
+
+
 def run_merge_energy_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the energy feed into an empty table in three batches by arrival, and return that table."""
     feed = Dataset(spark, data_dir)["energy_feed"]
@@ -156,10 +170,10 @@ def run_merge_education_revisions(spark: SparkSession, data_dir: str) -> DataFra
     """Merge the education feed into the stored tables, and list every cohort as kept, updated or inserted."""
     warehouse = Warehouse.scratch(spark, data_dir)
     merge_education_revisions(warehouse, Dataset(spark, data_dir)["education_feed"])
-    schooling = warehouse["schooling"].groupBy("cohort_id").agg(F.avg("years_total").alias("years_total"))
+    figures = ["years_total", *ATTAINMENT_COLUMNS]
     return (
         views.with_country_name(warehouse["cohort"], warehouse, "left")
-        .join(schooling, "cohort_id", "left")
+        .join(_by_cohort(warehouse, *(f"avg({name}) AS {name}" for name in figures)), "cohort_id", "left")
         .join(warehouse["merged_cohort"], "cohort_id", "left")
         .selectExpr(
             "if(outcome = 'inserted', NULL, cohort_id) AS stored_id",
@@ -168,7 +182,7 @@ def run_merge_education_revisions(spark: SparkSession, data_dir: str) -> DataFra
             "sex",
             "age_band",
             "population",
-            "years_total",
+            *figures,
             "coalesce(outcome, 'kept') AS outcome",
         )
     )

@@ -18,8 +18,8 @@ from joulebook.model import (
     WAREHOUSE_SCHEMAS,
     Feed,
 )
-from joulebook.reports.sql import REPORT_TABLES, WITH_REPORTS
-from joulebook.sources.sql import CSV_TABLES
+from joulebook.reports.sql import GROWTH_RANKING, RATIO_RANKING, REPORT_TABLES, WITH_REPORTS
+from joulebook.sources.sql import ALL_CSV_TABLES, CSV_TABLES
 from joulebook.warehouse.sql import FACT_TABLES
 
 AGE_BAND = "agefrom || '_' || ageto"
@@ -144,20 +144,26 @@ QUALIFY row_number() OVER (
              electricity DESC NULLS LAST
 ) = 1"""
 
+_REVISED = {"years_total": "yr_sch", **ATTAINMENT_COLUMNS}
+
 MERGED_COHORTS = f"""
 WITH {FACT_TABLES}, {USABLE_TABLES},
 latest AS (
     SELECT * FROM usable_education WHERE area IS NULL
-    QUALIFY row_number() OVER (PARTITION BY country, year, sex, age_band
-                               ORDER BY released_at DESC NULLS LAST, pop DESC, yr_sch DESC NULLS LAST) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY country, year, sex, age_band
+        ORDER BY {", ".join(f"{name} DESC NULLS LAST" for name in ["released_at", "pop", *_REVISED.values()])}
+    ) = 1
 ),
 stored AS (
-    SELECT cohort.*, country, (SELECT avg(years_total) FROM schooling s WHERE s.cohort_id = cohort.cohort_id) AS mean
     FROM cohort LEFT JOIN named USING (country_id)
+    LEFT JOIN (SELECT cohort_id, avg(years_total) AS years_total FROM schooling GROUP BY ALL) USING (cohort_id)
+    LEFT JOIN (SELECT cohort_id, avg(COLUMNS('pct_.*')) FROM attainment GROUP BY ALL) USING (cohort_id)
 )
 SELECT cohort_id AS stored_id, coalesce(s.country, n.country) AS country, coalesce(s.year, n.year) AS year,
        coalesce(s.sex, n.sex) AS sex, coalesce(s.age_band, n.age_band) AS age_band,
-       coalesce(n.population, s.population) AS population, if(n.year IS NULL, mean, yr_sch) AS years_total,
+       coalesce(n.population, s.population) AS population,
+       {", ".join(f"if(n.year IS NULL, s.{name}, {origin}) AS {name}" for name, origin in _REVISED.items())},
        CASE WHEN n.year IS NULL THEN 'kept' WHEN cohort_id IS NULL THEN 'inserted' ELSE 'updated' END AS outcome
 FROM stored s FULL JOIN latest n
   ON s.country = n.country AND s.year = n.year AND s.sex IS NOT DISTINCT FROM n.sex AND s.age_band = n.age_band"""
@@ -219,23 +225,101 @@ SELECT * FROM (VALUES
     (7, 'education-disparity-energy', 'done', (SELECT count(*) FROM combined))
 ) runs(run_no, report, status, result_rows)"""
 
+
+def _reports_on(energy: str, education: str) -> str:
+    """The report tables over wide energy and education records, and their `headline` rows. Names serve as ids."""
+    return f"""
+named AS (SELECT country AS country_id, country FROM {energy} UNION SELECT country, country FROM {education}),
+counted AS MATERIALIZED (SELECT *, row_number() OVER () AS record_id FROM {energy}),
+energy_fact AS (
+    SELECT * EXCLUDE (country), country AS country_id, record_id AS country_year_id, source AS source_id,
+           record_id AS energy_id
+    FROM ({by_source("counted", "record_id, country, year")})
+),
+schooling_fact AS (SELECT country AS country_id, year, yr_sch AS years_total FROM {education}),
+{REPORT_TABLES},
+headline AS (
+    SELECT 'education_variation' AS report, country AS subject, schooling_change AS figure FROM variation
+    UNION ALL SELECT 'consumption_vs_education', country, total_consumption FROM totals_by_cohort
+    UNION ALL SELECT 'production_vs_education', country, total_production FROM totals_by_cohort
+    UNION ALL SELECT 'source_education_correlation', source, correlation FROM source_correlation
+    UNION ALL SELECT 'renewables_education_rank', country, combined_rank FROM combined
+)"""
+
+
 REBUILT_HEADLINES = f"""
-WITH {USABLE_TABLES},
-named AS (
-    SELECT country AS country_id, country FROM usable_energy UNION SELECT country, country FROM usable_education
+WITH {USABLE_TABLES}, {_reports_on("usable_energy", "usable_education")} SELECT DISTINCT * FROM headline"""
+
+HEADLINES_OF_ALL_FILES = f"""
+WITH {ALL_CSV_TABLES}, {_reports_on("sound_energy", "sound_education")}
+SELECT report, subject, max(figure) AS figure, count(*) AS result_rows
+FROM (
+    FROM headline
+    UNION ALL SELECT 'education_growth_percent', country, growth_pct FROM ({GROWTH_RANKING})
+    UNION ALL SELECT 'consumption_per_school_year', country, per_school_year FROM ({RATIO_RANKING})
+) GROUP BY ALL"""
+
+TOTALS_OF_ALL_FILES = f"""
+WITH {ALL_CSV_TABLES},
+e AS (
+    SELECT country, year, count(*) // 8 AS headers, sum(production) AS total_production,
+           sum(consumption) AS total_consumption, sum(electricity) AS total_electricity
+    FROM ({by_source("sound_energy", "country, year")}) GROUP BY ALL
 ),
-energy_fact AS (
-    SELECT * EXCLUDE (country), country AS country_id, row_no AS country_year_id, source AS source_id,
-           row_no AS energy_id
-    FROM long_energy
+s AS (
+    SELECT country, year, count(*) AS records, sum({POPULATION})::bigint AS population,
+           avg(yr_sch) AS mean_schooling, avg(lu) AS mean_pct_none
+    FROM sound_education GROUP BY ALL
+)
+SELECT country, year, coalesce(headers, 0) AS country_years, coalesce(records, 0) AS cohorts, total_production,
+       total_consumption, total_electricity, population, mean_schooling, mean_pct_none
+FROM e FULL JOIN s USING (country, year)"""
+
+# Without `oil_id`, which the job is free to choose.
+BACKFILLED_OIL = """
+WITH latest AS (
+    SELECT *, true AS found FROM energy_feed WHERE area IS NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY country, year
+        ORDER BY released_at DESC NULLS LAST, oil_production DESC NULLS LAST, oil_consumption DESC NULLS LAST,
+                 oil_electricity DESC NULLS LAST
+    ) = 1
+)
+SELECT country_year_id, country_id, year, found IS NOT NULL AS matched, oil_production, oil_consumption, oil_electricity
+FROM country_year LEFT JOIN (FROM country) USING (country_id) LEFT JOIN latest USING (country, year)"""
+
+REFERENCE_REPAIRS = f"""
+WITH {FACT_TABLES},
+lost_cohort AS (SELECT cohort_id FROM cohort ANTI JOIN named USING (country_id)),
+lost_header AS (SELECT country_year_id FROM country_year ANTI JOIN named USING (country_id)),
+lost_link AS (
+    SELECT source_id FROM source_link SEMI JOIN slot USING (source_id)
+    EXCEPT SELECT source_id FROM slot ANTI JOIN lost_header USING (country_year_id)
 ),
-schooling_fact AS (SELECT country AS country_id, year, yr_sch AS years_total FROM usable_education),
-{REPORT_TABLES}
-SELECT 'education_variation' AS report, country AS subject, schooling_change AS figure FROM variation
-UNION SELECT 'consumption_vs_education', country, total_consumption FROM totals_by_cohort
-UNION SELECT 'production_vs_education', country, total_production FROM totals_by_cohort
-UNION SELECT 'source_education_correlation', source, correlation FROM source_correlation
-UNION SELECT 'renewables_education_rank', country, combined_rank FROM combined"""
+link AS (FROM source_link ANTI JOIN lost_link USING (source_id)),
+removed(table_name, row_id, action) AS (
+    SELECT 'cohort', cohort_id, 'orphan' FROM lost_cohort
+    UNION ALL SELECT 'country_year', country_year_id, 'orphan' FROM lost_header
+    UNION ALL SELECT 'schooling', schooling_id, 'orphan' FROM schooling ANTI JOIN cohort USING (cohort_id)
+    UNION ALL SELECT 'attainment', attainment_id, 'orphan' FROM attainment ANTI JOIN cohort USING (cohort_id)
+    UNION ALL SELECT 'schooling', schooling_id, 'cascade' FROM schooling JOIN lost_cohort USING (cohort_id)
+    UNION ALL SELECT 'attainment', attainment_id, 'cascade' FROM attainment JOIN lost_cohort USING (cohort_id)
+    UNION ALL SELECT 'source_link', source_id, 'cascade' FROM lost_link
+    UNION ALL SELECT 'energy', energy_id, 'cascade'
+    FROM energy SEMI JOIN source_link USING (energy_id) ANTI JOIN link USING (energy_id)
+    UNION ALL SELECT 'electricity', electricity_id, 'cascade'
+    FROM electricity SEMI JOIN source_link USING (electricity_id) ANTI JOIN link USING (electricity_id)
+),
+broken(table_name, row_id) AS (
+    SELECT 'country_year', country_year_id
+    FROM slot ANTI JOIN lost_header USING (country_year_id) ANTI JOIN source_link USING (source_id)
+    WHERE source_id IS NOT NULL
+    UNION ALL SELECT 'source_link', source_id FROM link ANTI JOIN energy USING (energy_id) WHERE energy_id IS NOT NULL
+    UNION ALL SELECT 'source_link', source_id FROM link ANTI JOIN electricity USING (electricity_id)
+    WHERE electricity_id IS NOT NULL
+)
+SELECT *, 0 AS cleared_references FROM removed
+UNION ALL SELECT table_name, row_id, 'cleared', count(*)::int FROM broken GROUP BY table_name, row_id"""
 
 
 def _new_id(table: str, number: str = "row_no") -> str:

@@ -1,12 +1,12 @@
 """The warehouse's not-null, unique and foreign-key constraints, and their counterparts in the feeds."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 
 from joulebook.functions.expressions import all_present, quoted
-from joulebook.model import FEEDS, FOREIGN_KEYS, ID_COLUMNS, ForeignKey
+from joulebook.model import FEEDS, FOREIGN_KEYS, ID_COLUMNS, OIL_SLOT, ForeignKey
 from joulebook.operators.reshape import stack, union_all
 from joulebook.sources.tables import Dataset, Tables
 
@@ -61,7 +61,12 @@ def check_unique(tables: Tables, natural_keys: Columns = STORED_NATURAL_KEYS) ->
     return union_all([*ids, *(repeats(table, "natural", key) for table, key in natural_keys.items())])
 
 
-def check_foreign_keys(tables: Tables, foreign_keys: Sequence[ForeignKey] = FOREIGN_KEYS) -> DataFrame:
+def foreign_keys_of(tables: Tables) -> list[ForeignKey]:
+    """The references of a warehouse, with the oil slot if it has one."""
+    return [*FOREIGN_KEYS, *([OIL_SLOT] if OIL_SLOT.column in tables[OIL_SLOT.child].columns else [])]
+
+
+def check_foreign_keys(tables: Tables, foreign_keys: Sequence[ForeignKey] | None = None) -> DataFrame:
     """One row per non-null reference that names no row. Columns with one child and parent share a join."""
 
     def dangling(child: str, parent: str, columns: list[str]) -> DataFrame:
@@ -74,8 +79,10 @@ def check_foreign_keys(tables: Tables, foreign_keys: Sequence[ForeignKey] = FORE
         ids = tables[parent].selectExpr(f"{ID_COLUMNS[parent]} AS missing_id")
         return references.where("missing_id IS NOT NULL").join(ids, "missing_id", "left_anti")
 
-    pairs = groupby(foreign_keys, lambda key: (key.child, key.parent))
-    found = union_all(dangling(child, parent, [key.column for key in keys]) for (child, parent), keys in pairs)
+    columns_between = defaultdict(list)
+    for child, column, parent in foreign_keys or foreign_keys_of(tables):
+        columns_between[child, parent].append(column)
+    found = union_all(dangling(*pair, columns) for pair, columns in columns_between.items())
     return found.select("child_table", "child_column", "child_id", "parent_table", "missing_id")
 
 

@@ -104,7 +104,7 @@ ORDER BY correlation DESC NULLS FIRST, source"""
 
 RENEWABLES_EDUCATION_RANK = f"{WITH_REPORTS} SELECT * FROM combined ORDER BY combined_rank, country"
 
-EDUCATION_GROWTH_PERCENT = f"""{WITH_REPORTS}
+GROWTH_RANKING = """
 SELECT country_id, country, start_mean, end_mean,
        round(100 * (end_mean - start_mean) / start_mean, 9) AS growth_pct,
        rank() OVER (ORDER BY growth_pct DESC) AS growth_rank, total_production, total_consumption
@@ -114,7 +114,9 @@ FROM both_years JOIN named USING (country_id) LEFT JOIN (
 ) USING (country_id)
 WHERE start_mean > 0"""
 
-CONSUMPTION_PER_SCHOOL_YEAR = f"""{WITH_REPORTS}
+EDUCATION_GROWTH_PERCENT = f"{WITH_REPORTS} {GROWTH_RANKING}"
+
+RATIO_RANKING = """
 SELECT country_id, country, total_consumption, mean_schooling,
        CASE WHEN mean_schooling > 0 THEN total_consumption / mean_schooling END AS per_school_year,
        CASE WHEN per_school_year IS NOT NULL
@@ -122,7 +124,9 @@ SELECT country_id, country, total_consumption, mean_schooling,
 FROM named
 LEFT JOIN totals USING (country_id)
 LEFT JOIN (SELECT * FROM yearly_mean WHERE year = 2010) USING (country_id)
-WHERE country_id IN (SELECT country_id FROM country_year)"""
+WHERE country_id IN (SELECT country_id FROM energy_fact)"""
+
+CONSUMPTION_PER_SCHOOL_YEAR = f"{WITH_REPORTS} {RATIO_RANKING}"
 
 ATTAINMENT_CORRELATION_MATRIX = f"""{WITH_REPORTS},
 xs AS (UNPIVOT source_total ON production, consumption, electricity INTO NAME measure VALUE x),

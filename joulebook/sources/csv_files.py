@@ -14,12 +14,20 @@ from pyspark.sql import functions as F
 from joulebook.functions import csv_cells
 from joulebook.functions.expressions import exprs, let, quoted, text_array
 from joulebook.model import EDUCATION, ENERGY, FEEDS, Feed
+from joulebook.operators.joins import broadcast_if_few
+from joulebook.session import settings
+from joulebook.sources.files import files_under
 from joulebook.sources.scratch import checkpointed
 from joulebook.sources.tables import Dataset, small_table
 
 FILE_COLUMNS = ("file_id", "feed", "file_name", "received_at")
 LINES_PER_BLOCK = 2000
 
+# Opening a file costs no more than parsing this much of it. Spark's default would leave large files in few tasks.
+_OPEN_COST_BYTES = 16_384
+# What describes a block, with its path and its columns' positions, is as large as so many rows of a few integers.
+_NARROW_ROWS_PER_BLOCK = 10
+
 
 @dataclass(frozen=True)
 class CsvLines:
@@ -34,6 +42,11 @@ def files_of(inbox: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     return inbox.where(f"feed IN ({quoted(feed.name for feed in feeds)})")
 
 
+def files_with_ids(inbox: DataFrame, ids: DataFrame) -> DataFrame:
+    """The inbox rows with the given `file_id`s. Unless those are very many, they go to the texts and no text moves."""
+    return inbox.join(broadcast_if_few(ids.select("file_id"), ids.count()), "file_id", "left_semi")
+
+
 def header_names(header_line: str) -> str:
     """Expression: the column names in a header line. A file without one has no columns."""
     return f"coalesce({csv_cells.split_cells(header_line)}, array())"
@@ -63,24 +76,31 @@ def read_inbox(inbox: DataFrame, feeds: Sequence[Feed] = FEEDS, lines_per_block:
 def read_paths(spark: SparkSession, paths: str | list[str], feed: Feed) -> CsvLines:
     """Lines of one feed's files or folders on storage. Spark splits large files among tasks.
 
-    A file's id is a hash of its path and its modification time, which also stands for its time of arrival.
+    A file's id is a hash of its path and its modification time, which also stands for its time of arrival. A path
+    that names no file is an error.
     """
-    lines = _stored_lines(spark, paths).selectExpr(
-        "xxhash64(file_name, received_at) AS file_id", f"{quoted([feed.name])} AS feed", "*"
+    paths = [paths] if isinstance(paths, str) else paths
+    listed = _listing(spark, paths)
+    lines = _stored_lines(spark, paths)
+    blocks = _blocks(lines)
+    # A file without a header gets one null line, so that it is judged like the others.
+    blank = listed.join(blocks.where("size > 0"), "file_name", "left_anti")
+    described = blocks.unionByName(blank, allowMissingColumns=True).selectExpr(
+        "*", "xxhash64(file_name, received_at) AS file_id", f"{quoted([feed.name])} AS feed"
     )
-    key = ["file_id", "feed", "block"]
-    in_file = Window.partitionBy("file_id").orderBy("block")
-    blocks = (
-        lines.groupBy(*key)
-        .agg(*exprs("count(*) AS size", "min(position) AS start", "min_by(line, position) AS first_line"))
-        .select(
-            *key,
-            F.first("first_line").over(in_file).alias("header_line"),
-            (F.sum("size").over(in_file) - F.col("size") - F.col("start")).alias("shift"),
+    described, kept = checkpointed(_with_header(described, [feed])), [*FILE_COLUMNS, "width", "absent", "positions"]
+    numbered = (
+        lines.drop("received_at")
+        .join(broadcast_if_few(described, described.count() * _NARROW_ROWS_PER_BLOCK), ["file_name", "block"])
+        .selectExpr(
+            *kept,
+            f"{_without_line_end('value', 'place')} AS line",
+            "lines_before + coalesce(position - start, size) AS record_no",
         )
+        .where(f"width > 0 AND NOT {csv_cells.is_blank('line')}")
     )
-    numbered = lines.join(_with_header(blocks, [feed]), key).withColumn("record_no", F.expr("position + shift"))
-    return CsvLines(numbered.drop("block", "position", "shift"), [feed])
+    headless = described.where("block IS NULL").selectExpr(*kept, "string(NULL) AS line", "0L AS record_no")
+    return CsvLines(numbered.unionByName(headless), [feed])
 
 
 def parse_records(source: CsvLines) -> DataFrame:
@@ -127,22 +147,49 @@ def scan_csv(inbox: DataFrame, feed: Feed) -> DataFrame:
     return records_of(parse_records(read_inbox(inbox, [feed])), feed)
 
 
-def _stored_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """The lines that are not blank, with their `block` of the file and a `position` that runs on within it.
+def _listing(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The `file_name` of every file, from the listing that Spark holds. A scan would skip the empty ones."""
+    names = set()
+    for path in paths:
+        names.update(name.replace(":///", ":/") for name in files_under(spark, path))
+    return small_table(spark, {"file_name": "string"}, zip(names))
 
-    A file without any gets one null line, so that it is judged like the others.
-    """
-    text = spark.read.text(paths, lineSep="\n")
-    filled = text.selectExpr(
+
+def _stored_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Every line's `value` and `block` of its file. `place` runs on over all lines, `position` over those not blank."""
+    lines = spark.read.text(list(paths), lineSep="\n").selectExpr(
         "replace(_metadata.file_path, ':///', ':/') AS file_name",
         "CAST(_metadata.file_modification_time AS timestamp_ntz) AS received_at",
+        "_metadata.file_size",
         "_metadata.file_block_start AS block",
-        r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
-    ).where(f"NOT {csv_cells.is_blank('line')}")
-    lines = checkpointed(filled.withColumn("position", F.monotonically_increasing_id()))
-    listed = small_table(spark, {"file_name": "string"}, ([path.replace(":///", ":/")] for path in text.inputFiles()))
-    blank = listed.join(lines.select("file_name").distinct(), "file_name", "left_anti")
-    return lines.unionByName(blank.selectExpr("*", "0L AS block", "0L AS position"), allowMissingColumns=True)
+        "value",
+        "monotonically_increasing_id() AS place",
+        r"if(ltrim(value) IN ('', '\r'), NULL, monotonically_increasing_id()) AS position",
+    )
+    with settings(spark, {"spark.sql.files.openCostInBytes": str(_OPEN_COST_BYTES)}):
+        return checkpointed(lines)
+
+
+def _blocks(lines: DataFrame) -> DataFrame:
+    """Each block's `size` and `start`, its file's header and `lines_before` it, and the place of an `unended` line."""
+    in_file = Window.partitionBy("file_name").orderBy("block")
+    sizes = exprs("count(position) AS size", "min(position) AS start", "sum(octet_length(value) + 1) AS bytes")
+    ends = exprs("min_by(struct(value, place), position) AS first", "max(place) AS last")
+    # The reader drops line feeds and the three bytes of a byte order mark. The file's size tells if one was missing.
+    lacks_line_feed = (F.col("file_size") - F.sum("bytes").over(in_file)).isin(-1, 2)
+    return (
+        lines.groupBy("file_name", "received_at", "file_size", "block")
+        .agg(*sizes, *ends)
+        .withColumn("unended", F.when(F.lead("block").over(in_file).isNull() & lacks_line_feed, F.col("last")))
+        .withColumn("header_line", F.first(F.expr(_without_line_end("first.value", "first.place")), True).over(in_file))
+        .withColumn("lines_before", F.sum("size").over(in_file) - F.col("size"))
+        .drop("file_size", "bytes", "first", "last")
+    )
+
+
+def _without_line_end(value: str, place: str) -> str:
+    """Expression: a line without the carriage return before its line feed."""
+    return rf"if(endswith({value}, '\r') AND NOT {place} <=> unended, left({value}, length({value}) - 1), {value})"
 
 
 def _loaded_columns(feeds: Sequence[Feed]) -> dict[str, str]:

@@ -2,9 +2,23 @@
 
 from uuid import uuid4
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 
+def files_under(spark: SparkSession, path: str) -> list[str]:
+    """The data files that a path names. If there are none, the path is taken for a mistake."""
+    try:
+        files = spark.read.text(path).inputFiles()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        files = []
+    if not files:
+        raise FileNotFoundError(f"There is no file at {path}")
+    return files
+
+
 class Location:
     """A file or folder on a local disk, HDFS or an object store."""
 

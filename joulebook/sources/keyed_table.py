@@ -1,42 +1,51 @@
-"""Upserts into Parquet that write only the changed rows."""
+"""Upserts into Parquet: a table is partitioned by a hash of its key, and a batch rewrites the buckets it touches."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from joulebook.functions.expressions import exprs
+from joulebook.session import shuffle_partitions
+from joulebook.sources.scratch import checkpointed
 from joulebook.sources.table_set import TableSet
 
-# Bounds what `KeyedTable.read` broadcasts: at most this many integers, however many keys are asked for.
-KEY_BUCKETS = 2**22
+
+def bucket_count(tables: TableSet, wanted: int | None = None) -> int:
+    """The number of buckets of a set's keyed tables. The first call fixes it, by default at the shuffle partitions."""
+    return tables.notes.setdefault("buckets", wanted or shuffle_partitions(tables.spark))
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table of a `TableSet` with one row per key, the one written last. Null is a key value like any other."""
+    """A table of a `TableSet` with one row per key. Null is a key value like any other.
+
+    Rows that agree in the `bucketed_by` columns, by default the whole key, lie in the same bucket.
+    """
 
     name: str
     key: tuple[str, ...]
-
-    def read(self, tables: TableSet, covering: DataFrame | None = None) -> DataFrame:
-        """The current rows, or just enough of them to include all that agree with a row of `covering`.
-
-        `covering` holds some of the key columns. Rows are picked by a hash of those while the table is scanned,
-        so the rest of the table is never shuffled. A few other keys come along, each with all its rows.
-        """
-        rows = tables[self.name]
-        if covering is not None:
-            bucket = F.pmod(F.xxhash64(*covering.columns), F.lit(KEY_BUCKETS))
-            wanted = F.broadcast(covering.select(bucket.alias("_bucket")).distinct())
-            rows = rows.join(wanted, bucket == F.col("_bucket"), "left_semi")
-        return (self._newest(rows) if len(tables.folders(self.name)) > 1 else rows).drop("_version")
-
-    def upsert(self, tables: TableSet, changes: DataFrame) -> None:
-        """Insert or replace rows, at most once in a transaction. `changes` has one row per key."""
-        tables.fold(self.name, self._newest)
-        tables.write({self.name: changes.withColumn("_version", F.lit(tables.version + 1))}, "append")
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        newest = (f"max_by({name}, _version) AS {name}" for name in rows.columns if name not in self.key)
-        return rows.groupBy(*self.key).agg(*exprs(*newest)).select(*rows.columns)
+    bucketed_by: tuple[str, ...] = ()
+
+    def bucket(self, tables: TableSet) -> Column:
+        """The number of a row's bucket."""
+        return F.pmod(F.xxhash64(*(self.bucketed_by or self.key)), F.lit(bucket_count(tables)))
+
+    def upsert(self, tables: TableSet, changes: DataFrame) -> DataFrame:
+        """Insert or replace rows, given once per key. Returns the new content of the rewritten buckets."""
+        newest = [f"max_by({name}, _is_new) AS {name}" for name in changes.columns if name not in self.key]
+        return self._rewrite(tables, changes, newest)
+
+    def merge(self, tables: TableSet, offers: DataFrame, winners: Sequence[str]) -> DataFrame:
+        """Keep per key what the aggregates `winners` pick from the offers and the stored row. Returns as `upsert`."""
+        return self._rewrite(tables, offers.groupBy(*self.key).agg(*exprs(*winners)), winners)
+
+    def _rewrite(self, tables: TableSet, changes: DataFrame, aggregates: Sequence[str]) -> DataFrame:
+        rows, bucket = checkpointed(changes).withColumn("_is_new", F.lit(True)), self.bucket(tables)
+        touched = {number for (number,) in rows.select(bucket).distinct().collect()}
+        if self.name in tables:
+            rows = rows.unionByName(tables.read_buckets(self.name, touched).withColumn("_is_new", F.lit(False)))
+        by_key = rows.withColumn("bucket", bucket).repartition("bucket").groupBy("bucket", *self.key)
+        tables.replace_buckets(self.name, by_key.agg(*exprs(*aggregates)), touched)
+        return tables.read_buckets(self.name, touched)

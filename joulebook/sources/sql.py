@@ -19,9 +19,8 @@ def _typed_records(feed: Feed) -> str:
     return f"SELECT file_id, record_no, {columns} FROM loaded_cell WHERE feed = '{feed.name}' GROUP BY ALL"
 
 
-CSV_TABLES = rf"""
+_PARSED_FILES = rf"""
 loaded_column(feed, column_name, kind, needs_column, needs_value) AS (VALUES {_LOADED}),
-known_file AS (SELECT * FROM csv_files WHERE feed IN ('energy', 'education')),
 raw_line AS (
     SELECT file_id, feed, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no
     FROM (SELECT *, regexp_split_to_array(regexp_replace(csv_text, '^\x{{FEFF}}', ''), '\r?\n') AS lines
@@ -81,6 +80,18 @@ sound_record AS (
     UNION ALL SELECT 'education', file_id, country, year FROM sound_education
 )"""
 
+CSV_TABLES = f"known_file AS (SELECT * FROM csv_files WHERE feed IN ('energy', 'education')), {_PARSED_FILES}"
+
+# The same tables over the inbox and the bulk files together.
+ALL_CSV_TABLES = f"""
+known_file AS (
+    FROM (
+        SELECT 'file ' || file_id AS file_id, feed, received_at, csv_text FROM csv_files
+        UNION ALL
+        SELECT feed || bulk_id, feed, NULL, string_agg(piece, '' ORDER BY piece_id) FROM bulk_csv GROUP BY feed, bulk_id
+    ) WHERE feed IN ('energy', 'education')
+), {_PARSED_FILES}"""
+
 ENERGY_CSV_RECORDS = f"WITH {CSV_TABLES} SELECT * FROM energy_record"
 
 EDUCATION_CSV_RECORDS = f"WITH {CSV_TABLES} SELECT * FROM education_record"

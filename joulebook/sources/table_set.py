@@ -6,7 +6,7 @@ and no data is deleted or rewritten in place. One writer at a time is assumed.
 """
 
 import json
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from typing import Literal, Self, get_args
 from uuid import uuid4
@@ -27,15 +27,16 @@ def is_replacing(mode: Mode) -> bool:
     return mode == "replace"
 
 
+def _bucket_of(folder: str) -> int:
+    return int(folder.rpartition("=")[2])
+
+
 class TableSet:
     """The tables under one root, as of the latest version or a given one.
 
     `notes` holds a job's own bookkeeping, such as the last batch applied. It is published with the tables.
     """
 
-    max_parts = 16
-    large_bytes = 2**30
-
     def __init__(self, spark: SparkSession, root: str, version: int | None = None):
         self.spark = spark
         self.root = root
@@ -59,32 +60,35 @@ class TableSet:
         parts = self._tables[name]["parts"] if name in self else []
         return [part if ":/" in part else f"{self.root}/{part}" for part in parts]
 
-    def write(self, tables: Mapping[str, DataFrame], mode: Mode) -> None:
-        """Write rows to several tables. Others see them once the surrounding transaction ends."""
-        if is_replacing(mode):
-            self.drop(tables)
-        for name in tables:
-            self.fold(name)
-        self._append(tables)
+    def appended_to(self) -> list[str]:
+        """The names of the tables that consist of more than one `write`."""
+        return [name for name, table in self._tables.items() if table["parts"][1:] and "=" not in table["parts"][-1]]
 
-    def fold(self, name: str, reduce: Callable[[DataFrame], DataFrame] | None = None) -> None:
-        """Once a table has `max_parts` folders, rewrite the newest as one, so that small writes do not pile up.
+    def write(self, tables: Mapping[str, DataFrame], mode: Mode) -> None:
+        """Write rows to several tables. Others see them once the surrounding transaction ends.
 
-        An older folder is left alone while it is larger than all newer ones, so each row is rewritten only rarely.
-        One of `large_bytes` is rewritten only if `reduce` can drop rows from it.
+        A column that only the stored or only the appended rows have reads as null in the others.
         """
-        folders = self.folders(name)[-self.max_parts :]
-        if len(folders) < self.max_parts:
-            return
-        sizes = [Location(self.spark, folder).size() for folder in folders]
-        while len(sizes) > 2 and sizes[0] > sum(sizes[1:]):
-            del sizes[0]
-        while reduce is None and sizes and max(sizes) >= self.large_bytes:
-            del sizes[0]
-        if len(sizes) > 1:
-            rows = self._read(name, folders[-len(sizes) :])
-            self._append({name: reduce(rows) if reduce else rows})
-            del self._tables[name]["parts"][-len(sizes) - 1 : -1]
+        if is_replacing(mode):
+            self.drop(tables)
+        parts = {name: self._new_part(name) for name in tables}
+        side_by_side(self.spark, lambda name: tables[name].write.parquet(f"{self.root}/{parts[name]}"), tables)
+        for name, rows in tables.items():
+            earlier = self._tables.get(name, {"schema": {}, "parts": []})
+            schema = earlier["schema"] | dict(rows.dtypes)
+            self._tables[name] = {"schema": schema, "parts": [*earlier["parts"], parts[name]]}
+
+    def read_buckets(self, name: str, buckets: Collection[int]) -> DataFrame:
+        """Some buckets of a table that `replace_buckets` has written."""
+        return self._read(name, [folder for folder in self.folders(name) if _bucket_of(folder) in buckets])
+
+    def replace_buckets(self, name: str, rows: DataFrame, buckets: Collection[int]) -> None:
+        """Write a new folder for each of the `buckets`, which are all values of the rows' column `bucket`."""
+        part = self._new_part(name)
+        rows.write.parquet(f"{self.root}/{part}", partitionBy="bucket")
+        others = [old for old in self._tables[name]["parts"] if _bucket_of(old) not in buckets] if name in self else []
+        written = (f"{part}/bucket={bucket}" for bucket in sorted(buckets))
+        self._tables[name] = {"schema": dict(rows.drop("bucket").dtypes), "parts": [*others, *written]}
 
     def drop(self, names: Iterable[str]) -> None:
         """Leave tables out of the next version, where they exist. Earlier versions keep their files."""
@@ -93,7 +97,7 @@ class TableSet:
 
     def link(self, name: str, path: str, schema: Schema) -> None:
         """Make existing Parquet files the content of a table, without copying or ever changing them."""
-        self._tables[name] = {"schema": ddl(schema), "parts": [Location(self.spark, path).uri]}
+        self._tables[name] = {"schema": dict(schema), "parts": [Location(self.spark, path).uri]}
 
     @contextmanager
     def transaction(self) -> Iterator[Self]:
@@ -108,14 +112,10 @@ class TableSet:
         self.version += 1
 
     def _read(self, name: str, folders: list[str]) -> DataFrame:
-        return self.spark.read.schema(self._tables[name]["schema"]).parquet(*folders)
+        return self.spark.read.schema(ddl(self._tables[name]["schema"])).parquet(*folders)
 
-    def _append(self, tables: Mapping[str, DataFrame]) -> None:
-        parts = {name: f"{name}/v{self.version + 1}-{uuid4().hex}" for name in tables}
-        side_by_side(self.spark, lambda name: tables[name].write.parquet(f"{self.root}/{parts[name]}"), tables)
-        for name, rows in tables.items():
-            earlier = self._tables[name]["parts"] if name in self else []
-            self._tables[name] = {"schema": ddl(dict(rows.dtypes)), "parts": [*earlier, parts[name]]}
+    def _new_part(self, name: str) -> str:
+        return f"{name}/v{self.version + 1}-{uuid4().hex}"
 
     def _manifest(self, version: int) -> Location:
         return Location(self.spark, f"{self.root}/_versions/{version:010d}.json")

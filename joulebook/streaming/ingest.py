@@ -3,17 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from joulebook.analytics.figures import AREA_YEAR, area_figures
+from joulebook.analytics.figures import AREA_YEAR
 from joulebook.functions.expressions import any_present, exprs
-from joulebook.functions.measures import AGE_BAND, POPULATION
+from joulebook.functions.measures import AGE_BAND, HAS_COUNTRY_YEAR, POPULATION
 from joulebook.model import EDUCATION, FEEDS, SCHEMAS, source_columns
-from joulebook.operators.latest import greatest_row
+from joulebook.operators.latest import dated, greatest_row
 from joulebook.operators.reshape import union_all, unpivot_sources
 from joulebook.plans.feed_loads import unusable, usable
 from joulebook.plans.file_loads import write_typed_records
-from joulebook.sources.csv_files import files_of
+from joulebook.sources.csv_files import FILE_COLUMNS, files_of, files_with_ids
 from joulebook.sources.keyed_table import KeyedTable
-from joulebook.sources.scratch import staged
+from joulebook.sources.scratch import checkpointed, staged
 from joulebook.sources.table_set import TableSet
 from joulebook.sources.tables import Dataset, Tables
 from joulebook.streaming.runner import StreamJob, replay
@@ -23,19 +23,22 @@ class CsvIngest(StreamJob):
     """Loads arriving CSV files. Faulty ones are quarantined, and a text that was seen before is skipped.
 
     Texts are recognised by their SHA-256 in the table `seen_text`, so copies are dropped before any text is
-    shuffled or parsed.
+    shuffled or parsed. `skipped_file` lists each of them with the id of its `first_copy`.
     """
 
     inputs = {"csv_files": SCHEMAS["csv_files"]}
 
     def apply(self, tables: TableSet, batch: DataFrame) -> None:
-        files = files_of(batch, FEEDS)
-        texts = files.groupBy("feed", F.expr("unhex(sha2(coalesce(csv_text, ''), 256)) AS digest"))
-        unseen = texts.agg(F.min("file_id").alias("file_id"))
+        files, text = files_of(batch, FEEDS), ["feed", "digest"]
+        arrived = checkpointed(files.selectExpr(*FILE_COLUMNS, "unhex(sha2(coalesce(csv_text, ''), 256)) AS digest"))
+        unseen = arrived.groupBy(*text).agg(F.min("file_id").alias("first_copy"))
         if "seen_text" in tables:
-            unseen = unseen.join(tables["seen_text"], ["feed", "digest"], "left_anti")
+            unseen = unseen.join(tables["seen_text"], text, "left_anti")
         tables.write({"seen_text": unseen}, "append")
-        write_typed_records(tables, files.join(tables.last_written("seen_text"), "file_id", "left_semi"))
+        skipped = arrived.join(tables["seen_text"], text).where("file_id != first_copy")
+        tables.write({"skipped_file": skipped.select(*FILE_COLUMNS, "first_copy")}, "append")
+        first_copies = tables.last_written("seen_text").selectExpr("first_copy AS file_id")
+        write_typed_records(tables, files_with_ids(files, first_copies))
 
     def result(self, tables: TableSet) -> DataFrame:
         records = union_all(
@@ -55,42 +58,45 @@ class CsvIngest(StreamJob):
 class EnergyTotals(StreamJob):
     """Keeps each country's totals by source, in which a revision takes the place of the value it revises.
 
-    Spark's state holds the current value of every area and year. After a batch, only the areas that it touched
-    are added up again, and then their countries from the area totals. Nothing is subtracted, so no rounding
-    error builds up.
+    `area_figure` holds the current values of every area and year with their release times, and is the only state.
+    Each of its buckets has subtotals by country. A batch adds up the buckets that it rewrote, and then its
+    countries from their subtotals. Nothing is subtracted, so no rounding error builds up.
     """
 
     measures = ("production", "consumption")
     inputs = {"energy_feed": [*AREA_YEAR, "released_at", *source_columns(*measures)]}
-    figures = KeyedTable("area_figure", tuple(AREA_YEAR))
-    area_totals = KeyedTable("area_total", ("country", "area", "source"))
-    totals = KeyedTable("country_total", ("country", "source"))
+    figures = KeyedTable("area_figure", tuple(AREA_YEAR), bucketed_by=("country", "area"))
+    subtotals = KeyedTable("subtotal", ("country", "source", "figure_bucket"), bucketed_by=("country",))
+    totals = KeyedTable("country_total", ("country", "source"), bucketed_by=("country",))
 
     def changes(self, streams: Tables) -> DataFrame:
-        return area_figures(streams["energy_feed"], source_columns(*self.measures))
+        values = (f"{dated(name, 'released_at')} AS {name}" for name in source_columns(*self.measures))
+        return streams["energy_feed"].where(HAS_COUNTRY_YEAR).selectExpr(*AREA_YEAR, *values)
 
     def apply(self, tables: TableSet, batch: DataFrame) -> None:
-        self.figures.upsert(tables, batch)
-        touched = tables.last_written(self.figures.name)
-        years = self.figures.read(tables, covering=touched.select("country", "area"))
-        amounts = unpivot_sources(years, AREA_YEAR, self.measures).where(any_present(self.measures))
-        renamed = {"year": "last_year", **{name: f"total_{name}" for name in self.measures}}
-        self._add_up(tables, self.area_totals, amounts.withColumnsRenamed(renamed))
-        self._add_up(tables, self.totals, self.area_totals.read(tables, covering=touched.select("country")))
+        columns = source_columns(*self.measures)
+        rewritten = self.figures.merge(tables, batch, [f"max({name}) AS {name}" for name in columns])
+        years = rewritten.withColumn("figure_bucket", self.figures.bucket(tables)).selectExpr(
+            "country", "figure_bucket", "year AS last_year", *(f"{name}.value AS {name}" for name in columns)
+        )
+        totals = {f"total_{name}": name for name in self.measures}
+        amounts = unpivot_sources(years, ["country", "figure_bucket", "last_year"], totals).where(any_present(totals))
+        subtotals = self._added_up(amounts, self.subtotals).join(batch.select("country").distinct(), "country")
+        self.totals.upsert(tables, self._added_up(self.subtotals.upsert(tables, subtotals), self.totals))
 
     def result(self, tables: TableSet) -> DataFrame:
-        return self.totals.read(tables)
+        return tables[self.totals.name]
 
-    def _add_up(self, tables: TableSet, target: KeyedTable, parts: DataFrame) -> None:
+    def _added_up(self, parts: DataFrame, target: KeyedTable) -> DataFrame:
         sums = (f"sum(total_{name}) AS total_{name}" for name in self.measures)
-        target.upsert(tables, parts.groupBy(*target.key).agg(*exprs(*sums, "max(last_year) AS last_year")))
+        return parts.groupBy(*target.key).agg(*exprs(*sums, "max(last_year) AS last_year"))
 
 
 class EducationUpsert(StreamJob):
     """Keeps each cohort's latest released figures and how many rows it got. Unusable rows are quarantined.
 
-    Spark's state holds each cohort's winner, so a batch never reads the table. Unusable rows pass by the
-    aggregate in the same stream, so that both tables are published together.
+    Spark's state holds each cohort's winner and count. Unusable rows pass by the aggregate in the same stream,
+    so that both tables are published together.
     """
 
     inputs = {"education_feed": SCHEMAS["education_feed"]}
@@ -111,7 +117,7 @@ class EducationUpsert(StreamJob):
             self.cohorts.upsert(tables, rows.where("set_aside IS NULL").drop("set_aside"))
 
     def result(self, tables: TableSet) -> DataFrame:
-        return self.cohorts.read(tables)
+        return tables[self.cohorts.name]
 
 
 def run_stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

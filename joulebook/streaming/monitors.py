@@ -29,7 +29,7 @@ class _RunningAggregate(StreamJob):
         self.table.upsert(tables, batch)
 
     def result(self, tables: TableSet) -> DataFrame:
-        return self.table.read(tables)
+        return tables[self.table.name]
 
 
 class LateDeliveries(_RunningAggregate):
@@ -113,7 +113,7 @@ class RenewablesRank(_RunningAggregate):
 
     def apply(self, tables: TableSet, batch: DataFrame) -> None:
         super().apply(tables, batch)
-        means = self.table.read(tables)
+        means = tables[self.table.name]
         scores = {
             name: means.where(f"feed = '{feed}'").withColumnRenamed("mean", name)
             for name, feed in self.scores.items()

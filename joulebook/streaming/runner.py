@@ -10,6 +10,7 @@ from joulebook.model import SCHEMAS, ddl
 from joulebook.operators.batches import arrival_windows
 from joulebook.session import settings, side_by_side
 from joulebook.sources.files import Location
+from joulebook.sources.keyed_table import bucket_count
 from joulebook.sources.scratch import scratch_path, temporary_folder
 from joulebook.sources.table_set import TableSet
 from joulebook.sources.tables import Dataset, Tables, with_finite_numbers
@@ -57,8 +58,8 @@ def start(
     With an `interval` such as "1 minute" the query runs until it is stopped. Without one it works off what
     has arrived and ends. Either way it goes on from the progress saved under `output`.
 
-    The first start fixes into how many partitions the state is split, by default the session's number of shuffle
-    partitions. Spark never merges them, and each one writes its own files in every batch.
+    The first start fixes into how many partitions the state and the keyed tables are split, by default the
+    session's number of shuffle partitions. They are never merged, and each one has its own files.
     """
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
@@ -71,6 +72,7 @@ def start(
             batch.write.format("noop").mode("append").save()
             return
         with tables.transaction():
+            bucket_count(tables, state_partitions)
             job.apply(tables, batch)
             tables.notes["batch_id"] = batch_id
 

@@ -5,13 +5,13 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from joulebook.model import FOREIGN_KEYS, ID_COLUMNS, WAREHOUSE_SCHEMAS
+from joulebook.model import FOREIGN_KEYS, ID_COLUMNS, WAREHOUSE_SCHEMAS, Feed
 from joulebook.operators.reshape import stack, union_all
 from joulebook.sources.files import Location
 from joulebook.sources.scratch import scratch_path
 from joulebook.sources.table_set import TableSet
 from joulebook.sources.tables import Dataset, small_table, with_finite_numbers
-from joulebook.warehouse.normalize import FirstIds, unseen_countries
+from joulebook.warehouse.normalize import ROWS_PER_RECORD, FirstIds, unseen_countries
 
 
 class Warehouse(TableSet):
@@ -46,6 +46,10 @@ class Warehouse(TableSet):
         self.notes = {"next_ids": dict.fromkeys(WAREHOUSE_SCHEMAS, 1)}
         self.write({name: self[name] for name in WAREHOUSE_SCHEMAS}, "replace")
 
+    def forget(self, feed: Feed) -> None:
+        """Drop a feed's facts, and the tables that tell where they came from and when they were released."""
+        self.drop([*ROWS_PER_RECORD[feed.name], f"{feed.name}_origin", f"{feed.name}_release"])
+
     def reserve_ids(self, counts: dict[str, int]) -> FirstIds:
         """Set aside a run of ids in each table, above all that are stored or referenced, and give its first.
 

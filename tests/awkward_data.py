@@ -39,6 +39,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "education_feed": _with_repeats(random, [_education_row(random) for _ in range(1500)]),
         "csv_files": _inbox(random),
         **_stored_tables(random),
+        "bulk_csv": _pieces(random),
     }
 
 
@@ -129,6 +130,17 @@ def _inbox(random: Random) -> list[dict]:
     ]
 
 
+def _pieces(random: Random) -> list[dict]:
+    """Files cut anywhere and shuffled. Both feeds use the same ids."""
+    pieces = []
+    for feed in (ENERGY, EDUCATION):
+        for bulk_id, damage in enumerate([0, 0, 0, 0.5]):
+            text = csv_text(random, feed, damage)
+            cuts = (text[start : start + 37] for start in range(0, len(text), 37))
+            pieces += [{"bulk_id": bulk_id, "feed": feed.name, "piece": piece} for piece in cuts]
+    return random.sample([{"piece_id": number, **piece} for number, piece in enumerate(pieces)], len(pieces))
+
+
 def _stored_tables(random: Random) -> dict[str, list[dict]]:
     """Ids start below zero, and references run past the last id of their table."""
 

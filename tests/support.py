@@ -3,6 +3,7 @@
 import io
 import math
 import os
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from contextlib import redirect_stdout
 from datetime import datetime, timedelta
@@ -13,7 +14,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from joulebook.model import SCHEMAS, ddl
+from joulebook.model import SCHEMAS, WAREHOUSE_SCHEMAS, ddl
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -57,6 +58,26 @@ def series(spark: SparkSession, column: str, values: dict[str, dict[int, float]]
     return table(spark, "education_feed" if column == "yr_sch" else "energy_feed", rows)
 
 
+def stored_tables(spark: SparkSession, coal: Mapping[str, dict], schooling: Mapping[str, dict]) -> dict[str, DataFrame]:
+    """A warehouse from lists of values by country and year. A coal amount is both produced and consumed."""
+    ids = {name: number for number, name in enumerate(sorted({*coal, *schooling}), 1)}
+
+    def records(values: Mapping[str, dict], id_columns: Sequence[str], columns: Sequence[str]) -> list[dict]:
+        flat = ((ids[name], year, value) for name in values for year in values[name] for value in values[name][year])
+        return [
+            {"country_id": country, "year": year} | dict.fromkeys(id_columns, number) | dict.fromkeys(columns, value)
+            for number, (country, year, value) in enumerate(flat)
+        ]
+
+    energy = records(coal, ["country_year_id", "coal_id", "source_id", "energy_id"], ["production", "consumption"])
+    rows = {
+        "country": [{"country_id": number, "country": name} for name, number in ids.items()],
+        **dict.fromkeys(["country_year", "source_link", "energy"], energy),
+        **dict.fromkeys(["cohort", "schooling"], records(schooling, ["cohort_id", "schooling_id"], ["years_total"])),
+    }
+    return {name: table(spark, name, rows.get(name, ())).coalesce(1) for name in WAREHOUSE_SCHEMAS}
+
+
 def write_table(path: Path, name: str, rows: Iterable[Mapping]) -> str:
     """A Parquet file. Like the real energy feed, it has no columns for electricity from fossil fuel."""
     rows = arrow_table(name, rows)
@@ -86,6 +107,12 @@ def physical_plan(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def shuffled_columns(rows: DataFrame) -> set[str]:
+    """The names of all columns that the plan's shuffles carry."""
+    inputs = re.findall(r"\) Exchange\nInput .*", physical_plan(rows))
+    return set(re.findall(r"(\w+)#", " ".join(inputs)))
+
+
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     arrow = (rows.select(*columns) if columns else rows).toArrow()
     return list(zip(*(column.to_pylist() for column in arrow.columns)))

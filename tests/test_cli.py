@@ -28,7 +28,9 @@ def test_from_csv_files_to_reports(spark, tmp_path, capsys):
         saved = spark.read.parquet(str(tmp_path / output / "01-consumo-educacao"))
         return tuples(saved.drop("country_id"))
 
-    assert run("rebuild", root, energy, education) == 0
+    assert run("rebuild", root, energy, education, "--reports", "consumption_per_school_year", tmp_path / "first") == 0
+    ratios = spark.read.parquet(str(tmp_path / "first" / "01-consumption_per_school_year"))
+    assert dict(tuples(ratios, "country", "per_school_year")) == {"Aland": 5 / 6.5, "Borea, Rep.": None}
     assert run("load", root, "energy", energy, "--mode", "append") == 0
     assert consumption("doubled") == [("Borea, Rep.", 14, None), ("Aland", 10, 6.5)]
     assert run("repair", root) == run("check", root) == run("export", root, tmp_path / "export") == 0
@@ -46,8 +48,11 @@ def test_an_adopted_warehouse_is_checked_extended_and_reset(spark, awkward_dir,
     assert run("check", root) == 1 and "missing_id" in capsys.readouterr().out
     assert run("inbox", root, f"{awkward_dir}/csv_files.parquet", "--batches", 1) == 0
     assert "held back" in capsys.readouterr().out
-    assert run("merge", root, "energy", f"{awkward_dir}/energy_feed.parquet") == 0
-    assert not current_energy_facts(Warehouse(spark, str(root))).isEmpty()
+    assert run("merge-energy", f"{awkward_dir}/energy_feed.parquet", tmp_path / "current") == 0
+    assert not current_energy_facts(TableSet(spark, str(tmp_path / "current"))).isEmpty()
+    assert run("merge-education", root, f"{awkward_dir}/energy_feed.parquet") == 1
+    assert run("add-oil", root, f"{awkward_dir}/energy_feed.parquet") == 0
+    assert run("repair-references", root) == run("compact", root) == run("check", root) == 0
     assert run("reset", root) == 0 and Warehouse(spark, str(root))["country"].isEmpty()
     assert not spark.read.parquet(f"{awkward_dir}/country.parquet").isEmpty()
 

@@ -12,6 +12,7 @@ from joulebook.plans.file_loads import judge_files
 from joulebook.session import settings
 from joulebook.sources.csv_files import list_faults, parse_records, read_inbox, read_paths, records_of, scan_csv
 from joulebook.sources.tables import small_table
+from joulebook.sources.unpacking import unpack_files
 from tests.awkward_data import csv_text
 from tests.support import assert_rows, inbox_rows, table, tuples
 
@@ -62,6 +63,13 @@ def test_lines(spark):
     assert evaluate(spark, csv_cells.split_lines, expected) == expected
 
 
+def test_the_first_line_of_every_short_text(spark):
+    characters = "a \r\n\N{ZERO WIDTH NO-BREAK SPACE}"
+    texts = [None, *("".join(text) for length in range(6) for text in product(characters, repeat=length))]
+    expected = {text: next(iter(lines), None) for text, lines in evaluate(spark, csv_cells.split_lines, texts).items()}
+    assert evaluate(spark, csv_cells.first_line, texts) == expected
+
+
 def test_integers(spark):
     readable = {"2010": 2010, " +007 ": 7, "-2147483648": -(2**31), "0" * 30 + "1": 1}
     expected = readable | dict.fromkeys(["2010.5", "2010.0", "1e3", "2147483648", "", " ", "-", "1 0", "\t1", "1\n"])
@@ -108,7 +116,9 @@ def test_blocks_do_not_change_the_records(spark, lines_per_block):
 
 
 def test_files_on_storage_read_like_inbox_texts_even_when_split_or_compressed(spark, tmp_path):
-    texts = [*(csv_text(Random(seed), EDUCATION, 0.4) for seed in range(12)), "", " \n\n"]
+    texts = [*(csv_text(Random(seed), EDUCATION, 0.4) for seed in range(12)), "", " \n\n", "\r"]
+    cut_after_return = ["year\r", "year\r\n1\r\n1\r", "year\n1\n \r", "year\r\n" + "1\r\n" * 300 + "1\r"]
+    texts += [mark + text for text in cut_after_return for mark in ("", "\N{ZERO WIDTH NO-BREAK SPACE}")]
     for number, text in enumerate(texts, 1):
         content = text.encode()
         name, content = (f"{number} a.csv.gz", gzip.compress(content)) if number < 3 else (f"{number} a.csv", content)
@@ -119,3 +129,16 @@ def test_files_on_storage_read_like_inbox_texts_even_when_split_or_compressed(sp
         from_storage = parse_records(read_paths(spark, str(tmp_path), EDUCATION))
         number = r"bigint(regexp_extract(file_name, r'/(\d+)[^/]*$'))"
         assert_rows(from_storage.selectExpr(number, *compared), tuples(from_inbox.selectExpr("file_id", *compared)))
+
+
+def test_unpacked_files_are_the_same_byte_for_byte(spark, tmp_path):
+    text = "\N{ZERO WIDTH NO-BREAK SPACE}country,year\r\nS\N{LATIN SMALL LETTER A WITH TILDE}o Dune,2000\r"
+    pieces = [{"piece_id": n, "bulk_id": 1, "feed": "education", "piece": piece} for n, piece in enumerate(text)]
+    inbox = table(spark, "csv_files", [*inbox_rows("energy", text, None), *inbox_rows("other", text, first_id=3)])
+    paths = unpack_files(inbox, table(spark, "bulk_csv", pieces[::-1]).repartition(3), tmp_path.as_uri())
+    assert paths == {feed: f"{tmp_path.as_uri()}/{feed}" for feed in ("energy", "education")}
+    assert {str(file.relative_to(tmp_path)): file.read_bytes().decode() for file in tmp_path.glob("*/*")} == {
+        "energy/file_1.csv": text,
+        "energy/file_2.csv": "",
+        "education/bulk_1.csv": text,
+    }

@@ -1,10 +1,9 @@
 """What loads, merges and repairs leave in the warehouse. The CSV texts are made up, and some broken on purpose."""
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from joulebook.model import EDUCATION, ENERGY, WAREHOUSE_SCHEMAS
-from joulebook.plans import exports, feed_loads, file_loads, maintenance, revisions
+from joulebook.plans import exports, feed_loads, file_loads, integrity, maintenance, migrations, revisions
 from joulebook.plans.dry_run import preview_load
 from joulebook.quality.constraints import check_foreign_keys, check_not_null, check_unique
 from joulebook.sources.csv_files import parse_records, read_inbox, read_paths, records_of
@@ -51,6 +50,34 @@ def test_files_replace_facts_only_if_all_are_sound(spark, warehouse):
     assert coal_facts(warehouse) == [("Chile", 1), ("Chile", 7)]
 
 
+def test_a_replacing_load_from_a_wrong_path_fails_and_changes_nothing(spark, warehouse, tmp_path):
+    file_loads.load_files(warehouse, energy_files(spark, SOUND))
+    empty, sound = tmp_path / "empty", tmp_path / "sound.csv"
+    empty.mkdir()
+    sound.write_text(SOUND)
+    for paths in (str(empty), str(tmp_path / "absent"), [str(sound), str(empty)]):
+        with pytest.raises(FileNotFoundError):
+            file_loads.load_paths(warehouse, {"energy": paths}, "replace")
+    with pytest.raises(FileNotFoundError):
+        file_loads.load_files(warehouse, energy_files(spark), "replace")
+    with pytest.raises(FileNotFoundError):
+        feed_loads.load_feed(warehouse, ENERGY, str(empty), "replace")
+    with pytest.raises(file_loads.FaultyFilesError, match="absent_column country"):
+        feed_loads.load_feed(warehouse, ENERGY, write_table(tmp_path / "other", "cohort", [{"year": 1}]), "replace")
+    assert published(warehouse).version == 1 and len(coal_facts(warehouse)) == 3
+
+    feed_loads.load_feed(warehouse, ENERGY, write_table(tmp_path / "no-rows", "energy_feed", []), "replace")
+    assert coal_facts(warehouse) == [] and "energy_origin" not in warehouse
+
+
+def test_two_replacing_loads_leave_one_origin_per_fact(spark, warehouse):
+    for _ in range(2):
+        file_loads.load_files(warehouse, energy_files(spark, SOUND), "replace")
+    key = "country_year_id"
+    assert_rows(tuples(warehouse["energy_origin"], key), tuples(warehouse["country_year"], key))
+    assert tuples(file_loads.load_progress(warehouse), "files", "records_loaded") == [(1, 3)]
+
+
 def test_loads_into_a_filled_warehouse_keep_its_rows_and_adopt_no_orphans(spark, awkward_dir):
     data, warehouse = Dataset(spark, awkward_dir), Warehouse.scratch(spark, awkward_dir)
     before, dangling = contents(warehouse), tuples(check_foreign_keys(warehouse))
@@ -84,7 +111,7 @@ def test_compaction_merges_the_folders_and_keeps_every_row(spark, awkward_dir):
 def test_a_failed_rebuild_leaves_the_old_tables(spark, awkward_dir, tmp_path):
     warehouse = Warehouse.scratch(spark, awkward_dir)
     before = contents(warehouse)
-    with pytest.raises(AnalysisException):
+    with pytest.raises(FileNotFoundError):
         feed_loads.rebuild_from_feeds(warehouse, f"{awkward_dir}/energy_feed.parquet", str(tmp_path / "absent"))
     assert contents(published(warehouse)) == before
 
@@ -137,9 +164,9 @@ def test_a_stopped_load_resumes_with_other_batches_and_then_has_nothing_to_do(sp
     assert len(coal_facts(warehouse)) == 3
 
     file_loads.load_pending(published(warehouse), inbox, batches=2)
-    assert len(coal_facts(warehouse)) == 6 and published(warehouse).version == 2
+    assert len(coal_facts(warehouse)) == 6 and published(warehouse).version == 3
     file_loads.load_pending(published(warehouse), inbox, batches=4)
-    assert published(warehouse).version == 2
+    assert published(warehouse).version == 3
 
 
 def test_a_faulty_file_is_quarantined_and_leaves_published_records_alone(spark, warehouse):
@@ -149,15 +176,16 @@ def test_a_faulty_file_is_quarantined_and_leaves_published_records_alone(spark,
     assert tuples(warehouse["quarantined_file"], "csv_text") == [(FAULTY,)]
 
 
-def test_late_older_rows_and_replayed_batches_write_nothing(spark, warehouse):
+def test_late_older_rows_and_replayed_batches_change_nothing(spark, warehouse):
     def batch(released: int, amount: float):
         row = {"country": "A", "year": 2000, "released_at": day(released), "coal_production": amount}
         return table(spark, "energy_feed", [row, {"country": "A"}])
 
     revisions.merge_energy_revisions(warehouse, batch(2, 5.0))
+    merged = tuples(revisions.current_energy_facts(warehouse))
     for unchanged in (batch(1, 9.0), batch(2, 5.0)):
         revisions.merge_energy_revisions(warehouse, unchanged)
-        assert warehouse.last_written("current_energy").isEmpty()
+        assert_rows(revisions.current_energy_facts(warehouse), merged)
     revisions.merge_energy_revisions(warehouse, batch(3, None))
     coal = revisions.current_energy_facts(warehouse).where("source = 'coal'")
     assert tuples(coal, "production", "released_at") == [(None, day(3))]
@@ -172,11 +200,76 @@ def test_a_second_education_merge_changes_nothing(spark, awkward_dir):
     revisions.merge_education_revisions(warehouse, feed)
     assert contents(warehouse) == once
     merged = warehouse["merged_cohort"]
-    assert_rows(tuples(warehouse["schooling"].join(merged, "cohort_id"), "cohort_id"), tuples(merged, "cohort_id"))
+    for name in ("schooling", "attainment"):
+        assert_rows(tuples(warehouse[name].join(merged, "cohort_id"), "cohort_id"), tuples(merged, "cohort_id"))
     assert check_unique(warehouse, {}).isEmpty()
     assert_rows(check_foreign_keys(warehouse), dangling)
 
 
+def test_an_older_education_release_never_wins_until_the_facts_are_replaced(spark, warehouse, tmp_path):
+    def merged(released: int, years: float) -> list[tuple]:
+        row = {"country": "A", "year": 2000, "agefrom": 15, "ageto": 24, "pop": 1.0, "released_at": day(released)}
+        feed = table(spark, "education_feed", [{**row, "yr_sch": years, "lu": 10 * years}])
+        revisions.merge_education_revisions(published(warehouse), feed)
+        return tuples(views.education_facts(published(warehouse), one_to_one=True), "years_total", "pct_none")
+
+    assert merged(500, 6.0) == merged(100, 9.0) == [(6, 60)]
+    no_rows = write_table(tmp_path / "feed", "education_feed", [])
+    feed_loads.load_feed(published(warehouse), EDUCATION, no_rows, "replace")
+    assert merged(100, 9.0) == [(9, 90)]
+
+
+def test_oil_is_added_once_and_again_only_for_rows_loaded_later(spark, awkward_dir):
+    warehouse, feed = Warehouse.scratch(spark, awkward_dir), Dataset(spark, awkward_dir)["energy_feed"]
+    before, dangling = contents(warehouse), tuples(check_foreign_keys(warehouse))
+    migrations.add_oil_source(warehouse, feed)
+    once, version = contents(warehouse), warehouse.version
+    assert {row[:-1] for row in once["country_year"]} == before["country_year"]
+    assert all(len(once[name] - before[name]) == len(before["country_year"]) for name in ("source_link", "energy"))
+    migrations.add_oil_source(warehouse, feed)
+    assert published(warehouse).version == version
+
+    file_loads.load_files(warehouse, energy_files(spark, SOUND))
+    oil = table(spark, "energy_feed", [{"country": "peru", "year": 2000, "oil_production": 4.0}])
+    migrations.add_oil_source(warehouse, oil)
+    assert all(once[name] <= rows for name, rows in contents(warehouse).items())
+    later = migrations.oil_facts(warehouse).join(warehouse["energy_origin"], "country_year_id")
+    assert_rows(tuples(later, "record_no", "oil_production"), [(1, None), (2, 4.0), (3, None)])
+    assert_rows(check_foreign_keys(warehouse), dangling)
+    assert check_unique(warehouse, {}).isEmpty()
+
+
+def test_orphans_take_with_them_only_what_nothing_else_needs(spark, tmp_path):
+    # Country 9, cohort 8, link 99 and energy row 77 do not exist. Link 30 is shared, and link 40 was never used.
+    headers = [(1, 1, 30, 99), (2, 9, 20, 30), (3, 9, 99, None)]
+    links = [(20, 2, 2), (30, 77, None), (40, None, 2)]
+    stored = {
+        "country": [{"country_id": 1}],
+        "cohort": [{"cohort_id": 1, "country_id": 1}, {"cohort_id": 2, "country_id": 9}],
+        "schooling": [{"schooling_id": n, "cohort_id": n, "years_total": n / 2} for n in (1, 2, 8)],
+        "country_year": [dict(zip(["country_year_id", "country_id", "gas_id", "wind_id"], row)) for row in headers],
+        "source_link": [dict(zip(WAREHOUSE_SCHEMAS["source_link"], link)) for link in links],
+        "energy": [{"energy_id": n} for n in (2, 5)],
+        "electricity": [{"electricity_id": 2}],
+    }
+    warehouse = Warehouse.scratch(spark, write_dataset(tmp_path, stored))
+    assert sorted(tuples(integrity.repair_references(warehouse))) == [
+        ("cohort", 2, "orphan", []),
+        ("country_year", 1, "cleared", ["wind_id"]),
+        ("country_year", 2, "orphan", []),
+        ("country_year", 3, "orphan", []),
+        ("energy", 2, "cascade", []),
+        ("schooling", 2, "cascade", []),
+        ("schooling", 8, "orphan", []),
+        ("source_link", 20, "cascade", []),
+        ("source_link", 30, "cleared", ["energy_id"]),
+    ]
+    once = contents(published(warehouse))
+    assert once["source_link"] == {(30, None, None), (40, None, 2)}
+    assert_rows(tuples(warehouse["schooling_removed"], "years_total", "action"), [(1, "cascade"), (4, "orphan")])
+    assert integrity.repair_references(warehouse).isEmpty() and contents(warehouse) == once
+
+
 def test_repair_removes_only_what_nothing_else_reaches(spark, tmp_path):
     # Rows 2 and 3 are copies of row 1. Row 4 shares row 3's link, and the unused link 50 shares row 2's electricity.
     headers = [(1, 2000, 10), (2, 2000, 20), (3, 2000, 30), (4, 2001, 30)]

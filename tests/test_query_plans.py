@@ -5,12 +5,18 @@ import re
 import pytest
 
 from joulebook.analytics import energy
+from joulebook.model import FEEDS
 from joulebook.operators.joins import as_lookup
+from joulebook.plans.dry_run import preview_load
+from joulebook.plans.file_loads import pending_batches
 from joulebook.quality import files
 from joulebook.reports import questions
 from joulebook.session import settings
 from joulebook.sources import csv_files
-from tests.support import physical_plan
+from joulebook.sources.tables import Dataset
+from joulebook.warehouse.normalize import ROWS_PER_RECORD
+from joulebook.warehouse.store import Warehouse
+from tests.support import physical_plan, shuffled_columns
 from tests.test_sql_agreement import ANALYSES
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -29,6 +35,34 @@ def test_years_and_columns_reach_the_scans(spark, awkward_dir):
     assert "production:" in read and not re.search("consumption|years_primary|age_band|electricity_share", read)
 
 
+def test_the_variation_report_scans_each_table_once(spark, awkward_dir):
+    plan = physical_plan(questions.run_education_variation(spark, awkward_dir))
+    scanned = re.findall(r"ReadSchema: struct<(\w+):", plan)
+    assert scanned.count("source_id") == 1 and len(scanned) == 7
+
+
+def test_building_the_correlation_report_starts_no_job(spark, awkward_dir):
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "building")
+    questions.run_source_education_correlation(spark, awkward_dir)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert not jobs("building")
+
+
+@pytest.mark.parametrize("feed", FEEDS)
+def test_feed_rows_get_their_ids_without_a_shuffle(spark, awkward_dir, feed):
+    preview = preview_load(Warehouse.scratch(spark), feed, Dataset(spark, awkward_dir).path(feed.table))
+    _, *children = ROWS_PER_RECORD[feed.name]
+    assert not any(shuffled_columns(preview.tables[name]) for name in children)
+
+
+def test_finding_the_pending_files_shuffles_no_text(spark, awkward_dir, warehouse):
+    inbox = Dataset(spark, awkward_dir)["csv_files"]
+    warehouse.write({"file_log": inbox.select("file_id").limit(5)}, "append")
+    shuffled = shuffled_columns(csv_files.read_inbox(next(pending_batches(warehouse, inbox, 2))).lines)
+    assert "block" in shuffled and "csv_text" not in shuffled
+
+
 def test_top_producers_are_cut_down_before_the_shuffle(spark, awkward_dir):
     assert re.search(r"rank\(.*\), 10, Partial", physical_plan(energy.run_top_producers(spark, awkward_dir)))
 

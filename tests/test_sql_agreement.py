@@ -4,7 +4,17 @@ import pytest
 
 from joulebook.analytics import education, energy, rankings, relations
 from joulebook.analytics import sql as analytics_sql
-from joulebook.plans import dry_run, exports, feed_loads, file_loads, maintenance, reporting, revisions
+from joulebook.plans import (
+    dry_run,
+    exports,
+    feed_loads,
+    file_loads,
+    integrity,
+    maintenance,
+    migrations,
+    reporting,
+    revisions,
+)
 from joulebook.plans import sql as plan_sql
 from joulebook.quality import anomalies, constraints, files, names, profile
 from joulebook.quality import sql as quality_sql
@@ -15,7 +25,7 @@ from joulebook.sources import sql as source_sql
 from joulebook.streaming import ingest, monitors
 from joulebook.streaming import sql as streaming_sql
 from joulebook.warehouse import sql as warehouse_sql
-from tests.support import assert_matches_sql, tuples
+from tests.support import assert_matches_sql, data_dir, tuples
 
 ANALYSES = {
     questions.run_education_variation: report_sql.EDUCATION_VARIATION,
@@ -62,7 +72,10 @@ ANALYSES = {
     rankings.run_renewables_rank_by_decade: analytics_sql.RENEWABLES_RANK_BY_DECADE,
     rankings.run_renewables_education_fronts: analytics_sql.RENEWABLES_EDUCATION_FRONTS,
 }
-JOBS_AND_THEIR_STEPS = {
+WRITING_JOBS = {
+    file_loads.run_load_csv_paths: plan_sql.TOTALS_OF_ALL_FILES,
+    reporting.run_csv_to_reports: plan_sql.HEADLINES_OF_ALL_FILES,
+    integrity.run_repair_references: plan_sql.REFERENCE_REPAIRS,
     file_loads.run_load_energy: plan_sql.LOADED_ENERGY,
     file_loads.run_load_education: plan_sql.LOADED_EDUCATION,
     file_loads.run_validated_publish: plan_sql.PUBLISHED_FILES,
@@ -85,6 +98,8 @@ JOBS_AND_THEIR_STEPS = {
     monitors.run_stream_late_deliveries: streaming_sql.LATE_DELIVERIES,
     monitors.run_stream_feed_pairing: streaming_sql.READY_COUNTRY_YEARS,
     monitors.run_stream_renewables_rank: streaming_sql.RENEWABLES_RANKING,
+}
+STEPS = {
     dry_run.run_country_distinct: plan_sql.FEED_COUNTRIES,
     dry_run.run_optional_columns: plan_sql.ALL_ENERGY_MEASURES,
     dry_run.run_surrogate_keys: plan_sql.NEW_COHORT_IDS,
@@ -115,7 +130,7 @@ JOBS_AND_THEIR_STEPS = {
     workings.run_rank_schooling: report_sql.SCHOOLING_RANKS,
     workings.run_join_rankings: report_sql.BOTH_RANKS,
 }
-STATEMENTS = ANALYSES | JOBS_AND_THEIR_STEPS
+STATEMENTS = ANALYSES | WRITING_JOBS | STEPS
 
 
 @pytest.mark.parametrize("job", STATEMENTS)
@@ -130,6 +145,19 @@ def test_on_sample_data_with_the_plans_of_large_data(spark, sample_dir, job):
     assert_matches_sql(job(spark, sample_dir), sample_dir, ANALYSES[job])
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("job", WRITING_JOBS)
+def test_loads_merges_and_streams_with_the_plans_of_large_data(spark, job):
+    folder = data_dir("sf0.001")
+    assert_matches_sql(job(spark, folder), folder, WRITING_JOBS[job])
+
+
+def test_oil_gives_each_energy_record_its_own_link(spark, awkward_dir):
+    result = migrations.run_add_oil_source(spark, awkward_dir)
+    records = assert_matches_sql(result.drop("oil_id"), awkward_dir, plan_sql.BACKFILLED_OIL)
+    assert len(set(tuples(result, "oil_id")) - {(None,)}) == records
+
+
 def test_rebuild_gives_each_name_its_own_id(spark, awkward_dir):
     result = file_loads.run_rebuild_warehouse(spark, awkward_dir)
     countries = assert_matches_sql(result.drop("country_id"), awkward_dir, plan_sql.REBUILT_COUNTRY_TOTALS)

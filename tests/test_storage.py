@@ -7,6 +7,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
 
+from joulebook.session import settings
 from joulebook.sources.keyed_table import KeyedTable
 from joulebook.sources.scratch import saved, scratch_root, staged
 from joulebook.sources.table_set import TableSet
@@ -60,34 +61,34 @@ def test_the_latest_version_is_found_among_many(spark, tables):
         assert TableSet(spark, tables.root).notes == {"progress": version}
 
 
-def test_small_appends_are_folded_without_rewriting_the_bulk_of_a_table(spark, tables):
-    tables.max_parts = 4
-    tables.write({"a": spark.range(100_000)}, "replace")
-    (bulk,) = tables.folders("a")
-    for number in range(1, 8):
-        tables.write({"a": spark.range(number, numPartitions=1)}, "append")
-        assert tables.last_written("a").count() == number
-    assert tables["a"].count() == 100_028 and tables.folders("a")[0] == bulk and len(tables.folders("a")) <= 4
+def test_an_append_may_lack_a_column_or_bring_a_new_one(spark, tables):
+    tables.write({"a": spark.range(1).selectExpr("'new' AS note")}, "append")
+    assert_rows(tables["a"], [(0, None), (None, "new")])
 
 
-def test_large_appends_are_never_rewritten(spark, tables):
-    tables.max_parts, tables.large_bytes = 2, 10_000
-    for _ in range(3):
-        tables.write({"large": spark.range(10_000)}, "append")
-    assert len(tables.folders("large")) == 3
-
-
-def test_upserts_replace_whole_rows_and_are_folded_from_time_to_time(spark, tables):
-    tables.max_parts = 3
+def test_upserts_replace_whole_rows(spark, tables):
     keyed, expected = KeyedTable("keyed", ("key",)), {}
-    for changes in [{"a": 1, None: 1}, {"a": None}, {"b": 3, None: 3}, {"b": 4}, {}, {"c": 6}]:
+    for changes in [{}, {"a": 1, None: 1}, {"a": None}, {"b": 3, None: 3}, {"b": 4}, {}, {"c": 6}]:
         with tables.transaction():
             keyed.upsert(tables, small_table(spark, {"key": "string", "value": "int"}, changes.items()))
         expected |= changes
-        assert_rows(keyed.read(tables), expected.items())
-        assert len(tables.folders("keyed")) <= 3
-    wanted = small_table(spark, {"key": "string"}, zip([None, None, "b", "unknown"]))
-    assert_rows(keyed.read(tables, covering=wanted), [(None, 3), ("b", 4)])
+        assert_rows(TableSet(spark, tables.root)["keyed"], expected.items())
+
+
+def test_a_batch_of_one_key_reads_and_writes_one_bucket(spark, tables):
+    keyed = KeyedTable("keyed", ("id",))
+    keyed.upsert(tables, spark.range(1000).selectExpr("id", "0 AS value"))
+    before = set(tables.folders("keyed"))
+    (bucket,) = spark.range(7, 8).select(keyed.bucket(tables)).first()
+    # The other buckets are made unreadable on purpose.
+    for folder in before:
+        if not folder.endswith(f"={bucket}"):
+            (Path(folder) / "broken.parquet").write_text("no Parquet")
+    with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        rewritten = keyed.upsert(tables, spark.range(7, 8).selectExpr("id", "1 AS value"))
+    after = set(tables.folders("keyed"))
+    assert len(before) == len(after) == 8 and len(after - before) == 1
+    assert tuples(rewritten.where("value = 1")) == [(7, 1)] and 50 < rewritten.count() < 200
 
 
 def test_saving_never_overwrites(spark, tmp_path):

@@ -88,9 +88,11 @@ def test_a_text_loads_once_however_often_it_is_sent(spark, catch_up, output):
     # Made-up files. The second is broken on purpose.
     sound, faulty = "country,year\nA,2000\nA,2000", "country,year\nA,soon"
     catch_up(CsvIngest(), csv_files=inbox_rows("energy", sound, sound, faulty))
-    result = catch_up(CsvIngest(), csv_files=inbox_rows("energy", sound, "country,year\nA,1990", first_id=4))
+    result = catch_up(CsvIngest(), csv_files=inbox_rows("energy", sound, "country,year\nA,1990", faulty, first_id=4))
     assert_rows(result, [("energy", "A", 2, 3, 1990, 2000)])
-    assert tuples(TableSet(spark, str(output))["quarantined_file"], "csv_text") == [(faulty,)]
+    tables = TableSet(spark, str(output))
+    assert tuples(tables["quarantined_file"], "csv_text") == [(faulty,)]
+    assert_rows(tuples(tables["skipped_file"], "file_id", "first_copy"), [(2, 1), (4, 1), (6, 3)])
 
 
 def test_a_country_year_is_ready_only_once_both_sides_have_come(catch_up):
