@@ -10,13 +10,12 @@ from joulebook.session import shuffle_partitions
 from joulebook.sources.scratch import checkpointed
 
 MIN_ROWS_PER_SPLIT = 100
-# Of rows that hold a few integers. 100 TB in files of 128 MB are 800,000 files.
-MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_BYTES = 64 << 20
 
 
-def broadcast_if_few(narrow: DataFrame, count: int) -> DataFrame:
-    """Mark a table of `count` narrow rows for broadcast, unless it is so long that the join has to shuffle."""
-    return F.broadcast(narrow) if count <= MAX_BROADCAST_ROWS else narrow
+def broadcast_if_few(rows: DataFrame, count: int, row_bytes: int = 32) -> DataFrame:
+    """Mark a table of `count` rows for broadcast, unless it is so large that the join has to shuffle."""
+    return F.broadcast(rows) if count * row_bytes <= MAX_BROADCAST_BYTES else rows
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:

@@ -33,7 +33,7 @@ def read_numbered(spark: SparkSession, path: str, schema: Schema) -> Numbered:
     """Read Parquet files and number the rows by their place in them, without a copy or a shuffle of the rows.
 
     A hash and a row count per file are collected, which is less than the listing that Spark holds anyway. The
-    files' first numbers are broadcast, up to `MAX_BROADCAST_ROWS` files.
+    files' first numbers are broadcast for up to two million files, which at 128 MB each are 250 TB.
     """
     placed = (
         spark.read.schema(ddl(schema))

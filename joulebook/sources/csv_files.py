@@ -25,8 +25,8 @@ LINES_PER_BLOCK = 2000
 
 # Opening a file costs no more than parsing this much of it. Spark's default would leave large files in few tasks.
 _OPEN_COST_BYTES = 16_384
-# What describes a block, with its path and its columns' positions, is as large as so many rows of a few integers.
-_NARROW_ROWS_PER_BLOCK = 10
+# What describes a block of a file: mostly its path and its columns' positions.
+_BLOCK_ROW_BYTES = 512
 
 
 @dataclass(frozen=True)
@@ -91,7 +91,7 @@ def read_paths(spark: SparkSession, paths: str | list[str], feed: Feed) -> CsvLi
     described, kept = checkpointed(_with_header(described, [feed])), [*FILE_COLUMNS, "width", "absent", "positions"]
     numbered = (
         lines.drop("received_at")
-        .join(broadcast_if_few(described, described.count() * _NARROW_ROWS_PER_BLOCK), ["file_name", "block"])
+        .join(broadcast_if_few(described, described.count(), _BLOCK_ROW_BYTES), ["file_name", "block"])
         .selectExpr(
             *kept,
             f"{_without_line_end('value', 'place')} AS line",
