@@ -45,7 +45,7 @@ GROUP BY doc_id, held_out, n
 """
 
 _SMOOTHING = 0.5
-_PARTS = "n_tokens bigint, n_known bigint, log_counts double, score double, rare array<string>"
+_PARTS = "n_tokens bigint, n_known bigint, gain double, score double, rare array<string>"
 
 
 @dataclass(frozen=True)
@@ -68,7 +68,7 @@ class LanguageModel:
         """
         distinct, n_words = self.words.selectExpr("count(*)", "coalesce(sum(count), 0)").first()
         train_tokens, kinds = n_words + self.n_texts, distinct + (self.n_texts > 0)
-        log_total = number(np.log10(train_tokens + _SMOOTHING * (kinds + 1)))
+        unknown = number(np.log10(_SMOOTHING / (train_tokens + _SMOOTHING * (kinds + 1))))
 
         measure = partial(_measure, self.vocabulary, self.log_probs, self._commonest(common_words), self.n_texts)
         measured = docs.select("doc_id", over_texts(measure, _PARTS).alias("parts")).select("doc_id", "parts.*")
@@ -77,14 +77,14 @@ class LanguageModel:
             texts.selectExpr("row", "explode(rare) AS word")
             .join(self.words.hint("shuffle_hash"), "word")
             .groupBy("row")
-            .agg(*exprs("count(*) AS rare_known", f"sum(log10(count + {number(_SMOOTHING)})) AS rare_log_counts"))
+            .agg(*exprs("count(*) AS rare_known", f"sum(log10(1 + count / {number(_SMOOTHING)})) AS rare_gain"))
         )
         return texts.join(rare, "row", "left").selectExpr(
             "doc_id",
             "n_tokens",
             "n_known + coalesce(rare_known, 0) AS n_known",
             f"{train_tokens}L AS train_tokens",
-            f"log_counts + coalesce(rare_log_counts, 0) - n_tokens * {log_total} AS base_score",
+            f"n_tokens * {unknown} + gain + coalesce(rare_gain, 0) AS base_score",
             "score",
         )
 
@@ -116,17 +116,16 @@ def train_language_model(docs: DataFrame, vocabulary_path: str | None = None, it
 def _measure(
     vocabulary: Vocabulary, log_probs: np.ndarray, common: pa.Table, end_count: int, texts: pa.Array
 ) -> dict[str, np.ndarray | pa.Array]:
-    """Each text's lattice score, its sums over the common words and the end mark, and its other words."""
+    """Each text's lattice score, what its common words and end mark `gain` over unknown ones, and its other words."""
     bag = word_bag(pc.ascii_lower(texts))
     lattice = bag.sum_by_text(word_log_likelihoods(vocabulary, log_probs[None], bag.distinct)[0]) + log_probs[END]
     counts = common["count"].take(pc.index_in(bag.distinct, common["word"])).fill_null(0).to_numpy()
-    log_counts = bag.sum_by_text(np.where(counts > 0, np.log10(counts + _SMOOTHING), 0))
     is_rare = (counts == 0)[bag.word]
     n_words, n_rare = (np.bincount(text, minlength=len(texts)) for text in (bag.text, bag.text[is_rare]))
     return {
         "n_tokens": n_words + 1,
         "n_known": n_words - n_rare + (end_count > 0),
-        "log_counts": log_counts + np.log10(end_count + _SMOOTHING),
+        "gain": bag.sum_by_text(np.log10(1 + counts / _SMOOTHING)) + np.log10(1 + end_count / _SMOOTHING),
         "score": lattice / np.log(10),
         "rare": pa.ListArray.from_arrays(offsets_of(n_rare).astype(np.int32), bag.distinct.take(bag.word[is_rare])),
     }
