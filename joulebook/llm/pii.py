@@ -1,11 +1,14 @@
-"""Personal data by bootstrapped contextual extraction, after Brin (1998) and Pantel and Pennacchiotti (2006).
+"""Personal data by bootstrapped contextual extraction, after Brin (1998) and Collins and Singer (1999).
 
-Regular expressions find the seeds: e-mail addresses, IP addresses, card numbers and phone numbers. The words around
-each seed, and around every other token that could be an identifier, give lexical patterns. Confidence then flows
-through the graph of patterns and instances: a pattern is trusted if what fills it is mostly known, and what else
-fills a trusted pattern becomes known. Everything is a built-in Spark function, and the texts are read once.
+Regular expressions find the seeds: e-mail addresses, IP addresses, card numbers and phone numbers. Each seed, and
+every other token that could be an identifier, gives lexical patterns: the words around it, and how it is spelled.
+Confidence then flows through the graph of patterns and instances: a pattern is trusted if what fills it is mostly
+known, and what else fills a trusted pattern becomes known. Everything is a built-in Spark function, and the texts
+are read once.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +22,7 @@ DISCOVERED = "identifier"
 
 # Lookbehinds and possessive quantifiers change no match, but keep long runs linear and free of recursion.
 _TOKEN = r"[\p{L}\p{N}_@%+.-]"
+_GROUP = r"[0-9]{1,6}+(?![\p{L}\p{N}_@]|\.[0-9])"
 _EXPRESSIONS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}",
@@ -26,7 +30,7 @@ _EXPRESSIONS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
     # A number in groups, or a token of six or more characters with a digit, an at sign or an underscore.
     DISCOVERED: (
-        rf"(?<!{_TOKEN})(?:[+(]?[0-9][\x20().0-9-]{{5,30}}[0-9](?![\p{{L}}\p{{N}}_@])"
+        rf"(?<!{_TOKEN})(?:[+(]?{_GROUP}(?:[\x20()-]{{1,2}}{_GROUP}){{2,7}}"
         rf"|(?=[\p{{L}}%+.-]*+[0-9_@]){_TOKEN}{{5,}}[\p{{L}}\p{{N}}])"
     ),
 }
@@ -34,12 +38,18 @@ _LUHN_SUM = (
     "aggregate(transform(split(reverse(digits), ''), (digit, i) -> int(digit) * (1 + i % 2)), 0, "
     "(total, term) -> total + if(term > 9, term - 9, term))"
 )
-_IS_VALID = f"""CASE kind
-    WHEN 'ip' THEN forall(split(value, '[.]'), part -> coalesce(try_cast(part AS int) <= 255, false))
-    WHEN 'card' THEN if(length(digits) BETWEEN 13 AND 19, {_LUHN_SUM} % 10 = 0, false)
-    WHEN 'phone' THEN length(digits) BETWEEN 9 AND 15
-    ELSE true END"""
+# What a match must pass to be a seed, in terms of its `value` and its `digits`.
+_CHECKS = {
+    "ip": "forall(split(value, '[.]'), part -> coalesce(try_cast(part AS int) <= 255, false))",
+    "card": f"if(length(digits) BETWEEN 13 AND 19, {_LUHN_SUM} % 10 = 0, false)",
+    "phone": "length(digits) BETWEEN 9 AND 15",
+}
+_IS_VALID = "CASE kind " + " ".join(f"WHEN '{kind}' THEN {check}" for kind, check in _CHECKS.items()) + " ELSE true END"
 _CONTEXT_CHARS = 60
+# A trusted pattern makes an instance this many times as likely, in odds, to be of its kind.
+_MIN_ODDS_RATIO = 3
+# Harmless instances that are assumed to exist outside every pattern, so that the odds there are always defined.
+_PRIOR_OTHERS = 10
 
 
 def mentions(docs: DataFrame) -> DataFrame:
@@ -67,7 +77,7 @@ def mentions(docs: DataFrame) -> DataFrame:
         .select(
             *exprs("doc_id", "kind", "i", "length(before) AS gap", "length(value) AS chars", f"{_IS_VALID} AS valid"),
             F.xxhash64(F.lower("value")).alias("instance"),
-            _patterns().alias("patterns"),
+            F.array_append(_contexts(), _spelling()).alias("patterns"),
         )
         .repartition("doc_id")
     )
@@ -85,9 +95,8 @@ def bootstrap(found: DataFrame, iterations: int, min_confidence: float, min_inst
     """Each known `instance` among the `mentions`: the seed kind that it `resembles`, its `confidence`, and the
     pattern that is the `evidence` for it. Seeds have confidence 1 and no evidence.
 
-    A pattern's precision for a kind is the summed confidence of its distinct instances of that kind, over their
-    number plus two. Its confidence is the part of that precision that goes beyond the kind's share among all other
-    instances. So copies of a text add nothing, and neither does a context such as "the _" that goes with anything.
+    Instances are distinct values, so copies of a text add nothing. An instance keeps the confidence of the best
+    pattern of the iteration that found it, so it cannot raise its own, and confidence falls with every step.
     """
     edges = checkpointed(found.selectExpr("instance", "explode(patterns) AS pattern").distinct())
     sizes = checkpointed(edges.groupBy("pattern").count().where(F.col("count") >= min_instances))
@@ -96,26 +105,18 @@ def bootstrap(found: DataFrame, iterations: int, min_confidence: float, min_inst
     common_instances = hot_keys(edges.groupBy("instance").count(), ["instance"])
 
     instances = checkpointed(found.groupBy("instance").agg(F.expr(f"min(nullif(kind, '{DISCOVERED}')) AS resembles")))
-    by_kind = dict(instances.groupBy("resembles").count().collect())
-    known = instances.dropna().selectExpr("*", "1D AS confidence", "CAST(NULL AS string) AS evidence")
-    n_seeds = "map(" + ", ".join(f"'{kind}', {by_kind.get(kind, 0)}L" for kind in SEED_KINDS) + ")[resembles]"
-    background = f"({n_seeds} - seeds) / ({sum(by_kind.values())}L - count + 2)"
-    n_known = sum(by_kind.values()) - by_kind.get(None, 0)
+    total = instances.count()
+    known, n_known = instances.dropna().selectExpr("*", "1D AS confidence", "string(NULL) AS evidence"), {}
     for _ in range(iterations):
-        trusted = (
-            salted_join(known, edges, ["instance"], ["pattern"], hot=common_instances)
-            .groupBy("pattern", "count", "resembles")
-            .agg(*exprs("sum(confidence) AS support", "count_if(evidence IS NULL) AS seeds"))
-            .withColumn("confidence", F.expr(f"round(1 - (1 - support / (count + 2)) / (1 - {background}), 9)"))
-            .where(f"confidence >= {number(min_confidence)}")
-            .select("pattern", "resembles", "confidence")
-        )
-        offers = salted_join(trusted, edges, ["pattern"], ["instance"], hot=common_patterns)
-        claims = known.unionByName(offers.selectExpr("instance", "resembles", "confidence", "pattern AS evidence"))
-        best = claims.groupBy("instance").agg(F.max(F.struct("confidence", "resembles", "evidence")).alias("best"))
-        known, n_before = checkpointed(best.select("instance", "best.*")), n_known
-        if (n_known := known.count()) == n_before:
+        n_before, n_known = n_known, dict(known.groupBy("resembles").count().collect())
+        if n_known == n_before:
             break
+        filled = salted_join(known, edges, ["instance"], ["pattern"], hot=common_instances)
+        trusted = _telling_patterns(filled, n_known, total).where(F.col("confidence") >= min_confidence)
+        best = F.max(F.struct("confidence", "resembles", F.col("pattern").alias("evidence"))).alias("best")
+        offers = salted_join(trusted, edges, ["pattern"], ["instance"], hot=common_patterns).groupBy("instance")
+        added = offers.agg(best).select("instance", "best.*").join(known, "instance", "left_anti")
+        known = checkpointed(known.unionByName(added))
     return known
 
 
@@ -138,8 +139,33 @@ def find_personal_data(
     return seeds.unionByName(added, allowMissingColumns=True).drop("instance")
 
 
-def _patterns() -> Column:
-    """Up to four contexts, such as "me at _", from the lower-case words `before` and `after` a match."""
+def _telling_patterns(filled: DataFrame, n_known: Mapping[str, int], total: int) -> DataFrame:
+    """The patterns that single out a kind, with their `confidence`, from the edges of the known instances.
+
+    Confidence is that of the pattern's instances of the kind, added up, over the number of all its instances plus
+    two. A pattern singles out a kind if the odds ratio is high, and more than two standard errors above even. So a
+    context such as "the _", which goes with anything, does not, even if most instances are of one kind.
+    """
+    of_kind = "map(" + ", ".join(f"'{kind}', {n}L" for kind, n in n_known.items()) + ")[resembles]"
+    table = ["hits", "count - hits", f"{of_kind} - hits", f"{total + _PRIOR_OTHERS}L - count - {of_kind} + hits"]
+    a, b, c, d = (f"({cell} + 0.5D)" for cell in table)
+    needed = f"greatest(ln({_MIN_ODDS_RATIO}), 2 * sqrt(1 / {a} + 1 / {b} + 1 / {c} + 1 / {d}))"
+    return (
+        filled.groupBy("pattern", "count", "resembles")
+        .agg(*exprs("sum(confidence) AS support", "count(*) AS hits"))
+        .where(f"ln({a} * {d} / ({b} * {c})) >= {needed}")
+        .selectExpr("pattern", "resembles", "round(support / (count + 2), 9) AS confidence")
+    )
+
+
+def _spelling() -> Column:
+    """The shape of a `value`, such as "+9 (999) 999-9999", with the seeds' checks that it passes."""
+    shape = F.regexp_replace(F.regexp_replace("value", r"\p{L}+", "a"), "[0-9]", "9")
+    return F.concat_ws(" ", shape, *(F.when(F.expr(check), f"<{kind}>") for kind, check in _CHECKS.items()))
+
+
+def _contexts() -> Column:
+    """Up to four patterns, such as "me at _", from the lower-case words `before` and `after` a match."""
     left, right = (
         F.regexp_extract_all(F.lower(cut(side, F.lit(_CONTEXT_CHARS))), F.lit(r"\p{L}+"), 0)
         for cut, side in ((F.right, "before"), (F.left, "after"))

@@ -52,7 +52,7 @@ def test_patterns_find_identifiers_that_lead_to_further_patterns(spark, as_if_la
     texts += [f"My handle is {name}." for name in [*handles, "heron_77"]] + ["greetings from HERON_77"]
     texts += [f"part number X{n}9999" for n in range(40)]
     # Copies of one text are a single instance, however many they are.
-    texts += ["sent by a@example.org"] * 150 + ["sent by model_42"]
+    texts += ["sent by a@example.org"] * 150 + ["sent by model_4x2"]
     found = find_personal_data(documents(spark, enumerate(texts))).where("kind = 'identifier'").collect()
     values = {texts[span.doc_id][span.start : span.end]: span for span in found}
     assert set(values) == {*handles, "heron_77", "HERON_77"} and len(found) == 2 * len(handles) + 2
@@ -60,6 +60,23 @@ def test_patterns_find_identifiers_that_lead_to_further_patterns(spark, as_if_la
     assert 0.6 <= values["heron_77"].confidence < values["owl_00"].confidence < 1
 
 
+def test_a_pattern_that_holds_all_instances_can_be_trusted(spark):
+    texts = [f"reach me at u{n}@example.org" for n in range(20)] + ["reach me at @night_owl"]
+    found = find_personal_data(documents(spark, enumerate(texts)), iterations=1).where("kind = 'identifier'")
+    assert_rows(tuples(found, "doc_id", "start", "end", "confidence"), [(20, 12, 22, 20 / 23)])
+
+
+def test_spellings_find_numbers_that_run_into_each_other_but_none_that_fail_their_check(spark):
+    random = Random(13)
+    numbers = (str(random.randrange(4 * 10**15, 5 * 10**15)) for _ in range(300))
+    cards = [number for number in numbers if is_valid("card", number)]
+    phones = [f"+1 (555) 010-{n:04d}" for n in range(30)]
+    texts = [f"{phones.pop()} {cards.pop()}", f"{cards.pop()} 10.0.0.1", "4111111111111112", *cards, *phones]
+    found = find_personal_data(documents(spark, enumerate(texts))).where("kind = 'identifier'")
+    expected = [(0, 0, 17, "phone"), (0, 18, 34, "card"), (1, 0, 16, "card")]
+    assert_rows(tuples(found, "doc_id", "start", "end", "resembles"), expected)
+
+
 def test_a_context_that_goes_with_everything_finds_nothing(spark):
     values = [f"u{n}@example.org" if n % 5 else f"model_{n}" for n in range(200)]
     texts = [f"{['the', 'and', 'of'][n % 3]} {value}" for n, value in enumerate(values)]
