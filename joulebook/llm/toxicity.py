@@ -27,6 +27,8 @@ from joulebook.operators.reshape import union_all
 from joulebook.sources.scratch import checkpointed
 
 THRESHOLD = 0.5
+# Every bag also holds this many unremarkable subwords, or one shared trigram could decide a text of a few words.
+PADDING = 200
 
 # The G statistic that chance exceeds about once in 100,000 times.
 _SIGNIFICANT = 20
@@ -67,7 +69,7 @@ class ToxicityModel:
         word, slot, sizes = _look_up(self.dictionary, bag.distinct)
         margins = self.embeddings @ np.diff(self.weights).ravel()
         above_shared = np.bincount(word, margins[slot] - margins[-1], len(sizes))
-        mean = margins[-1] + bag.sum_by_text(above_shared) / np.maximum(bag.sum_by_text(sizes), 1)
+        mean = margins[-1] + bag.sum_by_text(above_shared) / (bag.sum_by_text(sizes) + PADDING)
         return {"score": _second_class(mean + np.diff(self.bias))}
 
 
@@ -154,7 +156,7 @@ def _bags(dictionary: pd.Index, batches: Iterator[pa.RecordBatch]) -> Iterator[p
             slots = slot[ranges(offsets_of(hits)[bag.word], hits[bag.word])]
             cells, counts = np.unique(np.repeat(bag.text, hits[bag.word]) * width + slots, return_counts=True)
             text, slots = np.divmod(cells, width)
-            shares = counts / bag.sum_by_text(sizes)[text]
+            shares = counts / (bag.sum_by_text(sizes)[text] + PADDING)
             bounds = offsets_of(np.bincount(text, minlength=len(texts))).astype(np.int32)
             yield pa.record_batch(
                 {

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from joulebook.llm.subwords import NGRAM_SIZES, subwords
-from joulebook.llm.toxicity import run_toxicity, train_toxicity
+from joulebook.llm.toxicity import PADDING, run_toxicity, train_toxicity
 from joulebook.sources.tables import small_table
 from tests.llm.support import ODD_ROWS, corpus_sql, documents, odd_documents, prose
 from tests.support import physical_plan, tuples
@@ -40,7 +40,8 @@ def test_subword_keys_stand_for_the_character_ngrams():
 
 def test_the_score_is_the_softmax_of_the_mean_embedding(spark, model):
     text = f"{prose(Random(9), 45)} snotgoblix"
-    odds = np.exp(model.embeddings[model.dictionary.get_indexer(keys_of(text.split()))].mean(0) @ model.weights + model.bias)
+    bag = [*model.dictionary.get_indexer(keys_of(text.split())), *[-1] * PADDING]
+    odds = np.exp(model.embeddings[bag].mean(axis=0) @ model.weights + model.bias)
     assert tuples(model.score(documents(spark, [(1, text)])), "score") == [(pytest.approx(odds[1] / odds.sum()),)]
 
 
@@ -51,6 +52,11 @@ def test_unseen_misspellings_are_caught_without_a_shuffle(spark, model):
     assert tuples(kept, "doc_id") == [(0,)] and "Exchange" not in physical_plan(kept)
 
 
+def test_a_short_text_needs_an_insult_and_not_just_a_few_of_its_letters(spark, model):
+    scored = model.score(documents(spark, enumerate(["grand", "a snow", "snotgoblix!"])))
+    assert tuples(scored, "predicted") == [(0,), (0,), (1,)]
+
+
 def test_odd_rows_and_empty_tables(spark, model):
     docs = odd_documents(spark)
     found = tuples(model.score(docs), "doc_id", "score", "predicted", "name")
