@@ -27,7 +27,7 @@ from joulebook.sources.tables import small_table
 TOKENIZER = "byte_bpe_50k.json"
 
 _PIECE_FIELDS = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
-_PLACE_COLUMNS = ("length", "first_number", "end_number", "first_sequence", "first_offset", "repeats")
+_PLACE_COLUMNS = ("length", "first_number", "end_number", "first_sequence", "first_offset", "sequences")
 
 
 def pack(
@@ -64,8 +64,8 @@ def pack(
         .where("number >= first_number AND number < end_number")
         .selectExpr(
             *pieces.columns,
-            "first_sequence + (number - first_number) DIV repeats AS sequence_id",
-            "first_offset + (number - first_number) % repeats * length AS offset",
+            "first_sequence + (number - first_number) % sequences AS sequence_id",
+            "first_offset + (number - first_number) DIV sequences * length AS offset",
         )
     )
 
@@ -105,13 +105,16 @@ def _cut_pieces(
 
 
 def _places(layouts: list[Layout]) -> Iterator[tuple[int, ...]]:
-    """For each part of each layout, the range of numbers of the pieces that fill it. See `_PLACE_COLUMNS`."""
+    """For each part of each layout, the range of numbers of the pieces that fill it. See `_PLACE_COLUMNS`.
+
+    Copies of a piece have consecutive numbers, so a range is dealt round its sequences to keep them apart.
+    """
     placed: Counter[int] = Counter()
     first_sequence = 0
     for count, contents in layouts:
         offset = 0
         for length, repeats in contents:
-            yield length, placed[length], placed[length] + count * repeats, first_sequence, offset, repeats
+            yield length, placed[length], placed[length] + count * repeats, first_sequence, offset, count
             placed[length] += count * repeats
             offset += length * repeats
         first_sequence += count

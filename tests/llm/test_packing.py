@@ -95,6 +95,11 @@ def test_sequences_give_the_documents_back_however_the_input_is_partitioned(spar
     assert sorted(tuples(pack(documents(spark, rows).repartition(3), capacity=64))) == places
 
 
+def test_copies_of_a_document_go_to_different_sequences(spark):
+    rows = [(doc_id, "one two three") for doc_id in range(20) for _ in range(3)]
+    assert len(set(tuples(pack(documents(spark, rows), capacity=16), "doc_id", "sequence_id"))) == len(rows)
+
+
 def test_odd_rows_are_all_packed_and_an_empty_table_gives_nothing(spark):
     assert assert_packs(pack(odd_documents(spark)), ODD_ROWS) == 0
     assert pack(documents(spark, [])).isEmpty()
