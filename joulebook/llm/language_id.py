@@ -61,6 +61,7 @@ def train_identifier(
     """Learn each `lang` from its `text`. Rows in which either is null teach nothing.
 
     A language with more than `texts_per_language` texts is learned from about that many, picked by a hash of the text.
+    Copies of a text count once, so that one much repeated text cannot stand for its whole language.
     """
     vocabulary = read_vocabulary(vocabulary_path or tokenizer_file(VOCABULARY))
     labelled = docs.selectExpr("CAST(lang AS string)", "CAST(text AS string)").dropna()
@@ -74,8 +75,9 @@ def train_identifier(
         [(model, *language) for model, language in enumerate(sizes.items())],
     )
     sample = labelled.join(F.broadcast(models), "lang").where(f"pmod(xxhash64(text), size) < {texts_per_language}")
-    words = checkpointed(count_words(sample, pc.utf8_lower))
-    log_probs = fit_pieces(words, vocabulary, np.minimum(n_texts, texts_per_language), iterations)
+    words = checkpointed(count_words(sample.select("model", "text").distinct(), pc.utf8_lower))
+    # Where a text ends says nothing about its language, so no end marks are counted.
+    log_probs = fit_pieces(words, vocabulary, np.zeros_like(n_texts), iterations)
     return LanguageIdentifier(vocabulary, list(sizes), np.log(n_texts / n_texts.sum()), log_probs)
 
 

@@ -34,6 +34,11 @@ def test_the_end_of_a_long_text_counts_as_much_as_its_start(spark, identifier):
     assert tuples(identifier.identify(documents(spark, [(1, text)])), "lang_pred") == [("de",)]
 
 
+def test_copies_of_a_text_teach_no_more_than_the_text(spark):
+    flooded = train_identifier(documents(spark, TRAINING + [(6, "buy now", "en")] * 2000))
+    assert tuples(flooded.identify(documents(spark, [(1, "the weather in the garden")])), "lang_pred") == [("en",)]
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     docs = documents(spark, [(1, "a", "y"), (2, "a", "x")])
     assert tuples(train_identifier(docs, iterations=1).identify(docs), "lang_pred", "score") == [("x", 0.5)] * 2
