@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, PandasCogroupedOps, Window
 from pyspark.sql import functions as F
 
 from joulebook.session import shuffle_partitions
@@ -40,10 +40,9 @@ def hot_keys(sizes: DataFrame, key: Sequence[str], size: str = "count") -> DataF
     A key is hot if it has more rows than an average shuffle partition. So there are fewer hot keys than
     partitions, however large the table, and they can be broadcast.
     """
-    total = sizes.agg(F.sum(size)).first()[0] or 0
-    share = max(MIN_ROWS_PER_SPLIT, total / shuffle_partitions(sizes.sparkSession))
-    hot = sizes.where(F.col(size) > share).select(*key, F.ceil(F.col(size) / share).alias("_splits"))
-    return F.broadcast(checkpointed(hot))
+    share = F.greatest(F.sum(size) / shuffle_partitions(sizes.sparkSession), F.lit(MIN_ROWS_PER_SPLIT))
+    splits = F.ceil(F.col(size) / sizes.agg(share).scalar()).alias("_splits")
+    return F.broadcast(checkpointed(sizes.select(*key, splits).where("_splits > 1")))
 
 
 def salted_join(
@@ -70,6 +69,21 @@ def salted_join(
     return joined.where("_matched OR _splits IS NULL").drop("_salt", "_splits", "_matched")
 
 
+def in_portions(visitors: DataFrame, hosts: DataFrame, key: str, spread_by: str, size: int) -> PandasCogroupedOps:
+    """Group the `visitors` of each key in portions of about `size`, each with a copy of that key's few `hosts`.
+
+    No group grows with the number of visitors. Keys that only one side has are left out.
+    """
+    loads = visitors.groupBy(key).agg(F.ceil(F.count("*") / size).alias("portions"))
+    loads = checkpointed(loads.join(hosts, key, "left_semi"))
+    loads = broadcast_if_few(loads, loads.count())
+    dealt = visitors.join(loads, key).selectExpr(*visitors.columns, f"pmod(xxhash64({spread_by}), portions) AS portion")
+    # Both sides may stem from one table. Fresh aliases let Spark tell their columns apart.
+    own = (f"{name} AS {name}" for name in hosts.columns)
+    copied = hosts.join(loads, key).selectExpr(*own, "explode(sequence(0L, portions - 1)) AS portion")
+    return dealt.groupBy(key, "portion").cogroup(copied.groupBy(key, "portion"))
+
+
 def as_of_join(rows: DataFrame, history: DataFrame, key: Sequence[str], time: str, found_at: str) -> DataFrame:
     """Give each row the values of its key's latest `history` row that is not after it, or nulls.
 

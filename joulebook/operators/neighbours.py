@@ -8,7 +8,6 @@ tree and one portion of the points that come to it, so its memory does not depen
 
 import math
 import sys
-from collections.abc import Callable
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -17,7 +16,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from joulebook.operators.joins import as_lookup, broadcast_if_few
+from joulebook.operators.joins import as_lookup, broadcast_if_few, in_portions
 from joulebook.operators.reshape import union_all
 from joulebook.sources.scratch import checkpointed
 
@@ -120,24 +119,10 @@ def _nearest_rows(asking: np.ndarray, living: np.ndarray, radius: np.ndarray, co
     return nearest
 
 
-def _in_portions(
-    points: DataFrame, hosts: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str, cell_size: int
-) -> DataFrame:
-    """Apply `work` to the rows that `hosts` has for a cell, and to each bounded portion of the points in that cell."""
-    sizes = points.groupBy("cell").agg(F.ceil(F.count("*") / (CELLS_PER_PORTION * cell_size)).alias("portions"))
-    sizes = checkpointed(sizes.join(hosts, "cell", "left_semi"))
-    sizes = broadcast_if_few(sizes, sizes.count())
-    dealt = points.join(sizes, "cell").selectExpr(*points.columns, "pmod(xxhash64(point), portions) AS portion")
-    # Both sides may stem from one table. Fresh aliases let Spark tell their columns apart.
-    own = (f"{name} AS {name}" for name in hosts.columns)
-    copied = hosts.join(sizes, "cell").selectExpr(*own, "explode(sequence(0L, portions - 1)) AS portion")
-    return dealt.groupBy("cell", "portion").cogroup(copied.groupBy("cell", "portion")).applyInArrow(work, schema)
-
-
 def _descend(points: DataFrame, trees: DataFrame, cell_size: int) -> DataFrame:
     """Move the points of the cells that have a tree on to the smaller cells within their `radius`."""
     schema = ", ".join(f"{name} {kind}" for name, kind in [*points.dtypes, ("leaf", "long")])
-    moved = _in_portions(points, trees, _to_leaves, schema, cell_size)
+    moved = in_portions(points, trees, "cell", "point", CELLS_PER_PORTION * cell_size).applyInArrow(_to_leaves, schema)
     return checkpointed(moved.withColumn("cell", F.xxhash64("cell", "leaf")).drop("leaf"))
 
 
@@ -178,7 +163,8 @@ def _nearest_points(points: DataFrame, count: int, cell_size: int, tree_depth: i
         arrived.append(travelling.join(broadcast_if_few(trees.select("cell"), trees.count()), "cell", "left_anti"))
         travelling = _descend(travelling, trees, cell_size)
     visitors = union_all([*arrived, travelling]).where("cell != home").select("cell", "point", "vector", "radius")
-    return at_home.unionByName(_in_portions(visitors, residents, search, _FOUND, cell_size))
+    visits = in_portions(visitors, residents, "cell", "point", CELLS_PER_PORTION * cell_size)
+    return at_home.unionByName(visits.applyInArrow(search, _FOUND))
 
 
 def nearest_neighbours(items: DataFrame, count: int, cell_size: int = 1024, tree_depth: int = 12) -> DataFrame:
