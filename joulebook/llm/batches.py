@@ -21,19 +21,29 @@ def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise([*starts, len(sizes)]))
 
 
+def in_blocks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most the given length."""
+    return (batch[at : at + rows] for batch in batches for at in range(0, len(batch), rows))
+
+
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[slice, pa.Array]]:
     """Runs of whole texts of about `limit` bytes, each with its place in the batch. Null reads as empty."""
     texts = texts.fill_null("")
     return ((part, texts[part]) for part in slices(pc.binary_length(texts).to_numpy(), limit))
 
 
+def valid_text() -> Column:
+    """The `text` column as Python can read it: with U+FFFD in place of any bytes that are not UTF-8."""
+    return F.make_valid_utf8(F.col("text").cast("string")).alias("text")
+
+
 def over_texts(compute: Callable[[pa.Array], Mapping[str, np.ndarray | pa.Array]], fields: str) -> Column:
     """A struct with the given fields, computed from the `text` column slice by slice."""
 
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([pa.record_batch(compute(part)).to_struct_array() for _, part in text_slices(texts)])
 
-    return F.arrow_udf(apply, fields)(F.col("text").cast("string"))
+    return F.arrow_udf(apply, fields)(valid_text())
 
 
 def raw_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from joulebook.llm.batches import offsets_of, ranges, text_slices
+from joulebook.llm.batches import offsets_of, ranges, text_slices, valid_text
 from joulebook.llm.corpus import read_corpus, tokenizer_file
 from joulebook.llm.linear_grouping import Layout, plan_layouts
 from joulebook.llm.ordering import with_shuffled_offset
@@ -52,7 +52,7 @@ def pack(
     if capacity < 1 or groups < 1 or not 0 < large_share < 1:
         raise ValueError("capacity and groups must be positive, and large_share between 0 and 1")
     tokenizer = WordwiseTokenizer(tokenizer_path or tokenizer_file(TOKENIZER))
-    texts = docs.selectExpr("CAST(doc_id AS bigint)", "CAST(text AS string)")
+    texts = docs.select(F.col("doc_id").cast("bigint"), valid_text())
     cut = partial(_cut_pieces, tokenizer, capacity, end_id, keep_ids)
     pieces = checkpointed(texts.mapInArrow(cut, _PIECE_FIELDS + (", ids array<int>" if keep_ids else "")))
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from joulebook.functions.expressions import exprs, number
-from joulebook.llm.batches import offsets_of, over_texts, ranges, text_slices, word_bag
+from joulebook.llm.batches import offsets_of, over_texts, ranges, text_slices, valid_text, word_bag
 from joulebook.llm.corpus import in_fold, read_corpus
 from joulebook.llm.subwords import subwords
 from joulebook.operators.reshape import union_all
@@ -99,7 +99,7 @@ def _examples(docs: DataFrame, labels: DataFrame, per_class: int, seed: int) ->
     known = labels.select("doc_id", F.col("toxic").cast("int")).join(docs.select("doc_id"), "doc_id", "left_semi")
     draw = F.xxhash64(F.lit(seed), "doc_id")
     chosen = union_all(known.where(f"toxic = {label}").distinct().orderBy(draw).limit(per_class) for label in (0, 1))
-    texts = docs.selectExpr("doc_id", "CAST(text AS string)").dropna().join(F.broadcast(chosen), "doc_id")
+    texts = docs.select("doc_id", "text").dropna().join(F.broadcast(chosen), "doc_id").select(valid_text(), "toxic")
     return texts.groupBy("text").agg(F.expr("int(avg(toxic) >= 0.5) AS toxic")).withColumn("draw", F.xxhash64("text"))
 
 

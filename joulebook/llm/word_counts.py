@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from joulebook.llm.batches import split_words, text_slices
+from joulebook.llm.batches import split_words, text_slices, valid_text
 
 
 def count_words(texts: DataFrame, fold_case: Callable[[pa.Array], pa.Array]) -> DataFrame:
@@ -16,7 +16,7 @@ def count_words(texts: DataFrame, fold_case: Callable[[pa.Array], pa.Array]) ->
 
     Tasks count before the shuffle, so the commonest word is no more than one row from each.
     """
-    counted = texts.select(F.col("model").cast("int"), F.col("text").cast("string")).mapInArrow(
+    counted = texts.select(F.col("model").cast("int"), valid_text()).mapInArrow(
         partial(_count, fold_case), "model int, word string, count bigint"
     )
     return counted.groupBy("model", "word").agg(F.sum("count").alias("count"))
