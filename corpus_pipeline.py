@@ -4,37 +4,59 @@ Each stage takes `(spark, docs, sf_dir)` and works on all that the one before it
 columns that they were given. Null, empty and very long texts, ties and empty tables are treated as the stage's
 operator says. Rows without an id and repeated ids end at the second stage. The mix then repeats documents on
 purpose, under their own ids, and every such copy is packed.
+
+To write the sequences' token ids: spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
 """
 
+import argparse
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from joulebook.llm import line_dedup, mixing, packing, simhash, toxicity
 from joulebook.llm.corpus import read_corpus
+from joulebook.session import build_session
 from joulebook.sources.scratch import saved, temporary_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the documents that a classifier, trained on the folder's labelled documents, takes for toxic."""
+    """Remove the documents that a classifier, trained on the folder's labelled documents, takes for toxic.
+
+    Every row is judged by its whole text. Null and empty texts stay, and a score of exactly 0.5 goes.
+    """
     return toxicity.corpus_model(spark, sf_dir).drop_toxic(docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete the later copies of repeated runs of lines, and the documents of which nothing is left."""
+    """Delete the later copies of repeated runs of lines, and the documents of which nothing is left.
+
+    The copy in the document with the smallest id stays. Texts that were null or empty before stay as they are.
+    """
     return line_dedup.drop_repeated_lines(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose SimHash fingerprints are linked."""
+    """Keep the document with the smallest id of each group whose SimHash fingerprints are linked.
+
+    Null and blank texts have the same fingerprint, so one of them stays.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until the sources' words stand as 5, 2 and 1 in turn."""
+    """Repeat or leave out documents until the sources' words stand as 5, 2 and 1 in turn.
+
+    A null source comes last in that turn. Texts without words are never taken.
+    """
     return mixing.mix_sources(docs, mixing.cycled_weights(docs)).documents()
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and give each piece its place in a sequence of 2048 tokens."""
+    """Tokenize the documents and give each piece its place in a sequence of 2048 tokens.
+
+    Every row is packed, a null or empty text as the end token alone. Only longer documents are cut.
+    """
     return packing.pack(docs)
 
 
@@ -47,15 +69,35 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`, and return the packed pieces.
+@contextmanager
+def mixed_documents(spark: SparkSession, sf_dir: str) -> Iterator[DataFrame]:
+    """The folder's `documents` after all stages but the last. They can be read until the block ends.
 
-    Each stage's documents are written as Parquet under `spark.checkpoint.dir` and read again by the next. They are
-    removed at the end, since packing checkpoints what its result needs.
+    Each stage's documents are written as Parquet under `spark.checkpoint.dir` and read again by the next.
     """
     docs = read_corpus(spark, sf_dir)
-    *cleaning, (_, last) = STAGES
     with temporary_folder(spark, "corpus") as folder:
-        for name, stage in cleaning:
+        for name, stage in STAGES[:-1]:
             docs = saved(stage(spark, docs, sf_dir), f"{folder}/{name}")
-        return last(spark, docs, sf_dir)
+        yield docs
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply the stages to the folder's `documents`, and return the packed pieces, which rest on a checkpoint."""
+    _, last_stage = STAGES[-1]
+    with mixed_documents(spark, sf_dir) as docs:
+        return last_stage(spark, docs, sf_dir)
+
+
+def write_sequences(spark: SparkSession, sf_dir: str, output: str) -> None:
+    """As `run`, but write the training sequences themselves, with their token ids, as a new Parquet table."""
+    with mixed_documents(spark, sf_dir) as docs:
+        packing.sequences(packing.pack(docs, keep_ids=True)).write.parquet(output)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="folder to write the sequences to")
+    arguments = parser.parse_args()
+    write_sequences(build_session("corpus pipeline"), arguments.corpus, arguments.output)

@@ -4,12 +4,14 @@ from collections import Counter
 from random import Random
 
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from joulebook.llm.corpus import read_corpus
+from joulebook.llm.corpus import read_corpus, tokenizer_file
+from joulebook.llm.packing import TOKENIZER
 from joulebook.sources.scratch import saved
 from joulebook.sources.tables import small_table
-from tests.llm.support import documents, odd_documents, prose, words_of
+from tests.llm.support import ODD_ROWS, ODD_TEXTS, documents, odd_documents, prose, words_of
 from tests.support import tuples
 
 PASSAGE = prose(Random(0), 60)
@@ -48,9 +50,19 @@ def test_every_stage_takes_effect(spark, planted, tmp_path):
     assert sorted(tuples(corpus_pipeline.run(spark, planted))) == sorted(tuples(packed))
 
 
+def test_the_written_sequences_hold_clean_documents_only(spark, planted, tmp_path):
+    corpus_pipeline.write_sequences(spark, planted, str(tmp_path / "sequences"))
+    sequences = [ids for (ids,) in tuples(spark.read.parquet(str(tmp_path / "sequences")), "ids")]
+    text = "".join(Tokenizer.from_file(tokenizer_file(TOKENIZER)).decode_batch(sequences))
+    assert max(map(len, sequences)) <= 2048 and PASSAGE in text and "grumpwizzle" not in text
+
+
 def test_odd_rows_pass_all_stages(spark, planted, tmp_path):
-    packed = stage_results(spark, odd_documents(spark), planted, tmp_path)[-1]
-    assert 4 in dict(tuples(packed, "doc_id", "piece"))
+    results = stage_results(spark, odd_documents(spark), planted, tmp_path)
+    clean, shortened, distinct, mixed, packed = (Counter(row[0] for row in tuples(r, "doc_id")) for r in results)
+    assert clean == Counter(doc_id for doc_id, _ in ODD_ROWS) and shortened == Counter(list(ODD_TEXTS))
+    assert shortened - distinct == Counter([2, 3]) and 1 not in mixed and mixed[4] == 1
+    assert set(packed) == set(mixed) and packed[4] > 1
 
 
 def test_an_empty_table_stays_empty(spark, planted, tmp_path):
