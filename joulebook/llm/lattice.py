@@ -18,12 +18,12 @@ from sentencepiece import SentencePieceProcessor
 from joulebook.llm.batches import offsets_of, ranges, raw_bytes, slices
 
 VOCABULARY = "piece_bpe_32k.model"
-# A longer run without white space counts as several words of this many bytes, which bounds a lattice's depth.
-MAX_WORD_BYTES = 4096
 # The piece that ends a text. It has no bytes, so no word's lattice holds it.
 END = 0
 
 _LATTICE_BYTES = 1 << 18
+_PART_BYTES = 2048
+_RUN_UP_BYTES = 256
 
 
 class Vocabulary:
@@ -114,9 +114,9 @@ class Lattice:
 def word_log_likelihoods(vocabulary: Vocabulary, log_probs: np.ndarray, words: pa.Array) -> np.ndarray:
     """The natural log of each word's marginal probability, under each of the models in the rows of `log_probs`."""
     totals = np.zeros((len(log_probs), len(words)))
-    for word, lattice in _lattices(vocabulary, words):
+    for word, sign, lattice in _lattices(vocabulary, words):
         for total, model in zip(totals, log_probs):
-            np.add.at(total, word, lattice.forward(model)[lattice.final])
+            np.add.at(total, word, sign * lattice.forward(model)[lattice.final])
     return totals
 
 
@@ -148,21 +148,29 @@ def _expect(
         models = batch["model"].to_numpy()
         for model in np.unique(models):
             rows = batch.filter(models == model)
-            for word, lattice in _lattices(vocabulary, rows["word"]):
-                counts[model] += lattice.expected_counts(log_probs[model], rows["count"].to_numpy()[word])
-    cells = np.flatnonzero(counts)
+            for word, sign, lattice in _lattices(vocabulary, rows["word"]):
+                counts[model] += lattice.expected_counts(log_probs[model], sign * rows["count"].to_numpy()[word])
+    cells = np.flatnonzero(counts > 0)
     yield pa.record_batch({"cell": cells, "count": counts.flat[cells]})
 
 
-def _lattices(vocabulary: Vocabulary, words: pa.Array) -> Iterator[tuple[np.ndarray, Lattice]]:
-    """Lattices of bounded size over all bytes of the words, each with the word that each of its strings is from."""
+def _lattices(vocabulary: Vocabulary, words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, Lattice]]:
+    """Lattices of bounded size over all bytes of the words, with each string's word and the sign that it counts with.
+
+    A very long run without white space is cut into parts that are worked on side by side. The recursion soon
+    forgets where it began, so each later part starts with a run-up, whose own score is then subtracted. That way
+    the pieces that reach across a cut count too.
+    """
     data, bounds = raw_bytes(words)
     data, sizes = np.insert(data, bounds[:-1], ord(" ")), np.diff(bounds) + 1
-    parts = -(-sizes // MAX_WORD_BYTES)
-    word = np.repeat(np.arange(len(words)), parts)
-    starts = offsets_of(sizes)[word] + ranges(np.zeros_like(parts), parts) * MAX_WORD_BYTES
-    lengths = np.diff(starts, append=len(data))
+    n_parts = -(-sizes // _PART_BYTES)
+    word, part = np.repeat(np.arange(len(words)), n_parts), ranges(np.zeros_like(n_parts), n_parts)
+    cuts, later = offsets_of(sizes)[word] + part * _PART_BYTES, np.flatnonzero(part)
+    strings = np.append(np.arange(len(cuts)), later)
+    sign = np.repeat([1, -1], [len(cuts), len(later)])
+    starts = (cuts - np.sign(part) * _RUN_UP_BYTES)[strings]
+    lengths = np.append(cuts + np.diff(cuts, append=len(data)), cuts[later]) - starts
     longest_first = np.argsort(-lengths, kind="stable")
-    for part in slices(lengths[longest_first], _LATTICE_BYTES):
-        chosen = longest_first[part]
-        yield word[chosen], Lattice(vocabulary, data, starts[chosen], lengths[chosen])
+    for portion in slices(lengths[longest_first], _LATTICE_BYTES):
+        chosen = longest_first[portion]
+        yield word[strings[chosen]], sign[chosen], Lattice(vocabulary, data, starts[chosen], lengths[chosen])

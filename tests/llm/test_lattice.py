@@ -1,6 +1,7 @@
 """The recursions against listing every segmentation."""
 
 from collections import Counter
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,18 @@ def test_a_very_long_word_counts_whole_and_does_not_underflow():
     assert found[0, 0] == pytest.approx(log_probs[b" "] + 500_000 * log_probs[b"z"])
 
 
+@pytest.mark.parametrize("parts", [["the", "ing", "station", "er", "s"], "日本語の文章です漢", "ab"])
+def test_pieces_reach_across_the_cuts_in_a_long_run_without_spaces(parts):
+    vocabulary = read_vocabulary(tokenizer_file(VOCABULARY))
+    log_probs, word = dict(zip(vocabulary.pieces, np.log(vocabulary.prior))), "".join(Random(0).choices(parts, k=2500))
+    data, alpha = f" {word}".encode(), [0.0]
+    for stop in range(1, len(data) + 1):
+        pieces = ((start, data[start:stop]) for start in range(max(0, stop - 64), stop))
+        alpha.append(np.logaddexp.reduce([alpha[at] + log_probs[piece] for at, piece in pieces if piece in log_probs]))
+    found = word_log_likelihoods(vocabulary, np.log(vocabulary.prior)[None], pa.array([word]))
+    assert found[0, 0] == pytest.approx(alpha[-1], abs=1e-7)
+
+
 def test_an_iteration_counts_the_pieces_of_all_segmentations_by_their_weight(spark):
     rows = [(1, word, count) for count, word in enumerate(WORDS, 1)]
     expected = SMALL.prior.copy()
