@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from joulebook.functions.expressions import exprs, number, quoted, text_array
+from joulebook.functions.expressions import exprs, quoted, text_array
 from joulebook.llm.corpus import one_row_per_id, read_corpus
 from joulebook.operators.joins import hot_keys, salted_join
 from joulebook.sources.scratch import checkpointed

@@ -53,6 +53,10 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^ \t-\r]+", text or "")
 
 
+def corpus_texts(folder: str) -> list[tuple[int, str | None]]:
+    return corpus_sql(folder, "SELECT doc_id, text FROM documents")
+
+
 def corpus_sql(folder: str, statement: str) -> list[tuple]:
     """The rows that DuckDB gives for a statement over a corpus folder."""
     connection = duckdb.connect()

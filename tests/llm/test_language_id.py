@@ -56,7 +56,8 @@ def test_odd_rows_and_empty_tables(spark, identifier):
 
 
 def test_held_out_accuracy_on_the_sample_corpus(spark, sample_dir):
-    truth, found = dict(corpus_sql(sample_dir, "SELECT doc_id, lang FROM documents")), run_language_id(spark, sample_dir)
+    truth = dict(corpus_sql(sample_dir, "SELECT doc_id, lang FROM documents"))
+    found = run_language_id(spark, sample_dir)
     held_out = {doc_id: lang for doc_id, is_held_out, lang, _ in tuples(found) if is_held_out}
     assert set(held_out) == {doc_id for doc_id in truth if zlib.crc32(str(doc_id).encode()) % 4 == 2}
     assert sum(truth[doc_id] == lang for doc_id, lang in held_out.items()) >= 0.97 * len(held_out)

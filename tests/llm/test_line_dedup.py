@@ -9,7 +9,7 @@ import pytest
 from joulebook.llm.line_dedup import MIN_CHARS, dedup_lines, drop_repeated_lines, run_line_dedup
 from joulebook.llm.suffix_array import longest_previous_matches, suffix_array
 from joulebook.sources.tables import small_table
-from tests.llm.support import ODD_TEXTS, corpus_sql, documents, odd_documents
+from tests.llm.support import ODD_TEXTS, corpus_texts, documents, odd_documents
 from tests.support import assert_rows, tuples
 
 
@@ -79,5 +79,5 @@ def test_odd_rows_and_an_empty_table(spark):
 
 
 def test_the_sample_corpus_matches_brute_force(spark, sample_dir):
-    expected = brute_force(dict(corpus_sql(sample_dir, "SELECT doc_id, text FROM documents")))
+    expected = brute_force(dict(corpus_texts(sample_dir)))
     assert_rows(tuples(run_line_dedup(spark, sample_dir), "doc_id", "text", "removed_lines"), expected)

@@ -19,8 +19,8 @@ def model(spark):
 
 @pytest.mark.parametrize("common_words", [0, 1, 100])
 def test_scores_do_not_depend_on_how_many_words_travel_with_the_tasks(spark, model, common_words):
-    words = ["the", "cat", "cat", "é"]
-    lattice = word_log_likelihoods(model.vocabulary, model.log_probs[None], pa.array(words)).sum() + model.log_probs[END]
+    words = pa.array(["the", "cat", "cat", "é"])
+    lattice = word_log_likelihoods(model.vocabulary, model.log_probs[None], words).sum() + model.log_probs[END]
     base = log10(4.5 * 1.5 * 1.5 * 0.5 * 2.5 / 10.5**5)
     found = model.score(documents(spark, [(7, "THE cat\tcat é")]), common_words)
     assert_rows(found, [(7, 5, 4, 8, base, lattice / log(10))])
@@ -32,7 +32,8 @@ def test_training_favours_unseen_text_of_the_same_kind(spark):
     fresh = prose(random, 200)
     # The second text is the first with its characters shuffled.
     texts = documents(spark, [(1, fresh), (2, "".join(random.sample(fresh, len(fresh))))])
-    before, after = (dict(tuples(train_language_model(training, None, n).score(texts), "doc_id", "score")) for n in (0, 2))
+    models = (train_language_model(training, iterations=n) for n in (0, 2))
+    before, after = (dict(tuples(model.score(texts), "doc_id", "score")) for model in models)
     assert after[1] > before[1] and after[1] > after[2] / 2
 
 

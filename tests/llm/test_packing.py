@@ -16,7 +16,7 @@ from joulebook.llm.corpus import tokenizer_file
 from joulebook.llm.linear_grouping import best_fit, plan_layouts, round_up_in_groups
 from joulebook.llm.packing import TOKENIZER, pack, run_packing, sequences
 from joulebook.llm.tokens import WordwiseTokenizer
-from tests.llm.support import ODD_ROWS, corpus_sql, documents, odd_documents, prose
+from tests.llm.support import ODD_ROWS, corpus_texts, documents, odd_documents, prose
 from tests.support import tuples
 
 PLAIN = Tokenizer.from_file(tokenizer_file(TOKENIZER))
@@ -106,4 +106,4 @@ def test_odd_rows_are_all_packed_and_an_empty_table_gives_nothing(spark):
 
 
 def test_the_sample_corpus_is_packed_close_to_the_lower_bound(spark, sample_dir):
-    assert assert_packs(run_packing(spark, sample_dir), corpus_sql(sample_dir, "SELECT doc_id, text FROM documents")) <= 2
+    assert assert_packs(run_packing(spark, sample_dir), corpus_texts(sample_dir)) <= 2

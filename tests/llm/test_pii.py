@@ -5,7 +5,7 @@ import re
 from random import Random
 
 from joulebook.llm.pii import find_personal_data, mentions, run_personal_data
-from tests.llm.support import corpus_sql, documents, odd_documents
+from tests.llm.support import corpus_texts, documents, odd_documents
 from tests.support import assert_rows, physical_plan, tuples
 
 PLAIN = {
@@ -32,7 +32,7 @@ def seeds(text):
 
 def test_seeds_are_those_of_the_plain_expressions_and_need_no_python(spark):
     random = Random(11)
-    parts = [*"a.@+- (😀é\n_", "1", "256", "007", "1.2.3", "x@y.z", "4111 1111-1111 1111", "+1 (555) 010-0", "99999999999"]
+    parts = [*"a.@+- (😀é\n_", "1", "256", "007", "1.2.3", "x@y.z", "4111 1111-1111 1111", "+1 (555) 010-0", "9" * 11]
     texts = ["".join(random.choices(parts, k=random.randrange(16))) for _ in range(3000)] + ["a@b.c_d@e.f", None]
     found = mentions(documents(spark, enumerate(texts))).where("kind != 'identifier'")
     expected = [(doc_id, *span) for doc_id, text in enumerate(texts) for span in seeds(text)]
@@ -92,7 +92,7 @@ def test_odd_rows_and_an_empty_table(spark):
 
 def test_the_sample_corpus_matches_the_plain_expressions(spark, sample_dir):
     found = {row[0]: row[1:] for row in tuples(run_personal_data(spark, sample_dir))}
-    for doc_id, text in corpus_sql(sample_dir, "SELECT doc_id, text FROM documents"):
+    for doc_id, text in corpus_texts(sample_dir):
         *counts, digest, spans = found.pop(doc_id)
         labels = [f"{kind}:{start}:{end}" for kind, start, end in seeds(text)]
         assert counts == [sum(label.startswith(kind) for label in labels) for kind in PLAIN]

@@ -9,7 +9,7 @@ from xxhash import xxh64_intdigest
 from joulebook.llm.pigeonring import ring_chains, spanning_links
 from joulebook.llm.simhash import drop_near_duplicates, fingerprints, near_duplicates, run_near_duplicates
 from joulebook.sources.tables import small_table
-from tests.llm.support import ODD_TEXTS, corpus_sql, documents, odd_documents
+from tests.llm.support import ODD_TEXTS, corpus_texts, documents, odd_documents
 from tests.support import assert_rows, tuples
 
 
@@ -72,6 +72,6 @@ def test_odd_rows_and_an_empty_table(spark):
 
 
 def test_the_sample_corpus_matches_brute_force(spark, sample_dir):
-    prints = {doc: plain_fingerprint(text) for doc, text in corpus_sql(sample_dir, "SELECT doc_id, text FROM documents")}
+    prints = {doc: plain_fingerprint(text) for doc, text in corpus_texts(sample_dir)}
     expected = [(doc, f"{prints[doc]:016x}", root) for doc, root in brute_force(prints).items()]
     assert_rows(run_near_duplicates(spark, sample_dir), expected)
