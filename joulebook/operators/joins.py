@@ -45,6 +45,14 @@ def hot_keys(sizes: DataFrame, key: Sequence[str], size: str = "count") -> DataF
     return F.broadcast(checkpointed(sizes.select(*key, splits).where("_splits > 1")))
 
 
+def estimated_hot_keys(rows: DataFrame, key: Sequence[str], row_id: str) -> DataFrame:
+    """The `hot_keys` of a large table, from a count of one row in 64, which Spark picks before any join on `row_id`.
+
+    The estimate decides only how a join is spread over tasks, never what it returns.
+    """
+    return hot_keys(rows.where(f"xxhash64({row_id}) & 63 = 0").groupBy(*key).count(), key)
+
+
 def salted_join(
     few: DataFrame,
     many: DataFrame,

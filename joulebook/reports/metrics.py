@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from joulebook.functions.expressions import all_present, exprs
 from joulebook.functions.measures import Years
 from joulebook.model import RENEWABLES
-from joulebook.operators.joins import salted_join
+from joulebook.operators.joins import estimated_hot_keys, salted_join
 from joulebook.operators.reshape import sum_by_source
 from joulebook.sources.tables import Tables
 from joulebook.warehouse import views
@@ -91,4 +91,5 @@ def beside_schooling(
     rows = schooling_rows(tables, year, grain)
     if grain == "country":
         return totals.join(rows, "country_id", how)
-    return salted_join(totals, rows, ["country_id"], ["schooling_id"], how)
+    hot = estimated_hot_keys(views.cohort_figures(tables, years=(year, year)), ["country_id"], "cohort_id")
+    return salted_join(totals, rows, ["country_id"], ["schooling_id"], how, hot)

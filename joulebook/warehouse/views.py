@@ -19,7 +19,7 @@ from joulebook.model import (
     SLOTS,
     SOURCES,
 )
-from joulebook.operators.joins import salted_join
+from joulebook.operators.joins import estimated_hot_keys, salted_join
 from joulebook.operators.reshape import stack, union_all
 from joulebook.sources.scratch import staged
 from joulebook.sources.tables import Tables
@@ -147,7 +147,8 @@ def education_facts(tables: Tables, one_to_one: bool = False) -> DataFrame:
         if one_to_one:
             facts = facts.join(tables[table], "cohort_id", "left")
         else:
-            facts = salted_join(facts, tables[table], ["cohort_id"], [f"{table}_id"], "left")
+            hot = estimated_hot_keys(tables[table], ["cohort_id"], f"{table}_id")
+            facts = salted_join(facts, tables[table], ["cohort_id"], [f"{table}_id"], "left", hot)
     ids = ["cohort_id", "schooling_id", "attainment_id", "country_id"]
     cohort = ["country", "year", "sex", "age_band", "population"]
     return facts.selectExpr(*ids, *cohort, *SCHOOLING_COLUMNS, *ATTAINMENT_COLUMNS)

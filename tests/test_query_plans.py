@@ -5,8 +5,8 @@ import re
 import pytest
 
 from joulebook.analytics import energy
-from joulebook.model import FEEDS
-from joulebook.operators.joins import as_lookup
+from joulebook.model import EDUCATION, FEEDS
+from joulebook.operators.joins import as_lookup, estimated_hot_keys
 from joulebook.plans.dry_run import preview_load
 from joulebook.plans.file_loads import pending_batches
 from joulebook.quality import files
@@ -14,9 +14,9 @@ from joulebook.reports import questions
 from joulebook.session import settings
 from joulebook.sources import csv_files
 from joulebook.sources.tables import Dataset
-from joulebook.warehouse.normalize import ROWS_PER_RECORD
+from joulebook.warehouse.normalize import ROWS_PER_RECORD, fact_tables
 from joulebook.warehouse.store import Warehouse
-from tests.support import physical_plan, shuffled_columns
+from tests.support import physical_plan, shuffled_columns, tuples
 from tests.test_sql_agreement import ANALYSES
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -73,14 +73,34 @@ def test_a_csv_line_is_split_once_and_not_once_per_column(spark, awkward_dir, jo
     assert len(re.findall(r"split\(line#", plan)) == 1 and re.search(r"lambda cells#\d+\[lambda position", plan)
 
 
-def test_a_hot_key_is_split_when_rows_meet_their_own_aggregate(spark):
-    ids = spark.range(0, 300_000, numPartitions=8)
-    rows = ids.selectExpr("if(id % 3 < 2, 0, id) AS key", "md5(string(id)) AS text")
+def splits_a_hot_partition(spark, rows) -> bool:
     scaled_down = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1m",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m",
     }
     with settings(spark, scaled_down):
-        summary = rows.join(as_lookup(rows.groupBy("key").count()), "key").selectExpr("max(text)", "max(count)")
+        summary = rows.selectExpr("max(hash(*))")
         summary.collect()
-        assert "skew=true" in physical_plan(summary)
+        return "skew=true" in physical_plan(summary)
+
+
+def test_a_hot_key_is_split_when_rows_meet_their_own_aggregate(spark):
+    ids = spark.range(0, 300_000, numPartitions=8)
+    rows = ids.selectExpr("if(id % 3 < 2, 0, id) AS key", "md5(string(id)) AS text")
+    assert splits_a_hot_partition(spark, rows.join(as_lookup(rows.groupBy("key").count()), "key"))
+
+
+def test_a_load_splits_a_country_that_has_most_rows(spark):
+    records = spark.range(0, 300_000, numPartitions=8).selectExpr(
+        "id AS row_no",
+        "string(if(id % 10 < 8, 0, id % 1000)) AS country",
+        *(f"CAST(hash(id) AS {kind}) AS {name}" for name, kind in EDUCATION.columns.items() if name != "country"),
+    )
+    country = spark.range(1000).selectExpr("id AS country_id", "string(id) AS country")
+    written = fact_tables(EDUCATION, records, country, dict.fromkeys(ROWS_PER_RECORD["education"], 1))
+    assert splits_a_hot_partition(spark, written["cohort"])
+
+
+def test_a_key_with_a_third_of_the_rows_is_found_by_the_estimate(spark):
+    rows = spark.range(300_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    assert tuples(estimated_hot_keys(rows, ["key"], "id")) == [(0, 3)]
