@@ -1,31 +1,31 @@
 """Positions, names and running totals from distributed sorts, in which no value has to fit one task."""
 
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from joulebook.session import shuffle_partitions
 from joulebook.sources.scratch import checkpointed
-from joulebook.sources.tables import small_table
+
+# monotonically_increasing_id keeps the partition above this many bits, and the position within it below.
+_POSITION_BITS = 33
 
 
 def with_sort_position(rows: DataFrame, order: Sequence[str], name: str) -> tuple[DataFrame, int]:
-    """Number the rows from 0 in the given order, and count them. One row per partition is collected."""
+    """Number the rows from 0 in the given order, and count them. One count per partition is collected."""
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    placed = checkpointed(
-        ordered.withColumns({"_part": F.spark_partition_id(), name: F.monotonically_increasing_id()})
-    )
-    parts = sorted(placed.groupBy("_part").agg(F.min(name), F.count("*")).collect())
-    starts = list(accumulate((size for _, _, size in parts), initial=0))
-    shifts = [(part, start - first) for (part, first, _), start in zip(parts, starts)]
-    table = small_table(rows.sparkSession, {"_part": "int", "_shift": "bigint"}, shifts)
-    return placed.join(F.broadcast(table), "_part").selectExpr(*rows.columns, f"{name} + _shift AS {name}"), starts[-1]
+    placed = checkpointed(ordered.withColumn(name, F.monotonically_increasing_id()))
+    sizes = dict(sorted(placed.groupBy(F.shiftright(name, _POSITION_BITS)).count().collect()))
+    starts = accumulate(sizes.values(), initial=0)
+    shifts = {part: f"{start - (part << _POSITION_BITS)}L" for part, start in zip(sizes, starts)}
+    return placed.withColumn(name, F.expr(f"{name} + {_by_partition(shifts, name, '0L')}")), sum(sizes.values())
 
 
 def with_names(
@@ -34,9 +34,11 @@ def with_names(
     """Replace the non-null `key` columns by a non-negative integer `name` that compares exactly as the key does.
 
     The rows are sorted, and each run of equal keys is named after the place where it starts. A frequent key is
-    cut over several partitions by `spread_by`, and the names of the runs at partition edges are unified afterwards.
-    The numbers themselves differ between calls. If the key is wide, only its first `routed_by` columns need to
-    be sampled for partition bounds; they should then be a hash of the rest.
+    cut over several partitions by `spread_by`. The keys at the two edges of each partition are collected, so that
+    a run that goes on there gets the name of its beginning. The numbers themselves differ between calls.
+
+    If the key is wide, only its first `routed_by` columns need to be sampled for bounds. They should be a hash of
+    the rest. Names are then still equal exactly for equal keys, but their order means nothing.
     """
     carried = [column for column in rows.columns if column not in key]
     route = key[:routed_by]
@@ -46,14 +48,19 @@ def with_names(
         .select(*carried, F.monotonically_increasing_id().alias("name"), F.struct(*key).alias("_key"))
     )
     named = checkpointed(ordered.mapInArrow(partial(_name_runs, key, route), ordered.schema.toNullable()))
-    edges = named.where("_key IS NOT NULL").select("name", F.min("name").over(Window.partitionBy("_key")).alias("to"))
-    # A run continues into the next partition at most once per partition, which bounds this table.
-    aliases = edges.where("name != to").collect()
-    named = named.where("_key IS NULL").drop("_key")
-    if not aliases:
-        return named
-    table = small_table(rows.sparkSession, {"name": "bigint", "_first": "bigint"}, aliases)
-    return named.join(F.broadcast(table), "name", "left").selectExpr(*carried, "coalesce(_first, name) AS name")
+    first_names, renamings = {}, defaultdict(list)
+    for name, edge_key in sorted(named.where("_key IS NOT NULL").select("name", F.to_json("_key")).collect()):
+        if (first := first_names.setdefault(edge_key, name)) != name:
+            renamings[name >> _POSITION_BITS].append(f"{name}L, {first}L")
+    maps = {part: f"map({', '.join(pairs)})" for part, pairs in renamings.items()}
+    renamed = _by_partition(maps, "name", "CAST(NULL AS map<bigint, bigint>)")
+    return named.where("_key IS NULL").selectExpr(*carried, f"coalesce({renamed}[name], name) AS name")
+
+
+def _by_partition(literals: Mapping[int, str], row_id: str, default: str) -> str:
+    """Expression: the literal for the partition in which `monotonically_increasing_id` gave out a row's id."""
+    entries = (literals.get(part, default) for part in range(max(literals, default=0) + 1))
+    return f"get(array({', '.join(entries)}), int(shiftright({row_id}, {_POSITION_BITS})))"
 
 
 def _name_runs(key: Sequence[str], route: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,6 +87,11 @@ def _changes(keys: pa.StructArray, fields: Sequence[str]) -> np.ndarray:
     return changed
 
 
+def shuffled_place(seed: int, identity: Column) -> Column:
+    """A value that sorts the rows of a group as `with_shuffled_offset` does for one identifying column."""
+    return F.struct(F.xxhash64(F.lit(seed), identity).alias("draw"), identity.alias("identity"))
+
+
 def with_shuffled_offset(
     rows: DataFrame, group: str, weight: str, identity: Sequence[str], name: str, seed: int = 0
 ) -> DataFrame:
