@@ -17,16 +17,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from joulebook.functions.expressions import exprs, number
-from joulebook.llm.corpus import WHITESPACE, WORD, columns_of, one_row_per_id, read_corpus, unused_name, with_findings
-from joulebook.llm.ordering import with_shuffled_offset, with_sort_position
-from joulebook.operators.joins import hot_keys, salted_join
+from joulebook.llm.corpus import WHITESPACE, WORD, one_row_per_id, read_corpus, unused_name
+from joulebook.llm.ordering import shuffled_place, with_shuffled_offset, with_sort_position
+from joulebook.operators.joins import broadcast_if_few, hot_keys, salted_join
 from joulebook.sources.scratch import checkpointed
 
 WEIGHT_CYCLE = (5, 2, 1)
 
 # Never null, and sorts like the source with null last.
 _SOURCE_KEY = "coalesce(concat('+', source), '-') AS source_key"
+_SOURCE = "substring(nullif(source_key, '-'), 2) AS source"
 _BIDS_PER_ROW = 256
+_SPAN_BYTES = 96
 
 DOCUMENT_SIZES_SQL = rf"""
 SELECT doc_id, len(regexp_extract_all(coalesce(text, ''), '{WORD}')) AS size,
@@ -41,7 +43,7 @@ class Mix:
 
     `sizes` has each `doc_id` with its `size` in words, and its source's `source_size` and `target`. `quotas` has
     the number of `blocks` for each `shard` and `source`. `spans` tells what each `shard` holds: `n_words` words
-    from `first_word` on, of the `copy` of a `doc_id`.
+    from `first_word` on, of the `copy` of a `doc_id` that has its `start` at that word of what its `source` gives.
     """
 
     docs: DataFrame
@@ -49,6 +51,7 @@ class Mix:
     quotas: DataFrame
     spans: DataFrame
     block_words: int
+    seed: int
 
     def usage(self) -> DataFrame:
         """The `sizes`, with the number of words `taken` from each document, repeats counted."""
@@ -56,15 +59,26 @@ class Mix:
         return self.sizes.join(taken, "doc_id", "left").fillna(0, ["taken"])
 
     def documents(self) -> DataFrame:
-        """One row for each copy taken, with the input's columns and ids. An incomplete copy has a shortened text."""
+        """One row for each copy taken, with the input's columns and ids. An incomplete copy has a shortened text.
+
+        A source is taken in its seeded order up to its last span. So each document can tell from that span how often
+        it is taken, and the texts are not shuffled unless there are too many sources to broadcast.
+        """
         name = unused_name(self.docs, "kept_words")
-        copies = (
-            self.spans.groupBy("doc_id", "copy")
-            .agg(F.expr("nullif(sum(n_words), max(size)) AS words"))
-            .groupBy("doc_id")
-            .agg(F.collect_list(F.struct("words")).alias(name))
+        last_span = F.max(F.struct("start", F.expr("first_word + n_words AS words"), "size", "copy", "doc_id"))
+        ends = checkpointed(self.spans.groupBy("source").agg(last_span.alias("span")).select("source", "span.*"))
+        count, name_bytes = ends.selectExpr("count(*)", "coalesce(max(octet_length(source)), 0)").first()
+        ends = broadcast_if_few(ends.select(F.struct("*").alias(name)), count, name_bytes + _SPAN_BYTES)
+
+        end, doc_id = F.col(name), F.col("doc_id")
+        in_last_pass = shuffled_place(self.seed, doc_id) <= shuffled_place(self.seed, end["doc_id"])
+        is_cut = (doc_id == end["doc_id"]) & (end["words"] < end["size"])
+        whole = F.array_repeat(F.lit(None).cast("bigint"), end["copy"] + (in_last_pass & ~is_cut).cast("int"))
+        rows = (
+            self.docs.where(F.col("text").rlike(WORD))
+            .join(ends, F.col("source").cast("string").eqNullSafe(end["source"]))
+            .withColumn(name, F.explode(F.when(is_cut, F.array_append(whole, end["words"])).otherwise(whole)))
         )
-        rows = with_findings(self.docs, copies, "inner").select(*columns_of(self.docs), F.inline(name).alias(name))
         is_whole = F.isnull(name)
         words = F.regexp_extract_all("text", F.lit(rf"\G{WHITESPACE}*{WORD}"), 0)
         shortened = F.array_join(F.slice(words, 1, F.col(name).cast("int")), "")
@@ -119,9 +133,10 @@ def mix_sources(
     return Mix(
         docs,
         placed.select("doc_id", "size", "source_size", "target"),
-        quotas.selectExpr("shard", "substring(nullif(source_key, '-'), 2) AS source", "blocks"),
+        quotas.selectExpr("shard", _SOURCE, "blocks"),
         _spans(placed, blocks, block_words, max_repeats),
         block_words,
+        seed,
     )
 
 
@@ -172,9 +187,8 @@ def _spans(placed: DataFrame, blocks: DataFrame, block_words: int, max_repeats:
         .selectExpr("doc_id", "source_key", "size", "copy", "copy * source_size + offset AS start")
         .selectExpr("*", f"explode(sequence(start DIV {block_words}, (start + size - 1) DIV {block_words})) AS block")
         .join(blocks, ["source_key", "block"])
-        .groupBy("shard", "doc_id", "copy", "size", "start")
+        .groupBy("shard", F.expr(_SOURCE), "doc_id", "copy", "size", "start")
         .agg(*exprs(f"{first_word} AS first_word", f"{end_word} - {first_word} AS n_words"))
-        .drop("start")
     )
 
 
