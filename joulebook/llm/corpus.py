@@ -1,11 +1,13 @@
 """The tables of a corpus, and the conventions that all operators share."""
 
+import math
 import os
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from joulebook.operators.joins import MAX_BROADCAST_BYTES
 from joulebook.sources.tables import Dataset
 
 # White space is ASCII white space, and a word is a run of anything else.
@@ -57,6 +59,10 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
     return merged.unionByName(named.join(repeated, key, "left_anti"))
 
 
-def with_findings(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
-    """Join a narrow table with one row per `doc_id` to the documents. It is hashed, so that no text is sorted."""
-    return docs.join(findings.hint("shuffle_hash"), "doc_id", how)
+def with_findings(docs: DataFrame, findings: DataFrame, how: str, measured_bytes: float = math.inf) -> DataFrame:
+    """Join a narrow table with one row per `doc_id` to the documents, so that no text is sorted.
+
+    If the table has been measured and is small it goes to the texts. Otherwise the texts are shuffled once.
+    """
+    strategy = "broadcast" if measured_bytes <= MAX_BROADCAST_BYTES else "shuffle_hash"
+    return docs.join(findings.hint(strategy), "doc_id", how)

@@ -21,6 +21,7 @@ SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
 HASH_SEED = 42
 
+_BYTES_PER_ID = 32
 _SHINGLES_AT_ONCE = 1 << 16
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(float)
 
@@ -60,9 +61,10 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """The document with the smallest id of each group of `near_duplicates`, with all its columns."""
-    docs = one_row_per_id(docs)
-    copies = near_duplicates(docs, shingle_words, max_distance).where("doc_id != component_id").select("doc_id")
-    return with_findings(docs, copies, "left_anti").select(*columns_of(docs))
+    groups = near_duplicates(docs, shingle_words, max_distance)
+    copies = checkpointed(groups.where("doc_id != component_id").select("doc_id"))
+    kept = with_findings(one_row_per_id(docs), copies, "left_anti", _BYTES_PER_ID * copies.count())
+    return kept.select(*columns_of(docs))
 
 
 def _fingerprints(shingle_words: int, texts: pa.Array) -> dict[str, np.ndarray]:
