@@ -44,7 +44,7 @@ def scan(
         for rows in np.split(members, range(_TILE_ROWS, len(members), _TILE_ROWS)):
             query, row = survivors(queries, asking, bars, stored, rows, sigmas)
             found = Found(query, row, _inner_products(queries.exact, query, stored.exact, row))
-            counts = (found.score >= bars[query]) & (queries.ids[query] != stored.ids[row])
+            counts = found.score >= bars[query]
             best, rank = top(Found(*(np.append(old, new[counts]) for old, new in zip(best, found))), stored.ids, k)
             bars[best.query[rank == k - 1]] = best.score[rank == k - 1]
     return best

@@ -1,11 +1,12 @@
 """An inverted-file index of embeddings, stored as segments of rotated vectors in column blocks.
 
 Spherical k-means on a bounded sample gives the lists. A shelf is a few small lists or one large one, and is cut
-into as many segments as it needs. So a segment's size is bounded even if a third of all vectors are the same.
+into as many segments as it needs, so a segment's size is bounded. Equal vectors are stored once, so that a third
+of all rows may be copies of one without making any search slower.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -14,15 +15,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from joulebook.functions.expressions import INFINITY
-from joulebook.llm.batches import offsets_of
+from joulebook.llm.batches import in_blocks, offsets_of
 from joulebook.llm.corpus import one_row_per_id
 from joulebook.llm.dimension_scan import Vectors
+from joulebook.model import ddl
 from joulebook.sources.scratch import checkpointed
 from joulebook.sources.tables import small_table
 
-SEGMENT_FIELDS = "segment bigint, ids binary, exact binary, norms binary, blocks array<binary>, lists binary"
+SEGMENT_FIELDS = "segment bigint, ids binary, lists binary, blocks array<binary>, exact binary"
+# Vectors that are compared with all centroids at once.
+ROUTED_AT_ONCE = 256
 
-_KMEANS_STEPS = 10
+_KMEANS_STEPS = 8
+_SAMPLES_PER_LIST = 128
 
 
 @dataclass(frozen=True)
@@ -51,7 +56,8 @@ class VectorIndex:
     """The `segments` with the vectors, and the small arrays that tell which of them a query has to visit.
 
     List i has `list_sizes[i]` vectors and lies on `shelves[i]`. Shelf j has `shelf_segments[j]` segments, which are
-    numbered through all shelves in order.
+    numbered through all shelves in order. `members` has every row's `vec_id` with a 128-bit `digest` of its vector,
+    which the segments hold under the smallest of its ids.
     """
 
     quantizer: Quantizer
@@ -59,38 +65,41 @@ class VectorIndex:
     shelves: np.ndarray
     shelf_segments: np.ndarray
     segments: DataFrame
+    members: DataFrame
 
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
-    """Each `vec_id` once, with its `embedding` in double precision, unless that is null, zero or not all finite."""
-    vectors = rows.selectExpr("CAST(vec_id AS bigint)", "CAST(embedding AS array<double>)")
+    """Each `vec_id` once with its `embedding`, unless that is null, zero or not all finite."""
+    kind = "array<float>" if dict(rows.dtypes).get("embedding") == "array<float>" else "array<double>"
+    vectors = rows.selectExpr("CAST(vec_id AS bigint)", f"CAST(embedding AS {kind})")
     is_usable = f"forall(embedding, x -> abs(x) < {INFINITY}) AND exists(embedding, x -> x != 0)"
     return one_row_per_id(vectors, "vec_id", "embedding").where(is_usable)
 
 
 def build_index(
     embeddings: DataFrame,
-    sample_size: int = 32_768,
-    max_lists: int = 1024,
+    sample_size: int = 2**20,
+    max_lists: int = 2**14,
     segment_rows: int = 4096,
     block_width: int = 16,
     seed: int = 0,
 ) -> VectorIndex:
     """Index all `usable_vectors`, in about as many lists as a list has vectors. Shorter ones are padded with zeros.
 
-    Only the centroids are fitted on a sample, of about `sample_size` vectors picked by a hash of their ids.
+    Only the centroids are fitted on a sample, of at most about `sample_size` vectors picked by a hash of their ids.
     """
-    vectors = usable_vectors(embeddings)
+    rows = usable_vectors(embeddings)
+    members = rows.selectExpr("vec_id", "struct(xxhash64(0, embedding), xxhash64(1, embedding)) AS digest")
+    vectors = checkpointed(rows.groupBy("embedding").agg(F.min("vec_id").alias("vec_id")))
     count, width = vectors.selectExpr("count(*)", "coalesce(max(size(embedding)), 1)").first()
-    sample = vectors.where(f"pmod(xxhash64({seed}, vec_id), {max(count, 1)}) < {sample_size}").toArrow()
-    random = np.random.default_rng(seed)
-    rotation = np.linalg.qr(random.normal(size=(width, width))).Q
-    points = _normalised(_matrix(sample.sort_by("vec_id")["embedding"], width))[0] @ rotation
-    quantizer = Quantizer(rotation, _centroids(points, min(max_lists, int(count**0.5)), random), block_width)
-
-    listed = checkpointed(
-        vectors.mapInArrow(partial(_assign, quantizer), "vec_id bigint, embedding array<double>, list bigint")
-    )
+    n_lists = min(max_lists, int(count**0.5))
+    sampled = min(sample_size, _SAMPLES_PER_LIST * n_lists)
+    sample = vectors.where(f"pmod(xxhash64({seed}, vec_id), {max(count, 1)}) < {sampled}")
+    rotation = np.linalg.qr(np.random.default_rng(seed).normal(size=(width, width))).Q
+    unfitted = Quantizer(rotation, np.eye(1, width), block_width)
+    quantizer = _fit_centroids(unfitted, checkpointed(sample.repartition(sampled // segment_rows + 1)), n_lists)
+
+    listed = checkpointed(vectors.mapInArrow(partial(_assign, quantizer), f"{ddl(dict(vectors.dtypes))}, list bigint"))
     sizes = np.zeros(len(quantizer.centroids), np.int64)
     for list_number, size in listed.groupBy("list").count().collect():
         sizes[list_number] = size
@@ -99,29 +108,34 @@ def build_index(
     places = zip(range(len(sizes)), offsets_of(parts)[shelves].tolist(), parts[shelves].tolist())
     layout = small_table(embeddings.sparkSession, dict.fromkeys(("list", "first", "parts"), "bigint"), places)
 
-    def to_segment(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("list", "ascending"), ("vec_id", "ascending")])
-        content = packed(quantizer.prepare(rows)) | {"lists": rows["list"].to_numpy().tobytes()}
-        return pa.Table.from_pylist([{"segment": rows["segment"][0].as_py(), **content}])
-
     placed = listed.join(F.broadcast(layout), "list").selectExpr(
         "first + pmod(xxhash64(vec_id), parts) AS segment", *listed.columns
     )
-    segments = checkpointed(placed.groupBy("segment").applyInArrow(to_segment, SEGMENT_FIELDS))
-    return VectorIndex(quantizer, sizes, shelves, parts, segments)
+    segments = placed.groupBy("segment").applyInArrow(lambda group: _to_segment(quantizer, group), SEGMENT_FIELDS)
+    return VectorIndex(quantizer, sizes, shelves, parts, checkpointed(segments), members)
 
 
-def packed(vectors: Vectors, rows: np.ndarray | slice = slice(None)) -> dict[str, bytes | list[bytes]]:
-    """Some of the vectors as the cells of one table row."""
-    cells = {name: getattr(vectors, name)[rows].tobytes() for name in ("ids", "exact", "norms")}
-    return cells | {"blocks": [block[rows].tobytes() for block in vectors.blocks]}
+def read_segment(row: pa.Table | pa.RecordBatch) -> tuple[Vectors, np.ndarray]:
+    """The vectors in one row of an index's `segments`, and the list of each."""
+    (cells,) = row.to_pylist()
+    ids, lists = (np.frombuffer(cells[name], np.int64) for name in ("ids", "lists"))
+    blocks = [np.frombuffer(block, np.float32).reshape(len(ids), -1) for block in cells["blocks"]]
+    precision = len(cells["exact"]) // sum(block.size for block in blocks)
+    exact = np.frombuffer(cells["exact"], f"f{precision}").reshape(len(ids), -1).astype(float)
+    return Vectors(ids, exact, _normalised(exact)[1], blocks), lists
 
 
-def unpacked(row: dict) -> Vectors:
-    """The vectors of a row that `packed` made."""
-    ids = np.frombuffer(row["ids"], np.int64)
-    blocks = [np.frombuffer(block, np.float32).reshape(len(ids), -1) for block in row["blocks"]]
-    return Vectors(ids, np.frombuffer(row["exact"]).reshape(len(ids), -1), np.frombuffer(row["norms"]), blocks)
+def _to_segment(quantizer: Quantizer, rows: pa.Table) -> pa.Table:
+    rows = rows.sort_by([("list", "ascending"), ("vec_id", "ascending")])
+    vectors = quantizer.prepare(rows)
+    cells = {
+        "segment": rows["segment"][0].as_py(),
+        "ids": vectors.ids.tobytes(),
+        "lists": rows["list"].to_numpy().tobytes(),
+        "blocks": [block.tobytes() for block in vectors.blocks],
+        "exact": vectors.exact.astype(rows["embedding"].type.value_type.to_pandas_dtype()).tobytes(),
+    }
+    return pa.Table.from_pylist([cells])
 
 
 def _matrix(embeddings: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -138,23 +152,35 @@ def _normalised(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return matrix / norms[:, None], norms
 
 
-def _centroids(points: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
-    """Spherical k-means over the distinct points. There is always at least one centroid."""
-    points = np.unique(points, axis=0)
-    if not len(points):
-        return np.eye(1, points.shape[1])
-    centroids = random.permutation(points)[:count]
+def _fit_centroids(quantizer: Quantizer, sample: DataFrame, count: int) -> Quantizer:
+    """Spherical k-means. Each step collects one sum per list and dimension. An empty sample changes nothing."""
+    starts = sample.orderBy(F.xxhash64("vec_id")).limit(count).toArrow()
+    if not len(starts):
+        return quantizer
+    quantizer = replace(quantizer, centroids=np.hstack(quantizer.prepare(starts).blocks).astype(float))
     for _ in range(_KMEANS_STEPS):
-        sums = np.zeros_like(centroids)
-        for part in np.array_split(points, len(points) // 4096 + 1):
-            np.add.at(sums, (part @ centroids.T).argmax(axis=1), part)
-        centroids = np.where(sums.any(axis=1, keepdims=True), _normalised(sums)[0], centroids)
-    return centroids
+        shares = sample.mapInArrow(partial(_sum_by_list, quantizer), "cell bigint, total bigint")
+        cells, totals = (column.to_numpy() for column in shares.groupBy("cell").sum("total").toArrow().columns)
+        sums = np.zeros_like(quantizer.centroids)
+        sums.flat[cells] = totals
+        centroids = np.where(sums.any(axis=1, keepdims=True), _normalised(sums)[0], quantizer.centroids)
+        quantizer = replace(quantizer, centroids=centroids)
+    return quantizer
+
+
+def _sum_by_list(quantizer: Quantizer, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Directions are added up as integers, so that the centroids do not depend on the partitioning."""
+    sums = np.zeros(quantizer.centroids.shape, np.int64)
+    for rows in _assign(quantizer, batches):
+        directions = np.hstack(quantizer.prepare(rows).blocks)
+        np.add.at(sums, rows["list"].to_numpy(), (directions * 2**20).astype(np.int64))
+    cells = np.flatnonzero(sums)
+    yield pa.record_batch({"cell": cells, "total": sums.flat[cells]})
 
 
 def _assign(quantizer: Quantizer, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield batch.append_column("list", pa.array(quantizer.closeness(quantizer.prepare(batch)).argmax(axis=1)))
+    for rows in in_blocks(batches, ROUTED_AT_ONCE):
+        yield rows.append_column("list", pa.array(quantizer.closeness(quantizer.prepare(rows)).argmax(axis=1)))
 
 
 def _shelve(sizes: np.ndarray, segment_rows: int) -> np.ndarray:

@@ -1,25 +1,29 @@
 """Approximate nearest neighbours by inner product: an adaptive dimension scan over the probed lists of an index.
 
-Queries travel in blocks to the segments that hold their lists. They visit them in growing waves, nearest first,
-and carry the score of their k-th best so far. That bar lets later scans abandon nearly every candidate early (see
-`dimension_scan`), and keeps what they return to a few rows per query and wave.
+Queries go to the segments that hold their lists, in at most three waves, nearest first. They carry the score of
+their k-th best so far. That bar lets later scans abandon nearly every candidate early (see `dimension_scan`), and
+keeps what they return to a few rows. A task holds one segment and one bounded portion of its visitors.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from joulebook.functions.expressions import INFINITY
-from joulebook.llm.batches import offsets_of
+from joulebook.functions.expressions import INFINITY, exprs
+from joulebook.llm.batches import in_blocks, offsets_of, ranges
 from joulebook.llm.corpus import read_corpus
 from joulebook.llm.dimension_scan import Found, scan, top
-from joulebook.llm.vector_index import Quantizer, VectorIndex, build_index, packed, unpacked, usable_vectors
+from joulebook.llm.vector_index import ROUTED_AT_ONCE, Quantizer, VectorIndex, build_index, read_segment, usable_vectors
+from joulebook.model import ddl
+from joulebook.operators.joins import as_lookup, in_portions
 from joulebook.sources.scratch import checkpointed
+from joulebook.sources.tables import small_table
 
 QUERY_EVERY = 20
 
@@ -35,10 +39,10 @@ WHERE q.vec_id % {QUERY_EVERY} = 0
 QUALIFY row_number() OVER (PARTITION BY q.vec_id ORDER BY score DESC, c.vec_id) <= 20
 """
 
-_QUERY_BLOCK = 512
-_WAVE_GROWTH = 8
-_VISIT_FIELDS = "segment bigint, ids binary, exact binary, norms binary, blocks array<binary>, limits binary"
-_FOUND_FIELDS = "query_id bigint, vec_id bigint, score double"
+_QUERIES_PER_PORTION = 4096
+# How many segments a query has visited when each wave begins.
+_WAVE_STARTS = (0, 1, 32)
+_FOUND = {"query_id": "bigint", "vec_id": "bigint", "score": "double"}
 
 
 def nearest_neighbours(
@@ -56,22 +60,20 @@ def nearest_neighbours(
         raise ValueError("k must be positive, and recall above 0 and at most 1")
     asking = checkpointed(usable_vectors(queries))
     probes = probes_for_recall(index, asking, k, recall)
-    router = _Router(index.quantizer, index.list_sizes, index.shelves, index.shelf_segments, probes, k)
-    best, wave = None, range(1)
-    barred = asking.selectExpr("*", f"-{INFINITY} AS bar")
-    while best is None or wave.start < index.shelf_segments.sum():
-        visits = barred.mapInArrow(partial(router.visits, wave), _VISIT_FIELDS)
-        found = (
-            index.segments.unionByName(visits, allowMissingColumns=True)
-            .repartition("segment")
-            .sortWithinPartitions("segment", F.isnull("lists"))
-            .mapInArrow(partial(_scan_segments, index.quantizer, k, sigmas), _FOUND_FIELDS)
-        )
-        best = checkpointed(_ranked(found if best is None else found.unionByName(best.drop("rank")), k))
-        bars = best.where(f"rank = {k}").selectExpr("query_id AS vec_id", "score AS bar")
-        barred = asking.join(bars, "vec_id", "left").fillna(float("-inf"), ["bar"])
-        wave = range(wave.stop, wave.stop * _WAVE_GROWTH)
-    return best.select("query_id", "rank", "vec_id", "score")
+    # One more than wanted is searched for, because a query may find itself.
+    search = _Search(index.quantizer, index.list_sizes, index.shelves, index.shelf_segments, probes, k + 1, sigmas)
+    n_segments, best = int(index.shelf_segments.sum()), small_table(queries.sparkSession, _FOUND)
+    for wave in pairwise([*(start for start in _WAVE_STARTS if start < n_segments), n_segments]):
+        bars = _ranked(best, k + 1).where(f"rank = {k + 1}").selectExpr("query_id AS vec_id", "score AS bar")
+        barred = asking.join(bars, "vec_id", "left").withColumn("bar", F.expr(f"coalesce(bar, -{INFINITY})"))
+        fields = f"{ddl(dict(barred.dtypes))}, cutoff double, segment array<bigint>"
+        routed = checkpointed(barred.mapInArrow(partial(search.route, *wave), fields))
+        visitors = routed.withColumn("segment", F.explode("segment"))
+        visits = in_portions(visitors, index.segments, "segment", "vec_id", _QUERIES_PER_PORTION)
+        found = visits.applyInArrow(lambda portion, segment: search.visit(portion, segment), ddl(_FOUND))
+        best = checkpointed(_ranked(found.unionByName(best), k + 1).drop("rank"))
+    others = _with_copies(best, index.members, k + 1).where("vec_id != query_id")
+    return _ranked(others, k).select("query_id", "rank", "vec_id", "score")
 
 
 def probes_for_recall(index: VectorIndex, queries: DataFrame, k: int, recall: float, trials: int = 200) -> int:
@@ -79,24 +81,22 @@ def probes_for_recall(index: VectorIndex, queries: DataFrame, k: int, recall: fl
     trial = index.quantizer.prepare(queries.orderBy(F.xxhash64("vec_id")).limit(trials).toArrow())
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for segment in _rows(batches):
-            stored = unpacked(segment)
+        for stored, lists in map(read_segment, in_blocks(batches, 1)):
             scores = trial.exact @ stored.exact.T
             floor = np.sort(scores, axis=1)[:, -min(k + 1, len(stored.ids)), None]
             pairs = np.nonzero((scores >= floor) & (trial.ids[:, None] != stored.ids))
             (query, row, score), _ = top(Found(*pairs, scores[pairs]), stored.ids, k)
-            lists = np.frombuffer(segment["lists"], np.int64)
             yield pa.record_batch({"query_id": query, "vec_id": stored.ids[row], "score": score, "list": lists[row]})
 
-    truth = _ranked(index.segments.mapInArrow(brute_force, f"{_FOUND_FIELDS}, list bigint"), k).toArrow()
+    truth = _ranked(index.segments.mapInArrow(brute_force, f"{ddl(_FOUND)}, list bigint"), k).toArrow()
     list_ranks = np.argsort(-index.quantizer.closeness(trial), axis=1).argsort(axis=1)
     needed = list_ranks[truth["query_id"].to_numpy(), truth["list"].to_numpy()] + 1
     return int(np.quantile(needed, recall, method="higher")) if len(needed) else 1
 
 
 @dataclass(frozen=True)
-class _Router:
-    """The part of an index that tasks need to send queries to their segments."""
+class _Search:
+    """The small part of an index, and the settings of a search, that tasks need."""
 
     quantizer: Quantizer
     list_sizes: np.ndarray
@@ -104,20 +104,26 @@ class _Router:
     shelf_segments: np.ndarray
     probes: int
     k: int
+    sigmas: float
 
-    def visits(self, wave: range, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For each segment, blocks of the queries in whose own order of segments it has a place within the wave."""
+    def route(self, start: int, stop: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Add each query's `cutoff`, and the segments from `start` to `stop` in the order in which it visits them."""
         first_segment = offsets_of(self.shelf_segments)
-        for rows in (batch[at : at + _QUERY_BLOCK] for batch in batches for at in range(0, len(batch), _QUERY_BLOCK)):
-            queries = self.quantizer.prepare(rows)
-            cutoffs, turns = self._itinerary(self.quantizer.closeness(queries))
-            limits = np.column_stack([rows["bar"].to_numpy(), cutoffs])
-            for shelf in np.flatnonzero((turns < wave.stop).any(axis=0)):
-                for part in range(min(self.shelf_segments[shelf], wave.stop)):
-                    due = (turns[:, shelf] + part >= wave.start) & (turns[:, shelf] + part < wave.stop)
-                    if due.any():
-                        content = packed(queries, due) | {"limits": limits[due].tobytes()}
-                        yield pa.RecordBatch.from_pylist([{"segment": first_segment[shelf] + part, **content}])
+        for rows in in_blocks(batches, ROUTED_AT_ONCE):
+            cutoffs, turns = self._itinerary(self.quantizer.closeness(self.quantizer.prepare(rows)))
+            done, due = (np.clip(place - turns, 0, self.shelf_segments).astype(np.int64) for place in (start, stop))
+            query, shelf = np.nonzero(counts := due - done)
+            segments = ranges(first_segment[shelf] + done[query, shelf], counts[query, shelf])
+            by_query = pa.ListArray.from_arrays(offsets_of(counts.sum(axis=1)).astype(np.int32), segments)
+            yield rows.append_column("cutoff", pa.array(cutoffs)).append_column("segment", by_query)
+
+    def visit(self, visitors: pa.Table, segment: pa.Table) -> pa.Table:
+        """What each query finds in those lists of a segment that it probes."""
+        queries, (stored, lists) = self.quantizer.prepare(visitors), read_segment(segment)
+        present, lists = np.unique(lists, return_inverse=True)
+        probing = self.quantizer.closeness(queries, present) >= visitors["cutoff"].to_numpy()[:, None]
+        query, row, score = scan(queries, visitors["bar"].to_numpy(), probing, stored, lists, self.k, self.sigmas)
+        return pa.table({"query_id": queries.ids[query], "vec_id": stored.ids[row], "score": score})
 
     def _itinerary(self, closeness: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The closeness down to which each query probes, and how many segments it visits before each shelf.
@@ -135,24 +141,13 @@ class _Router:
         return cutoffs, np.where(by_shelf >= cutoffs[:, None], turns, np.inf)
 
 
-def _scan_segments(
-    quantizer: Quantizer, k: int, sigmas: float, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Each segment comes first and is followed by its visitors, so only one segment and one block are ever held."""
-    segment = None
-    for row in _rows(batches):
-        if row["lists"] is not None:
-            segment, stored = row["segment"], unpacked(row)
-            present, lists = np.unique(np.frombuffer(row["lists"], np.int64), return_inverse=True)
-        elif row["segment"] == segment:
-            queries, (bars, cutoffs) = unpacked(row), np.frombuffer(row["limits"]).reshape(-1, 2).T
-            probing = quantizer.closeness(queries, present) >= cutoffs[:, None]
-            query, found, score = scan(queries, bars, probing, stored, lists, k, sigmas)
-            yield pa.record_batch({"query_id": queries.ids[query], "vec_id": stored.ids[found], "score": score})
-
-
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    return (batch[at : at + 1].to_pylist()[0] for batch in batches for at in range(len(batch)))
+def _with_copies(found: DataFrame, members: DataFrame, k: int) -> DataFrame:
+    """Give each vector found its `k` smallest ids. Ties go to those, so no later copy can be among the best `k`."""
+    leading = members.withColumn("place", F.row_number().over(Window.partitionBy("digest").orderBy("vec_id")))
+    ids = exprs("min(vec_id) AS vec_id", "collect_list(vec_id) AS ids")
+    copies = leading.where(F.col("place") <= k).groupBy("digest").agg(*ids).where("size(ids) > 1").drop("digest")
+    with_ids = found.join(as_lookup(copies), "vec_id", "left")
+    return with_ids.selectExpr("query_id", "explode(coalesce(ids, array(vec_id))) AS vec_id", "score")
 
 
 def _ranked(found: DataFrame, k: int) -> DataFrame:

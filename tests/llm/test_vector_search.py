@@ -4,9 +4,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from joulebook.llm import vector_search
 from joulebook.llm.dimension_scan import survivors
 from joulebook.llm.vector_index import Quantizer, build_index
-from joulebook.llm.vector_search import EXACT_NEIGHBOURS_SQL, nearest_neighbours, probes_for_recall, run_nearest_neighbours
+from joulebook.llm.vector_search import EXACT_NEIGHBOURS_SQL, nearest_neighbours, probes_for_recall
 from joulebook.sources.tables import small_table
 from tests.llm.support import corpus_sql
 from tests.support import assert_rows, tuples
@@ -28,7 +29,7 @@ def test_recall_with_varying_lengths_and_a_third_of_all_vectors_equal(spark, as_
     table = embeddings(spark, enumerate(matrix.tolist()))
     index = build_index(table, sample_size=600, segment_rows=150)
     sizes = [size for (size,) in tuples(index.segments.selectExpr("length(ids) DIV 8"))]
-    assert sum(sizes) == 1500 and max(sizes) < 200
+    assert index.members.count() == 1500 and sum(sizes) == len(np.unique(matrix, axis=0)) and max(sizes) < 200
 
     found = sorted(tuples(nearest_neighbours(index, table.where("vec_id % 10 = 0"), k=10)))
     assert [row[:2] for row in found] == [(query, rank) for query in range(0, 1500, 10) for rank in range(1, 11)]
@@ -38,6 +39,17 @@ def test_recall_with_varying_lengths_and_a_third_of_all_vectors_equal(spark, as_
     assert [row for query, _, row, _ in found if query == 0] == true_neighbours(matrix, 0, 10)
 
 
+def test_a_crowded_list_is_cut_into_segments_and_its_visitors_into_portions(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "_QUERIES_PER_PORTION", 16)
+    matrix = (1 + np.random.default_rng(3).normal(0, 0.05, (600, 8))).astype(np.float32).astype(float)
+    table = embeddings(spark, enumerate(matrix.tolist())).selectExpr("vec_id", "CAST(embedding AS array<float>)")
+    index = build_index(table, max_lists=1, segment_rows=15)
+    assert list(index.shelf_segments) == [40]
+    found = tuples(nearest_neighbours(index, table.where("vec_id < 40"), k=3), "query_id", "rank", "vec_id")
+    expected = ((query, *place) for query in range(40) for place in enumerate(true_neighbours(matrix, query, 3), 1))
+    assert_rows(found, expected)
+
+
 def test_clustered_vectors_need_few_probes(spark):
     random = np.random.default_rng(1)
     matrix = np.repeat(random.normal(size=(30, 32)), 30, axis=0) + random.normal(0, 0.2, (900, 32))
@@ -71,6 +83,7 @@ def test_odd_rows_and_empty_tables(spark):
 
 def test_recall_on_the_sample_embeddings(spark, sample_dir):
     truth = {(query, row): score for query, row, score in corpus_sql(sample_dir, EXACT_NEIGHBOURS_SQL)}
-    found = {(query, row): score for query, _, row, score in tuples(run_nearest_neighbours(spark, sample_dir))}
+    result = tuples(vector_search.run_nearest_neighbours(spark, sample_dir))
+    found = {(query, row): score for query, _, row, score in result}
     assert len(found) == len(truth) and len(found.keys() & truth.keys()) >= 0.93 * len(truth)
     assert all(found[pair] == pytest.approx(truth[pair], abs=1e-14) for pair in found.keys() & truth.keys())
