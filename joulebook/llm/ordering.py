@@ -25,7 +25,7 @@ def with_sort_position(rows: DataFrame, order: Sequence[str], name: str) -> tupl
     sizes = dict(sorted(placed.groupBy(F.shiftright(name, _POSITION_BITS)).count().collect()))
     starts = accumulate(sizes.values(), initial=0)
     shifts = {part: f"{start - (part << _POSITION_BITS)}L" for part, start in zip(sizes, starts)}
-    return placed.withColumn(name, F.expr(f"{name} + {_by_partition(shifts, name, '0L')}")), sum(sizes.values())
+    return placed.withColumn(name, F.expr(f"{name} + {_by_partition(shifts, name, 'bigint')}")), sum(sizes.values())
 
 
 def with_names(
@@ -53,14 +53,14 @@ def with_names(
         if (first := first_names.setdefault(edge_key, name)) != name:
             renamings[name >> _POSITION_BITS].append(f"{name}L, {first}L")
     maps = {part: f"map({', '.join(pairs)})" for part, pairs in renamings.items()}
-    renamed = _by_partition(maps, "name", "CAST(NULL AS map<bigint, bigint>)")
+    renamed = _by_partition(maps, "name", "map<bigint, bigint>")
     return named.where("_key IS NULL").selectExpr(*carried, f"coalesce({renamed}[name], name) AS name")
 
 
-def _by_partition(literals: Mapping[int, str], row_id: str, default: str) -> str:
-    """Expression: the literal for the partition in which `monotonically_increasing_id` gave out a row's id."""
-    entries = (literals.get(part, default) for part in range(max(literals, default=0) + 1))
-    return f"get(array({', '.join(entries)}), int(shiftright({row_id}, {_POSITION_BITS})))"
+def _by_partition(literals: Mapping[int, str], row_id: str, kind: str) -> str:
+    """Expression: the literal for the partition in which `monotonically_increasing_id` gave out an id, or null."""
+    entries = (literals.get(part, "NULL") for part in range(max(literals, default=0) + 1))
+    return f"get(CAST(array({', '.join(entries)}) AS array<{kind}>), int(shiftright({row_id}, {_POSITION_BITS})))"
 
 
 def _name_runs(key: Sequence[str], route: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
