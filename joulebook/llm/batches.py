@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text that a task works on at once. Working memory is a small multiple of this, or of the longest single text.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
@@ -29,7 +29,11 @@ def in_blocks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Recor
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[slice, pa.Array]]:
     """Runs of whole texts of about `limit` bytes, each with its place in the batch. Null reads as empty."""
     texts = texts.fill_null("")
-    return ((part, texts[part]) for part in slices(pc.binary_length(texts).to_numpy(), limit))
+    for part in slices(pc.binary_length(texts).to_numpy(), limit):
+        yield part, texts[part]
+        # Workers outlive their tasks, and would otherwise keep the peaks of all operators that they have run.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
 
 def valid_text() -> Column:

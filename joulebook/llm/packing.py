@@ -26,6 +26,8 @@ from joulebook.sources.tables import small_table
 
 TOKENIZER = "byte_bpe_50k.json"
 
+# A word is tokenized once per slice, which is worth the memory of larger slices than usual.
+_SLICE_BYTES = 8 << 20
 _PIECE_FIELDS = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 _PLACE_COLUMNS = ("length", "first_number", "end_number", "first_sequence", "first_offset", "sequences")
 
@@ -83,7 +85,7 @@ def _cut_pieces(
     tokenizer: WordwiseTokenizer, capacity: int, end_id: int, keep_ids: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part, texts in text_slices(batch["text"]):
+        for part, texts in text_slices(batch["text"], _SLICE_BYTES):
             ids, bounds = tokenizer.encode(texts)
             ids, sizes = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
             counts = -(-sizes // capacity)

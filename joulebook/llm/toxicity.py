@@ -34,7 +34,8 @@ PADDING = 200
 _SIGNIFICANT = 20
 _LEARNING_RATE = 0.1
 _WEIGHT_DECAY = 1e-4
-_BAG_TEXT_BYTES = 1 << 21
+# Training holds a row for every subword of a slice, which takes about a hundred times the size of its text.
+_TRAINING_SLICE_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -121,7 +122,7 @@ def _telling_subwords(examples: DataFrame, limit: int) -> pd.Index:
 def _tally_subwords(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each subword's count by class. A word counts once per text, so that no single text can make it telling."""
     for batch in batches:
-        for part, texts in text_slices(batch["text"]):
+        for part, texts in text_slices(batch["text"], _TRAINING_SLICE_BYTES):
             bag = word_bag(texts)
             if len(bag.word):
                 text, word = np.divmod(pd.unique(bag.text * len(bag.distinct) + bag.word), len(bag.distinct))
@@ -149,7 +150,7 @@ def _bags(dictionary: pd.Index, batches: Iterator[pa.RecordBatch]) -> Iterator[p
     """Each example as the dictionary `slots` of its subwords, and the `shares` that they have of all of them."""
     width = len(dictionary) + 1
     for batch in batches:
-        for part, texts in text_slices(batch["text"], _BAG_TEXT_BYTES):
+        for part, texts in text_slices(batch["text"], _TRAINING_SLICE_BYTES):
             bag = word_bag(texts)
             word, slot, sizes = _look_up(dictionary, bag.distinct)
             hits = np.bincount(word, minlength=len(sizes))
@@ -172,7 +173,8 @@ def _fit(bags: pa.Table, n_slots: int, dimensions: int, epochs: int, seed: int)
     """Embeddings, weights and bias that minimise the cross-entropy, by Adam on all examples at once."""
     labels = bags["toxic"].to_numpy()
     example = pc.list_parent_indices(bags["slots"].combine_chunks()).to_numpy()
-    slot, share = (pc.list_flatten(bags[name]).to_numpy() for name in ("slots", "shares"))
+    slot = pc.list_flatten(bags["slots"]).to_numpy().astype(np.intp)
+    share = pc.list_flatten(bags["shares"]).to_numpy()
     other_share = 1 - np.bincount(example, share, len(labels))
 
     random = np.random.default_rng(seed)
