@@ -10,6 +10,9 @@ from typing import NamedTuple
 import numpy as np
 
 _TILE_ROWS = 256
+_PAIRS_AT_ONCE = 1024
+# The share of a tile's pairs below which following them one by one beats a matrix product.
+_FEW_PAIRS = 0.1
 # Covers the rounding of distances in single precision.
 _SLACK = 1e-5
 
@@ -38,30 +41,40 @@ def scan(
 
     `lists` numbers the stored vectors' lists in rising order, and `probing` has a column for each.
     """
-    bars, best = bars.copy(), Found(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
+    bars, held = bars.copy(), [Found(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     for list_number, probes in enumerate(probing.T):
         members, asking = np.flatnonzero(lists == list_number), np.flatnonzero(probes)
         for rows in np.split(members, range(_TILE_ROWS, len(members), _TILE_ROWS)):
             query, row = survivors(queries, asking, bars, stored, rows, sigmas)
-            found = Found(query, row, _inner_products(queries.exact, query, stored.exact, row))
-            counts = found.score >= bars[query]
-            best, rank = top(Found(*(np.append(old, new[counts]) for old, new in zip(best, found))), stored.ids, k)
-            bars[best.query[rank == k - 1]] = best.score[rank == k - 1]
-    return best
+            score = _inner_products(queries.exact, query, stored.exact, row)
+            held.append(Found(*(values[score >= bars[query]] for values in (query, row, score))))
+            # The bars are raised whenever the new finds outnumber those that set them, which keeps the sorting cheap.
+            if sum(len(found.row) for found in held[1:]) > len(held[0].row):
+                best, rank = top(_joined(held), stored.ids, k)
+                bars[best.query[rank == k - 1]], held = best.score[rank == k - 1], [best]
+    return top(_joined(held), stored.ids, k)[0]
 
 
 def survivors(
     queries: Vectors, asking: np.ndarray, bars: np.ndarray, stored: Vectors, rows: np.ndarray, sigmas: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of the given queries and rows that no test rules out from reaching the query's bar."""
+    """The pairs of the given queries and rows that no test rules out from reaching the query's bar.
+
+    While many pairs are left, a matrix product is the cheapest way to their next block. Then they go on one by one.
+    """
     # An inner product reaches the bar exactly if the two directions are within this squared distance.
     radius = 2 - 2 * (bars[asking] / queries.norms[asking])[:, None] / stored.norms[rows] + _SLACK
-    first_share, *shares = _plausible_shares([block.shape[1] for block in stored.blocks], sigmas)
-    left, right = queries.blocks[0][asking], stored.blocks[0][rows]
-    distance = (left * left).sum(axis=1)[:, None] + (right * right).sum(axis=1) - 2 * left @ right.T
-    close = np.nonzero(distance <= first_share * radius + _SLACK)
+    blocks = zip(queries.blocks, stored.blocks, _plausible_shares([block.shape[1] for block in stored.blocks], sigmas))
+    distance, is_close = np.zeros(radius.shape, np.float32), np.ones(radius.shape, bool)
+    for left, right, share in blocks:
+        left, right = left[asking], right[rows]
+        distance += (left * left).sum(axis=1)[:, None] + (right * right).sum(axis=1) - 2 * left @ right.T
+        is_close &= distance <= share * radius + _SLACK
+        if np.count_nonzero(is_close) <= _FEW_PAIRS * is_close.size:
+            break
+    close = np.nonzero(is_close)
     query, row, distance, radius = asking[close[0]], rows[close[1]], distance[close], radius[close]
-    for left, right, share in zip(queries.blocks[1:], stored.blocks[1:], shares):
+    for left, right, share in blocks:
         difference = left.take(query, axis=0) - right.take(row, axis=0)
         distance = distance + np.einsum("ij,ij->i", difference, difference)
         close = np.flatnonzero(distance <= share * radius + _SLACK)
@@ -82,9 +95,13 @@ def _plausible_shares(widths: list[int], sigmas: float) -> np.ndarray:
     return np.minimum(mean + sigmas * np.sqrt(2 * mean * (1 - mean) / (sum(widths) + 2)), 1)
 
 
+def _joined(parts: list[Found]) -> Found:
+    return Found(*map(np.concatenate, zip(*parts)))
+
+
 def _inner_products(left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, right_rows: np.ndarray) -> np.ndarray:
-    """Added up dimension by dimension, so that equal vectors tie exactly wherever they are stored."""
-    scores = np.zeros(len(left_rows))
-    for a, b in zip(left.T, right.T):
-        scores += a[left_rows] * b[right_rows]
+    scores = np.empty(len(left_rows))
+    for start in range(0, len(scores), _PAIRS_AT_ONCE):
+        part = slice(start, start + _PAIRS_AT_ONCE)
+        scores[part] = (left[left_rows[part]] * right[right_rows[part]]).sum(axis=1)
     return scores
