@@ -40,9 +40,7 @@ def hot_keys(sizes: DataFrame, key: Sequence[str], size: str = "count") -> DataF
     A key is hot if it has more rows than an average shuffle partition. So there are fewer hot keys than
     partitions, however large the table, and they can be broadcast.
     """
-    share = F.greatest(F.sum(size) / shuffle_partitions(sizes.sparkSession), F.lit(MIN_ROWS_PER_SPLIT))
-    splits = F.ceil(F.col(size) / sizes.agg(share).scalar()).alias("_splits")
-    return F.broadcast(checkpointed(sizes.select(*key, splits).where("_splits > 1")))
+    return F.broadcast(checkpointed(_overfull(sizes, key, size)))
 
 
 def estimated_hot_keys(rows: DataFrame, key: Sequence[str], row_id: str) -> DataFrame:
@@ -50,7 +48,12 @@ def estimated_hot_keys(rows: DataFrame, key: Sequence[str], row_id: str) -> Data
 
     The estimate decides only how a join is spread over tasks, never what it returns.
     """
-    return hot_keys(rows.where(f"xxhash64({row_id}) & 63 = 0").groupBy(*key).count(), key)
+    return F.broadcast(_overfull(rows.where(f"xxhash64({row_id}) & 63 = 0").groupBy(*key).count(), key, "count"))
+
+
+def _overfull(sizes: DataFrame, key: Sequence[str], size: str) -> DataFrame:
+    share = F.greatest(F.sum(size) / shuffle_partitions(sizes.sparkSession), F.lit(MIN_ROWS_PER_SPLIT))
+    return sizes.select(*key, F.ceil(F.col(size) / sizes.agg(share).scalar()).alias("_splits")).where("_splits > 1")
 
 
 def salted_join(

@@ -1,5 +1,6 @@
 """The standard reports on six countries whose answers were worked out by hand, row order included."""
 
+from collections import Counter
 from dataclasses import replace
 
 import pytest
@@ -10,7 +11,7 @@ from joulebook.plans.feed_loads import load_feed, rebuild_from_feeds
 from joulebook.plans.reporting import first_rows, requested_names, save_reports
 from joulebook.reports import questions, workings
 from joulebook.warehouse.store import Warehouse
-from tests.support import assert_rows, tuples, write_table
+from tests.support import assert_rows, stored_tables, tuples, write_table
 
 SCHOOLING = {
     2000: {"A": [4, 6], "B": [8], "C": [2], "E": [12]},
@@ -140,3 +141,13 @@ def test_a_saved_report_keeps_its_order_across_files(tables, tmp_path, caplog):
     assert skipped.result is None and "nonsense" in caplog.text
     assert len(done.result.inputFiles()) > 1
     assert tuples(first_rows(done.result, 5), "country") == list(zip("GBAAC"))
+
+
+def test_a_country_with_most_cohorts_is_spread_without_changing_the_report(spark, as_if_large):
+    stored = stored_tables(spark, {"A": {2000: [5.0]}, "B": {2000: [7.0]}, "C": {2000: [9.0]}}, {})
+    cohorts = spark.range(30_000).selectExpr(
+        "id AS cohort_id", "id AS schooling_id", "2010 AS year", "if(id < 3, 2L, 1L) AS country_id", "6D AS years_total"
+    )
+    stored |= {"cohort": cohorts.drop("schooling_id", "years_total"), "schooling": cohorts.drop("year", "country_id")}
+    report = questions.energy_vs_education(stored, "consumption")
+    assert Counter(tuples(report)) == {(1, "A", 5, 6): 29_997, (2, "B", 7, 6): 3, (3, "C", 9, None): 1}
