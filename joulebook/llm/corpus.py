@@ -1,6 +1,5 @@
 """The tables of a corpus, and the conventions that all operators share."""
 
-import math
 import os
 from pathlib import Path
 
@@ -8,12 +7,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from joulebook.operators.joins import MAX_BROADCAST_BYTES
+from joulebook.sources.scratch import checkpointed
 from joulebook.sources.tables import Dataset
 
 # White space is ASCII white space, and a word is a run of anything else.
 WHITESPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
+_BYTES_PER_ID = 32
+
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
     """One of the Parquet tables in a corpus folder: `documents`, `labels` or `embeddings`."""
@@ -59,10 +61,11 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
     return merged.unionByName(named.join(repeated, key, "left_anti"))
 
 
-def with_findings(docs: DataFrame, findings: DataFrame, how: str, measured_bytes: float = math.inf) -> DataFrame:
-    """Join a narrow table with one row per `doc_id` to the documents, so that no text is sorted.
+def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The documents whose `doc_id` is not among the `unwanted`, with their columns in the same order.
 
-    If the table has been measured and is small it goes to the texts. Otherwise the texts are shuffled once.
+    While those ids are few they go to the texts. Otherwise the texts are shuffled once, but never sorted.
     """
-    strategy = "broadcast" if measured_bytes <= MAX_BROADCAST_BYTES else "shuffle_hash"
-    return docs.join(findings.hint(strategy), "doc_id", how)
+    ids = checkpointed(unwanted.select("doc_id"))
+    strategy = "broadcast" if ids.count() * _BYTES_PER_ID <= MAX_BROADCAST_BYTES else "shuffle_hash"
+    return docs.join(ids.hint(strategy), "doc_id", "left_anti").select(*columns_of(docs))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from joulebook.functions.expressions import exprs
 from joulebook.llm.batches import ranges, raw_bytes, text_slices
-from joulebook.llm.corpus import WHITESPACE, one_row_per_id, read_corpus
+from joulebook.llm.corpus import WHITESPACE, one_row_per_id, read_corpus, without_ids
 from joulebook.llm.ordering import with_names
 from joulebook.operators.joins import hot_keys, salted_join
 from joulebook.operators.reshape import union_all
@@ -71,6 +71,11 @@ def exact_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFra
     return joined.selectExpr("doc_id", "keep_id", "group_size", "doc_id = keep_id AS kept")
 
 
+def drop_exact_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The documents that `exact_duplicates` keeps, with all their columns."""
+    return without_ids(one_row_per_id(docs), exact_duplicates(docs, block_bytes).where("NOT kept"))
+
+
 def _cut_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The blocks of each text without its white space, and the `level` at which they will have become one name."""
     for batch in batches:

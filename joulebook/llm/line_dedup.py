@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from joulebook.functions.expressions import exprs
-from joulebook.llm.corpus import WORD, columns_of, one_row_per_id, read_corpus, unused_name, with_findings
+from joulebook.llm.corpus import WORD, columns_of, one_row_per_id, read_corpus, unused_name
 from joulebook.llm.suffix_array import longest_previous_matches
 from joulebook.operators.joins import hot_keys, salted_join
 from joulebook.sources.scratch import checkpointed
@@ -62,7 +62,8 @@ def dedup_lines(docs: DataFrame, min_chars: int = MIN_CHARS, count_column: str =
     shortened = F.expr(rf"transform(array(split(text, '\n')), lines -> array_join({kept}, '\n'))[0]")
     removed = F.expr(f"coalesce(aggregate({name}.gaps, {name}.tail, (lost, gap) -> lost - gap.size), 0)")
     is_cut = F.col(name).isNotNull()
-    result = with_findings(docs, cuts, "left").select(*columns_of(docs), name)
+    # Hashing the cuts spares the texts a sort.
+    result = docs.join(cuts.hint("shuffle_hash"), "doc_id", "left").select(*columns_of(docs), name)
     result = result.withColumn("text", F.when(is_cut, shortened).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)

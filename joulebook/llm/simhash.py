@@ -11,7 +11,7 @@ from xxhash import xxh64_intdigest
 
 from joulebook.functions.expressions import exprs
 from joulebook.llm.batches import offsets_of, over_texts, ranges, raw_bytes, split_words
-from joulebook.llm.corpus import columns_of, one_row_per_id, read_corpus, with_findings
+from joulebook.llm.corpus import one_row_per_id, read_corpus, without_ids
 from joulebook.llm.pigeonring import BUCKET_LIMIT, spanning_links
 from joulebook.operators.components import connected_components
 from joulebook.operators.joins import hot_keys, salted_join
@@ -21,7 +21,6 @@ SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
 HASH_SEED = 42
 
-_BYTES_PER_ID = 32
 _SHINGLES_AT_ONCE = 1 << 16
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(float)
 
@@ -62,9 +61,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The document with the smallest id of each group of `near_duplicates`, with all its columns."""
     groups = near_duplicates(docs, shingle_words, max_distance)
-    copies = checkpointed(groups.where("doc_id != component_id").select("doc_id"))
-    kept = with_findings(one_row_per_id(docs), copies, "left_anti", _BYTES_PER_ID * copies.count())
-    return kept.select(*columns_of(docs))
+    return without_ids(one_row_per_id(docs), groups.where("doc_id != component_id"))
 
 
 def _fingerprints(shingle_words: int, texts: pa.Array) -> dict[str, np.ndarray]:

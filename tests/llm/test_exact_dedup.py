@@ -3,9 +3,17 @@
 from collections import defaultdict
 from random import Random
 
-from joulebook.llm.exact_dedup import EXACT_DUPLICATES_SQL, exact_duplicates, run_exact_duplicates
+import pytest
+
+from joulebook.llm import corpus
+from joulebook.llm.exact_dedup import (
+    EXACT_DUPLICATES_SQL,
+    drop_exact_duplicates,
+    exact_duplicates,
+    run_exact_duplicates,
+)
 from tests.llm.support import ODD_TEXTS, corpus_sql, documents, odd_documents, words_of
-from tests.support import assert_rows
+from tests.support import assert_rows, shuffled_columns
 
 
 def brute_force(texts):
@@ -33,5 +41,15 @@ def test_odd_rows_and_an_empty_table(spark):
     assert exact_duplicates(documents(spark, [])).isEmpty()
 
 
+@pytest.mark.parametrize(("broadcast_bytes", "moves_texts"), [(1 << 20, False), (0, True)])
+def test_the_same_documents_stay_whether_or_not_the_copies_can_be_broadcast(
+    spark, as_if_large, monkeypatch, broadcast_bytes, moves_texts
+):
+    monkeypatch.setattr(corpus, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    kept = drop_exact_duplicates(documents(spark, [(1, "ab", "en"), (2, "a b", "de"), (3, None)]))
+    assert_rows(kept, [(2, "a b", "de", None, 3), (3, None, None, None, None)])
+    assert ("text" in shuffled_columns(kept)) == moves_texts
+
+
 def test_the_sample_corpus_matches_sql(spark, sample_dir):
     assert_rows(run_exact_duplicates(spark, sample_dir), corpus_sql(sample_dir, EXACT_DUPLICATES_SQL))

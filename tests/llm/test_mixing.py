@@ -8,7 +8,7 @@ import pytest
 from joulebook.llm.mixing import DOCUMENT_SIZES_SQL, cycled_weights, mix_sources, run_mixing
 from joulebook.sources.tables import small_table
 from tests.llm.support import ODD_TEXTS, corpus_sql, documents, odd_documents, prose, words_of
-from tests.support import assert_rows, tuples
+from tests.support import assert_rows, shuffled_columns, tuples
 
 # By code point the sources weigh 5, 2, 1 and 5. The first is full at once, and its excess fills the last.
 SIZES = {"B": 100, "a": 5000, "é": 4150, None: 1750}
@@ -56,6 +56,15 @@ def test_the_mixed_documents_hold_the_words_taken_and_only_the_seed_changes_them
     assert written != Counter(dict(tuples(small_mix(docs, seed=1).usage(), "doc_id", "taken")))
 
 
+def test_the_texts_are_mixed_without_a_shuffle(spark, rows, as_if_large):
+    assert not shuffled_columns(small_mix(documents(spark, rows)).documents())
+
+
+def test_equal_bids_go_to_the_first_source(spark):
+    docs = documents(spark, [(1, "one", "en", "b"), (2, "two words", "en", "a")])
+    assert_rows(mix_sources(docs, cycled_weights(docs, [1])).quotas, [(0, "a", 2), (0, "b", 1)])
+
+
 def test_a_source_without_weight_gives_nothing_even_if_the_others_cannot_fill_the_mix(spark, rows):
     weights = small_table(spark, {"source": "string", "weight": "double"}, [("B", 1.0), ("a", 0.0), ("absent", 9.0)])
     taken = tuples(mix_sources(documents(spark, rows), weights).usage().where("taken > 0"), "doc_id", "taken")
