@@ -7,6 +7,7 @@ from joulebook.analytics.figures import AREA_YEAR
 from joulebook.functions.expressions import any_present, exprs
 from joulebook.functions.measures import AGE_BAND, HAS_COUNTRY_YEAR, POPULATION
 from joulebook.model import EDUCATION, FEEDS, SCHEMAS, source_columns
+from joulebook.operators.joins import broadcast_if_few
 from joulebook.operators.latest import dated, greatest_row
 from joulebook.operators.reshape import union_all, unpivot_sources
 from joulebook.plans.feed_loads import unusable, usable
@@ -31,11 +32,13 @@ class CsvIngest(StreamJob):
     def apply(self, tables: TableSet, batch: DataFrame) -> None:
         files, text = files_of(batch, FEEDS), ["feed", "digest"]
         arrived = checkpointed(files.selectExpr(*FILE_COLUMNS, "unhex(sha2(coalesce(csv_text, ''), 256)) AS digest"))
-        unseen = arrived.groupBy(*text).agg(F.min("file_id").alias("first_copy"))
+        known = arrived.selectExpr(*text, "file_id AS first_copy").limit(0)
         if "seen_text" in tables:
-            unseen = unseen.join(tables["seen_text"], text, "left_anti")
+            digests = broadcast_if_few(arrived.select(*text), arrived.count(), row_bytes=96)
+            known = checkpointed(tables["seen_text"].join(digests, text, "left_semi"))
+        unseen = arrived.groupBy(*text).agg(F.min("file_id").alias("first_copy")).join(known, text, "left_anti")
         tables.write({"seen_text": unseen}, "append")
-        skipped = arrived.join(tables["seen_text"], text).where("file_id != first_copy")
+        skipped = arrived.join(known.unionByName(tables.last_written("seen_text")), text).where("file_id != first_copy")
         tables.write({"skipped_file": skipped.select(*FILE_COLUMNS, "first_copy")}, "append")
         first_copies = tables.last_written("seen_text").selectExpr("first_copy AS file_id")
         write_typed_records(tables, files_with_ids(files, first_copies))
