@@ -15,6 +15,8 @@ _BYTES = np.arange(256)
 _IS_LETTER = np.isin(_BYTES, list(string.ascii_letters.encode()))
 # ASCII letters and digits, and the first bytes of the UTF-8 ranges that hold no white space.
 _STARTS_WORD = _IS_LETTER | np.isin(_BYTES, [*string.digits.encode(), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
+# The ASCII punctuation that comes between the space and the digits.
+_MARKS = string.punctuation[:15]
 # A byte-level vocabulary spells a visible Latin-1 byte as itself, and the other bytes as U+0100 and onwards.
 _IS_VISIBLE = np.array([chr(byte).isprintable() and chr(byte) != " " for byte in _BYTES])
 _SPELLING = np.where(_IS_VISIBLE, _BYTES, 255 + np.cumsum(~_IS_VISIBLE)).astype("<u4")
@@ -31,7 +33,7 @@ class WordwiseTokenizer:
         splitter = setup["pre_tokenizer"] or {}
         plain = splitter.get("type") == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"]
         added = [token["content"] for token in setup["added_tokens"]]
-        wordlike = any(token.isalpha() or set(token) & set(" .,") for token in added)
+        wordlike = any(token.isalpha() or set(token) & {" ", "\n", *_MARKS} for token in added)
         if not plain or wordlike or setup["normalizer"] or setup["truncation"] or setup["padding"]:
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
 
@@ -61,11 +63,14 @@ class WordwiseTokenizer:
 
 
 def _safe_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Places where the tokenizer always splits: between texts, before a word's space, and before its stop or comma."""
+    """Places where the tokenizer always splits: between texts, at the last white space before a word, and after one."""
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[bounds] = True
-    spaces = np.flatnonzero(data[:-1] == ord(" "))
-    is_cut[spaces[_STARTS_WORD[data[spaces + 1]]]] = True
-    before_stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
-    is_cut[before_stops[_IS_LETTER[data[before_stops]]] + 1] = True
+    gaps = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
+    gaps = gaps[_STARTS_WORD[data[gaps + 1]] & ~is_cut[gaps + 1]]
+    # A space belongs to the word after it, and a line feed stands alone.
+    is_cut[gaps] = is_cut[gaps[data[gaps] == ord("\n")] + 1] = True
+    marks = np.flatnonzero((data[2:] >= ord(_MARKS[0])) & (data[2:] <= ord(_MARKS[-1]))) + 2
+    ends_accented_letter = (data[marks - 2] == 0xC3) & ~np.isin(data[marks - 1], list("×÷".encode()))
+    is_cut[marks[_IS_LETTER[data[marks - 1]] | ends_accented_letter]] = True
     return np.flatnonzero(is_cut)

@@ -45,8 +45,8 @@ def assert_packs(packed, rows, capacity=2048):
 
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text():
     random = Random(0)
-    parts = [*" \n\t'.,1aéßя漢😀\xa0\xad　\x00", "  ", "The", "'s", "<|endoftext|>"]
-    texts = ["".join(random.choices(parts, k=random.randrange(14))) for _ in range(4000)]
+    parts = [*" \n\t'.,$|×1aéßя漢😀\xa0\xad　\x00", "  ", "The", "'s", "<|endoftext|>"]
+    texts = ["".join(random.choices(parts, k=random.randrange(14))) for _ in range(20_000)]
     ids, bounds = WordwiseTokenizer(tokenizer_file(TOKENIZER)).encode(pa.array(texts))
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == [token_ids(text)[:-1] for text in texts]
 
