@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 # Text that a task works on at once. Working memory is a small multiple of this, or of the longest single text.
 SLICE_BYTES = 4 << 20
+# For costly work that is done once per distinct word of a slice, twice the memory is worth it.
+LARGE_SLICE_BYTES = 8 << 20
 
 
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
@@ -41,11 +43,14 @@ def valid_text() -> Column:
     return F.make_valid_utf8(F.col("text").cast("string")).alias("text")
 
 
-def over_texts(compute: Callable[[pa.Array], Mapping[str, np.ndarray | pa.Array]], fields: str) -> Column:
+def over_texts(
+    compute: Callable[[pa.Array], Mapping[str, np.ndarray | pa.Array]], fields: str, slice_bytes: int = SLICE_BYTES
+) -> Column:
     """A struct with the given fields, computed from the `text` column slice by slice."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([pa.record_batch(compute(part)).to_struct_array() for _, part in text_slices(texts)])
+        results = (pa.record_batch(compute(part)) for _, part in text_slices(texts, slice_bytes))
+        return pa.concat_arrays([result.to_struct_array() for result in results])
 
     return F.arrow_udf(apply, fields)(valid_text())
 

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from joulebook.llm.batches import over_texts, word_bag
+from joulebook.llm.batches import LARGE_SLICE_BYTES, over_texts, word_bag
 from joulebook.llm.corpus import in_fold, read_corpus, tokenizer_file
 from joulebook.llm.lattice import VOCABULARY, Vocabulary, fit_pieces, read_vocabulary, word_log_likelihoods
 from joulebook.llm.word_counts import count_words
@@ -40,7 +40,7 @@ class LanguageIdentifier:
         A tie goes to the first language by code point. Repeated rows and rows without an id are kept. Other
         columns pass through, except that those with the two new names are replaced.
         """
-        found = over_texts(self._predict, "lang_pred string, score double")
+        found = over_texts(self._predict, "lang_pred string, score double", LARGE_SLICE_BYTES)
         return docs.withColumns({"lang_pred": found["lang_pred"], "score": found["score"]})
 
     def _predict(self, texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:

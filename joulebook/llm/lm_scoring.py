@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from joulebook.functions.expressions import exprs, number
-from joulebook.llm.batches import offsets_of, over_texts, word_bag
+from joulebook.llm.batches import LARGE_SLICE_BYTES, offsets_of, over_texts, word_bag
 from joulebook.llm.corpus import WORD, in_fold, read_corpus, tokenizer_file
 from joulebook.llm.lattice import END, VOCABULARY, Vocabulary, fit_pieces, read_vocabulary, word_log_likelihoods
 from joulebook.llm.word_counts import count_words
@@ -71,7 +71,8 @@ class LanguageModel:
         unknown = number(np.log10(_SMOOTHING / (train_tokens + _SMOOTHING * (kinds + 1))))
 
         measure = partial(_measure, self.vocabulary, self.log_probs, self._commonest(common_words), self.n_texts)
-        measured = docs.select("doc_id", over_texts(measure, _PARTS).alias("parts")).select("doc_id", "parts.*")
+        parts = over_texts(measure, _PARTS, LARGE_SLICE_BYTES).alias("parts")
+        measured = docs.select("doc_id", parts).select("doc_id", "parts.*")
         texts = checkpointed(measured.withColumn("row", F.monotonically_increasing_id()))
         rare = (
             texts.selectExpr("row", "explode(rare) AS word")

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from joulebook.llm.batches import offsets_of, ranges, text_slices, valid_text
+from joulebook.llm.batches import LARGE_SLICE_BYTES, offsets_of, ranges, text_slices, valid_text
 from joulebook.llm.corpus import read_corpus, tokenizer_file
 from joulebook.llm.linear_grouping import Layout, plan_layouts
 from joulebook.llm.ordering import with_shuffled_offset
@@ -26,8 +26,6 @@ from joulebook.sources.tables import small_table
 
 TOKENIZER = "byte_bpe_50k.json"
 
-# A word is tokenized once per slice, which is worth the memory of larger slices than usual.
-_SLICE_BYTES = 8 << 20
 _PIECE_FIELDS = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 _PLACE_COLUMNS = ("length", "first_number", "end_number", "first_sequence", "first_offset", "sequences")
 
@@ -85,7 +83,7 @@ def _cut_pieces(
     tokenizer: WordwiseTokenizer, capacity: int, end_id: int, keep_ids: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part, texts in text_slices(batch["text"], _SLICE_BYTES):
+        for part, texts in text_slices(batch["text"], LARGE_SLICE_BYTES):
             ids, bounds = tokenizer.encode(texts)
             ids, sizes = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
             counts = -(-sizes // capacity)
