@@ -13,19 +13,19 @@ from joulebook.llm.suffix_array import longest_previous_matches
 from joulebook.operators.joins import hot_keys, salted_join
 from joulebook.sources.scratch import checkpointed
 
-# Shorter runs, such as a lone "Yes." or a closing brace, repeat by chance.
-MIN_CHARS = 40
-
 _DIGEST = ["digest_high", "digest_low"]
 
 
-def repeated_runs(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+def repeated_runs(docs: DataFrame, min_chars: int = 0) -> DataFrame:
     """The maximal runs of lines that also start at an earlier place: `doc_id`, `first_line` and `n_lines`.
 
     Lines end at a line feed, count from 0 and are compared by a 128-bit hash. Places are ordered by `doc_id` and
-    line, so a run may repeat its own document. Only runs of at least `min_chars` characters are listed. Runs
-    that repeat different places may overlap. The documents must have unique ids.
+    line, so a run may repeat its own document. Every run that holds a word is listed, however short; blank lines
+    alone are layout. A caller can spare the runs whose non-blank lines have fewer than `min_chars` characters.
+    Runs that repeat different places may overlap. The documents must have unique ids.
     """
+    # Blank lines count no characters, so a run that has any holds a word.
+    min_chars = max(min_chars, 1)
     matches = longest_previous_matches(_stretches(_repeated_lines(docs), min_chars))
     line = F.struct("position", "match", "chars", "chars_through")
     by_document = matches.groupBy("doc_id").agg(F.sort_array(F.collect_list(line)).alias("lines"))
@@ -36,11 +36,11 @@ def repeated_runs(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     return runs.selectExpr("doc_id", "position AS first_line", "match AS n_lines")
 
 
-def dedup_lines(docs: DataFrame, min_chars: int = MIN_CHARS, count_column: str = "removed_lines") -> DataFrame:
+def dedup_lines(docs: DataFrame, min_chars: int = 0, count_column: str = "removed_lines") -> DataFrame:
     """The documents without their `repeated_runs`, and with the number of lines that each lost.
 
     The first occurrence of every line stays. A later copy of a whole document becomes the empty text, and null
-    and empty texts stay as they are. Texts of any length count whole. Rows without an id are left out, and a
+    and blank texts stay as they are. Texts of any length count whole. Rows without an id are left out, and a
     repeated id counts once (see `one_row_per_id`). Other columns pass through, except that `n_chars` follows a
     changed text and `count_column` is replaced. An empty table gives an empty result.
     """
@@ -71,7 +71,7 @@ def dedup_lines(docs: DataFrame, min_chars: int = MIN_CHARS, count_column: str =
     return result.withColumn(count_column, removed).drop(name)
 
 
-def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_chars: int = 0) -> DataFrame:
     """As `dedup_lines`, but with the input's columns only, and without the documents that lost all their words."""
     removed = unused_name(docs, "removed_lines")
     result = dedup_lines(docs, min_chars, removed)
@@ -84,7 +84,7 @@ def _repeated_lines(docs: DataFrame) -> DataFrame:
         docs.selectExpr("doc_id", r"posexplode(split(text, '\n')) AS (position, line)").selectExpr(
             "doc_id",
             "position",
-            "length(line) AS chars",
+            f"if(line RLIKE r'{WORD}', length(line), 0) AS chars",
             *(f"xxhash64({seed}, line) AS {half}" for seed, half in enumerate(_DIGEST)),
         )
     )
@@ -95,7 +95,7 @@ def _repeated_lines(docs: DataFrame) -> DataFrame:
 
 
 def _stretches(lines: DataFrame, min_chars: int) -> DataFrame:
-    """Join neighbouring lines into the sequences of a suffix array, leaving out those too short to hold a run."""
+    """Join neighbouring lines into the sequences of a suffix array, leaving out those that cannot hold a run."""
     in_order = Window.partitionBy("doc_id").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
     placed = lines.withColumns(
         {"stretch": F.col("position") - F.row_number().over(in_order), "chars_through": F.sum("chars").over(in_order)}

@@ -6,20 +6,20 @@ from random import Random
 
 import pytest
 
-from joulebook.llm.line_dedup import MIN_CHARS, dedup_lines, drop_repeated_lines, run_line_dedup
+from joulebook.llm.line_dedup import dedup_lines, drop_repeated_lines, run_line_dedup
 from joulebook.llm.suffix_array import longest_previous_matches, suffix_array
 from joulebook.sources.tables import small_table
-from tests.llm.support import ODD_TEXTS, corpus_texts, documents, odd_documents
+from tests.llm.support import ODD_TEXTS, corpus_texts, documents, odd_documents, words_of
 from tests.support import assert_rows, tuples
 
 
-def brute_force(texts, min_chars=MIN_CHARS):
+def brute_force(texts, min_chars=0):
     earlier = defaultdict(list)
     for doc_id, text in sorted(texts.items()):
         lines, cut = (text or "").split("\n"), set()
         for start, line in enumerate(lines):
             run = max((commonprefix([lines[start:], other]) for other in earlier[line]), key=len, default=[])
-            if sum(map(len, run)) >= min_chars:
+            if any(map(words_of, run)) and sum(map(len, filter(words_of, run))) >= min_chars:
                 cut.update(range(start, start + len(run)))
             earlier[line].append(lines[start:])
         yield doc_id, "\n".join(line for at, line in enumerate(lines) if at not in cut) if cut else text, len(cut)
@@ -60,12 +60,22 @@ def test_overlapping_and_short_runs(spark):
     texts = {doc: "\n".join(random.choices([*lines, f"only {doc}"], k=random.randrange(9))) for doc in range(80)}
     found = dedup_lines(documents(spark, texts.items()), min_chars=7)
     assert_rows(tuples(found, "doc_id", "text", "removed_lines"), brute_force(texts, 7))
+    found = dedup_lines(documents(spark, texts.items()))
+    assert_rows(tuples(found, "doc_id", "text", "removed_lines"), brute_force(texts))
 
 
-def test_a_short_line_goes_only_as_part_of_a_run_and_emptied_documents_go(spark):
+def test_a_short_footer_stays_only_in_the_first_document_and_paragraph_breaks_stay_in_all(spark):
+    rows = [(doc, f"Title {doc}\n\nBody {doc}\n \r\nEnd {doc}\nAll rights reserved.\nPage {doc}") for doc in range(30)]
+    expected = [(*rows[0], 0), *((doc, text.replace("All rights reserved.\n", ""), 1) for doc, text in rows[1:])]
+    assert_rows(tuples(dedup_lines(documents(spark, rows)), "doc_id", "text", "removed_lines"), expected)
+
+
+def test_a_short_line_goes_unless_the_caller_spares_it_and_emptied_documents_go(spark):
     notice = "This notice is long enough to count as a run."
     rows = [(1, f"{notice}\nYes."), (2, f"New\n{notice}\nYes.\nEnd"), (3, "Yes."), (4, notice), (5, "")]
     kept = tuples(drop_repeated_lines(documents(spark, rows)), "doc_id", "text", "n_chars")
+    assert_rows(kept, [(*rows[0], 50), (2, "New\nEnd", 7), (5, "", 0)])
+    kept = tuples(drop_repeated_lines(documents(spark, rows), min_chars=40), "doc_id", "text", "n_chars")
     assert_rows(kept, [(*rows[0], 50), (2, "New\nEnd", 7), (3, "Yes.", 4), (5, "", 0)])
 
 
