@@ -61,11 +61,13 @@ def train_identifier(
     """Learn each `lang` from its `text`. Rows in which either is null teach nothing.
 
     A language with more than `texts_per_language` texts is learned from about that many, picked by a hash of the text.
-    Copies of a text count once, so that one much repeated text cannot stand for its whole language.
+    Copies of a text count once, in the sample, its rate and the prior, so that one much repeated text cannot stand
+    for its whole language.
     """
     vocabulary = read_vocabulary(vocabulary_path or tokenizer_file(VOCABULARY))
     labelled = docs.selectExpr("CAST(lang AS string)", "CAST(text AS string)").dropna()
-    sizes = dict(sorted(labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1)))
+    distinct = labelled.select("lang", F.xxhash64("text")).distinct()
+    sizes = dict(sorted(distinct.groupBy("lang").count().take(MAX_LANGUAGES + 1)))
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"`lang` has more than {MAX_LANGUAGES} different values")
     n_texts = np.array(list(sizes.values()), np.int64)

@@ -2,6 +2,7 @@
 
 import zlib
 
+import numpy as np
 import pytest
 
 from joulebook.llm.language_id import run_language_id, train_identifier
@@ -39,6 +40,15 @@ def test_copies_of_a_text_teach_no_more_than_the_text(spark):
     assert tuples(flooded.identify(documents(spark, [(1, "the weather in the garden")])), "lang_pred") == [("en",)]
 
 
+def test_copies_neither_shrink_the_sample_nor_raise_the_prior(spark):
+    plain, flooded = (
+        train_identifier(documents(spark, TRAINING + [(6, "buy now", "en")] * n), texts_per_language=2, iterations=1)
+        for n in (1, 2000)
+    )
+    assert np.allclose(flooded.log_probs, plain.log_probs)
+    assert flooded.log_priors == pytest.approx(plain.log_priors)
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     docs = documents(spark, [(1, "a", "y"), (2, "a", "x")])
     assert tuples(train_identifier(docs, iterations=1).identify(docs), "lang_pred", "score") == [("x", 0.5)] * 2
