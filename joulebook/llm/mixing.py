@@ -3,6 +3,8 @@
 The mix is a row of shards, each with the same number of equally long blocks of words. A source bids for its k-th
 block with the quotient target / (2k + 1), and the places go to the highest bids in turn. Every beginning of that
 order is an apportionment itself, so each shard has whole quotas close to the targets and no error builds up.
+A source's last block ends at its target, and what its quotas leave of that follows after all quotas. So every source
+meets its target to within a word, however large the blocks.
 
 A source's blocks are cut from a seeded shuffle of its documents, which starts over when it runs out. Its quotas
 take them in that order: a seeded selection that uses no document again before all others have been used, and that
@@ -44,6 +46,7 @@ class Mix:
     `sizes` has each `doc_id` with its `size` in words, and its source's `source_size` and `target`. `quotas` has
     the number of `blocks` for each `shard` and `source`. `spans` tells what each `shard` holds: `n_words` words
     from `first_word` on, of the `copy` of a `doc_id` that has its `start` at that word of what its `source` gives.
+    The spans also hold the remainders that follow the quotas.
     """
 
     docs: DataFrame
@@ -125,7 +128,7 @@ def mix_sources(
     shards = max(1, math.ceil(words / shard_words))
     block_words = max(1, math.ceil(words / (shards * blocks_per_shard)))
     blocks = _apportion(sources, words, block_words).withColumn("shard", F.expr(f"place DIV {blocks_per_shard}"))
-    quotas = blocks.groupBy("shard", "source_key").agg(F.count("*").alias("blocks"))
+    quotas = blocks.where("won").groupBy("shard", "source_key").agg(F.count("*").alias("blocks"))
 
     shuffled = with_shuffled_offset(sized, "source_key", "size", ["doc_id"], "offset", seed)
     hot = hot_keys(sources, ["source_key"])
@@ -161,32 +164,41 @@ def _water_level(sources: DataFrame, total_share: float) -> tuple[float, float]:
 
 
 def _apportion(sources: DataFrame, words: float, block_words: int) -> DataFrame:
-    """The winning bids: which `block` of which source has each `place` in the mix."""
+    """Which `block` of which source has each `place` in the mix, and at which of the source's words it must `stop`.
+
+    The bids that `won` come first. The others are remainders, which end at the last whole word of the target.
+    """
     places = round(words / block_words)
-    # Rounding moves each source by at most half a place, which bounds what any one of them can win.
-    places_per_word = (places + sources.count() / 2) / max(words, 1)
+    # A target that is whole but for floating-point error must not gain or lose a word.
+    rounded_up, rounded_down = (f"{rounding}(round(target, 6))" for rounding in ("ceil", "floor"))
     bids = (
-        sources.selectExpr("*", f"ceil(least(target * {number(places_per_word)} + 1, most / {block_words})) AS bids")
+        sources.selectExpr("*", f"ceil({rounded_up} / {block_words}) AS bids")
         .where("bids > 0")
         .selectExpr("source_key", "target", "bids", f"explode(sequence(0, bids - 1, {_BIDS_PER_ROW})) AS first")
         .repartition("source_key", "first")
         .selectExpr("*", f"explode(sequence(first, least(first + {_BIDS_PER_ROW}, bids) - 1)) AS block")
-        .selectExpr("source_key", "block", "-target / (2 * block + 1) AS falling_quotient")
+        .selectExpr("source_key", "target", "block", "-target / (2 * block + 1) AS falling_quotient")
     )
     ranked, _ = with_sort_position(bids, ["falling_quotient", "source_key", "block"], "place")
-    return ranked.where(f"place < {places}").select("source_key", "block", "place")
+    stop = f"least((block + 1) * {block_words}, if(won, {rounded_up}, {rounded_down})) AS stop"
+    return (
+        ranked.withColumn("won", F.col("place") < places)
+        .selectExpr("source_key", "block", "place", "won", stop)
+        .where(f"stop > block * {block_words}")
+    )
 
 
 def _spans(placed: DataFrame, blocks: DataFrame, block_words: int, max_repeats: int) -> DataFrame:
-    """The parts of the documents that lie in the winning blocks."""
+    """The parts of the documents that lie in the blocks."""
     first_word = f"greatest(min(block) * {block_words} - start, 0)"
-    end_word = f"least((max(block) + 1) * {block_words} - start, size)"
+    end_word = "least(max(stop) - start, size)"
     return (
         placed.where("size > 0")
         .selectExpr("*", f"explode(sequence(0, {max_repeats - 1})) AS copy")
         .selectExpr("doc_id", "source_key", "size", "copy", "copy * source_size + offset AS start")
         .selectExpr("*", f"explode(sequence(start DIV {block_words}, (start + size - 1) DIV {block_words})) AS block")
         .join(blocks, ["source_key", "block"])
+        .where("start < stop")
         .groupBy("shard", F.expr(_SOURCE), "doc_id", "copy", "size", "start")
         .agg(*exprs(f"{first_word} AS first_word", f"{end_word} - {first_word} AS n_words"))
     )

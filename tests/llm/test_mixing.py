@@ -1,5 +1,6 @@
 """Targets, quotas and selection, against handing out the blocks one by one."""
 
+import math
 from collections import Counter, defaultdict
 from random import Random
 
@@ -41,11 +42,22 @@ def test_each_shard_gets_the_quotas_of_the_highest_quotients(spark, rows, as_if_
         assert (source_size, target) == (SIZES[source], pytest.approx(TARGETS[source]))
         shares[source].append(words / size)
         taken[source] += words
-    assert taken == {source: min(won[source] * mix.block_words, 3 * SIZES[source]) for source in SIZES}
+    assert taken == {source: math.ceil(target) for source, target in TARGETS.items()}
     for repeats in shares.values():
         assert max(repeats) <= min(3, min(repeats) + 1) and sum(share % 1 > 0 for share in repeats) <= 1
 
 
+def test_sources_far_smaller_than_a_block_meet_their_targets(spark):
+    random = Random(7)
+    sizes = {"large": 5000, "medium": 2300, "small": 600} | {f"tiny {n}": n for n in range(1, 61)}
+    rows = [(doc_id, prose(random, n), "en", source) for doc_id, (source, n) in enumerate(sizes.items())]
+    weights = small_table(spark, {"source": "string", "weight": "bigint"}, sizes.items())
+    mix = mix_sources(documents(spark, rows), weights, blocks_per_shard=10)
+    assert mix.block_words == 973
+    assert_rows(tuples(mix.usage(), "doc_id", "taken"), enumerate(sizes.values()))
+    assert_rows(tuples(mix.documents(), "doc_id", "text"), [row[:2] for row in rows])
+
+
 def test_the_mixed_documents_hold_the_words_taken_and_only_the_seed_changes_them(spark, rows):
     docs = documents(spark, rows)
     written = Counter()
