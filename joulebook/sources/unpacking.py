@@ -1,12 +1,13 @@
 """Putting CSV files that arrived inside tables on storage, byte for byte.
 
-Spark's own writers end every row with a separator, so the tasks write the files themselves. A task streams a
-file's pieces from a sort that can spill, and never holds the whole text.
+Spark's own writers end every row with a separator, so the tasks write the files themselves. Many tasks sort and write
+ranges of a bulk file's pieces, and one then only joins the bytes of those parts. No task holds the whole text.
 """
 
 import re
-from collections.abc import Iterator
-from itertools import groupby
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import chain, groupby
 from operator import itemgetter
 from uuid import uuid4
 
@@ -15,7 +16,11 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 
 from joulebook.model import FEEDS
+from joulebook.session import shuffle_partitions
 from joulebook.sources.csv_files import files_of
+from joulebook.sources.files import OwnFolder
+
+_COPY_BYTES = 2**23
 
 
 def unpack_files(inbox: DataFrame, bulk: DataFrame, folder: str) -> dict[str, str]:
@@ -24,30 +29,72 @@ def unpack_files(inbox: DataFrame, bulk: DataFrame, folder: str) -> dict[str, st
     Returns the subfolder of each feed that has any file. A repeated task writes the same files again, each under
     a hidden name first, so that readers only ever see whole ones.
     """
-    # Arrow knows Hadoop's s3a scheme as s3.
-    uri = re.sub("^s3a:", "s3:", folder)
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, root = FileSystem.from_uri(uri)
-        rows, feeds = (row for batch in batches for row in batch.to_pylist()), set()
-        for (feed, name), pieces in groupby(rows, itemgetter("feed", "name")):
-            if feed not in feeds:
-                storage.create_dir(f"{root}/{feed}")
-                feeds.add(feed)
-            draft = f"{root}/{feed}/_{uuid4().hex}"
-            with storage.open_output_stream(draft) as file:
-                file.writelines(row["piece"] for row in pieces)
-            storage.move(draft, f"{root}/{feed}/{name}.csv")
-        yield pa.record_batch({"feed": pa.array(list(feeds), pa.string())})
-
-    whole = files_of(inbox, FEEDS).selectExpr(
-        "feed", "'file_' || file_id AS name", "binary(coalesce(csv_text, '')) AS piece"
+    spark = bulk.sparkSession
+    scratch = OwnFolder(spark, folder, "_parts")
+    whole = (
+        files_of(inbox, FEEDS)
+        .selectExpr("feed", "'file_' || file_id AS name", "binary(coalesce(csv_text, '')) AS piece")
+        .mapInArrow(partial(_write_files, folder), "feed string")
     )
     in_pieces = (
         files_of(bulk, FEEDS)
-        .repartition("feed", "bulk_id")
+        .repartitionByRange("feed", "bulk_id", "piece_id")
         .sortWithinPartitions("feed", "bulk_id", "piece_id")
-        .selectExpr("feed", "'bulk_' || bulk_id AS name", "binary(piece) AS piece")
+        .selectExpr("feed", "'bulk_' || bulk_id AS name", "piece_id", "binary(piece) AS piece")
+        .mapInArrow(partial(_write_parts, scratch.uri), "feed string, name string, piece_id bigint, part string")
+        # These rows are tiny, so without a stated number Spark would give all files to one task.
+        .repartition(shuffle_partitions(spark), "feed", "name")
+        .sortWithinPartitions("feed", "name", "piece_id")
+        .mapInArrow(partial(_write_files, folder), "feed string")
     )
-    written = whole.unionByName(in_pieces).mapInArrow(write, "feed string")
-    return {feed: f"{folder}/{feed}" for (feed,) in written.distinct().collect()}
+    try:
+        return {feed: f"{folder}/{feed}" for (feed,) in whole.unionByName(in_pieces).distinct().collect()}
+    finally:
+        scratch.remove()
+
+
+def _write_parts(folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write each file's sorted pieces as one `part`, and list that under its first `piece_id`.
+
+    Every attempt uses new names, so what a failed task leaves is never listed.
+    """
+    storage, root = _storage(folder)
+    for (feed, name), pieces in _rows_by_file(batches):
+        storage.create_dir(root)
+        first, part = next(pieces), f"{root}/{uuid4().hex}"
+        with storage.open_output_stream(part) as file:
+            file.writelines(row["piece"] for row in chain([first], pieces))
+        yield pa.record_batch({"feed": [feed], "name": [name], "piece_id": [first["piece_id"]], "part": [part]})
+
+
+def _write_files(folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write each file from its sorted rows, and list the feeds that got any."""
+    storage, root = _storage(folder)
+    feeds = set()
+    for (feed, name), rows in _rows_by_file(batches):
+        if feed not in feeds:
+            storage.create_dir(f"{root}/{feed}")
+            feeds.add(feed)
+        draft = f"{root}/{feed}/_{uuid4().hex}"
+        with storage.open_output_stream(draft) as file:
+            file.writelines(block for row in rows for block in _bytes_of(storage, row))
+        storage.move(draft, f"{root}/{feed}/{name}.csv")
+    yield pa.record_batch({"feed": pa.array(list(feeds), pa.string())})
+
+
+def _bytes_of(storage: FileSystem, row: dict) -> Iterator[bytes]:
+    """The row's own `piece`, or the content of the `part` that it names."""
+    if "piece" in row:
+        yield row["piece"]
+    else:
+        with storage.open_input_stream(row["part"]) as part:
+            yield from iter(partial(part.read, _COPY_BYTES), b"")
+
+
+def _rows_by_file(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[str, str], Iterator[dict]]]:
+    return groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("feed", "name"))
+
+
+def _storage(uri: str) -> tuple[FileSystem, str]:
+    # Arrow knows Hadoop's s3a scheme as s3.
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))

@@ -11,6 +11,7 @@ from joulebook.model import EDUCATION, ENERGY
 from joulebook.plans.file_loads import judge_files
 from joulebook.session import settings
 from joulebook.sources.csv_files import list_faults, parse_records, read_inbox, read_paths, records_of, scan_csv
+from joulebook.sources.files import OwnFolder
 from joulebook.sources.tables import small_table
 from joulebook.sources.unpacking import unpack_files
 from tests.awkward_data import csv_text
@@ -142,3 +143,19 @@ def test_unpacked_files_are_the_same_byte_for_byte(spark, tmp_path):
         "energy/file_2.csv": "",
         "education/bulk_1.csv": text,
     }
+
+
+def test_many_tasks_write_the_parts_of_a_long_file(spark, tmp_path, as_if_large, monkeypatch):
+    part_sizes, remove = [], OwnFolder.remove
+
+    def measure_and_remove(folder):
+        part_sizes.extend(part.stat().st_size for part in tmp_path.glob("_parts-*/*"))
+        remove(folder)
+
+    monkeypatch.setattr(OwnFolder, "remove", measure_and_remove)
+    pieces = [{"piece_id": n, "bulk_id": int(n % 10 > 0), "feed": "energy", "piece": f"{n},"} for n in range(2000)]
+    bulk = table(spark, "bulk_csv", Random(3).sample(pieces, len(pieces))).repartition(3)
+    unpack_files(table(spark, "csv_files"), bulk, tmp_path.as_uri())
+    texts = {f"bulk_{n}.csv": "".join(row["piece"] for row in pieces if row["bulk_id"] == n) for n in (0, 1)}
+    assert {file.name: file.read_text() for file in tmp_path.glob("*/*")} == texts
+    assert sum(part_sizes) == sum(map(len, texts.values())) and max(part_sizes) < sum(part_sizes) / 4
