@@ -2,12 +2,13 @@
 
 Texts are cut into blocks of a fixed size, and sorting gives every distinct block an integer name. Then each
 pair of adjacent names is named in the same way, which halves every document, until one name is left of it. Names
-come from comparing contents, so two different texts can never get the same identity. The text is shuffled once;
-each later level moves a few integers per block, and half as many rows as the level before.
+come from comparing contents, so two different texts can never get the same identity. A block is shuffled at most
+once; each later level moves a few integers per block, and half as many rows as the level before.
 """
 
 from collections.abc import Iterator
 from functools import partial
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -16,14 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from joulebook.functions.expressions import exprs
-from joulebook.llm.batches import ranges, raw_bytes, text_slices
+from joulebook.llm.batches import offsets_of, over_texts, ranges, text_slices
 from joulebook.llm.corpus import WHITESPACE, one_row_per_id, read_corpus, without_ids
-from joulebook.llm.ordering import with_names
+from joulebook.llm.ordering import with_content_names, with_names
 from joulebook.operators.joins import hot_keys, salted_join
 from joulebook.operators.reshape import union_all
 from joulebook.sources.scratch import checkpointed
 
 BLOCK_BYTES = 1024
+_WHITESPACE_BYTES = b" \t\n\v\f\r"
 
 EXACT_DUPLICATES_SQL = rf"""
 WITH normalised AS (
@@ -46,8 +48,8 @@ def identities(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
         partial(_cut_blocks, block_bytes), "doc_id bigint, chars int, level int, position int, block binary"
     )
     place = ["doc_id", "position"]
-    # The hash only routes blocks and speeds up the sort. Names follow the bytes.
-    names = with_names(blocks.withColumn("route", F.xxhash64("block")), ["route", "block"], place, routed_by=1)
+    # The hash only tells which blocks need comparing. Two blocks share a name only if their bytes are equal.
+    names = with_content_names(blocks.withColumn("route", F.xxhash64("block")), "block", "route", place)
     finished = [names.where("level = 0")]
     for level in range(1, (names.agg(F.max("level")).first()[0] or 0) + 1):
         names = with_names(_adjacent_pairs(names.where(f"level >= {level}")), ["left", "right"], place)
@@ -76,18 +78,25 @@ def drop_exact_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> Da
     return without_ids(one_row_per_id(docs), exact_duplicates(docs, block_bytes).where("NOT kept"))
 
 
+def _without_whitespace(texts: pa.Array) -> list[bytes]:
+    return [text.translate(None, _WHITESPACE_BYTES) for text in texts.cast(pa.large_binary()).to_pylist()]
+
+
+def _digests(texts: pa.Array) -> dict[str, pa.Array]:
+    return {"sha256": pa.array([sha256(text).hexdigest() for text in _without_whitespace(texts)], pa.string())}
+
+
 def _cut_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The blocks of each text without its white space, and the `level` at which they will have become one name."""
     for batch in batches:
         for part, texts in text_slices(batch["text"]):
-            data, bounds = raw_bytes(texts)
-            blank = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
-            bounds = bounds - np.searchsorted(np.flatnonzero(blank), bounds)
+            stripped = _without_whitespace(texts)
+            bounds = offsets_of(np.fromiter(map(len, stripped), np.int64))
             counts = np.maximum(1, -(-np.diff(bounds) // block_bytes))
             text = np.repeat(np.arange(len(texts)), counts)
             position = ranges(np.zeros_like(counts), counts)
             cuts = np.append(bounds[text] + position * block_bytes, bounds[-1]).astype(np.int32)
-            buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data[~blank])]
+            buffers = [None, pa.py_buffer(cuts), pa.py_buffer(b"".join(stripped))]
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"][part].take(text),
@@ -109,6 +118,6 @@ def _adjacent_pairs(names: DataFrame) -> DataFrame:
 def run_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the copy that stays in its place, and a digest of its text without white space."""
     docs = read_corpus(spark, data_dir)
-    digest = F.sha2(F.regexp_replace(F.coalesce("text", F.lit("")), WHITESPACE, ""), 256)
+    digest = over_texts(_digests, "sha256 string")["sha256"]
     digests = one_row_per_id(docs.select("doc_id", "text")).select("doc_id", digest.alias("text_sha256"))
     return exact_duplicates(docs).join(digests, "doc_id")

@@ -11,11 +11,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from joulebook.operators.joins import MAX_BROADCAST_BYTES, hot_keys
 from joulebook.session import shuffle_partitions
 from joulebook.sources.scratch import checkpointed
 
 # monotonically_increasing_id keeps the partition above this many bits, and the position within it below.
 _POSITION_BITS = 33
+_BYTES_PER_HASH = 32
 
 
 def with_sort_position(rows: DataFrame, order: Sequence[str], name: str) -> tuple[DataFrame, int]:
@@ -57,6 +59,31 @@ def with_names(
     return named.where("_key IS NULL").selectExpr(*carried, f"coalesce({renamed}[name], name) AS name")
 
 
+def with_content_names(rows: DataFrame, content: str, route: str, spread_by: Sequence[str]) -> DataFrame:
+    """Replace a long, non-null `content` and its hash `route` by a non-negative `name` for each distinct content.
+
+    The rows are read twice, first to count the hashes. A content whose hash occurs once has no equal, so its bytes
+    are not shuffled, unless the repeated hashes are too many to broadcast. All others are compared byte by byte.
+    A frequent content is cut over tasks by `spread_by`, and one row of each part is compared again to unite them.
+    """
+    carried = [column for column in rows.columns if column not in (content, route)]
+    repeated = checkpointed(rows.groupBy(route).agg(F.count("*").alias("_count")).where("_count > 1"))
+    if repeated.count() * _BYTES_PER_HASH <= MAX_BROADCAST_BYTES:
+        counted = rows.join(F.broadcast(repeated), route, "left")
+        rows = counted.withColumn(content, F.when(F.isnotnull("_count"), F.col(content)))
+    named = checkpointed(
+        rows.join(hot_keys(repeated, [route], "_count"), route, "left")
+        .select(*carried, route, content, F.pmod(F.xxhash64(*spread_by), "_splits").alias("_part"))
+        .repartition(route, "_part")
+        .withColumn("_row", F.monotonically_increasing_id())
+        .withColumn("name", F.min("_row").over(Window.partitionBy(route, "_part", content)))
+        .selectExpr(*carried, "name", f"if(_part IS NOT NULL AND _row = name, {content}, NULL) AS _cut")
+    )
+    united = F.min("name").over(Window.partitionBy("_cut")).alias("_united")
+    parts = checkpointed(named.where("_cut IS NOT NULL").select("name", united))
+    return named.join(F.broadcast(parts), "name", "left").selectExpr(*carried, "coalesce(_united, name) AS name")
+
+
 def _by_partition(literals: Mapping[int, str], row_id: str, kind: str) -> str:
     """Expression: the literal for the partition in which `monotonically_increasing_id` gave out an id, or null."""
     entries = (literals.get(part, "NULL") for part in range(max(literals, default=0) + 1))

@@ -1,6 +1,7 @@
 """Block naming against grouping by the texts themselves."""
 
 from collections import defaultdict
+from hashlib import sha256
 from random import Random
 
 import pytest
@@ -51,5 +52,30 @@ def test_the_same_documents_stay_whether_or_not_the_copies_can_be_broadcast(
     assert ("text" in shuffled_columns(kept)) == moves_texts
 
 
+def test_only_blocks_that_may_have_a_copy_are_shuffled(spark, monkeypatch):
+    docs = documents(spark, enumerate([*(f"{number:08d}" for number in range(100)), "one block", "on e block"]))
+    shuffled_bytes = []
+
+    def measured(shuffle):
+        def call(rows, *columns):
+            if "block" in rows.columns:
+                shuffled_bytes.append(rows.selectExpr("sum(length(block))").first()[0])
+            return shuffle(rows, *columns)
+
+        return call
+
+    for name in ("repartition", "repartitionByRange"):
+        monkeypatch.setattr(type(docs), name, measured(getattr(type(docs), name)))
+    assert_rows(exact_duplicates(docs).where("NOT kept"), [(100, 101, 2, False)])
+    assert shuffled_bytes == [2 * len("oneblock")]
+
+
+def test_digests_leave_out_ascii_white_space_only(spark, tmp_path):
+    stripped = {None: "", " \t\n\x0b\x0c\r": "", "é\xa0 a\x1c\x85\x00": "é\xa0a\x1c\x85\x00"}
+    documents(spark, enumerate(stripped)).write.parquet(str(tmp_path / "documents.parquet"))
+    found = run_exact_duplicates(spark, str(tmp_path)).select("doc_id", "text_sha256")
+    assert_rows(found, enumerate(sha256(text.encode()).hexdigest() for text in stripped.values()))
+
+
 def test_the_sample_corpus_matches_sql(spark, sample_dir):
     assert_rows(run_exact_duplicates(spark, sample_dir), corpus_sql(sample_dir, EXACT_DUPLICATES_SQL))

@@ -5,7 +5,8 @@ from random import Random
 
 import pytest
 
-from joulebook.llm.ordering import with_names, with_shuffled_offset, with_sort_position
+from joulebook.llm import ordering
+from joulebook.llm.ordering import with_content_names, with_names, with_shuffled_offset, with_sort_position
 from joulebook.session import settings
 from joulebook.sources.tables import small_table
 from tests.support import tuples
@@ -29,6 +30,20 @@ def test_names_compare_like_their_keys_even_if_all_routing_hashes_collide(spark,
     assert max(size for _, size in per_task.collect()) < 100
 
 
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0])
+def test_contents_share_a_name_only_if_equal_and_a_frequent_one_is_spread(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(ordering, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    rows = [(row, 7, "hot" if row % 2 else f"key {row % 80}") for row in range(1000)]
+    rows += [(1000, 8, "alone"), (1001, 9, "collides"), (1002, 9, "with this"), (1003, 10, "alone too")]
+    table = small_table(spark, {"row": "int", "route": "int", "value": "string"}, rows)
+    named = with_content_names(table, "value", "route", ["row"])
+    names = dict(tuples(named))
+    pairs = {(value, names[row]) for row, _, value in rows}
+    assert len(pairs) == len({value for _, _, value in rows}) == len(set(names.values()))
+    sizes = [size for _, size in named.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
+    assert sum(sizes) == len(rows) and max(sizes) < 500
+
+
 def test_sort_positions_have_no_gaps(spark):
     numbered, total = with_sort_position(spark.range(100).selectExpr("-id AS value"), ["value"], "place")
     assert total == 100 and sorted(tuples(numbered)) == [(place - 99, place) for place in range(100)]
