@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Mapping
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -16,6 +17,8 @@ from joulebook.sources.table_set import TableSet
 from joulebook.sources.tables import Dataset, Tables, with_finite_numbers
 
 INPUT_BYTES_PER_STATE_PARTITION = 2**30
+# Tasks sort or hash their rows, which then take many times the bytes that they have in Parquet.
+ROWS_PER_TASK = 250_000
 # State never expires here, so it is kept on disk and not in the executors' heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -23,6 +26,10 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# An aggregate may sort all that a task reads before anything is shuffled.
+READ_SETTINGS = {"spark.sql.files.maxPartitionBytes": "16m"}
+# Every open state partition has its own write buffer. A run that soon ends gains little from keeping them open.
+CATCH_UP_SETTINGS = {"spark.sql.streaming.stateStore.unloadOnCommit": "true"}
 
 
 class StreamJob(ABC):
@@ -90,25 +97,31 @@ def start(
         .trigger(**trigger)
     )
     partitioning = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
-    with settings(spark, STATE_SETTINGS | partitioning):
+    with settings(spark, STATE_SETTINGS | READ_SETTINGS | partitioning | ({} if interval else CATCH_UP_SETTINGS)):
         return writer.start()
 
 
 def deliver(spark: SparkSession, landing: str, rows: Mapping[str, DataFrame]) -> None:
     """Add rows to the tables of a landing folder."""
-    side_by_side(spark, lambda name: rows[name].write.parquet(f"{landing}/{name}", mode="append"), rows)
+
+    def append(name: str) -> None:
+        rows[name].write.option("maxRecordsPerFile", ROWS_PER_TASK).parquet(f"{landing}/{name}", mode="append")
+
+    side_by_side(spark, append, rows)
 
 
 def replay(job: StreamJob, recorded: Dataset, deliveries: int = 3) -> DataFrame:
     """Backfill a job from recorded tables, delivered in their order of arrival, and return its result.
 
     The query ends after each delivery and starts again from its saved progress, as under a scheduler.
+    Any row may bring a new key, so the state and the keyed tables get more partitions the more rows there are.
     """
     spark = recorded.spark
     output = scratch_path(spark, "stream")
     tables = {name: recorded[name] for name in job.inputs}
     size = sum(Location(spark, recorded.path(name)).size() for name in tables)
-    partitions = max(spark.sparkContext.defaultParallelism, size // INPUT_BYTES_PER_STATE_PARTITION)
+    by_rows = ceil(sum(rows.count() for rows in tables.values()) / ROWS_PER_TASK)
+    partitions = max(spark.sparkContext.defaultParallelism, size // INPUT_BYTES_PER_STATE_PARTITION, by_rows)
     with temporary_folder(spark, "landing") as landing:
         for window in arrival_windows(tables.values(), deliveries):
             arrived = {name: rows.where(window).select(*job.inputs[name]) for name, rows in tables.items()}

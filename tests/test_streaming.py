@@ -6,10 +6,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from joulebook.sources.table_set import TableSet
+from joulebook.sources.tables import Dataset
 from joulebook.streaming import runner
 from joulebook.streaming.ingest import CsvIngest, EducationUpsert, EnergyTotals
 from joulebook.streaming.monitors import FeedPairing, LateDeliveries
-from tests.support import assert_rows, day, inbox_rows, table, tuples
+from tests.support import assert_rows, day, inbox_rows, table, tuples, write_dataset
 
 COHORT = {"country": "A", "year": 2000, "agefrom": 15, "ageto": 24, "pop": 2.5, "released_at": day(1), "yr_sch": 5.0}
 
@@ -84,6 +85,15 @@ def test_a_running_stream_picks_up_deliveries_and_leaves_the_session_as_it_was(s
     assert query.lastProgress.stateOperators[0].numShufflePartitions == 2 and spark.conf.getAll == before
 
 
+def test_a_longer_feed_is_replayed_in_more_partitions_and_not_in_larger_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "ROWS_PER_TASK", 50, raising=False)
+    partitions = spark.sparkContext.defaultParallelism + 2
+    rows = [{**COHORT, "area": f"Area {number}"} for number in range(50 * partitions)]
+    result = runner.replay(EducationUpsert(), Dataset(spark, write_dataset(tmp_path, {"education_feed": rows})))
+    assert len({Path(file).parent for file in result.inputFiles()}) == partitions
+    assert_rows(tuples(result, "area", "rows_seen"), [(row["area"], 1) for row in rows])
+
+
 def test_a_text_loads_once_however_often_it_is_sent(spark, catch_up, output):
     # Made-up files. The second is broken on purpose.
     sound, faulty = "country,year\nA,2000\nA,2000", "country,year\nA,soon"
