@@ -1,7 +1,8 @@
 """Upserts into Parquet: a table is partitioned by a hash of its key, and a batch rewrites the buckets it touches."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,13 @@ def bucket_count(tables: TableSet, wanted: int | None = None) -> int:
     return tables.notes.setdefault("buckets", wanted or shuffle_partitions(tables.spark))
 
 
+def _one_task_per_bucket(rows: DataFrame, buckets: Collection[int]) -> DataFrame:
+    """Send the rows of each `bucket` to a `_task` of their own. Hashing would give some tasks several buckets."""
+    tasks = accumulate((number in buckets for number in range(max(buckets, default=0))), initial=0)
+    task = F.expr(f"array({', '.join(map(str, tasks))})[int(bucket)]")
+    return rows.withColumn("_task", task).repartitionById(max(len(buckets), 1), "_task")
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table of a `TableSet` with one row per key. Null is a key value like any other.
@@ -46,6 +54,6 @@ class KeyedTable:
         touched = {number for (number,) in rows.select(bucket).distinct().collect()}
         if self.name in tables:
             rows = rows.unionByName(tables.read_buckets(self.name, touched).withColumn("_is_new", F.lit(False)))
-        by_key = rows.withColumn("bucket", bucket).repartition("bucket").groupBy("bucket", *self.key)
-        tables.replace_buckets(self.name, by_key.agg(*exprs(*aggregates)), touched)
+        by_key = _one_task_per_bucket(rows.withColumn("bucket", bucket), touched).groupBy("bucket", "_task", *self.key)
+        tables.replace_buckets(self.name, by_key.agg(*exprs(*aggregates)).drop("_task"), touched)
         return tables.read_buckets(self.name, touched)

@@ -91,6 +91,14 @@ def test_a_batch_of_one_key_reads_and_writes_one_bucket(spark, tables):
     assert tuples(rewritten.where("value = 1")) == [(7, 1)] and 50 < rewritten.count() < 200
 
 
+@pytest.mark.parametrize("keys", [5, 1000])
+def test_each_touched_bucket_is_rewritten_by_a_task_of_its_own(spark, tables, keys):
+    offers = spark.range(keys).selectExpr("id", "0 AS value")
+    rewritten = KeyedTable("keyed", ("id",)).merge(tables, offers, ["max(value) AS value"])
+    writers = [int(Path(file).name.split("-")[1]) for file in rewritten.inputFiles()]
+    assert sorted(writers) == list(range(len(tables.folders("keyed")))) and rewritten.count() == keys
+
+
 def test_saving_never_overwrites(spark, tmp_path):
     with pytest.raises(AnalysisException, match="already exists"):
         saved(spark.range(1), str(tmp_path))
