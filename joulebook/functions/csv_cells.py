@@ -13,11 +13,15 @@ MISSING_TOKENS = (
 )
 DECIMAL_LIMIT = 1e15
 
-# A comma, then an optional quoted part (group 1), then the text up to the next comma (group 2).
-_CELL = r',(?:"([^"]*+(?:""[^"]*+)*+)"?)?([^,]*+)'
+_INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
+# A comma, then a cell as written: an optional quoted part, and the text up to the next comma.
+_CELL = rf',("{_INSIDE_QUOTES}[^,]*+|[^,]*+)'
+_QUOTED_CELL = rf'\A"({_INSIDE_QUOTES})"?([^,]*+)'
 _FIRST_LINE = r"\A\x{FEFF}?+(?: *+\r?\n)*+(?! *+\z)([^\n]*?)(?:\r?\n|\z)"
 _INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
 _DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
+# The usual decimal, which has too few digits to reach the limit.
+_SHORT_DECIMAL = r"\A-?+[0-9]{1,14}+(?:\z|\.[0-9]*+\z)"
 
 
 def is_blank(line: str) -> str:
@@ -36,11 +40,20 @@ def first_line(text: str) -> str:
     return f"nullif(regexp_extract({text}, r'{_FIRST_LINE}'), '')"
 
 
+def written_cells(line: str) -> str:
+    """The cells of a line, still in their quotes. Lines without quotes skip the pattern."""
+    return f"""if(contains({line}, '"'), regexp_extract_all(',' || {line}, r'{_CELL}'), split({line}, ','))"""
+
+
+def unquoted(cell: str) -> str:
+    """The text of one of `written_cells`."""
+    inside, after = (f"regexp_extract({cell}, r'{_QUOTED_CELL}', {group})" for group in (1, 2))
+    return f"""if(startswith({cell}, '"'), replace({inside}, '""', '"') || {after}, {cell})"""
+
+
 def split_cells(line: str) -> str:
-    """The unquoted cells of a line. Lines without quotes skip the pattern."""
-    inside, after = (f"regexp_extract_all(',' || {line}, r'{_CELL}', {group})" for group in (1, 2))
-    unquoted = f"""zip_with({inside}, {after}, (inside, after) -> replace(inside, '""', '"') || after)"""
-    return f"""if(contains({line}, '"'), {unquoted}, split({line}, ','))"""
+    """The unquoted cells of a line."""
+    return f"transform({written_cells(line)}, cell -> {unquoted('cell')})"
 
 
 def unless_missing(cell: str) -> str:
@@ -56,4 +69,5 @@ def read_integer(cell: str) -> str:
 def read_decimal(cell: str) -> str:
     """The cell as a double, or null if it is not a plain decimal. A bare cast also takes '1d' and 'inf'."""
     value = f"try_cast({cell} AS double)"
-    return f"if({cell} RLIKE r'{_DECIMAL}' AND abs({value}) < {number(DECIMAL_LIMIT)}, {value}, NULL)"
+    is_decimal = f"{cell} RLIKE r'{_DECIMAL}' AND abs({value}) < {number(DECIMAL_LIMIT)}"
+    return f"if({cell} RLIKE r'{_SHORT_DECIMAL}' OR {is_decimal}, {value}, NULL)"

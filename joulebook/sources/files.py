@@ -1,22 +1,33 @@
 """Small file operations through Hadoop, so that they work on every file system that Spark can write to."""
 
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def files_under(spark: SparkSession, path: str) -> list[str]:
     """The data files that a path names. If there are none, the path is taken for a mistake."""
+    return text_under(spark, [path])[1]
+
+
+def text_under(spark: SparkSession, paths: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """The text of the `files_under` some paths, cut at line feeds, and those files. A lone path is listed only once."""
+    if len(paths) > 1:
+        for path in paths:
+            files_under(spark, path)
     try:
-        files = spark.read.text(path).inputFiles()
+        text = spark.read.text(list(paths), lineSep="\n")
+        # `inputFiles` would call the JVM twice for each name. The names are URIs, which hold no line feed.
+        names = getattr(spark._jvm, "org.apache.hadoop.util.StringUtils").join("\n", text._jdf.inputFiles())
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        files = []
-    if not files:
-        raise FileNotFoundError(f"There is no file at {path}")
-    return files
+        names = ""
+    if paths and not names:
+        raise FileNotFoundError(f"There is no file at {', '.join(paths)}")
+    return text, names.split("\n") if names else []
 
 
 class Location:

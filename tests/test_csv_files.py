@@ -3,6 +3,7 @@
 import gzip
 from itertools import product
 from random import Random
+from threading import get_ident
 
 import pytest
 
@@ -11,11 +12,11 @@ from joulebook.model import EDUCATION, ENERGY
 from joulebook.plans.file_loads import judge_files
 from joulebook.session import settings
 from joulebook.sources.csv_files import list_faults, parse_records, read_inbox, read_paths, records_of, scan_csv
-from joulebook.sources.files import OwnFolder
+from joulebook.sources.files import OwnFolder, files_under
 from joulebook.sources.tables import small_table
 from joulebook.sources.unpacking import unpack_files
 from tests.awkward_data import csv_text
-from tests.support import assert_rows, inbox_rows, table, tuples
+from tests.support import assert_rows, inbox_rows, physical_plan, table, tuples
 
 
 def cells_one_character_at_a_time(line: str) -> list[str]:
@@ -83,6 +84,35 @@ def test_decimals(spark):
     assert evaluate(spark, csv_cells.read_decimal, expected) == expected
 
 
+def test_decimals_without_an_exponent_keep_the_limit(spark):
+    readable = {"9" * 14 + ".999": 1e14, "9" * 15: 1e15 - 1, "0" * 20 + "1.5": 1.5, "-7.": -7.0}
+    expected = readable | dict.fromkeys(["1" + "0" * 15, "9" * 15 + ".999", "1.2.3", "1-", "--1", "1.5\n"])
+    assert evaluate(spark, csv_cells.read_decimal, expected) == expected
+
+
+def test_a_line_with_quotes_is_searched_for_cells_once(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('note,country,year,gas_production\n"a, ""b""","Korea, ""S""" x,"2001","NA"')
+    records = records_of(parse_records(read_paths(spark, str(tmp_path), ENERGY)), ENERGY)
+    assert physical_plan(records).count("regexp_extract_all(") == 1
+    assert tuples(records, "country", "year", "gas_production") == [('Korea, "S" x', 2001, None)]
+
+
+def test_listing_a_folder_takes_fewer_calls_to_the_jvm_than_it_has_files(spark, tmp_path, monkeypatch):
+    files = [tmp_path / f"{number} a\n.csv" for number in range(500)]
+    for file in files:
+        file.touch()
+    client, callers = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+
+    def counted(*arguments, **options):
+        callers.append(get_ident())
+        return send(*arguments, **options)
+
+    monkeypatch.setattr(client, "send_command", counted)
+    assert sorted(files_under(spark, str(tmp_path))) == sorted(file.as_uri() for file in files)
+    assert 0 < callers.count(get_ident()) < len(files)
+
+
 def test_columns_are_found_by_each_files_own_header(spark):
     texts = ["country,year,coal_production\nPeru,2000,1.5", 'x,year,"country",year\n?,2001,"Korea, Rep.",1999']
     records = scan_csv(table(spark, "csv_files", inbox_rows("energy", *texts)), ENERGY)
